@@ -35,7 +35,7 @@ def extent(geom: Column | str) -> dict[str, Column]:
 
 
 def covers(edges: Column, x: Column, y: Column) -> Column:
-    """Whether a point is on or inside one polygon, given at least its edges that reach the point's height.
+    """Whether a point is on or inside one polygon, given its edges at the point's height, all pointing upward.
 
     A point is inside if a ray to its right crosses an odd number of edges, which also leaves out holes
     (Hormann and Agathos, "The point in polygon problem for arbitrary polygons", 2001).
@@ -44,11 +44,13 @@ def covers(edges: Column, x: Column, y: Column) -> Column:
     def count(crossings: Column, edge: Column) -> Column:
         x1, y1, x2, y2 = (edge[name] for name in EDGE)
         side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        touches = (side == 0) & ((x - x1) * (x - x2) <= 0) & ((y - y1) * (y - y2) <= 0)
-        crosses = ((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1))
-        return F.when(~touches, crossings + crosses.cast("int"))
+        return (
+            F.when((y < y1) | (y > y2), crossings)
+            .when(side > 0, crossings + (y < y2).cast("int"))
+            .when((side < 0) | ((x - x1) * (x - x2) > 0), crossings)
+        )
 
-    # Touching an edge turns the count null for good.
+    # No branch holds for a point on an edge, which turns the count null for good.
     return F.coalesce(F.aggregate(edges, F.lit(0), count) % 2 == 1, F.lit(True))
 
 

@@ -65,7 +65,10 @@ def tracked_edits(text: Column, edits: TextPairs) -> Column:
         return F.when(position > 0, changed).otherwise(state)
 
     effective = [(old, new) for old, new in edits if old and old != new]
-    return F.aggregate(_pairs_literal(effective), F.struct(text.alias("text"), F.lit(0).alias("changes")), apply)
+    untouched = F.struct(text.alias("text"), F.lit(0).alias("changes"))
+    # Most texts contain none of the old parts, and one search spares them the pass over the list.
+    any_old = "|".join("".join(rf"\x{{{ord(char):x}}}" for char in old) for old, _ in effective)
+    return F.when(text.rlike(any_old), F.aggregate(_pairs_literal(effective), untouched, apply)).otherwise(untouched)
 
 
 def replace_first(text: Column, edits: TextPairs) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import StudyConfig
 from cohortlab.functions.text import TextPairs, before_markers, replace_first, starts_with_any, title_case
-from cohortlab.operators.joins import natural_join
+from cohortlab.operators.joins import natural_join, shuffled_lookup
 
 RAW_ADDRESS = ("street", "city", "state_code", "zip")
 ADDRESS = ("street_norm", "city_norm", "state_code", "zip5")
@@ -64,22 +64,28 @@ def geocode(rows: DataFrame, points: DataFrame, street_fixes: TextPairs) -> Data
     Tier 1 is the primary provider, tier 2 the secondary, and tier 3 the secondary with repaired spelling.
     The providers' answers lie side by side in one lookup table, which is shuffled once for both joins.
     """
-    answers = points.groupBy(*ADDRESS_KEY).agg(
+    # One text is much cheaper to hash and sort than four. Key parts are upper case, so a lower-case
+    # separator can't occur in them, and an address with a null part has too few separators to match.
+    whole_key = F.expr(f"concat_ws('x', {', '.join(ADDRESS_KEY)}) AS address_key")
+    answers = points.groupBy(whole_key).agg(
         F.expr(
             f"""array(min(struct(lon, lat)) FILTER (WHERE provider = '{PRIMARY}'),
                       min(struct(lon, lat)) FILTER (WHERE provider = '{SECONDARY}')) AS answers"""
         )
     )
-    as_typed = natural_join(rows.withColumns(address_key()), answers, "left").withColumnRenamed("answers", "as_typed")
-    repaired = as_typed.withColumn("street_key", F.upper(F.trim(replace_first(F.col("street_norm"), street_fixes))))
-    return (
-        natural_join(repaired, answers, "left")
-        .withColumn("point", F.expr("coalesce(as_typed[0], as_typed[1], answers[1])"))
-        .selectExpr(
-            *rows.columns,
-            """CASE WHEN as_typed[0] IS NOT NULL THEN 1
-                    WHEN as_typed[1] IS NOT NULL THEN 2
-                    WHEN answers[1] IS NOT NULL THEN 3 END AS tier""",
-            "point.*",
-        )
+    lookup = shuffled_lookup(answers)
+
+    def look_up(addresses: DataFrame, street: Column, name: str) -> DataFrame:
+        keyed = addresses.withColumn("tried", street).withColumns(address_key(["tried", *ADDRESS[1:]]))
+        found = natural_join(keyed.select("*", whole_key), lookup, "left")
+        return found.drop("address_key").withColumnRenamed("answers", name)
+
+    street = F.col("street_norm")
+    looked_up = look_up(look_up(rows, street, "as_typed"), replace_first(street, street_fixes), "repaired")
+    return looked_up.withColumn("point", F.expr("coalesce(as_typed[0], as_typed[1], repaired[1])")).selectExpr(
+        *rows.columns,
+        """CASE WHEN as_typed[0] IS NOT NULL THEN 1
+                WHEN as_typed[1] IS NOT NULL THEN 2
+                WHEN repaired[1] IS NOT NULL THEN 3 END AS tier""",
+        "point.*",
     )

@@ -18,14 +18,13 @@ def with_areas(points: DataFrame, municipalities: DataFrame, neighborhoods: Data
     A point on a border has an area from each side. One outside all municipalities is out of district,
     and one in a gap between the core city's neighborhoods has no area.
     """
-    placed = covering_shapes(points, municipalities.select("feature_id", "municipality", "geom"), "_towns")
-    placed = covering_shapes(placed, neighborhoods.select("neighborhood", "geom"), "_quarters")
-    refined = F.transform(
-        "_towns.municipality",
-        lambda town: F.when(town == core_city, F.col("_quarters.neighborhood")).otherwise(F.array(town)),
+    shapes = municipalities.select("feature_id", "municipality", "geom").unionByName(
+        neighborhoods.select("neighborhood", "geom"), allowMissingColumns=True
     )
-    areas = F.when(F.size("_towns") > 0, F.flatten(refined)).otherwise(F.lit([OUT_OF_DISTRICT]))
-    return placed.withColumn("areas", areas).drop("_towns", "_quarters")
+    towns, quarters = F.array_compact("_covering.municipality"), F.array_compact("_covering.neighborhood")
+    refined = F.transform(towns, lambda town: F.when(town == core_city, quarters).otherwise(F.array(town)))
+    areas = F.when(F.size(towns) > 0, F.flatten(refined)).otherwise(F.lit([OUT_OF_DISTRICT]))
+    return covering_shapes(points, shapes, "_covering").withColumn("areas", areas).drop("_covering")
 
 
 def guessed_area(keywords: TextPairs, core_city: str) -> Column:
@@ -57,11 +56,15 @@ def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def municipality_changes(points: DataFrame, old_layer: DataFrame, new_layer: DataFrame) -> DataFrame:
     """Count the addresses and distinct points whose municipality differs between two layers."""
     places = points.groupBy("lon", "lat").agg(F.count("*").alias("addresses"))
-    for label, layer in (("old_label", old_layer), ("new_label", new_layer)):
-        places = covering_shapes(places, layer, label)
-        places = places.withColumn(label, F.coalesce(F.array_min(f"{label}.municipality"), F.lit(OUT_OF_DISTRICT)))
+    both_layers = old_layer.withColumnRenamed("municipality", "old_label").unionByName(
+        new_layer.withColumnRenamed("municipality", "new_label"), allowMissingColumns=True
+    )
+    labels = {name: F.array_min(f"covering.{name}") for name in ("old_label", "new_label")}
     return (
-        places.where("old_label <> new_label")
+        covering_shapes(places, both_layers, "covering")
+        .withColumns(labels)
+        .fillna(OUT_OF_DISTRICT, list(labels))
         .groupBy("old_label", "new_label")
         .agg(F.sum("addresses").alias("addresses"), F.count("*").alias("points"))
+        .where("old_label <> new_label")
     )

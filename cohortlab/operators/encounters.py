@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.expansion import count_copies
-from cohortlab.operators.joins import broadcast_if_small
+from cohortlab.operators.joins import broadcast_if_small, shuffled_lookup
 from cohortlab.operators.skew import hot_values, salted_join, with_group_totals
 
 CHART_LINK = ("chart_key", "admission")
@@ -35,14 +35,15 @@ class HotKeys:
 
 def patient_charts(patients: DataFrame, demographics: DataFrame) -> DataFrame:
     """One row per patient and distinct demographics row; patients without one are left out."""
-    return patients.join(count_copies(demographics, "demographic_rows"), "patient_id").withColumns(
+    backgrounds = shuffled_lookup(count_copies(demographics, "demographic_rows"))
+    return patients.join(backgrounds, "patient_id").withColumns(
         {"birth_date": F.expr("date(birth_date)"), "copies": F.expr("1L")}
     )
 
 
 def link_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Keep the charts or encounters of rostered patients, once per roster row, and add ``school``."""
-    listings = count_copies(roster.select("patient_id", "school"), "roster_rows")
+    listings = shuffled_lookup(count_copies(roster.select("patient_id", "school"), "roster_rows"))
     return rows.join(listings, "patient_id").withColumn("copies", F.expr("copies * roster_rows")).drop("roster_rows")
 
 
@@ -87,7 +88,7 @@ def charts_with_encounters(charts: DataFrame, *cohorts: DataFrame) -> DataFrame:
     keys = cohorts[0].select(*CHART_LINK)
     for cohort in cohorts[1:]:
         keys = keys.union(cohort.select(*CHART_LINK))
-    return _by_chart_key(charts).join(keys.distinct(), list(CHART_LINK), "left_semi").drop(*CHART_LINK)
+    return keys.distinct().join(shuffled_lookup(_by_chart_key(charts)), list(CHART_LINK)).drop(*CHART_LINK)
 
 
 def attach_category(rows: DataFrame, categories: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins in which null is a value, and a size-checked broadcast."""
+"""Joins in which null is a value, and join strategies that are chosen behind a size check."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 << 20
+BROADCAST_ROWS = 250_000
+HASHED_BYTES_PER_TASK = 32 << 20
 
 
 def natural_join(
@@ -27,11 +29,27 @@ def natural_join(
     return joined.drop(*twins.values())
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, taken from file sizes without running a job. Joins inflate it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all files that ``rows`` are computed from, known without running a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if its files are small; a larger one is joined by shuffle."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= max_bytes else rows
+    return F.broadcast(rows) if source_bytes(rows) <= max_bytes else rows
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a materialized table and mark it for broadcast if it is short; a longer one is joined by shuffle."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def shuffled_lookup(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join of two growing tables, so that neither is broadcast.
+
+    Spark judges by compressed file size and would broadcast millions of patients or visits. This side is
+    hashed partition by partition while those stay small, and otherwise sorted, which can spill.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash" if source_bytes(rows) <= partitions * HASHED_BYTES_PER_TASK else "merge")

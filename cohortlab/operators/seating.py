@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.text import remove_first, stable_id
 from cohortlab.operators.enrollment import STRATUM
 from cohortlab.operators.expansion import count_copies, expand_range
-from cohortlab.operators.joins import natural_join
+from cohortlab.operators.joins import broadcast_if_few, natural_join
 from cohortlab.operators.ranking import number_within
 from cohortlab.storage.scratch import materialize
 
@@ -58,14 +58,14 @@ def reported_strata(occupancy: DataFrame, school_types: DataFrame, affixes: Sequ
 
 def seated_encounters(encounters: DataFrame, strata: DataFrame) -> DataFrame:
     """The encounters of seated patients, once per row of ``strata`` and with its columns."""
-    return natural_join(encounters, strata, on=STRATUM, where="patient_id <= last_seated")
+    return natural_join(encounters, broadcast_if_few(strata), on=STRATUM, where="patient_id <= last_seated")
 
 
 def overflow(encounters: DataFrame, occupancy: DataFrame) -> DataFrame:
     """The strata with more patients than slots, and what the person-level set loses there."""
     lost = natural_join(
         encounters,
-        occupancy.where("patients > slots"),
+        broadcast_if_few(materialize(occupancy.where("patients > slots"))),
         on=STRATUM,
         where="last_seated IS NULL OR patient_id > last_seated",
     )

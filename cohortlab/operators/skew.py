@@ -8,12 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import estimated_bytes
+from cohortlab.operators.joins import shuffled_lookup, source_bytes
 
 HOT_ROWS = 50_000
 MAX_HOT_VALUES = 1_000
-ONE_TASK_BYTES = 4 << 20
-SAMPLE_BYTES = 16 << 20
+ONE_TASK_BYTES = 16 << 20
+SAMPLE_BYTES = 64 << 20
 MAX_SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 30
 
@@ -29,7 +29,7 @@ def hot_values(rows: DataFrame) -> dict[str, list]:
     The heaviest ``MAX_HOT_VALUES`` are named, so any other value holds a tiny share of the rows.
     A table that fits one task is not read at all.
     """
-    size, heavy = estimated_bytes(rows), []
+    size, heavy = source_bytes(rows), []
     if size > ONE_TASK_BYTES:
         fraction = min(MAX_SAMPLE_FRACTION, SAMPLE_BYTES / size)
         counts = rows.sample(fraction, seed=0).groupingSets([[name] for name in rows.columns], *rows.columns).count()
@@ -47,11 +47,11 @@ def salted_join(
     task sends every row where it went before.
     """
     if not hot:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(shuffled_lookup(lookup), list(keys), how)
     salts = F.when(F.col(keys[0]).isin(*hot), 8 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(shuffled_lookup(replicated), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, key: str, totals: Mapping[str, Column], hot: Sequence = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.geometry import EDGE, covers
+from cohortlab.functions.geometry import covers
 
 BROADCAST_EDGES = 250_000
 SMALLEST_CELL = 1e-9
@@ -63,12 +63,13 @@ class Grid:
 
 
 def _cell_index(edges: DataFrame, labels: list[str], grid: Grid) -> DataFrame:
+    upward = "if(y1 <= y2, struct(x1, y1, x2, y2), struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2))"
     return (
         edges.withColumn("_row", F.explode(F.sequence(grid.row("y1"), grid.row("y2"))))
         .repartition("_row")
         .groupBy("_row", *labels, "polygon_no")
         .agg(
-            F.collect_list(F.struct(*EDGE)).alias("edges"),
+            F.expr(f"collect_list({upward}) AS edges"),
             F.expr("min(least(x1, x2)) AS west"),
             F.expr("max(greatest(x1, x2)) AS east"),
         )
