@@ -1,6 +1,7 @@
 """Helpers for building input and comparing tables."""
 
 import math
+import re
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,3 +86,15 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action it includes what adaptive execution decided."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert step not in plan, f"the plan has a {step}"
+    assert not re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", plan), "a window has no partitions"
