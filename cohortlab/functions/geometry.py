@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EDGE = ("x1", "y1", "x2", "y2")
+MEAN_EARTH_RADIUS = 6371008.8
 
 
 def vertices(geom: Column | str) -> Column:
@@ -61,3 +62,10 @@ def distance_to_edge(x: Column, y: Column) -> Column:
     along = F.try_divide(east * run + north * rise, run * run + rise * rise)
     along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
     return F.hypot(east - along * run, north - along * rise)
+
+
+def metres_between(a: Column, b: Column) -> Column:
+    """The great-circle distance between two structs with ``lon`` and ``lat``, by the haversine formula."""
+    north, east = (F.sin(F.radians(b[axis] - a[axis]) / 2) ** 2 for axis in ("lat", "lon"))
+    haversine = north + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * east
+    return 2 * MEAN_EARTH_RADIUS * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))

@@ -1,12 +1,13 @@
 """Matching and editing text. Patterns are literal, and a null text gives a null result."""
 
-import json
 import operator
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlab.functions.literals import constant
+
 TextPairs = Sequence[tuple[str, str]]
 
 
@@ -46,29 +47,35 @@ def before_markers(text: Column, markers: Iterable[str]) -> Column:
     return text
 
 
-def _pairs_literal(pairs: TextPairs) -> Column:
-    encoded = json.dumps([{"old": old, "new": new} for old, new in pairs])
-    return F.from_json(F.lit(encoded), "array<struct<old: string, new: string>>")
+def _numbered(pairs: TextPairs) -> Column:
+    entries = [{"number": number, "old": old, "new": new} for number, (old, new) in enumerate(pairs, 1)]
+    return constant(entries, "array<struct<number: int, old: string, new: string>>")
+
+
+def literal_pattern(text: str) -> str:
+    """A regular expression that matches just this text."""
+    return "".join(char if char.isalnum() else rf"\x{{{ord(char):x}}}" for char in text)
 
 
 def tracked_edits(text: Column, edits: TextPairs) -> Column:
     """Apply each ``(old, new)`` edit to the previous result, replacing the first occurrence only.
 
-    Gives ``struct<text, changes>``, where ``changes`` counts the edits that altered the text.
+    Gives ``struct<text, applied>``, where ``applied`` has the numbers, from 1, of the edits that altered the text.
     """
 
     def apply(state: Column, edit: Column) -> Column:
-        current, old = state["text"], edit["old"]
+        current, old, new = state["text"], edit["old"], edit["new"]
         position = F.instr(current, old)
-        edited = F.overlay(current, edit["new"], position, F.length(old))
-        changed = F.struct(edited.alias("text"), (state["changes"] + 1).alias("changes"))
-        return F.when(position > 0, changed).otherwise(state)
+        changed = F.struct(
+            F.overlay(current, new, position, F.length(old)).alias("text"),
+            F.array_append(state["applied"], edit["number"]).alias("applied"),
+        )
+        return F.when((position > 0) & ~old.isin("", new), changed).otherwise(state)
 
-    effective = [(old, new) for old, new in edits if old and old != new]
-    untouched = F.struct(text.alias("text"), F.lit(0).alias("changes"))
+    untouched = F.struct(text.alias("text"), constant([], "array<int>").alias("applied"))
     # Most texts contain none of the old parts, and one search spares them the pass over the list.
-    any_old = "|".join("".join(rf"\x{{{ord(char):x}}}" for char in old) for old, _ in effective)
-    return F.when(text.rlike(any_old), F.aggregate(_pairs_literal(effective), untouched, apply)).otherwise(untouched)
+    has_old_part = text.rlike("|".join(literal_pattern(old) for old, _ in edits))
+    return F.when(has_old_part, F.aggregate(_numbered(edits), untouched, apply)).otherwise(untouched)
 
 
 def replace_first(text: Column, edits: TextPairs) -> Column:
@@ -82,7 +89,7 @@ def remove_first(text: Column, parts: Iterable[str]) -> Column:
 
 
 def _first_result(pairs: TextPairs, matches: Callable[[Column], Column]) -> Column:
-    return F.get(F.filter(_pairs_literal(pairs), lambda pair: matches(pair["old"])), 0)["new"]
+    return F.get(F.filter(_numbered(pairs), lambda pair: matches(pair["old"])), 0)["new"]
 
 
 def recode(text: Column, aliases: TextPairs) -> Column:

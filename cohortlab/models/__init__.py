@@ -1 +1 @@
-"""Statistical models. Spark makes every pass over the data; only parameters and sums of fixed size leave the cluster."""
+"""Statistical models. Spark makes every pass over the data and hands back only sums of fixed size."""

@@ -4,7 +4,6 @@ The model is a logistic regression on banded features. It is kept as a scorecard
 terms such as ``site=MAIN EMERGENCY`` and their log-odds, which a clinician can read and SQL can apply.
 """
 
-import json
 import math
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +11,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.literals import constant, constant_rows
 from cohortlab.operators.encounters import attach_category
 from cohortlab.operators.expansion import count_copies
 from cohortlab.operators.joins import natural_join
@@ -26,7 +26,7 @@ FEATURES = {
     "category": "category",
     "site": "site",
     "codes_listed": "least(size(split(codes, ',')), 5)",
-    "age_from": "if(birth_date IS NULL, NULL, 2 * greatest(-1, least(12, floor(datediff(arrived_at, birth_date) / 730.5D))))",
+    "age_from": "2 * width_bucket(datediff(arrived_at, birth_date) / 365.25D, 0, 24, 12) - 2",
     "hour_from": "3 * (hour(arrived_at) div 3)",
     "gender": "lower(gender)",
 }
@@ -64,14 +64,13 @@ def train_scorecard(examples: DataFrame) -> DataFrame:
         ).fit(vectors)
         log_odds = {INTERCEPT: model.intercept, **dict(zip(vocabulary, model.coefficients.toArray().tolist()))}
     # Rounding removes the noise that comes from the order in which tasks add up their gradients.
-    rounded = json.dumps({term: round(value, DECIMALS) for term, value in log_odds.items()})
-    entries = F.explode(F.from_json(F.lit(rounded), "map<string, double>")).alias("term", "log_odds")
-    return examples.sparkSession.range(0, 1, 1, 1).select(entries)
+    entries = [{"term": term, "log_odds": round(value, DECIMALS)} for term, value in log_odds.items()]
+    return constant_rows(examples.sparkSession, entries, "term: string, log_odds: double")
 
 
 def score(examples: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Add ``risk``. A term that the scorecard lacks adds nothing."""
     entries = dict(scorecard.select("term", "log_odds").take(MAX_TERMS + 1))
-    log_odds = F.from_json(F.lit(json.dumps(entries)), "map<string, double>")
+    log_odds = constant(entries, "map<string, double>")
     effects = (F.zeroifnull(F.try_element_at(log_odds, F.get("terms", place))) for place in range(len(FEATURES)))
     return examples.withColumn("risk", 1 / (1 + F.exp(-sum(effects, F.lit(entries[INTERCEPT])))))

@@ -33,7 +33,7 @@ def encounter_rate_intervals(graded: DataFrame, denominators: DataFrame, replica
         groups.select("*", F.posexplode(weights).alias("replicate", "weight"))
         .groupBy("grade", "students", "replicate")
         .agg(F.expr("sum(rows_each * patients) AS observed"), F.expr("sum(rows_each * weight) AS resampled"))
-        .withColumn("error", F.expr("decimal(resampled - observed)"))
+        .withColumn("error", F.expr("cast(resampled - observed AS decimal(15))"))
         .groupBy("grade", "students", "observed")
         .agg(
             # Whole-number sums make the result independent of the order in which tasks finish.

@@ -21,7 +21,9 @@ TOLERANCE_DEGREES = 5e-4
 Point = tuple[float, float]
 
 # Decimal sums are exact, so they don't depend on the order in which rows are added.
-WEIGHTED_MEANS = tuple(f"double(sum(cast({axis} AS decimal(15, 12)) * weight)) / sum(weight) AS {axis}" for axis in ("lon", "lat"))
+WEIGHTED_MEANS = tuple(
+    f"double(sum(cast({axis} AS decimal(15, 12)) * weight)) / sum(weight) AS {axis}" for axis in ("lon", "lat")
+)
 
 
 def _raster(points: DataFrame) -> np.ndarray:
@@ -48,7 +50,8 @@ def _seed_centres(raster: np.ndarray, clusters: int) -> list[Point]:
             odds = weights * squared_distances(centres).min(axis=1)
         for _ in range(MAX_PASSES):
             nearest = squared_distances(centres).argmin(axis=1)
-            means = [np.average(places[nearest == k], axis=0, weights=weights[nearest == k]) for k in np.unique(nearest)]
+            groups = (nearest == centre for centre in np.unique(nearest))
+            means = [np.average(places[group], axis=0, weights=weights[group]) for group in groups]
             if np.array_equal(means, centres):
                 break
             centres = np.array(means)
@@ -63,7 +66,8 @@ def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
         f" {number} AS site_no, {lon!r}D AS site_lon, {lat!r}D AS site_lat)"
         for number, (lon, lat) in enumerate(centres, 1)
     )
-    return points.withColumn("site", F.expr(f"array_min(array({', '.join(options)}))")).select(*points.columns, "site.*")
+    nearest = F.expr(f"array_min(array({', '.join(options)}))")
+    return points.withColumn("site", nearest).select(*points.columns, "site.*")
 
 
 def cluster_points(points: DataFrame, clusters: int) -> DataFrame:

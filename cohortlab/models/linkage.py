@@ -9,11 +9,13 @@ date they are more likely siblings, and without a home or school there is too li
 """
 
 import math
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.operators.expansion import count_copies
 from cohortlab.operators.joins import natural_join
 from cohortlab.storage.scratch import materialize
 
@@ -39,51 +41,85 @@ def chart_profiles(patients: DataFrame, demographics: DataFrame, roster: DataFra
         "nullif(lower(trim(gender)), '') AS gender",
     )
     schools = roster.selectExpr("patient_id", "nullif(lower(trim(school)), '') AS school")
-    backgrounds = demographics.selectExpr("patient_id", "nullif(lower(concat_ws('/', ethnicity, race)), '') AS background")
+    backgrounds = demographics.selectExpr(
+        "patient_id", "nullif(lower(concat_ws('/', ethnicity, race)), '') AS background"
+    )
     for values in (schools, backgrounds):
         charts = charts.join(values.dropna().distinct(), "patient_id", "left")
     return charts
 
 
+def _blocks(profiles: DataFrame, patterns: Sequence[tuple[str, ...]]) -> DataFrame:
+    """Each profile once for every pattern whose fields it has, with a hash of those values as ``block``."""
+    keys = (
+        f"if(concat({', '.join(pattern)}) IS NULL, NULL, xxhash64({number}, {', '.join(pattern)}))"
+        for number, pattern in enumerate(patterns)
+    )
+    return profiles.withColumn("block", F.expr(f"explode(array({', '.join(keys)}))")).where("block IS NOT NULL")
+
+
 def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Pair each chart with the first chart of every block it is in, if that is from another cluster.
 
     There is a block for every set of values that two charts can share. The first chart of that block
     shares at least those values too, so a chart's best earlier partner is found with one pair per block.
+    Most charts are alone even in their widest blocks and are set aside first.
     """
-    keys = (
-        f"if({' AND '.join(f'{field} IS NOT NULL' for field in pattern)}, xxhash64({number}, {', '.join(pattern)}), NULL)"
-        for number, pattern in enumerate(PATTERNS)
-    )
-    members = profiles.selectExpr("cluster_id", "patient_id", f"explode(array({', '.join(keys)})) AS block").dropna()
-    shared = members.groupBy("block").count().where("count > 1").drop("count")
-    members = materialize(natural_join(members, shared, "left_semi"))
+    widest = _blocks(profiles, [pattern for pattern in PATTERNS if len(pattern) == 2])
+    shared = widest.groupBy("block").count().where("count > 1")
+    members = _blocks(materialize(natural_join(widest, shared, "left_semi")), PATTERNS)
     firsts = members.groupBy("block").agg(F.expr("min(struct(cluster_id, patient_id)) AS first"))
     pairs = natural_join(members, firsts, where="cluster_id <> first.cluster_id")
     return pairs.selectExpr("patient_id", "first.patient_id AS partner_id").distinct()
 
 
-def _agreements(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add to each pair, per field, the ``chance`` that a stranger has the value it shares; null if it shares none."""
-    own = natural_join(pairs, values)
-    shared = own.join(values.withColumnRenamed("patient_id", "partner_id"), ["partner_id", "field", "value"], "left_semi")
-    chances = shared.groupBy("patient_id", "partner_id").agg(
-        *(F.expr(f"min(chance) FILTER (WHERE field = '{field}') AS {field}") for field in FIELDS)
+def _known_pairs(profiles: DataFrame) -> DataFrame:
+    return profiles.where("patient_id <> cluster_id").selectExpr("patient_id", "cluster_id AS partner_id")
+
+
+def _value_chances(profiles: DataFrame, charts: int) -> DataFrame:
+    """For each value that several charts have: their ``share``, and the ``chance`` that another chart has it too."""
+    values = count_copies(profiles.unpivot([], list(FIELDS), "field", "value").dropna(), "n")
+    return values.where("n > 1").selectExpr(
+        "field", "value", f"n / {charts} AS share", f"(n - 1) / {charts - 1} AS chance"
+    )
+
+
+def _agreements(pairs: DataFrame, profiles: DataFrame, chances: DataFrame) -> DataFrame:
+    """Add to each pair, per field, the chance that a stranger has the value it shares; null if it shares none."""
+    partners = profiles.selectExpr("patient_id AS partner_id", f"struct({', '.join(FIELDS)}) AS partner")
+    shared_values = [F.expr(f"if({field} = partner.{field}, {field}, NULL) AS {field}") for field in FIELDS]
+    side_by_side = natural_join(natural_join(pairs, profiles), partners)
+    shared = side_by_side.unpivot(pairs.columns, shared_values, "field", "value")
+    return (
+        natural_join(shared, chances, "left")
+        .groupBy(*pairs.columns)
+        .agg(*(F.expr(f"min(chance) FILTER (WHERE field = '{field}') AS {field}") for field in FIELDS))
     )
-    return pairs.join(chances, ["patient_id", "partner_id"], "left")
 
 
-def _evidence(compared: DataFrame, values: DataFrame, charts: int) -> str:
+def _evidence(known_pairs: DataFrame, chances: DataFrame) -> str:
     """SQL for a pair's log likelihood ratio, learnt from the known pairs. Without any, fields agree half the time."""
-    known = compared.where("is_known").selectExpr(*(f"(count({field}) + 1) / (count(*) + 2)" for field in FIELDS)).first()
-    strangers = values.selectExpr(*(f"sum(if(field = '{field}', chance, 0))" for field in FIELDS)).fillna(0).first()
+    known = known_pairs.selectExpr(*(f"(count({field}) + 1) / (count(*) + 2)" for field in FIELDS))
+    strangers = chances.selectExpr(*(f"sum(if(field = '{field}', share * chance, 0))" for field in FIELDS)).fillna(0)
     terms = []
-    for field, same_child, by_chance in zip(FIELDS, known, strangers):
-        differs = min(0.0, math.log((1 - same_child) / (1 - min(by_chance / charts, same_child))))
-        terms.append(f"if({field} IS NULL, {differs!r}D, greatest(0, ln({same_child!r}D / {field})))")
+    for field, same_child, by_chance in zip(FIELDS, known.first(), strangers.first()):
+        differs = math.log((1 - same_child) / (1 - min(by_chance, same_child)))
+        terms.append(f"if({field} IS NULL, {differs:.6f}D, greatest(0, ln({same_child!r}D / {field})))")
     return " + ".join(terms)
 
 
+def _best_links(compared: DataFrame, evidence: str) -> DataFrame:
+    agreeing = ", ".join(f"nvl2({field}, '{field}', NULL)" for field in FIELDS)
+    link = f"struct(partner_id AS duplicate_of, concat_ws(', ', {agreeing}) AS agree_on, match_weight)"
+    return (
+        compared.withColumn("match_weight", F.expr(evidence))
+        .groupBy("patient_id")
+        .agg(F.expr(f"min_by({link}, struct(-match_weight, partner_id)) AS best"))
+        .select("patient_id", "best.*")
+    )
+
+
 def _prior_log_odds(links: DataFrame, charts: int) -> float:
     """The log odds that two random charts are one child, by expectation maximization on binned scores."""
     bins = links.groupBy(F.expr("round(match_weight, 1)")).count().collect()
@@ -100,29 +136,11 @@ def link_charts(profiles: DataFrame, clusters: DataFrame, min_probability: float
     ``match_weight`` and the ``probability``. Twins look alike here, so links are for review, not for merging.
     """
     profiles = materialize(profiles.join(clusters.select("patient_id", "cluster_id"), "patient_id"))
-    members = profiles.select("patient_id", "cluster_id").distinct()
-    charts = max(members.count(), 2)
-
-    values = profiles.unpivot("patient_id", list(FIELDS), "field", "value").dropna().distinct()
-    chances = values.groupBy("field", "value").agg(((F.count("*") - 1) / (charts - 1)).alias("chance"))
-    values = materialize(natural_join(values, chances.where("chance > 0")))
-
-    known = members.where("patient_id <> cluster_id").selectExpr("patient_id", "cluster_id AS partner_id", "true AS is_known")
-    pairs = materialize(known.union(_candidate_pairs(profiles).withColumn("is_known", F.lit(False))))
-    compared = materialize(_agreements(pairs, values))
-
-    agreeing = ", ".join(f"nvl2({field}, '{field}', NULL)" for field in FIELDS)
-    links = (
-        compared.where("NOT is_known")
-        .selectExpr(
-            "patient_id",
-            "partner_id AS duplicate_of",
-            f"concat_ws(', ', {agreeing}) AS agree_on",
-            f"round({_evidence(compared, values, charts)}, 6) AS match_weight",
-        )
-        .groupBy("patient_id")
-        .agg(F.expr("min_by(struct(duplicate_of, agree_on, match_weight), struct(-match_weight, duplicate_of)) AS best"))
-        .select("patient_id", "best.*")
-    )
+    charts = max(profiles.count(), 2)
+    chances = materialize(_value_chances(profiles, charts))
+    known = _known_pairs(profiles).withColumn("is_known", F.lit(True))
+    candidates = _candidate_pairs(profiles).withColumn("is_known", F.lit(False))
+    compared = materialize(_agreements(known.union(candidates), profiles, chances))
+    links = _best_links(compared.where("NOT is_known"), _evidence(compared.where("is_known"), chances))
     probability = 1 / (1 + F.exp(-(F.col("match_weight") + _prior_log_odds(links, charts))))
     return links.withColumn("probability", probability).where(F.col("probability") >= min_probability)

@@ -37,9 +37,8 @@ def _by_school(report: DataFrame) -> DataFrame:
 def _with_fitted(schools: DataFrame, risks: np.ndarray) -> DataFrame:
     """Add ``fitted_0`` and so on: the school's patients, shared among its cells by students times risk."""
     weights = [f"coalesce(students[{cell}], 0) * {risk!r}D" for cell, risk in enumerate(risks.tolist())]
-    return schools.withColumn("exposure", F.expr(" + ".join(weights))).selectExpr(
-        "*", *(f"if(total > 0, total * ({weight} / exposure), 0) AS fitted_{cell}" for cell, weight in enumerate(weights))
-    )
+    fitted = (f"if(total > 0, total * ({part} / exposure), 0) AS fitted_{cell}" for cell, part in enumerate(weights))
+    return schools.withColumn("exposure", F.expr(" + ".join(weights))).selectExpr("*", *fitted)
 
 
 def _likelihood_terms(schools: DataFrame, risks: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.literals import each_of
 from cohortlab.operators.components import connected_components
 from cohortlab.operators.joins import natural_join
 from cohortlab.storage.scratch import materialize
@@ -12,8 +13,8 @@ CELLS_PER_DEGREE = 128
 
 def _shifted(cells: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
     """Each row once per offset ``dx``, ``dy``, moved to the cell at that offset."""
-    steps = f"stack({len(offsets)}, {', '.join(f'{dx}, {dy}' for dx, dy in offsets)}) AS (dx, dy)"
-    return cells.selectExpr("*", steps).withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")})
+    steps = each_of([{"dx": dx, "dy": dy} for dx, dy in offsets], "dx: int, dy: int")
+    return cells.select("*", steps).withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")})
 
 
 def count_by_cell(located_encounters: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:

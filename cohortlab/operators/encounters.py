@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,10 @@ class HotKeys:
     encounter_id: Sequence[int] = ()
 
     @classmethod
-    def find(cls, stays: DataFrame, visits: DataFrame) -> HotKeys:
-        ids = stays.select("encounter_id", "patient_id").union(visits.select("encounter_id", "record_no"))
-        return cls(**hot_values(ids.toDF("encounter_id", "chart_key")))
+    def find(cls, *tables: DataFrame) -> HotKeys:
+        """Sample the raw stays, visits or both, which needs only two of their columns."""
+        ids = (rows.select("encounter_id", rows.colRegex("`patient_id|record_no`")) for rows in tables)
+        return cls(**hot_values(reduce(DataFrame.union, ids).toDF("encounter_id", "chart_key")))
 
 
 def patient_charts(patients: DataFrame, demographics: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.counts import parse_count
+from cohortlab.functions.literals import constant_rows
 from cohortlab.functions.text import recode, replace_first
 from cohortlab.operators.expansion import expand_range
 from cohortlab.sources.rules import SiteRules
@@ -92,6 +93,6 @@ def students_by_district(enrollment: DataFrame, marker: str) -> DataFrame:
 
 def students_by_grade(enrollment: DataFrame, district: str, marker: str) -> DataFrame:
     """One district's thirteen grades, even if it has no enrollment rows."""
-    blank_row = enrollment.sparkSession.range(0, 1, 1, 1).select(F.lit(district).alias("district"))
+    blank_row = constant_rows(enrollment.sparkSession, [{"district": district}], "district: string")
     rows = enrollment.where(F.col("district") == district).unionByName(blank_row, allowMissingColumns=True)
     return students_by_district(rows, marker).drop("district")

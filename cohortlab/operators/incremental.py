@@ -40,7 +40,8 @@ def newer_roster_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
     latest = greatest_row(entries, "patient_id", [*ROSTER_ORIGIN, "school", "student_no"])
     origin = f"struct({', '.join(ROSTER_ORIGIN)})"
     applied = stored.where("file_path IS NOT NULL").selectExpr("patient_id", f"{origin} AS applied")
-    return latest.join(applied, "patient_id", "left").where(f"applied IS NULL OR {origin} > applied").select(*stored.columns)
+    newer = latest.join(applied, "patient_id", "left").where(f"applied IS NULL OR {origin} > applied")
+    return newer.select(*stored.columns)
 
 
 def remerge_encounters(

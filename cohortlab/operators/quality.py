@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import StudyConfig
 from cohortlab.functions.counts import parse_count
+from cohortlab.functions.literals import constant_rows
 from cohortlab.operators.cohorts import has_study_code, in_study_period, in_study_unit, visit_tests
 from cohortlab.operators.enrollment import clean_counts
 from cohortlab.operators.expansion import count_copies
@@ -22,7 +23,7 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     def value_counts(name: str, table: DataFrame) -> DataFrame:
         texts = [column for column, kind in table.dtypes if kind == "string"]
         # A row of weight 0 gives the columns of an empty table their lines too.
-        weightless = table.sparkSession.range(0, 1, 1, 1).selectExpr("0 AS _weight")
+        weightless = constant_rows(table.sparkSession, [{"_weight": 0}], "_weight: int")
         return (
             table.withColumn("_weight", F.lit(1))
             .unionByName(weightless, allowMissingColumns=True)
@@ -45,7 +46,8 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "top_rows": "max(if(value IS NULL, 0, n))",
     }
     counts = reduce(DataFrame.union, (value_counts(name, table) for name, table in tables.items()))
-    return counts.groupBy("table_name", "column_name").agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    columns = counts.groupBy("table_name", "column_name")
+    return columns.agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
 
 
 def enrollment_problems(enrollment: DataFrame, marker: str) -> DataFrame:
@@ -107,13 +109,13 @@ def exclusion_funnel(
 
 def unit_yield(stays: DataFrame, config: StudyConfig, unit_rules: Sequence[tuple[str, Period]]) -> DataFrame:
     """Per ward, the stays that enter by code, by unit rule, by both or not at all; ruled wards always appear."""
-    ruled_units = F.lit(sorted({unit for unit, _ in unit_rules})).cast("array<string>")
     outcomes = stays.where(in_study_period("admitted_at", config)).select(
         "unit",
         has_study_code("code", config).eqNullSafe(True).alias("by_code"),
         in_study_unit(unit_rules).eqNullSafe(True).alias("by_unit"),
     )
-    ruled = stays.sparkSession.range(0, 1, 1, 1).select(F.explode(ruled_units).alias("unit"), F.expr("true AS is_rule"))
+    rules = [{"unit": unit, "is_rule": True} for unit, _ in unit_rules]
+    ruled = constant_rows(stays.sparkSession, rules, "unit: string, is_rule: boolean")
     return (
         outcomes.unionByName(ruled, allowMissingColumns=True)
         .groupBy("unit")
@@ -176,7 +178,7 @@ def multiplied_encounters(encounters: DataFrame, row_columns: Sequence[str], hot
     return (
         with_group_totals(encounters, "encounter_id", labelled_rows, hot_ids)
         .where("labelled_rows > 1")
-        .selectExpr("*", "posexplode(labels) AS (label_no, neighborhood)")
+        .selectExpr("*", "posexplode_outer(labels) AS (label_no, neighborhood)")
         .groupBy("encounter_id", "labelled_rows")
         .agg(
             F.expr("sum(copies) FILTER (WHERE label_no = 0) AS merged_rows"),
@@ -185,13 +187,29 @@ def multiplied_encounters(encounters: DataFrame, row_columns: Sequence[str], hot
     )
 
 
-def geocoding_outcomes(geocoded: DataFrame) -> DataFrame:
-    """Per ZIP code, the addresses that each tier located, and the ``patients`` who live at them."""
-    return geocoded.groupBy("zip5").agg(
-        F.expr("count(*) AS addresses"),
-        *(F.expr(f"count_if(tier = {tier}) AS tier_{tier}") for tier in (1, 2, 3)),
-        F.expr("count_if(tier IS NULL) AS unlocated"),
-        F.expr("count(tier) / count(*) AS match_rate"),
-        F.expr("sum(patients) AS patients"),
-        F.expr("sum(if(tier IS NULL, patients, 0)) AS unlocated_patients"),
+def overused_record_numbers(visits: DataFrame, monthly_limit: int) -> DataFrame:
+    """The record numbers with at least ``monthly_limit`` emergency encounters in some calendar month."""
+    return (
+        visits.dropna(subset=["record_no", "arrived_at"])
+        .groupBy("record_no", "encounter_id")
+        .agg(F.expr("trunc(min(date(arrived_at)), 'month') AS month"))
+        .groupBy("record_no", "month")
+        .agg(F.count("*").alias("n"))
+        .groupBy("record_no")
+        .agg(
+            F.expr("sum(n) AS encounters"),
+            F.expr("min_by(month, struct(-n, month)) AS peak_month"),
+            F.expr("max(n) AS peak_encounters"),
+        )
+        .where(F.col("peak_encounters") >= monthly_limit)
+    )
+
+
+def count_record_holders(records: DataFrame, patients: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add to each ``record_no`` the number of ``charts`` that carry it, and of those that are on the roster."""
+    holders = (
+        patients.join(roster.selectExpr("patient_id", "true AS rostered").distinct(), "patient_id", "left")
+        .groupBy("record_no")
+        .agg(F.expr("count(*) AS charts"), F.expr("count(rostered) AS rostered_charts"))
     )
+    return records.join(holders, "record_no", "left").fillna(0)

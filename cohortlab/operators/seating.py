@@ -29,12 +29,15 @@ def assign_slots(encounters: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def stratum_occupancy(seats: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per stratum with slots or patients: ``slots``, ``patients``, ``taken`` and ``last_seated``."""
-    taken = seats.groupBy(*STRATUM).agg(
-        F.expr("count(*) AS patients"),
-        F.expr("count_if(seated) AS taken"),
-        F.expr("max(patient_id) FILTER (WHERE seated) AS last_seated"),
+    return (
+        seats.unionByName(sizes, allowMissingColumns=True)
+        .groupBy(*STRATUM, "slots")
+        .agg(
+            F.expr("count(patient_id) AS patients"),
+            F.expr("count_if(seated) AS taken"),
+            F.expr("max(patient_id) FILTER (WHERE seated) AS last_seated"),
+        )
     )
-    return natural_join(sizes, taken, "full").fillna(0, ["slots", "patients", "taken"])
 
 
 class Seating:

@@ -1,6 +1,5 @@
 """Exact similarity joins on text. Signatures narrow down which pairs are compared, but never lose a match."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -82,8 +81,10 @@ def _trigram_sets(names: DataFrame) -> DataFrame:
     ``parity`` has one bit flipped per trigram. Two sets differ in at least as many trigrams as their
     parities differ in bits, which rejects most pairs cheaply (Sandes et al., "Bitmap Filter", 2020).
     """
+    tasks = task_count(names.sparkSession)
     grams = (
-        names.withColumn("folded", F.lower("name"))
+        names.repartition(tasks, "name")
+        .withColumn("folded", F.lower("name"))
         .where("length(folded) >= 3")
         .selectExpr(
             "name",
@@ -95,6 +96,7 @@ def _trigram_sets(names: DataFrame) -> DataFrame:
     code = " | ".join(f"shiftleft(bigint(ascii(substring(gram, {place + 1}, 1))), {21 * place})" for place in range(3))
     return (
         natural_join(grams, frequencies)
+        .repartition(tasks, "name")
         .groupBy("name", "is_known")
         .agg(
             F.expr(f"sort_array(collect_list(struct(frequency, {code} AS code))).code AS grams"),
@@ -107,8 +109,9 @@ def _best_at_least(wanted: DataFrame, known: DataFrame, threshold: float) -> Dat
     """Sets this similar must share one of their rarest trigrams (Xiao et al., "Efficient similarity joins", 2008)."""
     relaxed = threshold - ROUNDING_SLACK
     rarest = f"posexplode(slice(grams, 1, size(grams) - int(ceil(size(grams) * {relaxed}D)) + 1)) AS (skipped, gram)"
-    probes, offers = (rows.selectExpr("name", "grams", "size(grams) AS n", "parity", rarest) for rows in (wanted, known))
-    offers = offers.toDF("match", "match_grams", "match_n", "match_parity", "match_skipped", "gram")
+    columns = ("name", "grams", "size(grams) AS n", "parity", rarest)
+    probes = wanted.selectExpr(*columns)
+    offers = known.selectExpr(*columns).toDF("match", "match_grams", "match_n", "match_parity", "match_skipped", "gram")
     most_shared = "least(n - skipped, match_n - match_skipped, (n + match_n - bit_count(parity ^ match_parity)) div 2)"
     return (
         probes.join(offers, "gram")
@@ -122,13 +125,13 @@ def _best_at_least(wanted: DataFrame, known: DataFrame, threshold: float) -> Dat
 
 
 def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """For each wanted ``name``, the known ``match`` with the highest trigram ``similarity``, if it reaches ``threshold``.
+    """For each wanted ``name``, the known ``match`` with the highest ``similarity``, if that reaches ``threshold``.
 
     Both inputs have one column of names. Similarity is the Jaccard index of the lower-case trigram sets;
     ties go to the smallest name. Close matches are much cheaper to find than loose ones, so they are
     sought first, and only the names left over go through the wide search.
     """
-    if not 0 < threshold <= 1 or math.isclose(threshold, 0, abs_tol=ROUNDING_SLACK):
+    if not ROUNDING_SLACK < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     names = wanted.withColumn("is_known", F.lit(False)).union(known.withColumn("is_known", F.lit(True)))
     sets = materialize(_trigram_sets(names.toDF("name", "is_known").distinct()))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.counts import per_thousand
+from cohortlab.functions.literals import constant_rows
 from cohortlab.operators.enrollment import GENDERS, RACES, STRATUM
 from cohortlab.operators.joins import natural_join
 from cohortlab.operators.seating import seated_encounters
@@ -34,62 +35,12 @@ def rates_by_stratum(encounters: DataFrame, strata: DataFrame) -> DataFrame:
     return (
         natural_join(vacancies, cases, "left")
         .fillna(0)
-        .selectExpr("short_name AS school", "race", "gender", "empty_slots + patients AS students", "patients", "admissions")
+        .withColumns({"school": F.col("short_name"), "students": F.expr("empty_slots + patients")})
+        .select(*STRATUM, "students", "patients", "admissions")
         .withColumns({"patient_rate": per_thousand("patients"), "admission_rate": per_thousand("admissions")})
     )
 
 
-_CELL_BITS = {cell: 1 << position for position, cell in enumerate(product(RACES, GENDERS))}
-
-
-def _cell_bit() -> str:
-    branches = (f"WHEN race = '{race}' AND gender = '{gender}' THEN {bit}" for (race, gender), bit in _CELL_BITS.items())
-    return f"CASE {' '.join(branches)} END"
-
-
-def _race_gender_groups() -> str:
-    """A generator of all groups by race and gender, null being a total, with the bits of the cells in each."""
-    groups = []
-    for group in product((*RACES, None), (*GENDERS, None)):
-        bits = sum(bit for cell, bit in _CELL_BITS.items() if all(g in (None, c) for g, c in zip(group, cell)))
-        groups.append(", ".join([*(f"'{level}'" if level else "NULL" for level in group), str(bits)]))
-    return f"stack({len(groups)}, {', '.join(groups)}) AS (race, gender, group_cells)"
-
-
-def rate_cube(encounters: DataFrame, strata: DataFrame) -> DataFrame:
-    """Distinct counts and rates for all eight ways of totalling over school type, race and gender.
-
-    A plain cube would shuffle every encounter eight times for each distinct count. Here each patient,
-    encounter and stratum is reduced to a bit set of its race-gender cells, per school type and overall.
-    Equal bit sets are counted, and only those counts fan out to the groups.
-    """
-
-    def tally(rows: DataFrame, unit: list[str], *measures: str) -> DataFrame:
-        per_unit = rows.groupingSets([[*unit, "school_type"], unit], *unit, "school_type")
-        return per_unit.agg(
-            F.expr("grouping(school_type) AS all_types"), F.expr("bit_or(cell) AS cells"), *map(F.expr, measures)
-        ).drop(*unit)
-
-    strata = strata.withColumn("cell", F.expr(_cell_bit()))
-    cases = seated_encounters(encounters, strata)
-    people = tally(cases, ["patient_id"], "1L AS students", "1L AS patients")
-    visits = tally(cases, ["encounter_id"], "1L AS encounters", "max(admission) AS admissions")
-    vacancies = tally(strata, list(STRATUM), "max(slots - taken) AS students")
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("students", "patients", "encounters", "admissions")]
-    return (
-        people.unionByName(visits, allowMissingColumns=True)
-        .unionByName(vacancies, allowMissingColumns=True)
-        .groupBy("all_types", "school_type", "cells")
-        .agg(*sums)
-        .selectExpr("*", _race_gender_groups())
-        .where("cells & group_cells <> 0")
-        .withColumn("totalled", F.expr("4 * all_types + 2 * int(race IS NULL) + int(gender IS NULL)"))
-        .groupBy("totalled", "school_type", "race", "gender")
-        .agg(*sums)
-        .withColumns({"patient_rate": per_thousand("patients"), "encounter_rate": per_thousand("encounters")})
-    )
-
-
 def standardized_ratios(report: DataFrame) -> DataFrame:
     """Each school's patients against the number it would have at the district's rates for its mix of students."""
     report = materialize(report.select(*STRATUM, "students", "patients"))
@@ -125,14 +76,12 @@ def rate_ratios(report: DataFrame) -> DataFrame:
             F.expr(f"sum(students) FILTER (WHERE {other}) AS m"),
         )
     )
-    every_group = (
-        report.sparkSession.range(0, 1, 1, 1)
-        .select(F.explode(F.lit(compared)).alias("compared"))
-        .withColumn("gender", F.explode(F.lit(list(GENDERS))))
-    )
+    groups = [{"compared": race, "gender": gender} for race, gender in product(compared, GENDERS)]
+    every_group = constant_rows(report.sparkSession, groups, "compared: string, gender: string")
     counts = {"patients": "a", "students": "n", "other_patients": "b", "other_students": "m"}
-    defined = "patients > 0 AND other_patients > 0"
-    variance = "1 / patients - 1 / students + 1 / other_patients - 1 / other_students"
+    defined = F.expr("patients > 0 AND other_patients > 0")
+    crude = F.expr("(patients / students) / (other_patients / other_students)")
+    log_error = F.expr("sqrt((1 / patients - 1 / students) + (1 / other_patients - 1 / other_students))")
     return (
         schools.unionByName(every_group, allowMissingColumns=True)
         .groupBy("compared", "gender")
@@ -140,12 +89,8 @@ def rate_ratios(report: DataFrame) -> DataFrame:
             *(F.expr(f"coalesce(sum({column}), 0) AS {name}") for name, column in counts.items()),
             F.expr("try_divide(sum(double(a) * m / (n + m)), sum(double(b) * n / (n + m))) AS adjusted_ratio"),
         )
-        .withColumns(
-            {
-                "crude_ratio": F.expr(f"if({defined}, (patients / students) / (other_patients / other_students), NULL)"),
-                "margin": F.expr(f"if({defined}, exp({NORMAL_QUANTILE_95}D * sqrt({variance})), NULL)"),
-            }
-        )
+        .withColumn("crude_ratio", F.when(defined, crude))
+        .withColumn("margin", F.when(defined, F.exp(NORMAL_QUANTILE_95 * log_error)))
         .selectExpr(
             "compared AS race",
             "gender",

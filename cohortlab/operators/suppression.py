@@ -1,12 +1,14 @@
 """Masking small counts before a report is shared."""
 
-import json
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.literals import constant, constant_rows, each_of
 from cohortlab.operators.enrollment import GENDERS, RACES, STRATUM
+from cohortlab.operators.skew import task_count
 from cohortlab.storage.scratch import materialize
 
 MASK = "*"
@@ -23,128 +25,149 @@ def mask_small_counts(report: DataFrame, limit: int, marker: str) -> DataFrame:
     def shown(count: str) -> Column:
         return F.when(F.col(count) < limit, marker).otherwise(F.col(count).cast("string"))
 
-    patients_safe = f"patients >= {limit:d}"
-    both_safe = f"{patients_safe} AND admissions >= {limit:d}"
+    patients_safe = F.col("patients") >= limit
+    both_safe = patients_safe & (F.col("admissions") >= limit)
     return report.select(
         *STRATUM,
         shown("students").alias("students_shown"),
         shown("patients").alias("patients_shown"),
-        F.expr(f"if({both_safe}, string(admissions), NULL) AS admissions_shown"),
-        F.expr(f"if({patients_safe}, patient_rate, NULL) AS patient_rate"),
-        F.expr(f"if({both_safe}, admission_rate, NULL) AS admission_rate"),
+        F.when(both_safe, F.col("admissions").cast("string")).alias("admissions_shown"),
+        F.when(patients_safe, F.col("patient_rate")).alias("patient_rate"),
+        F.when(both_safe, F.col("admission_rate")).alias("admission_rate"),
     )
 
 
-def _moves() -> list[dict[str, int]]:
-    """Every way to change four cells by one patient each so that all totals still add up; inner cells first.
+class Move(NamedTuple):
+    """A change of one patient in each of four cells, the ``corners``, after which all totals still add up.
 
-    Along either axis a patient goes from one level to another, or a level changes together with the total.
+    If the corners are all masked, a reader can't tell the table from the one after the move, and so
+    can't know any of the four counts. The ``lowered`` corners must have a patient to give.
     """
 
+    number: int
+    corners: int
+    lowered: int
+
+    @property
+    def reverse(self) -> int:
+        return self.number ^ 1
+
+
+def _all_moves() -> list[Move]:
+    """Each move followed by its reverse, and those that touch the fewest totals first."""
+
     def steps(levels: tuple[str, ...]) -> list[dict[str, int]]:
+        """Along one axis a patient goes from one level to another, or a level changes along with the total."""
         return [{a: 1, b: -1} for a, b in combinations(levels, 2)] + [{level: 1, TOTAL: 1} for level in levels]
 
+    rectangles = sorted(product(steps(RACES), steps(GENDERS)), key=lambda axes: sum(TOTAL in step for step in axes))
     moves = []
-    for by_race, by_gender, direction in product(steps(RACES), steps(GENDERS), (1, -1)):
-        change = [direction * by_race.get(race, 0) * by_gender.get(gender, 0) for race, gender in CELLS]
-        moves.append(
-            {
-                "totals": (TOTAL in by_race) + (TOTAL in by_gender),
-                "corners": sum(1 << cell for cell, step in enumerate(change) if step),
-                "lowered": sum(1 << cell for cell, step in enumerate(change) if step < 0),
-                "raised": sum(1 << cell for cell, step in enumerate(change) if step > 0),
-            }
-        )
-    return [{**move, "number": number} for number, move in enumerate(sorted(moves, key=lambda move: move["totals"]))]
+    for (by_race, by_gender), direction in product(rectangles, (1, -1)):
+        changes = [direction * by_race.get(race, 0) * by_gender.get(gender, 0) for race, gender in CELLS]
+        corners = sum(1 << cell for cell, change in enumerate(changes) if change)
+        lowered = sum(1 << cell for cell, change in enumerate(changes) if change < 0)
+        moves.append(Move(len(moves), corners, lowered))
+    return moves
 
 
-MOVES = _moves()
+MOVES = _all_moves()
 
 
-def _cells_where(condition: str) -> Column:
-    return F.expr(f"aggregate(transform(counts, (n, i) -> if({condition}, shiftleft(1, i), 0)), 0, (a, b) -> a + b)")
+def _school_tables(report: DataFrame, limit: int) -> DataFrame:
+    """Per school: the ``counts`` of its cells, the set of ``small`` ones, and the ``moves`` that are possible."""
 
+    def cells_where(condition: str) -> str:
+        return f"aggregate(transform(counts, (n, i) -> if({condition}, shiftleft(1, i), 0)), 0, (a, b) -> a | b)"
 
-def _protect_schools(report: DataFrame, limit: int) -> DataFrame:
-    """Per school: its ``counts``, its ``masked`` cells, the moves ``needed`` to hide them, and all ``hidden`` moves."""
     sums = (
         f"sum(patients) FILTER (WHERE '{race}' IN (race, '{TOTAL}') AND '{gender}' IN (gender, '{TOTAL}'))"
         for race, gender in CELLS
     )
-    all_moves = F.from_json(F.lit(json.dumps(MOVES)), "array<struct<number: int, corners: int, lowered: int>>")
-    cheapest_move = """array_min(transform(
-        filter(moves, move -> getbit(move.corners, cell) = 1),
-        move -> named_struct('cost', bit_count(move.corners & ~state.masked),
-                             'number', move.number,
-                             'after', named_struct('masked', state.masked | move.corners,
-                                                   'needed', state.needed | shiftleft(1L, move.number)))))"""
-    cover_small_cells = f"""aggregate(filter(sequence(0, {len(CELLS) - 1}), cell -> getbit(small, cell) = 1),
-                                      named_struct('masked', small, 'needed', 0L),
-                                      (state, cell) -> {cheapest_move}.after)"""
+    moves = constant([move._asdict() for move in MOVES], "array<struct<number: int, corners: int, lowered: int>>")
+    possible = "filter(moves, move -> move.corners & absent = 0 AND move.lowered & empty = 0)"
     return (
-        report.groupBy("school")
+        report.repartition(task_count(report.sparkSession), "school")
+        .groupBy("school")
         .agg(F.expr(f"array({', '.join(sums)}) AS counts"))
         .withColumns(
             {
-                "moves": all_moves,
-                "present": _cells_where("n IS NOT NULL"),
-                "positive": _cells_where("n > 0"),
-                "small": _cells_where(f"n < {limit:d}"),
+                "moves": moves,
+                "absent": F.expr(cells_where("n IS NULL")),
+                "empty": F.expr(cells_where("n = 0")),
+                "small": F.expr(cells_where(f"n < {limit:d}")),
             }
         )
-        .withColumn("moves", F.expr("filter(moves, move -> move.corners & ~present = 0 AND move.lowered & ~positive = 0)"))
-        .withColumn("cover", F.expr(cover_small_cells))
-        .selectExpr("school", "counts", "cover.*", "filter(moves, move -> move.corners & ~cover.masked = 0).number AS hidden")
+        .withColumn("moves", F.expr(possible))
     )
 
 
-def _protect_district(schools: DataFrame, limit: int) -> tuple[list[int | None], int]:
-    """The district's counts and masked cells, from one summary row of fixed size."""
+def _protect_schools(tables: DataFrame) -> DataFrame:
+    """Cover each small cell with the move that masks the fewest further cells.
+
+    Gives each school's ``masked`` cells, the set of moves ``chosen`` for that, and all moves now ``hidden``.
+    """
+    after_cheapest_move = """array_min(transform(
+        filter(moves, move -> getbit(move.corners, cell) = 1),
+        move -> named_struct('cost', bit_count(move.corners & ~(small | state.masked)),
+                             'number', move.number,
+                             'state', named_struct('masked', state.masked | move.corners,
+                                                   'chosen', state.chosen | shiftleft(1L, move.number))))).state"""
+    cover = f"""aggregate(
+        sequence(0, {len(CELLS) - 1}),
+        named_struct('masked', 0, 'chosen', 0L),
+        (state, cell) -> if(getbit(small & ~state.masked, cell) = 1, {after_cheapest_move}, state))"""
+    hidden = "filter(moves, move -> move.corners & ~cover.masked = 0).number"
+    return tables.withColumn("cover", F.expr(cover)).selectExpr("school", "counts", "cover.*", f"{hidden} AS hidden")
 
-    def for_each_move(template: str) -> str:
-        return f"array({', '.join(template.format(move['number']) for move in MOVES)})"
 
-    opposite = [
-        next(other["number"] for other in MOVES if (other["lowered"], other["raised"]) == (move["raised"], move["lowered"]))
-        for move in MOVES
-    ]
-    self_offset = (f"bool_or(getbit(needed, {m}) = 1 AND array_contains(hidden, {o}))" for m, o in enumerate(opposite))
-    counts, needed, hidden_in, offset_by_itself = schools.selectExpr(
-        f"array({', '.join(f'sum(counts[{cell}])' for cell in range(len(CELLS)))})",
-        for_each_move("bool_or(getbit(needed, {}) = 1)"),
-        for_each_move("count_if(array_contains(hidden, {}))"),
-        f"array({', '.join(self_offset)})",
-    ).first()
+def _protect_district(schools: DataFrame, limit: int) -> dict:
+    """The district's ``counts`` and ``masked`` cells, from one summary row of fixed size.
+
+    A school's move would show in the district's totals unless another school can hide the reverse move.
+    """
+
+    def hides(number: int) -> str:
+        return f"array_contains(hidden, {number})"
+
+    def lacks_offset(move: Move) -> str:
+        own = f"max(int({hides(move.reverse)})) FILTER (WHERE getbit(chosen, {move.number}) = 1)"
+        return f"count_if({hides(move.reverse)}) = {own}"
+
+    summaries = (
+        [f"sum(counts[{cell}])" for cell in range(len(CELLS))],
+        [lacks_offset(move) for move in MOVES],
+        [f"bool_or({hides(move.number)})" for move in MOVES],
+    )
+    counts, exposed, hidden_somewhere = schools.selectExpr(*(f"array({', '.join(sql)})" for sql in summaries)).first()
 
     masked = 0
-    for number, move in enumerate(MOVES):
-        if needed[number] and hidden_in[opposite[number]] - offset_by_itself[number] == 0:
-            masked |= move["corners"]
+    for move in MOVES:
+        if exposed[move.number]:
+            masked |= move.corners
     for cell, count in enumerate(counts):
         if count is not None and count < limit:
-            choices = [move["corners"] for move in MOVES if hidden_in[move["number"]] and move["corners"] >> cell & 1]
+            choices = [move.corners for move in MOVES if hidden_somewhere[move.number] and move.corners >> cell & 1]
             masked = min((masked | corners for corners in choices), key=int.bit_count)
-    return counts, masked
+    return {"level": "district", "counts": counts, "masked": masked}
 
 
 def suppress_with_complements(report: DataFrame, limit: int) -> DataFrame:
     """Patient counts by race and gender with totals, for each school and the district, safe from subtraction.
 
     Every count below ``limit`` is masked, and with it three more cells whose values could change along
-    with it while everything shown stays true (the hypercube method; Repsilber, 1994). Where no other
-    school could offset that change, the district's cells are masked too. All masks look alike, so they
-    don't tell which cells are the small ones.
+    with it while everything shown stays true (the hypercube method; Repsilber, 1994). All masks look
+    alike, so they don't tell which cells are the small ones.
     """
-    schools = materialize(_protect_schools(report, limit))
-    counts, masked = _protect_district(schools, limit)
-    district = report.sparkSession.range(0, 1, 1, 1).select(
-        F.lit("district").alias("level"), F.lit(counts).cast("array<bigint>").alias("counts"), F.lit(masked).alias("masked")
+    schools = materialize(_protect_schools(_school_tables(report, limit)))
+    district = constant_rows(
+        report.sparkSession, [_protect_district(schools, limit)], "level: string, counts: array<bigint>, masked: int"
     )
-    cells = ", ".join(f"{cell}, '{race}', '{gender}'" for cell, (race, gender) in enumerate(CELLS))
+    cells = [{"cell": cell, "race": race, "gender": gender} for cell, (race, gender) in enumerate(CELLS)]
+    shown = f"if(getbit(masked, cell) = 1, '{MASK}', string(counts[cell]))"
     return (
         schools.selectExpr("'school' AS level", "school", "counts", "masked")
         .unionByName(district, allowMissingColumns=True)
-        .selectExpr("*", f"stack({len(CELLS)}, {cells}) AS (cell, race, gender)")
+        .select("*", each_of(cells, "cell: int, race: string, gender: string"))
         .where("counts[cell] IS NOT NULL")
-        .selectExpr("level", *STRATUM, f"if(getbit(masked, cell) = 1, '{MASK}', string(counts[cell])) AS patients_shown")
+        .selectExpr("level", *STRATUM, f"{shown} AS patients_shown")
     )

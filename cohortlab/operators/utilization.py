@@ -167,9 +167,10 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 def visit_length_quantiles(visits: DataFrame) -> DataFrame:
     """Estimated quantiles of whole minutes in the emergency room per site and year, from mergeable summaries."""
     minutes = whole_minutes(F.col("arrived_at"), F.col("left_at"))
+    quantiles = F.percentile_approx(minutes, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         visits.where("left_at >= arrived_at")
         .groupBy("site", F.year("arrived_at").alias("arrival_year"))
-        .agg(F.count("*").alias("row_count"), F.percentile_approx(minutes, [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"))
+        .agg(F.count("*").alias("row_count"), quantiles.alias("q"))
         .selectExpr("site", "arrival_year", "row_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )

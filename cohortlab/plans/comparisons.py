@@ -6,9 +6,10 @@ from cohortlab.config import DEFAULTS, StudyConfig
 from cohortlab.models.bootstrap import encounter_rate_intervals
 from cohortlab.models.regression import fit_stratum_rates
 from cohortlab.models.shrinkage import shrink_ratios
+from cohortlab.operators.cube import rate_cube
 from cohortlab.operators.enrollment import students_by_district, with_canonical_school
 from cohortlab.operators.grade_rates import rates_by_district, rates_by_year, suppression_bounds, with_grades
-from cohortlab.operators.stratum_rates import rate_cube, rate_ratios, standardized_ratios
+from cohortlab.operators.stratum_rates import rate_ratios, standardized_ratios
 from cohortlab.plans.study import Study
 
 

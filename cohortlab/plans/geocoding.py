@@ -29,7 +29,7 @@ def address_repair(spark: SparkSession, data_dir: str, *, config: StudyConfig =
     study = Study(spark, data_dir, config)
     streets = study.raw_addresses.select("street_norm").distinct()
     repaired = streets.withColumn("repair", tracked_edits(F.col("street_norm"), study.rules.street_fixes))
-    return repaired.selectExpr("street_norm", "repair.text AS street_fixed", "repair.changes AS fixes")
+    return repaired.selectExpr("street_norm", "repair.text AS street_fixed", "size(repair.applied) AS fixes")
 
 
 def gazetteer_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def neighborhood_layer(spark: SparkSession, data_dir: str, *, output_dir: str |
 def neighborhood_outlines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store each neighborhood's outline without inner borders, as segments, and report its area and length."""
     study = Study(spark, data_dir, output_dir=output_dir)
-    outlines = study.outputs.table("neighborhood_outlines").replace(outline_segments(study.neighborhoods, "neighborhood"))
+    outlines = study.outputs.table("neighborhood_outlines")
+    outlines.replace(outline_segments(study.neighborhoods, "neighborhood"))
     return measure_outlines(outlines.read(), study.neighborhoods, "neighborhood")
 
 

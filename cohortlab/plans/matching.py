@@ -24,9 +24,8 @@ def street_spelling_suggestions(
     unlocated = materialize(unlocated.withColumns(address_key()))
     house = F.substring_index("street_key", " ", 1)
     block = ["house", "city_key", "state_key", "zip_key"]
-    close = within_edits(
-        unlocated.withColumn("house", house), study.address_points.withColumn("house", house), block, "street_key", max_edits
-    )
+    wanted, known = (rows.withColumn("house", house) for rows in (unlocated, study.address_points))
+    close = within_edits(wanted, known, block, "street_key", max_edits)
     best = close.groupBy(*block, "street_key").agg(
         F.expr("min_by(candidate, struct(edits, candidate)) AS suggestion"),
         F.expr("min(edits) AS edits"),

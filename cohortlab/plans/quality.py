@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULTS, StudyConfig
-from cohortlab.operators import quality
-from cohortlab.operators.addresses import ADDRESS, normalize_addresses
+from cohortlab.operators import geocoding_quality, quality
+from cohortlab.operators.addresses import ADDRESS, index_points, normalize_addresses
 from cohortlab.operators.areas import all_labels
 from cohortlab.operators.enrollment import with_canonical_school
+from cohortlab.operators.grade_rates import rates_by_correction, with_grades
+from cohortlab.operators.identity import identity_clusters
+from cohortlab.operators.joins import natural_join
 from cohortlab.operators.seating import overflow
 from cohortlab.plans.encounters import MERGED_COLUMNS
 from cohortlab.plans.study import Study
 from cohortlab.sources.tables import Sources
 
 PROFILED_TABLES = ("visits", "stays", "patients", "demographics", "roster")
+MONTHLY_VISIT_LIMIT = 5
 
 # Each check names the referring table, the table it refers to, and their shared column.
 KEY_CHECKS = {
@@ -87,4 +91,55 @@ def geocode_yield(spark: SparkSession, data_dir: str, *, config: StudyConfig = D
     """Measure by ZIP code how many addresses each geocoding tier locates, and how many patients stay unlocated."""
     study = Study(spark, data_dir, config)
     residents = normalize_addresses(study.homes(), config).groupBy(*ADDRESS)
-    return quality.geocoding_outcomes(study.geocode(residents.agg(F.count_distinct("patient_id").alias("patients"))))
+    geocoded = study.geocode(residents.agg(F.count_distinct("patient_id").alias("patients")))
+    return geocoding_quality.outcomes_by_zip(geocoded)
+
+
+def street_fix_yield(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """Show for each spelling fix how many addresses it gets located, exposing fixes that are idle or too broad.
+
+    A fix that changes many addresses which are found as typed is matching correct names.
+    """
+    study = Study(spark, data_dir, config)
+    return geocoding_quality.outcomes_by_fix(study.geocoded_addresses, study.rules.street_fixes)
+
+
+def provider_disagreement(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """List the patient addresses whose area depends on which geocoding provider is believed.
+
+    Points a few metres apart straddle a border; a long distance means that one provider is wrong.
+    """
+    study = Study(spark, data_dir, config)
+    points = geocoding_quality.points_by_provider(study.addresses, index_points(study.address_points))
+    return geocoding_quality.area_disagreements(study.place(points))
+
+
+def overused_records(spark: SparkSession, data_dir: str, *, monthly_limit: int = MONTHLY_VISIT_LIMIT) -> DataFrame:
+    """List the record numbers with implausibly many emergency visits in a month, and the charts that carry them.
+
+    Such a number is often a placeholder for unidentified arrivals. If a rostered chart carries it, the
+    study credits all those visits to one child.
+    """
+    sources = Sources(spark, data_dir)
+    sources.check(["visits", "patients", "roster"])
+    records = quality.overused_record_numbers(sources["visits"], monthly_limit)
+    return quality.count_record_holders(records, sources["patients"], sources["roster"])
+
+
+def grade_rate_sensitivity(
+    spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULTS, monthly_limit: int = MONTHLY_VISIT_LIMIT
+) -> DataFrame:
+    """Show how much of each grade's rates is due to known overcounts, by correcting them one after another.
+
+    The report counts repeated rows, students of other districts, each chart of a child, and the visits
+    filed under overused record numbers. Its own figures are the first step.
+    """
+    study = Study(spark, data_dir, config)
+    charts, sources = study.charts, study.sources
+    schools = with_canonical_school(study.district_enrollment, study.rules).selectExpr("school", "true AS in_district")
+    records = quality.overused_record_numbers(sources["visits"], monthly_limit)
+    charts = charts.join(identity_clusters(sources["patients"], sources["roster"]), "patient_id")
+    for flags in (schools.dropna().distinct(), records.selectExpr("record_no", "true AS overused")):
+        charts = natural_join(charts, flags, "left")
+    graded = with_grades(study.merge(charts.fillna(False)), config.school_years)
+    return rates_by_correction(graded, study.grade_denominators)

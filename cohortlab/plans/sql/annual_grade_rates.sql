@@ -15,5 +15,6 @@ WITH aged AS (
     LEFT JOIN aged USING (school_year, grade)
     GROUP BY ALL
 )
-SELECT *, 1e3 * c.patients / nullif(students, 0) AS patient_rate, 1e3 * encounters / nullif(students, 0) AS encounter_rate
+SELECT *, 1e3 * c.patients / nullif(students, 0) AS patient_rate,
+       1e3 * encounters / nullif(students, 0) AS encounter_rate
 FROM counts c

@@ -1,6 +1,7 @@
 -- uses: screened_visits
 WITH pieces AS (
-    SELECT encounter_id, trim(unnest(string_split(codes, ',')), ' ') AS code, trim(split_part(codes, ',', 1), ' ') AS first_code,
+    SELECT encounter_id, trim(unnest(string_split(codes, ',')), ' ') AS code,
+           trim(split_part(codes, ',', 1), ' ') AS first_code,
            encounter_id IN (SELECT encounter_id FROM screened_visits WHERE eligible) AS in_cohort
     FROM screened_visits
     WHERE date_ok AND disposition_ok AND site_ok AND room_ok

@@ -1,7 +1,8 @@
 -- uses: school_year_grade, school_name_canonicalize, grade_cells
 WITH counts AS (
     SELECT district, grade, students, count(DISTINCT patient_id) AS patients, count(DISTINCT encounter_id) AS encounters
-    FROM (SELECT district, grade, sum(students)::BIGINT AS students FROM grade_cells WHERE district IS NOT NULL GROUP BY ALL)
+    FROM (SELECT district, grade, sum(students)::BIGINT AS students
+          FROM grade_cells WHERE district IS NOT NULL GROUP BY ALL)
     LEFT JOIN (
         SELECT district, g.*
         FROM enrollment JOIN school_name_canonicalize n USING (school)
@@ -9,5 +10,6 @@ WITH counts AS (
     ) USING (district, grade)
     GROUP BY ALL
 )
-SELECT *, 1e3 * c.patients / nullif(students, 0) AS patient_rate, 1e3 * encounters / nullif(students, 0) AS encounter_rate
+SELECT *, 1e3 * c.patients / nullif(students, 0) AS patient_rate,
+       1e3 * encounters / nullif(students, 0) AS encounter_rate
 FROM counts c

@@ -5,7 +5,8 @@ WITH monthly AS (
     SELECT c.category, m.month_start, count(DISTINCT encounter_id) AS encounters, count(DISTINCT patient_id) AS patients
     FROM (SELECT DISTINCT category FROM monthly) c
     JOIN (
-        SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM monthly
+        SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+        FROM monthly
     ) m ON true
     LEFT JOIN monthly e ON e.category IS NOT DISTINCT FROM c.category AND e.month_start = m.month_start
     GROUP BY ALL

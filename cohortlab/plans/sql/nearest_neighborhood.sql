@@ -11,7 +11,8 @@ WITH distances AS (
         WHERE tier IS NOT NULL
     )
     LEFT JOIN (boundary_edges JOIN neighborhood_features USING (feature_id)) ON true
-    QUALIFY distance IS NULL OR distance <= min(distance) OVER (PARTITION BY street_norm, city_norm, state_code, zip5) + 1e-12
+    QUALIFY distance IS NULL
+         OR distance <= min(distance) OVER (PARTITION BY street_norm, city_norm, state_code, zip5) + 1e-12
 )
 SELECT street_norm, city_norm, state_code, zip5, min(neighborhood) AS neighborhood, min(distance) AS distance_degrees
 FROM distances

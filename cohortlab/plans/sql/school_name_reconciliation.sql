@@ -1,6 +1,7 @@
 -- uses: school_name_canonicalize
 WITH enrolled AS (
-    SELECT canonical_name AS school FROM enrollment JOIN school_name_canonicalize USING (school) WHERE district = 'Metro'
+    SELECT canonical_name AS school
+    FROM enrollment JOIN school_name_canonicalize USING (school) WHERE district = 'Metro'
 ), counts AS (
     SELECT school,
            (SELECT count(*) FROM enrolled e WHERE e.school = n.school) AS enrollment_rows,

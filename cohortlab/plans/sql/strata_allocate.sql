@@ -6,7 +6,8 @@ WITH races AS (
 )
 SELECT *
 FROM (
-    SELECT school, race, unnest(['Male', 'Female']) AS gender, ceil(unnest([n * share, n - n * share]))::BIGINT AS students
+    SELECT school, race, unnest(['Male', 'Female']) AS gender,
+           ceil(unnest([n * share, n - n * share]))::BIGINT AS students
     FROM races
 )
 WHERE students >= 0

@@ -3,7 +3,8 @@
 -- uses: plain_area_names
 SELECT text,
        coalesce(array_to_string([
-           CASE WHEN regexp_matches(left(text, i - 1), '([\pL\pN]|\pL[''’.:])$') THEN lower(text[i]) ELSE upper(text[i]) END
+           CASE WHEN regexp_matches(left(text, i - 1), '([\pL\pN]|\pL[''’.:])$')
+                THEN lower(text[i]) ELSE upper(text[i]) END
            FOR i IN generate_series(1, length(text))
        ], ''), '') AS titled
 FROM (SELECT street AS text FROM patients UNION SELECT city FROM patients UNION SELECT text FROM plain_area_names)

@@ -75,6 +75,9 @@ class Study:
         To give encounters a further fact about the patient, add it to the charts: it then comes along
         without another shuffle of the encounters.
         """
+        if self.hot_keys.encounter_id:
+            # Hot encounters take branches of their own, which would each compute the charts again.
+            charts = materialize(charts)
         merged = encounters.merge_cohorts(self.link(encounters.recode_race(charts)), self.hot_keys)
         return encounters.attach_category(merged, self._hospital["categories"])
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.text import literal_pattern
 from cohortlab.sources.submissions import Parsed, spread_files
 
 MISSING_TEXTS = ("", "NA")
@@ -19,7 +20,7 @@ class _Grammar:
     """The patterns for one separator. They never backtrack, so matching takes linear time."""
 
     def __init__(self, separator: str):
-        self.separator = rf"\x{{{ord(separator):x}}}"
+        self.separator = literal_pattern(separator)
         self.field = rf'(?:"{INSIDE_QUOTES}"|(?!"))(?:[^{self.separator}\r\n]++|\r(?!\n))*+'
         self.record = rf"({self.field}(?:{self.separator}{self.field})*+)(?:\r?\n|\z)"
 

@@ -5,11 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import source_bytes
 from cohortlab.operators.skew import task_count
 
-BYTES_PER_TASK = 32 << 20
-
 
 class Parsed(NamedTuple):
     """What could be read, and what was rejected, with ``file_path`` and a ``reason``."""
@@ -30,5 +27,4 @@ def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal files out evenly. Parsing a file costs far more than moving it."""
-    tasks = max(task_count(files.sparkSession), min(source_bytes(files) // BYTES_PER_TASK, files.rdd.getNumPartitions()))
-    return files.repartition(tasks, "file_path")
+    return files.repartition(max(task_count(files.sparkSession), files.rdd.getNumPartitions()), "file_path")

@@ -86,16 +86,16 @@ def read_cells(files: DataFrame) -> Parsed:
     return Parsed(cells, rejected)
 
 
+def _leftmost_headed(header: str) -> str:
+    after_grades = FIRST_GRADE_COLUMN + len(GRADE_COLUMNS)
+    return f"array_min(map_keys(map_filter(cells, (at, text) -> at >= {after_grades} AND text = '{header}')))"
+
+
 def read_enrollment(files: DataFrame) -> Parsed:
     """Typed head counts: names and grades by their position, the other counts by their leftmost header."""
     rows, rejected = read_sheet_rows(files, ENROLLMENT_SHEET)
-    after_grades = FIRST_GRADE_COLUMN + len(GRADE_COLUMNS)
     layouts = rows.where("row_no = 1").selectExpr(
-        "file_path",
-        *(
-            f"array_min(map_keys(map_filter(cells, (at, text) -> at >= {after_grades} AND text = '{name}'))) AS {name}_at"
-            for name in HEADED_COUNTS
-        ),
+        "file_path", *(f"{_leftmost_headed(name)} AS {name}_at" for name in HEADED_COUNTS)
     )
     positions = {name: at for at, name in enumerate(GRADE_COLUMNS.values(), FIRST_GRADE_COLUMN)}
     positions |= {name: f"{name}_at" for name in HEADED_COUNTS}

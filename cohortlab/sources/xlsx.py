@@ -9,7 +9,10 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+
+# What a cut-off, encrypted or malformed archive raises while it is unpacked and parsed.
+ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+CONTENT_ERRORS = (ElementTree.ParseError, LookupError, ValueError)
 
 SheetRow = tuple[int, dict[int, str]]
 
@@ -97,5 +100,5 @@ def read_sheets(content: bytes) -> list[tuple[str, list[SheetRow]]]:
                 attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
                 sheets.append((attributes["name"], _sheet_rows(archive, links[attributes["id"]], shared)))
             return sheets
-    except DAMAGE as error:
+    except (*ARCHIVE_ERRORS, *CONTENT_ERRORS) as error:
         raise UnreadableWorkbook("damaged_workbook") from error

@@ -12,16 +12,19 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.operators.joins import natural_join
+from cohortlab.operators.joins import broadcast_if_few, natural_join
 from cohortlab.storage.files import Folder
+from cohortlab.storage.scratch import materialize
 
 MAX_PARTS = 16
+BROADCAST_KEYS = 1_000_000
+PART_COLUMN = "table_version"
+PART_VERSION = f"int(substring_index({PART_COLUMN}, '-', 1))"
 
 Notes = Mapping[str, str | int | bool]
 
@@ -63,14 +66,28 @@ class StoredTable:
         return [f"{self._folder.path}/{part}" for part in self._latest().parts]
 
     def read(self) -> DataFrame:
+        """The current rows. After upserts the keys are compared first, so that whole rows need no shuffle."""
         commit = self._latest()
         if not commit.parts:
             raise FileNotFoundError(f"no finished table in {self._folder.path}")
-        return self._newest_per_key(self._scan(commit))
+        rows = self._scan(commit)
+        if len(commit.parts) > 1:
+            rows = self._without_stale(rows, broadcast_if_few(materialize(self._replaced_keys(rows)), BROADCAST_KEYS))
+        return rows.drop(PART_COLUMN)
 
     def lookup(self, wanted: DataFrame) -> DataFrame | None:
-        """The current rows of the keys that occur in ``wanted``; None if nothing was ever stored."""
-        return natural_join(self.read(), wanted.select(*self.keys).distinct(), "left_semi") if self.exists else None
+        """The current rows of the keys that occur in ``wanted``; None if nothing was ever stored.
+
+        For up to ``BROADCAST_KEYS`` keys the table is only scanned, not shuffled.
+        """
+        commit = self._latest()
+        if not commit.parts:
+            return None
+        keys = broadcast_if_few(materialize(wanted.select(*self.keys).distinct()), BROADCAST_KEYS)
+        rows = natural_join(self._scan(commit), keys, "left_semi")
+        if len(commit.parts) > 1:
+            rows = self._without_stale(rows, self._replaced_keys(rows))
+        return rows.drop(PART_COLUMN)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
         """Make ``rows`` the whole content of the table."""
@@ -87,7 +104,9 @@ class StoredTable:
         if commit.parts and StructType.fromJson(commit.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"the rows don't have the columns of {self._folder.path}")
         if len(commit.parts) >= MAX_PARTS:
-            return self._commit(commit, [], self._newest_per_key([*self._scan(commit), rows]), notes)
+            rows = materialize(rows)
+            untouched = natural_join(self.read(), rows.select(*self.keys).distinct(), "left_anti")
+            return self._commit(commit, [], untouched.union(rows), notes)
         return self._commit(commit, commit.parts, rows, notes)
 
     def _latest(self) -> Commit:
@@ -102,22 +121,23 @@ class StoredTable:
         version = bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
         return Commit(**json.loads(self._folder.read_text(_commit_name(version)))) if version else Commit()
 
-    def _scan(self, commit: Commit) -> list[DataFrame]:
-        reader = self.spark.read.format(self.file_format).options(**self.options)
-        reader = reader.schema(StructType.fromJson(commit.schema))
-        return [reader.load(f"{self._folder.path}/{part}") for part in commit.parts]
+    def _scan(self, commit: Commit) -> DataFrame:
+        """All parts in one scan, with the name of each row's part as a partition column."""
+        reader = self.spark.read.format(self.file_format).options(basePath=self._folder.path, **self.options)
+        reader = reader.schema(StructType.fromJson(commit.schema).add(PART_COLUMN, "string"))
+        return reader.load([f"{self._folder.path}/{part}" for part in commit.parts])
+
+    def _replaced_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys that occur in several parts, with the newest of those."""
+        versions = rows.groupBy(*self.keys).agg(*(F.expr(f"{end}({PART_VERSION}) AS _{end}") for end in ("min", "max")))
+        return versions.where("_min < _max")
 
-    def _newest_per_key(self, parts: list[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
-        newest = reduce(DataFrame.union, numbered[1:]).groupBy(*self.keys).agg(F.max("_part").alias("_newest"))
-        older = reduce(DataFrame.union, numbered[:-1])
-        return natural_join(older, newest, "left_anti", where="_part < _newest").drop("_part").union(parts[-1])
+    def _without_stale(self, rows: DataFrame, replaced_keys: DataFrame) -> DataFrame:
+        return natural_join(rows, replaced_keys, "left_anti", on=self.keys, where=f"{PART_VERSION} < _max")
 
     def _commit(self, previous: Commit, kept: list[str], rows: DataFrame, notes: Notes | None) -> StoredTable:
         version = previous.version + 1
-        part = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        part = f"{PART_COLUMN}={version:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.format(self.file_format).options(**self.options).save(f"{self._folder.path}/{part}")
         commit = Commit(version, [*kept, part], rows.schema.jsonValue(), {**previous.notes, **(notes or {})})
         self._folder.publish_text(_commit_name(version), json.dumps(asdict(commit)))

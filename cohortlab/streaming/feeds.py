@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortlab.operators.joins import source_bytes
+from cohortlab.operators.skew import task_count
 from cohortlab.sources.schemas import SCHEMAS
 from cohortlab.sources.tables import Sources
 from cohortlab.storage.files import Folder
@@ -32,7 +33,7 @@ def read_feed(sources: Sources, name: str, outputs: Outputs, batches: int) -> Da
     if not Folder(sources.spark, folder).exists():
         replay = outputs.table(f"replay/{name}")
         if not replay.exists:
-            width = min(source_bytes(table) // (batches * REPLAY_FILE_BYTES) + 1, sources.spark.sparkContext.defaultParallelism)
+            width = min(source_bytes(table) // (batches * REPLAY_FILE_BYTES) + 1, task_count(sources.spark))
             replay.replace(table.repartitionByRange(batches * width, "loaded_at", "encounter_id"))
         table, folder = replay.read(), replay.folders[0]
     files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))

@@ -27,16 +27,17 @@ def daily_counts(visits: DataFrame, late_after_days: int) -> DataFrame:
 def admissions_from_visits(visits: DataFrame, stays: DataFrame, within_hours: int) -> DataFrame:
     """Each distinct pair of a visit and a stay of the same encounter that began within ``within_hours`` of arrival.
 
-    Repeats are dropped before the join. The day is part of the join key, so an id that is reused over
+    Repeats are dropped before the join. The week is part of the join key, so an id that is reused over
     and over is spread across tasks and never paired with its whole history.
     """
     deadline = f"arrived_at + INTERVAL {within_hours:d} HOURS"
     arrivals = visits.select("encounter_id", "arrived_at", "site").distinct()
     admissions = stays.where("admitted_at IS NOT NULL").select("encounter_id", "admitted_at", "unit").distinct()
+    weeks = f"sequence(trunc(date(arrived_at), 'week'), date({deadline}), INTERVAL 7 DAYS)"
     return (
-        arrivals.withColumn("day", F.expr(f"explode(sequence(date(arrived_at), date({deadline})))"))
-        .join(admissions.withColumn("day", F.expr("date(admitted_at)")), ["encounter_id", "day"])
+        arrivals.withColumn("week", F.explode(F.expr(weeks)))
+        .join(admissions.withColumn("week", F.expr("trunc(date(admitted_at), 'week')")), ["encounter_id", "week"])
         .where(f"admitted_at >= arrived_at AND admitted_at <= {deadline}")
         .withColumn("wait_minutes", whole_minutes(F.col("arrived_at"), F.col("admitted_at")))
-        .drop("day")
+        .drop("week")
     )

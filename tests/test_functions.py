@@ -39,14 +39,15 @@ def test_edits_replace_the_first_literal_occurrence_in_order(spark, edits, piece
     values = [first + second + first for first in pieces for second in pieces]
 
     def edited(value):
-        changes = 0
-        for old, new in edits:
-            after = value.replace(old, new, 1) if old else value
-            value, changes = after, changes + (after != value)
-        return value, changes
+        applied = []
+        for number, (old, new) in enumerate(edits, 1):
+            if old and old != new and old in value:
+                value = value.replace(old, new, 1)
+                applied.append(number)
+        return value, applied
 
     actual = evaluate(spark, lambda value: text.tracked_edits(value, edits), [*values, None])
-    assert actual == [*map(edited, values), (None, 0)]
+    assert actual == [*map(edited, values), (None, [])]
 
 
 def test_an_alias_applies_once_and_the_first_listed_wins(spark):
@@ -114,7 +115,7 @@ def mercator(lon: float, lat: float) -> tuple[float, float]:
 def albers(lon: float, lat: float) -> tuple[float, float]:
     e = 0.0818191910428158
     sines = [math.sin(math.radians(degrees)) for degrees in (lat, 23, 29.5, 45.5)]
-    q, q0, q1, q2 = ((1 - e * e) * (s / (1 - (e * s) ** 2) - math.log((1 - e * s) / (1 + e * s)) / 2 / e) for s in sines)
+    q, q0, q1, q2 = ((1 - e * e) * (s / (1 - (e * s) ** 2) + math.atanh(e * s) / e) for s in sines)
     m1, m2 = ((1 - s * s) / (1 - (e * s) ** 2) for s in sines[2:])
     n = (m1 - m2) / (q2 - q1)
     rho, rho0 = (6378137 * math.sqrt(m1 + n * (q1 - area)) / n for area in (q, q0))

@@ -1,10 +1,13 @@
 """Round trips through text files and workbooks. The damaged files here are made up for the test."""
 
 import csv
+import html
 import io
 import os
 import random
+import re
 import zipfile
+from collections import defaultdict
 from datetime import datetime
 from xml.sax.saxutils import escape, quoteattr
 
@@ -12,14 +15,14 @@ import pyarrow.parquet as pq
 
 from cohortlab.plans import ingest
 from cohortlab.storage.outputs import Outputs
-from tests.support import assert_same_rows, write_sources
+from tests.support import assert_same_rows, sorted_rows, write_sources
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def links(*targets: tuple[str, str]) -> str:
-    items = (f'<Relationship Id="r{n}" Type="{LINK}/{kind}" Target="{part}"/>' for n, (kind, part) in enumerate(targets))
+    items = (f'<Relationship Id="r{n}" Type="{LINK}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
     namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
     return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'
 
@@ -62,13 +65,15 @@ def workbook(sheets: dict[str, list[list] | str]) -> bytes:
 
 
 def submit(folder, files: dict[str, bytes], **tables) -> str:
-    rows = [{"file_path": path, "received_at": datetime(2024, 1, 1), "file_bytes": data} for path, data in files.items()]
+    sent = datetime(2024, 1, 1)
+    rows = [{"file_path": path, "received_at": sent, "file_bytes": data} for path, data in files.items()]
     return write_sources(folder, source_files=rows, **tables)
 
 
 def test_school_lists_survive_quoting_and_bad_files_are_quarantined(spark, tmp_path):
+    odd_text = '\ufeff\r\n"no"\tschool\r\n\n1\t" É\t""x""\r\n"\t NA \r\n2\n3\t5" rule\ta\rb\tx\ty\n\t'
     files = {
-        "schools/odd.txt": '﻿\r\n"no"\tschool\r\n\n1\t" É\t""x""\r\n"\t NA \r\n2\n3\t5" rule\ta\rb\tx\ty\n\t'.encode(),
+        "schools/odd.txt": odd_text.encode(),
         "schools/long.txt": b"header\n" + b'1\t"' + b'x""' * 50_000 + b'"' + b"\t" * 50_000,
         "schools/header.txt": b"no\tschool\ttype\n",
         "schools/empty.txt": b"",
@@ -182,3 +187,43 @@ def test_the_latest_roster_entry_wins_even_if_it_is_applied_first(spark, tmp_pat
     assert_same_rows(roster, [(*row[:3], f"roster/{row[3]}.xlsx") for row in changed] + untouched)
     quarantined = Outputs(spark, tmp_path).quarantine("roster_workbooks").read()
     assert_same_rows(quarantined, [("roster/a.xlsx", 5, "no_patient_id")])
+
+
+def cells_by_pattern(content: bytes) -> list[tuple]:
+    """A second, naive reading of a workbook with regular expressions, good enough for the sample's plain XML."""
+
+    def text(xml: str) -> str:
+        return html.unescape("".join(re.findall(r"<[tv](?: [^>]*)?>(.*?)</[tv]>", xml, re.DOTALL)))
+
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]*)"', parts["xl/_rels/workbook.xml.rels"]))
+    shared = [text(item) for item in parts.get("xl/sharedStrings.xml", "").split("<si>")[1:]]
+    sheets = re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"])
+    cell = re.compile(r'<c r="([A-Z]?)([A-Z])(\d+)"([^>/]*)>(.*?)</c>', re.DOTALL)
+    return [
+        (sheet_no, name, int(row_no), 26 * (ord(high or "@") - 64) + ord(low) - 64, value)
+        for sheet_no, (name, link) in enumerate(sheets, 1)
+        for high, low, row_no, kind, body in cell.findall(parts[f"xl/{targets[link]}"])
+        if (value := (shared[int(text(body))] if kind == ' t="s"' else text(body)).strip(" "))
+    ]
+
+
+def test_sample_workbooks_equal_a_second_reading(spark, small_dir):
+    files = pq.read_table(f"{small_dir}/source_files.parquet").sort_by("file_path").sort_by("received_at")
+    cells = [
+        (path, *cell)
+        for path, _, content in (row.values() for row in files.to_pylist())
+        if zipfile.is_zipfile(io.BytesIO(content))
+        for cell in cells_by_pattern(content)
+    ]
+    assert_same_rows(ingest.workbook_cells(spark, small_dir), cells)
+
+    entries = defaultdict(dict)
+    for path, sheet_no, _, row_no, column_no, value in cells:
+        if path.startswith("roster/") and sheet_no == 1 and row_no > 1:
+            entries[path, row_no][column_no] = value
+    latest = {row[1]: (row[1], row.get(2), row.get(3), path) for (path, _), row in entries.items() if 1 in row}
+    listed = set(sorted_rows(pq.read_table(f"{small_dir}/roster.parquet")))
+    kept = [(*row, None) for row in listed if row[0] is not None and row[0] not in latest]
+    assert_same_rows(ingest.roster_workbook_upsert(spark, small_dir), [*latest.values(), *kept])

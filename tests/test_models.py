@@ -89,8 +89,8 @@ def test_rate_model_equals_proportional_fitting(spark, small_dir):
 def test_rate_model_gives_exactly_zero_to_levels_without_patients(spark):
     chance = random.Random(10)
     rows = [
-        (school, race, gender, chance.randint(20, 90), chance.randint(1, 9) * (school != "none ill" and race != "Black"))
-        for school, race, gender in product(["a", "b", None, "none ill"], RACES, GENDERS)
+        (school, race, gender, chance.randint(20, 90), chance.randint(1, 9) * (school != "well" and race != "Black"))
+        for school, race, gender in product(["a", "b", None, "well"], RACES, GENDERS)
     ]
     fit = fit_stratum_rates(spark.createDataFrame(rows[:3] + rows[4:], REPORT)).toPandas()
     assert np.allclose(fit.fitted_patients, proportional_fit(fit), rtol=1e-8, atol=0)
@@ -104,7 +104,7 @@ def test_rate_model_reaches_the_limit_where_no_maximum_exists(spark):
 
 @pytest.mark.parametrize("schools", [1, 3])
 def test_shrinking_keeps_its_first_prior_when_schools_do_not_vary(spark, schools):
-    ratios = spark.createDataFrame([(str(n), 5, 3.0) for n in range(schools)], "school string, observed long, expected double")
+    ratios = spark.range(schools).selectExpr("string(id) AS school", "5L AS observed", "3D AS expected")
     assert_same_rows(shrink_ratios(ratios).select("smoothed_ratio", "own_weight"), [(1.5, 0.75)] * schools)
 
 
@@ -191,7 +191,8 @@ def test_linkage_finds_held_out_duplicates_and_spares_siblings(spark, tmp_path):
         patients += [{"patient_id": name, **values} for name, values in charts.items()]
         roster += [{"patient_id": name, "school": school} for name in charts if chance.random() < 0.97]
 
-    links = repeatable(spark, matching.probabilistic_chart_linkage, write_sources(tmp_path, patients=patients, roster=roster))
+    folder = write_sources(tmp_path, patients=patients, roster=roster)
+    links = repeatable(spark, matching.probabilistic_chart_linkage, folder)
     found = set(zip(links.patient_id, links.duplicate_of))
     assert len(found & hidden) / len(found) > 0.9
     assert len(found & hidden) / len(hidden) > 0.8

@@ -13,6 +13,7 @@ import pytest
 
 from cohortlab.catalog import JOBS
 from cohortlab.config import DEFAULTS
+from cohortlab.operators.incremental import current_visits
 from cohortlab.plans import maintenance
 from cohortlab.plans.full_run import OUTPUTS, StudyRun
 from cohortlab.plans.study import Study
@@ -78,7 +79,10 @@ def test_streams_resume_with_rows_in_any_order(spark, tiny_dir, landing, tmp_pat
 
 @pytest.mark.parametrize(
     ("name", "options"),
-    [("visit_version_upsert", {}), ("encounter_merge_incremental", {"load_dates": [date(2020, 6, 3), date(2023, 2, 7)]})],
+    [
+        ("visit_version_upsert", {}),
+        ("encounter_merge_incremental", {"load_dates": [date(2020, 6, 3), date(2023, 2, 7)]}),
+    ],
 )
 def test_loads_resume_and_pick_up_later_rows(spark, tiny_dir, landing, tmp_path, name, options):
     def land(part: str, condition) -> None:
@@ -100,6 +104,14 @@ def test_loads_resume_and_pick_up_later_rows(spark, tiny_dir, landing, tmp_path,
         assert_same_rows(run(), defined_result(tiny_dir, name))
 
 
+def test_visit_batches_may_be_repeated_and_applied_in_any_order(spark, tiny_dir, tmp_path):
+    visits, table = Study(spark, tiny_dir).sources["visits"], Outputs(spark, tmp_path).table("t", ["encounter_id"])
+    for batch in (2, 0, 2, 1):
+        load = visits.where(f"pmod(hash(loaded_at, codes), 3) = {batch}")
+        table.upsert(current_visits(load, table.lookup(load)))
+    assert_same_rows(table.read(), defined_result(tiny_dir, "visit_version_upsert"))
+
+
 def test_the_geocode_cache_survives_a_stop_and_keeps_its_hits(spark, tiny_dir, tmp_path):
     expected = defined_result(tiny_dir, "geocode_cache_refresh")
     with power_cut(commit=2):

@@ -39,8 +39,9 @@ def stay(encounter_id, patient_id, admitted_at, **values):
 
 
 def visit(encounter_id, patient_id, arrived_at, **values):
-    row = {"encounter_id": encounter_id, "record_no": f"0{patient_id}", "arrived_at": datetime.fromisoformat(arrived_at)}
-    return {**row, "disposition": "Home", "site": "MAIN", "room": "A1", "codes": "F32.9", "loaded_at": LOADED, **values}
+    row = {"encounter_id": encounter_id, "record_no": f"0{patient_id}", "loaded_at": LOADED}
+    eligible = {"disposition": "Home", "site": "MAIN", "room": "A1", "codes": "F32.9"}
+    return {**row, "arrived_at": datetime.fromisoformat(arrived_at), **eligible, **values}
 
 
 def rule(seq, rule_list, match_text, result_text="", **period):

@@ -50,7 +50,10 @@ def test_spatial_join_equals_exact_brute_force(spark, broadcast_edges):
     def scribble():
         return [(float(chance.randint(-6, 6)), float(chance.randint(-6, 6))) for _ in range(chance.randint(1, 7))]
 
-    shapes = [[[scribble() for _ in range(chance.randint(1, 2))] for _ in range(chance.randint(1, 2))] for _ in range(15)]
+    def polygon():
+        return [scribble() for _ in range(chance.randint(1, 2))]
+
+    shapes = [[polygon() for _ in range(chance.randint(1, 2))] for _ in range(15)]
     shapes += [[[box(-4, -4, 4, 4), box(-1, -1, 1, 1)]], [[box(-1e7, -1e7, 1e7, 1e7)]], [[[]], [], [box(0, 0, 1, 1)]]]
     points = [(x / 2, y / 2) for x, y in product(range(-13, 14), repeat=2)]
     joined = spatial_join(
@@ -62,7 +65,7 @@ def test_spatial_join_equals_exact_brute_force(spark, broadcast_edges):
         (*point, number)
         for point in points
         for number, shape in enumerate(shapes)
-        if any(exactly_covers(polygon, point) for polygon in shape)
+        if any(exactly_covers(rings, point) for rings in shape)
     ]
     assert_same_rows(joined, expected)
     assert_scalable_plan(joined)
@@ -178,7 +181,8 @@ def test_neighborhood_outlines_erase_shared_borders(spark, tiny_dir, tmp_path):
     """The sample's neighborhoods meet vertex to vertex and don't overlap, so simple sums give their measures."""
 
     def area(points):
-        return abs(sum(Fraction(a[0]) * Fraction(b[1]) - Fraction(b[0]) * Fraction(a[1]) for a, b in edges([points]))) / 2
+        exact = [tuple(map(Fraction, point)) for point in points]
+        return abs(sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in edges([exact]))) / 2
 
     expected = []
     for name, _, geom in Study(spark, tiny_dir).neighborhoods.collect():

@@ -62,7 +62,8 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
 
 
 def test_csv_exports_come_back_unchanged(spark, tmp_path):
-    rows = [(text, 1) for text in ('say "so", twice', " padded ", "two\nlines", "back\\slash", "", None)] + [("é", None)]
+    texts = ('say "so", twice', " padded ", "two\nlines", "back\\slash", "", None)
+    rows = [(text, 1) for text in texts] + [("é", None)]
     assert_same_rows(CsvExport(spark, tmp_path).replace(spark.createDataFrame(rows, SCHEMA)).read(), rows)
 
 
