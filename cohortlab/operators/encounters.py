@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.expansion import count_copies
-from cohortlab.operators.joins import broadcast_if_small, shuffled_lookup
+from cohortlab.operators.joins import broadcast_if_small, natural_join, shuffled_lookup
 from cohortlab.operators.skew import hot_values, salted_join, with_group_totals
 
 CHART_LINK = ("chart_key", "admission")
@@ -66,7 +66,9 @@ def combine_cohorts(inpatient: DataFrame, emergency: DataFrame, hot: HotKeys = H
 
 
 def _by_chart_key(charts: DataFrame) -> DataFrame:
-    return charts.selectExpr("*", "stack(2, patient_id, 1, record_no, 0) AS (chart_key, admission)")
+    """Each chart under the patient id by which stays find it and under the record number by which visits do."""
+    keyed = charts.selectExpr("*", "stack(2, patient_id, 1, record_no, 0) AS (chart_key, admission)")
+    return keyed.where("chart_key IS NOT NULL")
 
 
 def attach_charts(encounters: DataFrame, charts: DataFrame, hot: HotKeys = HotKeys()) -> DataFrame:
@@ -87,10 +89,8 @@ def attach_charts(encounters: DataFrame, charts: DataFrame, hot: HotKeys = HotKe
 
 def charts_with_encounters(charts: DataFrame, *cohorts: DataFrame) -> DataFrame:
     """The charts that an encounter links to, once per cohort. Only distinct keys are shuffled."""
-    keys = cohorts[0].select(*CHART_LINK)
-    for cohort in cohorts[1:]:
-        keys = keys.union(cohort.select(*CHART_LINK))
-    return keys.distinct().join(shuffled_lookup(_by_chart_key(charts)), list(CHART_LINK)).drop(*CHART_LINK)
+    keys = reduce(DataFrame.union, (cohort.select(*CHART_LINK) for cohort in cohorts)).dropna().distinct()
+    return natural_join(_by_chart_key(charts), shuffled_lookup(keys), "left_semi").drop(*CHART_LINK)
 
 
 def attach_category(rows: DataFrame, categories: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.geometry import distance_to_edge
+from cohortlab.operators.joins import natural_join
 from cohortlab.operators.spatial_join import shape_edges
 
 SPLIT_BITS = 3
@@ -57,7 +58,7 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, label: str) -> DataFrame
         candidates = _narrow(candidates, occupied.distinct(), west, south, leaf_size * 2**shift)
 
     return (
-        placed.join(candidates, ["cell_x", "cell_y"])
+        natural_join(placed, candidates)
         .groupBy("lon", "lat", label)
         .agg(F.min(distance_to_edge(F.col("lon"), F.col("lat"))).alias("distance"))
         .withColumn("shortest", F.min("distance").over(Window.partitionBy("lon", "lat")))

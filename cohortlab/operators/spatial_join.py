@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.geometry import covers
+from cohortlab.operators.joins import natural_join
 
 BROADCAST_EDGES = 250_000
 SMALLEST_CELL = 1e-9
@@ -100,9 +101,9 @@ def covering_shapes(
         in_reach = lon.between(shape["west"], shape["east"])
         return in_reach & F.exists(shape["polygons"], lambda polygon: covers(polygon, lon, lat))
 
+    in_cells = points.withColumns({"_row": grid.row("lat"), "_column": grid.column("lon")})
     return (
-        points.withColumns({"_row": grid.row("lat"), "_column": grid.column("lon")})
-        .join(index, ["_row", "_column"], "left")
+        natural_join(in_cells, index, "left")
         .withColumn(name, F.coalesce(F.filter("_shapes", covers_point)["label"], F.array()))
         .drop("_row", "_column", "_shapes")
     )

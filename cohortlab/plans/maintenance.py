@@ -49,7 +49,8 @@ def visit_version_upsert(spark: SparkSession, data_dir: str, *, output_dir: str
     visits, table = study.sources["visits"], study.outputs.table("current_visits", keys=["encounter_id"])
     for in_load, notes in _pending_loads(table, visits, F.year("loaded_at")):
         load = visits.where(in_load)
-        table.upsert(current_visits(load, table.lookup(load)), notes)
+        stored = table.lookup(load)
+        table.upsert(current_visits(load, stored), notes, replacing=stored)
     return table.read()
 
 
@@ -72,12 +73,10 @@ def encounter_merge_incremental(
     table = study.outputs.table("merged_encounters", keys=["encounter_id"])
     period = F.array(*(F.col("loaded_at") >= clock_time(day) for day in load_dates))
     for in_load, notes in _pending_loads(table, stays.select("loaded_at").union(visits.select("loaded_at")), period):
-        load = combine_cohorts(
-            inpatient_encounters(stays.where(in_load), config, study.rules.units),
-            emergency_encounters(visits.where(in_load), config),
-            hot,
-        )
-        table.upsert(remerge_encounters(load, charts, table.lookup(load), hot), notes)
+        inpatient = inpatient_encounters(stays.where(in_load), config, study.rules.units)
+        load = combine_cohorts(inpatient, emergency_encounters(visits.where(in_load), config), hot)
+        stored = table.lookup(load)
+        table.upsert(remerge_encounters(load, charts, stored, hot), notes, replacing=stored)
     merged = attach_category(recode_race(table.read()), study.sources["categories"])
     return repeat_copies(merged).select(*MERGED_COLUMNS)
 

@@ -17,7 +17,7 @@ from cohortlab.plans.study import Study
 from cohortlab.sources.tables import Sources
 
 PROFILED_TABLES = ("visits", "stays", "patients", "demographics", "roster")
-MONTHLY_VISIT_LIMIT = 5
+MONTHLY_VISIT_LIMIT = 10
 
 # Each check names the referring table, the table it refers to, and their shared column.
 KEY_CHECKS = {

@@ -11,4 +11,4 @@ SELECT record_no, sum(n)::BIGINT AS encounters, first(month ORDER BY n DESC, mon
         WHERE p.record_no = m.record_no) AS rostered_charts
 FROM months m
 GROUP BY record_no
-HAVING peak_encounters >= 5
+HAVING peak_encounters >= 10

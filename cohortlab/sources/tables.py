@@ -44,6 +44,10 @@ class Sources:
             self._tables[name] = conform(self.spark.read.parquet(self.path(name)), name)
         return self._tables[name]
 
+    def __setitem__(self, name: str, rows: DataFrame) -> None:
+        """Take a table from elsewhere, such as a database or the submitted files, instead of from the folder."""
+        self._tables[name] = conform(rows, name)
+
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -11,28 +11,31 @@ import bisect
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.operators.joins import broadcast_if_few, natural_join
+from cohortlab.operators.joins import broadcast_if_few, broadcast_if_small, natural_join
 from cohortlab.storage.files import Folder
 from cohortlab.storage.scratch import materialize
 
 MAX_PARTS = 16
 BROADCAST_KEYS = 1_000_000
-PART_COLUMN = "table_version"
-PART_VERSION = f"int(substring_index({PART_COLUMN}, '-', 1))"
+VERSION_COLUMN = "table_version"
 
 Notes = Mapping[str, str | int | bool]
 
 
 @dataclass(frozen=True)
 class Commit:
+    """``parts`` are the subfolders with rows; ``removals`` hold keys whose rows in older parts no longer count."""
+
     version: int = 0
     parts: list[str] = field(default_factory=list)
+    removals: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
@@ -62,52 +65,55 @@ class StoredTable:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, oldest first. Other data folders are superseded."""
-        return [f"{self._folder.path}/{part}" for part in self._latest().parts]
+        """The data folders in use, oldest first. All others are superseded."""
+        commit = self._latest()
+        return [f"{self._folder.path}/{name}" for name in sorted({*commit.parts, *commit.removals})]
 
     def read(self) -> DataFrame:
-        """The current rows. After upserts the keys are compared first, so that whole rows need no shuffle."""
         commit = self._latest()
         if not commit.parts:
             raise FileNotFoundError(f"no finished table in {self._folder.path}")
-        rows = self._scan(commit)
-        if len(commit.parts) > 1:
-            rows = self._without_stale(rows, broadcast_if_few(materialize(self._replaced_keys(rows)), BROADCAST_KEYS))
-        return rows.drop(PART_COLUMN)
+        rows = self._scan(commit.parts, commit)
+        if commit.removals:
+            version = f"int(substring_index({VERSION_COLUMN}, '-', 1))"
+            removed = self._scan(commit.removals, commit).groupBy(*commit.keys).agg(F.expr(f"max({version}) AS _gone"))
+            rows = natural_join(rows, broadcast_if_small(removed), "left_anti", where=f"{version} < _gone")
+        return rows.drop(VERSION_COLUMN)
 
     def lookup(self, wanted: DataFrame) -> DataFrame | None:
-        """The current rows of the keys that occur in ``wanted``; None if nothing was ever stored.
+        """The current rows of the keys that occur in ``wanted``, materialized; None if nothing was ever stored.
 
         For up to ``BROADCAST_KEYS`` keys the table is only scanned, not shuffled.
         """
-        commit = self._latest()
-        if not commit.parts:
+        if not self.exists:
             return None
         keys = broadcast_if_few(materialize(wanted.select(*self.keys).distinct()), BROADCAST_KEYS)
-        rows = natural_join(self._scan(commit), keys, "left_semi")
-        if len(commit.parts) > 1:
-            rows = self._without_stale(rows, self._replaced_keys(rows))
-        return rows.drop(PART_COLUMN)
+        return materialize(natural_join(self.read(), keys, "left_semi"))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
         """Make ``rows`` the whole content of the table."""
-        return self._commit(self._latest(), [], rows, notes)
+        previous = self._latest()
+        parts = [self._write(previous, rows)]
+        return self._commit(previous, notes, parts=parts, removals=[], schema=rows.schema.jsonValue())
 
-    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
+    def upsert(self, rows: DataFrame, notes: Notes | None = None, replacing: DataFrame | None = None) -> StoredTable:
         """Replace all stored rows of the keys that occur in ``rows`` and add those of new keys.
 
-        Only ``rows`` are written, until there are so many parts that they are folded into one.
+        Only ``rows`` are written, until there are so many parts that they are folded into one. A caller
+        that has looked up the stored rows should pass them as ``replacing``: readers then have just
+        those keys to leave out, not every key of the load.
         """
         if not self.keys:
             raise ValueError("an upsert needs the table's keys")
-        commit = self._latest()
-        if commit.parts and StructType.fromJson(commit.schema).simpleString() != rows.schema.simpleString():
+        if not self.exists:
+            return self.replace(rows, notes)
+        previous = self._latest()
+        if StructType.fromJson(previous.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"the rows don't have the columns of {self._folder.path}")
-        if len(commit.parts) >= MAX_PARTS:
-            rows = materialize(rows)
-            untouched = natural_join(self.read(), rows.select(*self.keys).distinct(), "left_anti")
-            return self._commit(commit, [], untouched.union(rows), notes)
-        return self._commit(commit, commit.parts, rows, notes)
+        part = self._write(previous, rows)
+        removal = part if replacing is None else self._write(previous, replacing.select(*self.keys).distinct())
+        self._commit(previous, notes, parts=[*previous.parts, part], removals=[*previous.removals, removal])
+        return self.replace(self.read()) if len(previous.parts) >= MAX_PARTS else self
 
     def _latest(self) -> Commit:
         """Find the last of the consecutively numbered commits without listing them all."""
@@ -121,26 +127,21 @@ class StoredTable:
         version = bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
         return Commit(**json.loads(self._folder.read_text(_commit_name(version)))) if version else Commit()
 
-    def _scan(self, commit: Commit) -> DataFrame:
-        """All parts in one scan, with the name of each row's part as a partition column."""
+    def _scan(self, subfolders: list[str], commit: Commit) -> DataFrame:
+        """Several subfolders in one scan, with each row's version as a partition column."""
         reader = self.spark.read.format(self.file_format).options(basePath=self._folder.path, **self.options)
-        reader = reader.schema(StructType.fromJson(commit.schema).add(PART_COLUMN, "string"))
-        return reader.load([f"{self._folder.path}/{part}" for part in commit.parts])
-
-    def _replaced_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys that occur in several parts, with the newest of those."""
-        versions = rows.groupBy(*self.keys).agg(*(F.expr(f"{end}({PART_VERSION}) AS _{end}") for end in ("min", "max")))
-        return versions.where("_min < _max")
-
-    def _without_stale(self, rows: DataFrame, replaced_keys: DataFrame) -> DataFrame:
-        return natural_join(rows, replaced_keys, "left_anti", on=self.keys, where=f"{PART_VERSION} < _max")
-
-    def _commit(self, previous: Commit, kept: list[str], rows: DataFrame, notes: Notes | None) -> StoredTable:
-        version = previous.version + 1
-        part = f"{PART_COLUMN}={version:06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.format(self.file_format).options(**self.options).save(f"{self._folder.path}/{part}")
-        commit = Commit(version, [*kept, part], rows.schema.jsonValue(), {**previous.notes, **(notes or {})})
-        self._folder.publish_text(_commit_name(version), json.dumps(asdict(commit)))
+        reader = reader.schema(StructType.fromJson(commit.schema).add(VERSION_COLUMN, "string"))
+        return reader.load([f"{self._folder.path}/{name}" for name in subfolders])
+
+    def _write(self, previous: Commit, rows: DataFrame) -> str:
+        name = f"{VERSION_COLUMN}={previous.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        rows.write.format(self.file_format).options(**self.options).save(f"{self._folder.path}/{name}")
+        return name
+
+    def _commit(self, previous: Commit, notes: Notes | None, **changes) -> StoredTable:
+        notes = {**previous.notes, **(notes or {})}
+        commit = replace(previous, version=previous.version + 1, keys=self.keys, notes=notes, **changes)
+        self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         return self
 
 
@@ -157,6 +158,9 @@ class CsvExport(StoredTable):
         "ignoreTrailingWhiteSpace": False,
     }
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+
 
 def _commit_name(version: int) -> str:
     return f"_commits/{version:06d}.json"

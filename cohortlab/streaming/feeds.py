@@ -42,8 +42,9 @@ def read_feed(sources: Sources, name: str, outputs: Outputs, batches: int) -> Da
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
     """Process what has arrived since the progress stored in ``progress_dir``, then stop."""
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     # A query copies the session's settings when it starts, so the session gets its own back right away.
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     try:
         for name, value in unset.items():
             spark.conf.set(name, value)

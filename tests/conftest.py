@@ -11,6 +11,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=768m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -15,15 +15,18 @@ from tests.support import assert_same_rows, write_sources
 SCHEMA = "key string, value int"
 
 
-def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("look_up_first", [False, True])
+def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, monkeypatch, look_up_first):
     monkeypatch.setattr(table_module, "MAX_PARTS", 3)
     table, expected = StoredTable(spark, tmp_path, ["key"]), []
-    loads = [[("a", 1), ("a", 2), (None, 1)], [("b", 1)], [("a", 3), (None, 2), (None, 2)], [], [("b", 2)], [("c", 1)]]
+    loads = [[("a", 1), ("a", 2), (None, 1)], [("b", 1)], [("a", 3), (None, 2), (None, 2)], [], [("b", 2)], [("b", 3)]]
     for number, load in enumerate(loads):
-        table.upsert(spark.createDataFrame(load, SCHEMA), {"load": number})
+        rows = spark.createDataFrame(load, SCHEMA)
+        table.upsert(rows, {"load": number}, replacing=table.lookup(rows) if look_up_first else None)
         expected = [row for row in expected if row[0] not in dict(load)] + load
-        assert_same_rows(table.read(), expected)
-        assert table.notes == {"load": number} and len(table.folders) <= 3
+        assert_same_rows(StoredTable(spark, tmp_path).read(), expected)
+        assert table.notes == {"load": number}
+        assert (len(table.folders) == 1) == (number in (0, 3))
     assert_same_rows(table.lookup(spark.createDataFrame([(None, 0), ("z", 0)], SCHEMA)), [(None, 2), (None, 2)])
 
 
@@ -87,6 +90,14 @@ def test_extra_and_reordered_columns_are_accepted(spark, tiny_dir, tmp_path):
     assert_same_rows(Sources(spark, write_sources(tmp_path, roster=wider))["roster"], roster)
 
 
+def test_a_table_from_elsewhere_is_checked_too(spark, tiny_dir):
+    sources = Sources(spark, tiny_dir)
+    sources["school_types"] = spark.sql("SELECT 1 AS row_no, 'Oak' AS school, 'Magnet' AS school_type")
+    assert_same_rows(sources["school_types"], [("Oak", "Magnet")])
+    with pytest.raises(SchemaError):
+        sources["roster"] = sources["school_types"]
+
+
 def test_an_oversized_rule_table_is_refused(spark, tiny_dir):
     with pytest.raises(ValueError, match="more than 10 rows"):
         SiteRules.from_table(Sources(spark, tiny_dir)["site_rules"], max_rules=10)
