@@ -21,6 +21,13 @@ def _config_file(path: str) -> StudyConfig:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _setting(text: str) -> tuple[str, str]:
+    if "=" not in text:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    name, _, value = text.partition("=")
+    return name, value
+
+
 def _option(default: object) -> dict:
     """How to parse the option for a job's keyword parameter with this default."""
     if isinstance(default, StudyConfig):
@@ -38,6 +45,7 @@ def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
     command.add_argument("data_dir", help="the folder with the source tables")
     command.add_argument("output_dir", help="the folder for all that the job stores")
     command.add_argument("--csv", action="store_true", help="store the result as CSV instead of Parquet")
+    command.add_argument("--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.name != "output_dir":
             flag = f"--{parameter.name.replace('_', '-')}"
@@ -52,10 +60,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     name, output_dir, as_csv = options.pop("job"), options.pop("output_dir"), options.pop("csv")
+    settings = dict(options.pop("conf") or ())
     if "output_dir" in inspect.signature(JOBS[name]).parameters:
         options["output_dir"] = output_dir
 
-    spark = spark or build_session()
+    spark = spark or build_session(settings=settings)
     outputs = Outputs(spark, output_dir)
     result = outputs.csv(f"results/{name}") if as_csv else outputs.table(f"results/{name}")
-    print(result.replace(JOBS[name](spark, **options)).folders[0])
+    try:
+        result.replace(JOBS[name](spark, **options))
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"cohortlab {name}: error: {error}\n")
+    print(result.folders[0])

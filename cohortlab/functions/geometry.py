@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EDGE = ("x1", "y1", "x2", "y2")
+OTHER_END = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
 MEAN_EARTH_RADIUS = 6371008.8
 
 
@@ -38,6 +39,7 @@ def extent(geom: Column | str) -> dict[str, Column]:
 def covers(edges: Column, x: Column, y: Column) -> Column:
     """Whether a point is on or inside one polygon, given its edges at the point's height, all pointing upward.
 
+    Each edge also has its ``west`` and ``east`` ends, which settle most cases without arithmetic.
     A point is inside if a ray to its right crosses an odd number of edges, which also leaves out holes
     (Hormann and Agathos, "The point in polygon problem for arbitrary polygons", 2001).
     """
@@ -46,9 +48,9 @@ def covers(edges: Column, x: Column, y: Column) -> Column:
         x1, y1, x2, y2 = (edge[name] for name in EDGE)
         side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
         return (
-            F.when((y < y1) | (y > y2), crossings)
-            .when(side > 0, crossings + (y < y2).cast("int"))
-            .when((side < 0) | ((x - x1) * (x - x2) > 0), crossings)
+            F.when((y < y1) | (y > y2) | (x > edge["east"]), crossings)
+            .when((x < edge["west"]) | (side > 0), crossings + (y < y2).cast("int"))
+            .when(side < 0, crossings)
         )
 
     # No branch holds for a point on an edge, which turns the count null for good.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.session import SHUFFLE_PARTITIONS
+
 BROADCAST_BYTES = 8 << 20
 BROADCAST_ROWS = 250_000
 HASHED_BYTES_PER_TASK = 32 << 20
@@ -51,5 +53,5 @@ def shuffled_lookup(rows: DataFrame) -> DataFrame:
     Spark judges by compressed file size and would broadcast millions of patients or visits. This side is
     hashed partition by partition while those stay small, and otherwise sorted, which can spill.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return rows.hint("shuffle_hash" if source_bytes(rows) <= partitions * HASHED_BYTES_PER_TASK else "merge")

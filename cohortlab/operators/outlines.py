@@ -11,7 +11,7 @@ and the tests for touching and collinear edges are exact.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.geometry import EDGE
+from cohortlab.functions.geometry import EDGE, OTHER_END
 from cohortlab.functions.projections import DEGREE_DECIMALS
 from cohortlab.operators.spatial_join import covering_shapes, shape_edges
 from cohortlab.storage.scratch import materialize
@@ -71,13 +71,12 @@ def outline_segments(shapes: DataFrame, label: str) -> DataFrame:
     probes = pieces.selectExpr("*", "explode(array(1, -1)) AS side").selectExpr(
         "*", f"(x1 + x2) / 2 - (y2 - y1) * {step} AS lon", f"(y1 + y2) / 2 + (x2 - x1) * {step} AS lat"
     )
-    reverse = dict(zip(EDGE, ("x2", "y2", "x1", "y1")))
     return (
         covering_shapes(probes, shapes, "covering")
         .groupBy(label, *EDGE)
         .agg(F.expr(f"sum(if(array_contains(covering.{label}, {label}), side, 0)) AS side"))
         .where("side <> 0")
-        .selectExpr(label, *(f"if(side > 0, {name}, {reverse[name]}) AS {name}" for name in EDGE))
+        .selectExpr(label, *(f"if(side > 0, {name}, {OTHER_END[name]}) AS {name}" for name in EDGE))
     )
 
 

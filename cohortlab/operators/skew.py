@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.joins import shuffled_lookup, source_bytes
+from cohortlab.session import SHUFFLE_PARTITIONS
 
 HOT_ROWS = 50_000
 MAX_HOT_VALUES = 1_000
@@ -16,11 +17,12 @@ ONE_TASK_BYTES = 16 << 20
 SAMPLE_BYTES = 64 << 20
 MAX_SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 30
+MIN_SALTS = 64
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over whose input is small but whose output or effort is not."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def hot_values(rows: DataFrame) -> dict[str, list]:
@@ -48,7 +50,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(shuffled_lookup(lookup), list(keys), how)
-    salts = F.when(F.col(keys[0]).isin(*hot), 8 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    salts = F.when(F.col(keys[0]).isin(*hot), max(MIN_SALTS, task_count(rows.sparkSession))).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(shuffled_lookup(replicated), [*keys, "_salt"], how).drop("_salt")

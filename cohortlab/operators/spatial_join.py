@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.geometry import covers
+from cohortlab.functions.geometry import EDGE, OTHER_END, covers
 from cohortlab.operators.joins import natural_join
+from cohortlab.operators.skew import task_count
 
 BROADCAST_EDGES = 250_000
 SMALLEST_CELL = 1e-9
@@ -64,18 +65,17 @@ class Grid:
 
 
 def _cell_index(edges: DataFrame, labels: list[str], grid: Grid) -> DataFrame:
-    upward = "if(y1 <= y2, struct(x1, y1, x2, y2), struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2))"
+    ends = {"west": F.least("x1", "x2"), "east": F.greatest("x1", "x2")}
+    upward = {name: F.expr(f"if(y1 <= y2, {name}, {other})") for name, other in OTHER_END.items()}
+    span = (F.min("west").alias("west"), F.max("east").alias("east"))
     return (
-        edges.withColumn("_row", F.explode(F.sequence(grid.row("y1"), grid.row("y2"))))
-        .repartition("_row")
+        edges.withColumns(ends | upward)
+        .withColumn("_row", F.explode(F.sequence(grid.row("y1"), grid.row("y2"))))
+        .repartition(task_count(edges.sparkSession), "_row")
         .groupBy("_row", *labels, "polygon_no")
-        .agg(
-            F.expr(f"collect_list({upward}) AS edges"),
-            F.expr("min(least(x1, x2)) AS west"),
-            F.expr("max(greatest(x1, x2)) AS east"),
-        )
+        .agg(F.collect_list(F.struct(*EDGE, *ends)).alias("edges"), *span)
         .groupBy("_row", *labels)
-        .agg(F.expr("collect_list(edges) AS polygons"), F.expr("min(west) AS west"), F.expr("max(east) AS east"))
+        .agg(F.collect_list("edges").alias("polygons"), *span)
         .withColumn("_column", F.explode(F.sequence(grid.column("west"), grid.column("east"))))
         .groupBy("_row", "_column")
         .agg(F.collect_list(F.struct(F.struct(*labels).alias("label"), "west", "east", "polygons")).alias("_shapes"))

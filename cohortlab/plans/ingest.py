@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.incremental import newer_roster_entries
+from cohortlab.operators.joins import natural_join
 from cohortlab.sources.delimited import read_delimited
 from cohortlab.sources.submissions import read_submissions
 from cohortlab.sources.tables import Sources
@@ -39,11 +40,18 @@ def workbook_cells(
 def enrollment_workbook_ingest(
     spark: SparkSession, data_dir: str, *, drop_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the head counts of the enrollment workbooks into a typed table; a file loaded again replaces its rows."""
-    rows, rejected = read_enrollment(_submitted(spark, data_dir, drop_dir, "enrollment/%"))
+    """Load the head counts of new enrollment workbooks into a typed table, and quarantine unusable files.
+
+    Files that were loaded before are skipped; one that was sent again under the same path replaces its rows.
+    """
     outputs = Outputs(spark, output_dir)
+    table = outputs.table("submitted_enrollment", keys=["file_path"])
+    files = _submitted(spark, data_dir, drop_dir, "enrollment/%")
+    if table.exists:
+        files = natural_join(files, table.read().select("file_path", "received_at").distinct(), "left_anti")
+    rows, rejected = read_enrollment(files)
     outputs.quarantine("enrollment_workbooks").replace(rejected)
-    return outputs.table("submitted_enrollment", keys=["file_path"]).upsert(rows).read()
+    return table.upsert(rows).read().drop("received_at")
 
 
 def roster_workbook_upsert(

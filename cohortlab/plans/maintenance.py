@@ -22,21 +22,31 @@ from cohortlab.plans.study import Study
 from cohortlab.storage.scratch import materialize
 from cohortlab.storage.table import Notes, StoredTable
 
-LOADED_BEFORE = "loaded_before"
 INSTANT = timedelta(microseconds=1)
 
 
+class ChangedLoadError(ValueError):
+    """The source gained or lost rows in a load that the stored table has already taken in."""
+
+
 def _pending_loads(table: StoredTable, rows: DataFrame, period: Column) -> Iterator[tuple[Column, Notes]]:
-    """For each ``period`` of ``loaded_at`` that the table lacks, oldest first: a filter and the note to commit.
+    """For each ``period`` of ``loaded_at`` that the table lacks, oldest first: a filter and the notes to commit.
 
     A load ends just after its last row, so rows that a later run finds in the same period form a new load.
     """
-    loaded_at = F.col("loaded_at")
-    start = datetime.fromisoformat(table.notes.get(LOADED_BEFORE, datetime.min.isoformat()))
-    periods = rows.where(loaded_at >= clock_time(start)).groupBy(period).agg(F.max(loaded_at).alias("last"))
-    ends = sorted(row.last + INSTANT for row in periods.collect())
-    for end in ends or ([] if table.exists else [start]):
-        yield (loaded_at >= clock_time(start)) & (loaded_at < clock_time(end)), {LOADED_BEFORE: end.isoformat()}
+    loaded_at, notes = F.col("loaded_at"), table.notes
+    start = datetime.fromisoformat(notes.get("loaded_before", datetime.min.isoformat()))
+    taken_in = notes.get("loaded_rows", 0)
+    periods = rows.groupBy(loaded_at < clock_time(start), period).agg(F.max(loaded_at), F.count("*")).collect()
+    loads = sorted((last + INSTANT, size) for *_, last, size in periods if last >= start)
+    if taken_in != sum(size for *_, last, size in periods if last < start):
+        raise ChangedLoadError(f"rows loaded before {start} have changed; rebuild the table in a new output folder")
+    if not loads and not table.exists:
+        loads = [(start, 0)]
+    for end, size in loads:
+        taken_in += size
+        in_load = (loaded_at >= clock_time(start)) & (loaded_at < clock_time(end))
+        yield in_load, {"loaded_before": end.isoformat(), "loaded_rows": taken_in}
         start = end
 
 

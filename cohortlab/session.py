@@ -1,9 +1,12 @@
 """A Spark session with the settings that suit these jobs."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,11 +24,27 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Query plans can show record numbers.
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core for a local session that has left the number at Spark's 200."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return {}
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("cohortlab").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in local_defaults(spark).items():
+        spark.conf.set(name, value)
+    return spark

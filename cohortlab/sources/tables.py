@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlab.sources.schemas import SCHEMAS
+from cohortlab.storage.files import Folder
 
 
 class SchemaError(ValueError):
@@ -41,6 +42,8 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
+            if not Folder(self.spark, self.data_dir).has(f"{name}.parquet"):
+                raise FileNotFoundError(f"source {name}: there is no {self.path(name)}")
             self._tables[name] = conform(self.spark.read.parquet(self.path(name)), name)
         return self._tables[name]
 

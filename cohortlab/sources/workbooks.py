@@ -101,6 +101,7 @@ def read_enrollment(files: DataFrame) -> Parsed:
     positions |= {name: f"{name}_at" for name in HEADED_COUNTS}
     typed = natural_join(rows.where("row_no > 1"), layouts, "left").select(
         "file_path",
+        "received_at",
         "row_no",
         F.expr(f"cells[{DISTRICT_COLUMN}] AS district"),
         F.expr(f"cells[{SCHOOL_COLUMN}] AS school"),

@@ -1,11 +1,12 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,7 +15,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not shared and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="cohortlab-"))
     return context.getCheckpointDir()

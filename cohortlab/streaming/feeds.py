@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortlab.operators.joins import source_bytes
 from cohortlab.operators.skew import task_count
+from cohortlab.session import local_defaults
 from cohortlab.sources.schemas import SCHEMAS
 from cohortlab.sources.tables import Sources
 from cohortlab.storage.files import Folder
@@ -29,6 +30,8 @@ def read_feed(sources: Sources, name: str, outputs: Outputs, batches: int) -> Da
     A folder is watched in place, so files that land later are picked up by the next run. A single file
     can't be watched; it is replayed in load order from a copy that is made once per output folder.
     """
+    if batches < 1:
+        raise ValueError("a feed needs at least one batch")
     table, folder = sources[name], sources.path(name)
     if not Folder(sources.spark, folder).exists():
         replay = outputs.table(f"replay/{name}")
@@ -42,7 +45,7 @@ def read_feed(sources: Sources, name: str, outputs: Outputs, batches: int) -> Da
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
     """Process what has arrived since the progress stored in ``progress_dir``, then stop."""
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = STATE_SETTINGS | local_defaults(spark)
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     # A query copies the session's settings when it starts, so the session gets its own back right away.
     try:

@@ -22,6 +22,13 @@ def test_parameters_come_from_a_file(spark, tiny_dir, tmp_path, capsys):
     assert [row.students for row in stored.collect()] == ["0"] * 13
 
 
+def test_a_missing_source_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stop:
+        main(["grade_rate_report", str(tmp_path / "nowhere"), str(tmp_path)], spark)
+    (message,) = capsys.readouterr().err.splitlines()
+    assert stop.value.code == 1 and "nowhere/visits.parquet" in message
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -64,10 +64,9 @@ def workbook(sheets: dict[str, list[list] | str]) -> bytes:
     return content.getvalue()
 
 
-def submit(folder, files: dict[str, bytes], **tables) -> str:
-    sent = datetime(2024, 1, 1)
+def submit(folder, files: dict[str, bytes], sent: datetime = datetime(2024, 1, 1)) -> str:
     rows = [{"file_path": path, "received_at": sent, "file_bytes": data} for path, data in files.items()]
-    return write_sources(folder, source_files=rows, **tables)
+    return write_sources(folder, source_files=rows)
 
 
 def test_school_lists_survive_quoting_and_bad_files_are_quarantined(spark, tmp_path):
@@ -165,6 +164,10 @@ def test_enrollment_columns_go_by_position_and_header_and_load_once(spark, tmp_p
     quarantined = Outputs(spark, tmp_path).quarantine("enrollment_workbooks").read()
     assert_same_rows(quarantined, [("enrollment/renamed.xlsx", "sheet_missing")])
 
+    shortened = {"enrollment/a.xlsx": workbook({"buildings": [header, counts]})}
+    folder = submit(tmp_path / "again", shortened, sent=datetime(2024, 2, 1))
+    assert_same_rows(ingest.enrollment_workbook_ingest(spark, folder, output_dir=tmp_path), expected[::2])
+
 
 def test_the_latest_roster_entry_wins_even_if_it_is_applied_first(spark, tmp_path):
     listed = [("P1", "Oak"), ("P1", "Elm"), ("P2", "Oak"), ("P2", "Oak"), ("P2", "Ash"), (None, "Oak")]

@@ -102,6 +102,9 @@ def test_loads_resume_and_pick_up_later_rows(spark, tiny_dir, landing, tmp_path,
     land("late", ~early)
     for _ in range(2):
         assert_same_rows(run(), defined_result(tiny_dir, name))
+    land("backdated", early)
+    with pytest.raises(maintenance.ChangedLoadError):
+        run()
 
 
 def test_visit_batches_may_be_repeated_and_applied_in_any_order(spark, tiny_dir, tmp_path):

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortlab.catalog import JOBS
 from cohortlab.operators import skew
 from cohortlab.operators.components import connected_components
 from cohortlab.operators.encounters import HotKeys
 from cohortlab.operators.expansion import count_copies, expand_range, repeat_copies
 from cohortlab.operators.joins import broadcast_if_few, broadcast_if_small, natural_join, shuffled_lookup
 from cohortlab.operators.ranking import number_within
-from cohortlab.plans.encounters import MERGED_COLUMNS
 from cohortlab.plans.study import Study
 from tests.support import assert_same_rows, defined_result, physical_plan, session_settings
 
@@ -139,12 +139,15 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
         assert_same_rows(components, smallest_reachable(edges).items())
 
 
-def test_naming_hot_keys_changes_no_encounter(spark, tiny_dir):
-    expected = defined_result(tiny_dir, "encounter_merge")
-    busiest = [patient for patient, _ in Counter(expected["patient_id"].to_pylist()).most_common(3)]
-    study = Study(spark, tiny_dir)
-    study.hot_keys = HotKeys(["9999999999", *busiest], expected["encounter_id"].to_pylist()[::3])
-    assert_same_rows(repeat_copies(study.encounters).select(*MERGED_COLUMNS), expected)
+@pytest.mark.parametrize(
+    "name", ["cohort_emergency", "encounter_merge", "encounter_duplicate_audit", "encounter_merge_incremental"]
+)
+def test_naming_hot_keys_changes_no_result(spark, tiny_dir, monkeypatch, name):
+    merged = defined_result(tiny_dir, "encounter_merge")
+    busiest = [patient for patient, _ in Counter(merged["patient_id"].to_pylist()).most_common(3)]
+    hot = HotKeys(["9999999999", *busiest], merged["encounter_id"].to_pylist()[::3])
+    monkeypatch.setattr(HotKeys, "find", lambda *tables: hot)
+    assert_same_rows(JOBS[name](spark, tiny_dir), defined_result(tiny_dir, name))
 
 
 def test_the_encounter_plan_scans_each_source_once_and_only_what_it_needs(spark, tiny_dir):
