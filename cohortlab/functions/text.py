@@ -88,18 +88,15 @@ def remove_first(text: Column, parts: Iterable[str]) -> Column:
     return replace_first(text, [(part, "") for part in parts])
 
 
-def _first_result(pairs: TextPairs, matches: Callable[[Column], Column]) -> Column:
-    return F.get(F.filter(_numbered(pairs), lambda pair: matches(pair["old"])), 0)["new"]
-
-
 def recode(text: Column, aliases: TextPairs) -> Column:
     """Swap a whole text for its first listed alias, once; other texts pass through."""
-    return F.coalesce(_first_result(aliases, lambda name: text == name), text)
+    first_listed = constant(dict(reversed(aliases)), "map<string, string>")
+    return F.coalesce(F.try_element_at(first_listed, text), text)
 
 
 def keyword_label(text: Column, keywords: TextPairs) -> Column:
     """The label of the first listed keyword that occurs in the text, or null."""
-    return _first_result(keywords, text.contains)
+    return F.get(F.filter(_numbered(keywords), lambda keyword: text.contains(keyword["old"])), 0)["new"]
 
 
 def stable_id(*columns: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.storage.scratch import materialize
 
-RASTER_SIDE = 64
+RASTER_SIDE = 32
 RESTARTS = 8
 MAX_PASSES = 100
 TOLERANCE_DEGREES = 5e-4

@@ -87,10 +87,19 @@ def attach_charts(encounters: DataFrame, charts: DataFrame, hot: HotKeys = HotKe
     )
 
 
-def charts_with_encounters(charts: DataFrame, *cohorts: DataFrame) -> DataFrame:
-    """The charts that an encounter links to, once per cohort. Only distinct keys are shuffled."""
-    keys = reduce(DataFrame.union, (cohort.select(*CHART_LINK) for cohort in cohorts)).dropna().distinct()
-    return natural_join(_by_chart_key(charts), shuffled_lookup(keys), "left_semi").drop(*CHART_LINK)
+def cohort_members(
+    patients: DataFrame, demographics: DataFrame, roster: DataFrame, inpatient: DataFrame, emergency: DataFrame
+) -> DataFrame:
+    """The patients who would have a linked row, found without building those rows: only distinct ids are shuffled."""
+
+    def ids(rows: DataFrame, *columns: str) -> DataFrame:
+        return shuffled_lookup(rows.selectExpr(*columns).dropna().distinct())
+
+    for required in (roster, demographics):
+        patients = patients.join(ids(required, "patient_id"), "patient_id", "left_semi")
+    marked = patients.join(ids(inpatient, "chart_key AS patient_id", "true AS has_stay"), "patient_id", "left")
+    marked = natural_join(marked, ids(emergency, "chart_key AS record_no", "true AS has_visit"), "left")
+    return marked.where("has_stay OR has_visit").drop("has_stay", "has_visit")
 
 
 def attach_category(rows: DataFrame, categories: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cohortlab.functions.counts import per_thousand
 from cohortlab.functions.dates import GRADES, grade_for_age, grade_number, school_age, school_year
 from cohortlab.functions.literals import each_of
-from cohortlab.operators.joins import natural_join
+from cohortlab.operators.joins import broadcast_if_few, natural_join
 from cohortlab.storage.scratch import materialize
 
+ROW_COUNTS = ("sum(admission * copies) AS admissions", "sum(ed * copies) AS ed", "sum(copies) AS encounters")
 CORRECTIONS = (
     "as_reported",
     "repeats_once",
@@ -33,12 +34,31 @@ def rates_by_grade(graded: DataFrame, denominators: DataFrame) -> DataFrame:
     The encounters of all years are set against one year's enrollment, so these are not annual rates.
     A patient counts in every grade in which they came, and repeated rows count as encounters.
     """
-    counts = graded.groupBy("grade").agg(
-        F.expr("count(DISTINCT patient_id) AS patients"),
-        F.expr("sum(admission * copies) AS admissions"),
-        F.expr("sum(ed * copies) AS ed"),
-        F.expr("sum(copies) AS encounters"),
+    counts = graded.groupBy("grade").agg(*map(F.expr, ("count(DISTINCT patient_id) AS patients", *ROW_COUNTS)))
+    return _grade_report(counts, denominators)
+
+
+def revised_rates_by_grade(report: DataFrame, counted: DataFrame, changes: DataFrame) -> DataFrame:
+    """Bring a grade ``report`` over the rows ``counted`` up to date, shuffling only the patients who change.
+
+    ``changes`` are graded rows to add or, with negative ``copies``, to take back.
+    """
+    unit = ["grade", "patient_id"]
+    deltas = materialize(changes.groupBy(*unit).agg(*map(F.expr, ROW_COUNTS)))
+    earlier = natural_join(counted, broadcast_if_few(deltas.select(*unit)), "left_semi")
+    measures = ("patients", "admissions", "ed", "encounters")
+    counts = (
+        deltas.join(earlier.groupBy(*unit).agg(F.sum("copies").alias("before")), unit, "left")
+        .fillna({"before": 0})
+        .withColumn("patients", F.expr("int(before + encounters > 0) - int(before > 0)"))
+        .unionByName(report, allowMissingColumns=True)
+        .groupBy("grade")
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
+    return _grade_report(counts.where("encounters > 0"), report)
+
+
+def _grade_report(counts: DataFrame, denominators: DataFrame) -> DataFrame:
     return counts.join(denominators.select("grade", "students"), "grade", "right").withColumns(
         {
             "patient_rate": per_thousand("patients"),

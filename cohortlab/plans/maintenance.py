@@ -75,7 +75,8 @@ def encounter_merge_incremental(
     """Keep the merged encounter table current as stays and visits arrive, rewriting only the encounters they name.
 
     Rows that the stored table lacks are divided into loads at ``load_dates``. Charts, roster and rules
-    are taken to be unchanged since the first load.
+    are taken to be unchanged since the first load. The stored rows keep the diagnosis code, race as recorded
+    and a count of ``copies``; category, race group and repeats are derived from them on reading.
     """
     study = Study(spark, data_dir, config, output_dir)
     charts, hot = materialize(study.charts.drop("street_2")), study.hot_keys
@@ -113,8 +114,7 @@ def geocode_cache_refresh(
         cache.upsert(geocode_pending(addresses, stored, points, study.rules.street_fixes, run), {"run": run})
 
     if not cache.exists:
-        early = (cohort.where(F.col("contact_date") < seed_before) for cohort in (study.inpatient, study.emergency))
-        early_addresses = normalize_addresses(study.homes(*early), config).select(*ADDRESS).distinct()
+        early_addresses = normalize_addresses(study.residents(seed_before), config).select(*ADDRESS).distinct()
         refresh(early_addresses, study.address_points.where(F.col("provider") == PRIMARY))
     refresh(study.addresses, study.address_points)
     return cache.read()

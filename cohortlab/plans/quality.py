@@ -1,13 +1,13 @@
 """Jobs that check the sources before a run and account for what the study loses or multiplies."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULTS, StudyConfig
 from cohortlab.operators import geocoding_quality, quality
 from cohortlab.operators.addresses import ADDRESS, index_points, normalize_addresses
 from cohortlab.operators.areas import all_labels
 from cohortlab.operators.enrollment import with_canonical_school
+from cohortlab.operators.expansion import count_copies
 from cohortlab.operators.grade_rates import rates_by_correction, with_grades
 from cohortlab.operators.identity import identity_clusters
 from cohortlab.operators.joins import natural_join
@@ -90,9 +90,8 @@ def encounter_duplicate_audit(spark: SparkSession, data_dir: str, *, config: Stu
 def geocode_yield(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Measure by ZIP code how many addresses each geocoding tier locates, and how many patients stay unlocated."""
     study = Study(spark, data_dir, config)
-    residents = normalize_addresses(study.homes(), config).groupBy(*ADDRESS)
-    geocoded = study.geocode(residents.agg(F.count_distinct("patient_id").alias("patients")))
-    return geocoding_quality.outcomes_by_zip(geocoded)
+    addresses = count_copies(normalize_addresses(study.residents(), config).select(*ADDRESS), "patients")
+    return geocoding_quality.outcomes_by_zip(study.geocode(addresses))
 
 
 def street_fix_yield(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULTS) -> DataFrame:

@@ -1,6 +1,7 @@
 """The study's shared intermediate tables, wired from the sources and built on first use."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,15 +142,18 @@ class Study:
 
     # Geography
 
-    def homes(self, *cohort_rows: DataFrame) -> DataFrame:
-        """The charts with a home address and one of these encounters, by default any of either cohort."""
-        housed = self.charts.where(addresses.is_home_address(self.config))
-        return encounters.charts_with_encounters(housed, *(cohort_rows or (self.inpatient, self.emergency)))
+    def residents(self, before: date | None = None) -> DataFrame:
+        """The cohorts' patients who have a home address, optionally only those who came ``before`` a date."""
+        housed = self._hospital["patients"].where(addresses.is_home_address(self.config))
+        both = [self.inpatient, self.emergency]
+        if before is not None:
+            both = [cohort.where(cohort["contact_date"] < before) for cohort in both]
+        return encounters.cohort_members(housed, self._hospital["demographics"], self._hospital["roster"], *both)
 
     @cached_property
     def raw_addresses(self) -> DataFrame:
         """The cohorts' distinct home addresses as typed, with their normalized parts."""
-        return addresses.normalize_addresses(self.homes().select(*RAW_ADDRESS).distinct(), self.config)
+        return addresses.normalize_addresses(self.residents().select(*RAW_ADDRESS).distinct(), self.config)
 
     @cached_property
     def addresses(self) -> DataFrame:

@@ -90,10 +90,10 @@ class StoredTable:
         keys = broadcast_if_few(materialize(wanted.select(*self.keys).distinct()), BROADCAST_KEYS)
         return materialize(natural_join(self.read(), keys, "left_semi"))
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
+    def replace(self, rows: DataFrame, notes: Notes | None = None, **writer_options) -> StoredTable:
         """Make ``rows`` the whole content of the table."""
         previous = self._latest()
-        parts = [self._write(previous, rows)]
+        parts = [self._write(previous, rows, **writer_options)]
         return self._commit(previous, notes, parts=parts, removals=[], schema=rows.schema.jsonValue())
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None, replacing: DataFrame | None = None) -> StoredTable:
@@ -133,9 +133,9 @@ class StoredTable:
         reader = reader.schema(StructType.fromJson(commit.schema).add(VERSION_COLUMN, "string"))
         return reader.load([f"{self._folder.path}/{name}" for name in subfolders])
 
-    def _write(self, previous: Commit, rows: DataFrame) -> str:
+    def _write(self, previous: Commit, rows: DataFrame, **writer_options) -> str:
         name = f"{VERSION_COLUMN}={previous.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.format(self.file_format).options(**self.options).save(f"{self._folder.path}/{name}")
+        rows.write.save(f"{self._folder.path}/{name}", self.file_format, **self.options, **writer_options)
         return name
 
     def _commit(self, previous: Commit, notes: Notes | None, **changes) -> StoredTable:

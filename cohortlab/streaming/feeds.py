@@ -5,15 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortlab.operators.joins import source_bytes
-from cohortlab.operators.skew import task_count
 from cohortlab.session import local_defaults
 from cohortlab.sources.schemas import SCHEMAS
 from cohortlab.sources.tables import Sources
 from cohortlab.storage.files import Folder
 from cohortlab.storage.outputs import Outputs
 
-REPLAY_FILE_BYTES = 4 << 20
+REPLAY_FILES_PER_BATCH = 4
 STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Without a watermark the state grows with the feed, so it is kept on disk, not on the executors' heaps.
@@ -28,7 +26,7 @@ def read_feed(sources: Sources, name: str, outputs: Outputs, batches: int) -> Da
     """Source ``name`` as a stream with its declared schema, its present files divided into about ``batches``.
 
     A folder is watched in place, so files that land later are picked up by the next run. A single file
-    can't be watched; it is replayed in load order from a copy that is made once per output folder.
+    can't be watched; it is replayed from a copy in several files, made once per output folder.
     """
     if batches < 1:
         raise ValueError("a feed needs at least one batch")
@@ -36,8 +34,7 @@ def read_feed(sources: Sources, name: str, outputs: Outputs, batches: int) -> Da
     if not Folder(sources.spark, folder).exists():
         replay = outputs.table(f"replay/{name}")
         if not replay.exists:
-            width = min(source_bytes(table) // (batches * REPLAY_FILE_BYTES) + 1, task_count(sources.spark))
-            replay.replace(table.repartitionByRange(batches * width, "loaded_at", "encounter_id"))
+            replay.replace(table, maxRecordsPerFile=table.count() // (batches * REPLAY_FILES_PER_BATCH) + 1)
         table, folder = replay.read(), replay.folders[0]
     files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
     return sources.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -70,7 +70,8 @@ def test_streams_resume_with_rows_in_any_order(spark, tiny_dir, landing, tmp_pat
     land(0)
     run()
     land(1)
-    if name != "stream_visit_stay_match":
+    # The match stream commits through Spark's own file sink. The grade report has two commits in a batch.
+    for _ in range({"stream_visit_stay_match": 0, "stream_grade_rates": 2}.get(name, 1)):
         with power_cut(commit=1, after=True):
             run()
     for _ in range(2):
