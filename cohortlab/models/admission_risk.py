@@ -18,6 +18,7 @@ from cohortlab.operators.joins import natural_join
 from cohortlab.storage.scratch import materialize
 
 MAX_TERMS = 2_000
+MAX_PASSES = 30
 PRIOR_PRECISION = 1.0
 DECIMALS = 3
 INTERCEPT = "intercept"
@@ -60,7 +61,11 @@ def train_scorecard(examples: DataFrame) -> DataFrame:
         vocabulary = [row.term for row in usage.orderBy(F.desc("n"), "term").take(MAX_TERMS)]
         vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(cells)
         model = LogisticRegression(
-            labelCol="admitted", weightCol="copies", regParam=PRIOR_PRECISION / visits, standardization=False
+            labelCol="admitted",
+            weightCol="copies",
+            regParam=PRIOR_PRECISION / visits,
+            standardization=False,
+            maxIter=MAX_PASSES,
         ).fit(vectors)
         log_odds = {INTERCEPT: model.intercept, **dict(zip(vocabulary, model.coefficients.toArray().tolist()))}
     # Rounding removes the noise that comes from the order in which tasks add up their gradients.

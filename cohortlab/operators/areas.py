@@ -60,11 +60,12 @@ def municipality_changes(points: DataFrame, old_layer: DataFrame, new_layer: Dat
         new_layer.withColumnRenamed("municipality", "new_label"), allowMissingColumns=True
     )
     labels = {name: F.array_min(f"covering.{name}") for name in ("old_label", "new_label")}
+    # A filter on the labels themselves would be pushed down and repeat the polygon test for each of them.
     return (
         covering_shapes(places, both_layers, "covering")
         .withColumns(labels)
         .fillna(OUT_OF_DISTRICT, list(labels))
         .groupBy("old_label", "new_label")
-        .agg(F.sum("addresses").alias("addresses"), F.count("*").alias("points"))
-        .where("old_label <> new_label")
+        .agg(F.sum("addresses").alias("addresses"), F.expr("count_if(old_label <> new_label) AS points"))
+        .where("points > 0")
     )

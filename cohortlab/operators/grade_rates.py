@@ -5,18 +5,10 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.counts import per_thousand
 from cohortlab.functions.dates import GRADES, grade_for_age, grade_number, school_age, school_year
-from cohortlab.functions.literals import each_of
 from cohortlab.operators.joins import broadcast_if_few, natural_join
 from cohortlab.storage.scratch import materialize
 
 ROW_COUNTS = ("sum(admission * copies) AS admissions", "sum(ed * copies) AS ed", "sum(copies) AS encounters")
-CORRECTIONS = (
-    "as_reported",
-    "repeats_once",
-    "district_schools_only",
-    "one_chart_per_child",
-    "without_overused_records",
-)
 
 
 def with_grades(encounters: DataFrame, year_limits: tuple[int, int] | None = None) -> DataFrame:
@@ -132,35 +124,3 @@ def rates_by_district(graded: DataFrame, district_schools: DataFrame, denominato
     )
     population = denominators.where("district IS NOT NULL").select("district", "grade", "students")
     return _with_rates(population.join(counts, ["district", "grade"], "left"))
-
-
-def rates_by_correction(graded: DataFrame, denominators: DataFrame) -> DataFrame:
-    """Each grade's counts and rates as the ``CORRECTIONS`` are applied one on top of the other.
-
-    The rows need the patient's ``cluster_id`` and the flags ``in_district`` and ``overused``.
-    """
-    standing = "CASE WHEN NOT in_district THEN 0 WHEN overused THEN 1 ELSE 2 END AS standing"
-    rows = materialize(graded.selectExpr("grade", "encounter_id", "patient_id", "cluster_id", "copies", standing))
-
-    def tally(unit: str, name: str) -> DataFrame:
-        """Per grade, a struct that counts the rows and the distinct units that remain under each restriction."""
-        units = rows.groupBy("grade", unit).agg(F.sum("copies").alias("n"), F.max("standing").alias("best"))
-        counts = "sum(n) AS repeated, count(*) AS every, count_if(best >= 1) AS local, count_if(best = 2) AS sound"
-        return units.groupBy("grade").agg(F.expr(f"struct({counts}) AS {name}"))
-
-    patients = "charts.every, charts.every, charts.local, children.local, children.sound"
-    encounters = "visits.repeated, visits.every, visits.local, visits.local, visits.sound"
-    steps = [{"step_no": number, "step_name": name} for number, name in enumerate(CORRECTIONS, 1)]
-    counts = denominators
-    for unit, name in (("patient_id", "charts"), ("cluster_id", "children"), ("encounter_id", "visits")):
-        counts = counts.join(tally(unit, name), "grade", "left")
-    return _with_rates(
-        counts.select("*", each_of(steps, "step_no: int, step_name: string")).selectExpr(
-            "step_no",
-            "step_name",
-            "grade",
-            f"element_at(array({patients}), step_no) AS patients",
-            f"element_at(array({encounters}), step_no) AS encounters",
-            "students",
-        )
-    )

@@ -8,10 +8,11 @@ from cohortlab.operators.addresses import ADDRESS, index_points, normalize_addre
 from cohortlab.operators.areas import all_labels
 from cohortlab.operators.enrollment import with_canonical_school
 from cohortlab.operators.expansion import count_copies
-from cohortlab.operators.grade_rates import rates_by_correction, with_grades
+from cohortlab.operators.grade_rates import with_grades
 from cohortlab.operators.identity import identity_clusters
 from cohortlab.operators.joins import natural_join
 from cohortlab.operators.seating import overflow
+from cohortlab.operators.sensitivity import rates_by_correction
 from cohortlab.plans.encounters import MERGED_COLUMNS
 from cohortlab.plans.study import Study
 from cohortlab.sources.tables import Sources
