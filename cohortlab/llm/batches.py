@@ -1,7 +1,11 @@
 """Running NumPy and Arrow code over a column in slices of bounded size."""
 
+import threading
+from collections import deque
 from collections.abc import Callable, Sequence
-from itertools import pairwise
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice, pairwise
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +19,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 ROW_BYTES = 2 << 10
+STALL_SECONDS = 2
 
 
 def text_of(name: str) -> Column:
@@ -60,6 +65,30 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.stri
     )
 
 
+def map_batches(function: Callable, batches: Iterator) -> Iterator:
+    """``map`` for a task's batches that reads ahead while a result is stuck on its way back.
+
+    A worker doesn't read while it writes. If its socket fills up in both directions, TCP can lose the
+    acknowledgements that would open it again, and the task hangs. Taking in another batch frees it.
+    """
+    held, sent = deque(), threading.Event()
+
+    def relieve() -> None:
+        while not sent.wait(STALL_SECONDS):
+            held.extend(islice(batches, 1))
+
+    with ThreadPoolExecutor(1) as pool:
+        while (batch := held.popleft() if held else next(batches, None)) is not None:
+            result = function(batch)
+            sent.clear()
+            relief = pool.submit(relieve)
+            try:
+                yield result
+            finally:
+                sent.set()
+            relief.result()
+
+
 def add_columns(rows: DataFrame, kernel: Callable[..., Sequence], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name.
 
@@ -73,9 +102,13 @@ def add_columns(rows: DataFrame, kernel: Callable[..., Sequence], schema: str, *
     def typed(values, field: pa.Field) -> pa.Array:
         return values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
 
-    def in_slices(*arrays: pa.Array) -> pa.Array:
+    def in_slices(batch: pa.Array | tuple[pa.Array, ...]) -> pa.Array:
+        arrays = batch if isinstance(batch, tuple) else (batch,)
         results = (kernel(*(array[part] for array in arrays)) for part in slices(arrays[0]))
         return pa.concat_arrays([pa.StructArray.from_arrays(map(typed, x, fields), fields=fields) for x in results])
 
-    result = F.arrow_udf(in_slices, columns)(*inputs)
+    def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map_batches(in_slices, batches)
+
+    result = F.arrow_udf(in_batches, columns)(*inputs)
     return rows.withColumns({name: result[name] for name in columns.names})

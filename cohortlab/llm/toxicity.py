@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.batches import add_columns, cut_bytes, limit_batches, raw_bytes, slices, text_of
+from cohortlab.llm.batches import add_columns, cut_bytes, limit_batches, map_batches, raw_bytes, slices, text_of
 from cohortlab.llm.bloom import screened_join
 from cohortlab.llm.learning import minimize, sigmoid
 from cohortlab.llm.words import Words, distinct, hash_strings
@@ -138,8 +138,9 @@ def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
 
     scored = add_columns(labelled, peaks, "n_words long, peaks array<double>", "text", "fold")
     scored = materialize(scored.select("toxic", "n_words", "peaks"))
-    sums = (f"coalesce(sum({x}), 0)" for x in ("n_words", "size(peaks)", "floor(1e6 * reduce(peaks, 0D, (a, b) -> a + b))"))
-    n_words, n_peaks, millionths = scored.where("NOT toxic").selectExpr(*sums).first()
+    # Whole numbers add up to the same sum in any order, so the fit doesn't depend on the partitioning.
+    sums = ("sum(n_words)", "sum(size(peaks))", "sum(floor(1e6 * reduce(peaks, 0D, (a, b) -> a + b)))")
+    n_words, n_peaks, millionths = scored.where("NOT toxic").selectExpr(*sums).fillna(0).first()
     rate, decay = (n_peaks + 1) / (n_words + 1 / model.rate), (n_peaks + 1) / (millionths / 1e6 + 1 / model.decay)
 
     evidence = f"reduce(peaks, 0D, (total, x) -> total + greatest(0, {decay}D * x - ln({rate}D * n_words + 1)))"
@@ -159,18 +160,20 @@ def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """Per word, how many toxic and clean documents have it: without each fold, then in all of them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            words = Words.split(_blanked(rows["text"]))
-            (slots, stems), size = _slots(words), max(len(words.vocabulary), 1)
-            owners, ids = np.divmod(distinct(np.repeat(np.arange(len(rows)), words.counts) * size + words.ids), size)
-            cells, counts = np.unique(rows["cell"].to_numpy()[owners] * size + ids, return_counts=True)
-            yield pa.record_batch([stems[cells % size], slots[cells % size], cells // size, counts], names=names)
+    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.split(_blanked(rows["text"]))
+        (slots, stems), size = _slots(words), max(len(words.vocabulary), 1)
+        owners, ids = np.divmod(distinct(np.repeat(np.arange(len(rows)), words.counts) * size + words.ids), size)
+        cells, counts = np.unique(rows["cell"].to_numpy()[owners] * size + ids, return_counts=True)
+        cells, ids = np.divmod(cells, size)
+        return pa.record_batch({"stem": stems[ids], "slot": slots[ids], "cell": cells, "documents": counts})
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map_batches(count, (batch[part] for batch in batches for part in slices(batch["text"])))
 
-    names = ["stem", "slot", "cell", "documents"]
     limit_batches(labelled.sparkSession)
     cells = labelled.selectExpr("text", "bigint(2 * fold + int(toxic)) AS cell")
-    partial = cells.mapInArrow(count, "stem int, slot int, cell long, documents long")
+    partial = cells.mapInArrow(count_all, "stem int, slot int, cell long, documents long")
     return partial.groupBy("stem", "slot").agg(
         *(
             F.expr(f"sum(if(cell % 2 = {label} AND cell div 2 <> {view}, documents, 0)) AS {name}_{view}")
