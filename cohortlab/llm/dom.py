@@ -14,7 +14,9 @@ BLOCKS = HEADINGS | frozenset(
     """.split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 CONTROLS = frozenset("button input select textarea".split())
 # The open elements that a start tag ends, besides a paragraph.
 ENDED_BY = {
@@ -73,6 +75,15 @@ def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
+def _simplified(node: Node) -> Node:
+    """An element with nothing but text becomes a leaf, and nested plain ``div`` wrappers become one."""
+    if len(node.children) == 1:
+        (child,) = node.children
+        if child.tag == "text" or child.tag == "div" and not child.hint:
+            node.text, node.children = child.text, child.children
+    return node
+
+
 class _TreeBuilder(HTMLParser):
     """Keeps a stack of open blocks, on which an unseen element and all inside it stand without a node."""
 
@@ -139,9 +150,7 @@ class _TreeBuilder(HTMLParser):
         self.open[tag] -= 1
         self.link_depth *= self.link_depth <= len(self.stack)
         if node:
-            if len(node.children) == 1 and node.children[0].tag == "text":
-                node.text = node.children.pop().text
-            self.attach(node)
+            self.attach(_simplified(node))
         return tag
 
     def end_run(self) -> None:

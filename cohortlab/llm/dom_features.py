@@ -9,6 +9,7 @@ from cohortlab.llm.dom import BLOCKS, FURNITURE_HINT, HEADINGS, Node, Page
 from cohortlab.llm.tree_crf import Forest
 
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+BOXES = frozenset("article div main section".split())
 TAG_NUMBERS = {tag: number for number, tag in enumerate(["body", "text", *sorted(BLOCKS)], start=1)}
 # Wording that is typical of notices, adverts and comments.
 STOCK_PHRASES = re.compile(
@@ -16,8 +17,9 @@ STOCK_PHRASES = re.compile(
     r"|read more|related|share this|\bcomments?\b|\breply\b|(?:says|said|wrote):$|\bago$|posted by"
 )
 PHRASE_CHARS = 200
+NEARNESS_CHARS = 600
 VALUES_PER_TRAIT = 128
-N_TRAITS = 14
+N_TRAITS = 17
 N_FEATURES = N_TRAITS * VALUES_PER_TRAIT
 BEFORE, ABOVE, SAME, CHILD, BELOW, AFTER = range(6)
 
@@ -38,59 +40,77 @@ def _places(page: Page, anchor: int) -> list[int]:
 
 
 def _anchors(page: Page) -> tuple[int, int, int]:
-    """The likely headline, the element with the most prose directly in it, and the smallest that holds both."""
-    trust, prose = [], [0.0] * len(page.nodes)
+    """The likely headline, the element with the most prose soon after it, and the smallest that holds both."""
+    trust = []
     for node, parent in zip(page.nodes, page.parents):
         trust.append((trust[parent] if parent >= 0 else 1.0) * (0.02 if is_furniture(node) else 1.0))
-        if node.text:
-            prose[parent] += trust[-1] * (node.chars - node.link_chars)
-    densest = max(range(len(prose)), key=prose.__getitem__)
 
     def promise(index: int) -> tuple:
         node = page.nodes[index]
-        in_title = 2 * node.chars >= len(page.title) and node.text in page.title
-        return in_title, node.tag == "h1", trust[index], -node.link_chars, -int(node.tag[1])
+        in_title = 2 * node.chars >= len(page.title) and " " in node.text and node.text in page.title
+        return in_title, node.tag == "h1", node.chars - node.link_chars
+
+    def may_be_headline(index: int) -> bool:
+        in_masthead = trust[index] < 1 and page.parents[page.parents[index]] == 0
+        return any(promise(index)[:2]) and not in_masthead
 
     headings = (index for index, node in enumerate(page.nodes) if node.text and node.tag in HEADINGS)
-    headline = max(headings, key=promise, default=densest)
-    if headline != densest and trust[headline] < trust[densest] and not any(promise(headline)[:2]):
-        headline = densest
-    common, other = headline, densest
+    headline = max(filter(may_be_headline, headings), key=promise, default=0)
+    prose, passed = [0.0] * len(page.nodes), 0.0
+    for index, (node, parent) in enumerate(zip(page.nodes, page.parents)):
+        if node.text:
+            amount = trust[index] * (node.chars - node.link_chars) * (1.0 if index >= headline else 0.1)
+            prose[parent] += 1 / (NEARNESS_CHARS + passed) - 1 / (NEARNESS_CHARS + passed + amount)
+            passed += amount
+    densest = max(range(len(prose)), key=prose.__getitem__)
+    common, other = headline or densest, densest
     while common != other:
         common, other = min(common, other), page.parents[max(common, other)]
-    return headline, densest, common
+    return headline or densest, densest, common
+
+
+def _look(node: Node) -> tuple[str, str, bool]:
+    return node.tag, node.name, bool(node.text)
 
 
 def _traits(page: Page) -> list[tuple[int, ...]]:
     nodes, (headline, densest, common) = page.nodes, _anchors(page)
     page_prose = nodes[0].chars - nodes[0].link_chars + 1
-    twins = Counter((parent, node.tag, node.name, bool(node.text)) for node, parent in zip(nodes, page.parents))
+    twins = Counter((parent, *_look(node)) for node, parent in zip(nodes, page.parents))
+    usual = max((node for node in nodes[densest].children if node.text), key=lambda node: node.chars, default=nodes[0])
     lead = page.parents[headline] if headline != densest else densest
     places = (_places(page, anchor) for anchor in (headline, lead, densest, common))
     rows = []
-    for node, parent, by_headline, by_lead, by_densest, by_common in zip(nodes, page.parents, *places):
+    for index, (by_headline, by_lead, by_densest, by_common) in enumerate(zip(*places)):
+        node, parent = nodes[index], page.parents[index]
         shape = 0 if not node.text else 1 if node.tag in HEADINGS else 2 if node.tag == "div" else 3
+        role = 0 if node.tag in FURNITURE_TAGS else 1 if node.tag in BOXES else 2 if node.tag == "form" else 3
         links = (node.link_chars > 0) + 4 * node.link_chars // max(node.chars, 1)
-        alike = min(twins[parent, node.tag, node.name, bool(node.text)], 3)
+        alike = min(twins[parent, *_look(node)], 3)
+        is_usual = _look(node) == _look(usual if node.text else nodes[densest])
         opening = node.children[0] if node.children else node
         stock = opening.chars <= PHRASE_CHARS and STOCK_PHRASES.search(opening.text.lower()) is not None
+        threaded = len(node.children) > 1 and twins[index, *_look(node.children[-1])] > 1
         is_label = opening.chars < 40 and opening.text[-1:] not in ".!?"
         rows.append(
             (
                 TAG_NUMBERS.get(node.tag, 0),
                 4 * shape + node.hint,
-                8 * by_densest + 2 * node.hint + (node.tag in FURNITURE_TAGS),
+                16 * by_densest + 4 * node.hint + role,
                 8 * shape + min(node.chars.bit_length() // 2, 6),
                 8 * shape + links,
                 8 * shape + (32 * (node.chars - node.link_chars) // page_prose).bit_length(),
                 8 * min(node.controls, 1) + min(node.leaves.bit_length(), 4),
                 2 * shape + stock,
-                8 * shape + 2 * alike + bool(node.name),
+                16 * role + 8 * bool(node.text) + 4 * (alike > 1) + 2 * is_usual + bool(node.name),
                 0 if node.text else 8 * alike + 4 * (opening.tag in HEADINGS) + 2 * is_label + (opening.tag == "p"),
                 8 * shape + by_headline,
                 8 * by_lead + by_densest,
                 32 * (alike > 1) + 8 * shape + by_densest,
-                8 * shape + by_common,
+                8 * role + by_common,
+                8 * (node is nodes[0]) + by_common,
+                8 * links + by_headline,
+                32 * threaded + 16 * (opening.tag in HEADINGS) + 8 * is_usual + by_densest if node.children else 64,
             )
         )
     return rows

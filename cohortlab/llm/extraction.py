@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.batches import add_columns, strings, text_of
-from cohortlab.llm.dom import FURNITURE_HINT, Page, parse_page
+from cohortlab.llm.dom import Page, parse_page
 from cohortlab.llm.dom_features import N_FEATURES, is_furniture, page_forest
 from cohortlab.llm.learning import bounded_sample
 from cohortlab.llm.page_layouts import ARTICLE_WORD, layout_page
@@ -58,9 +58,8 @@ def _landmark_labels(page: Page) -> list[bool] | None:
     inside, articles = [], 0
     for node, parent in zip(page.nodes, page.parents):
         within = parent >= 0 and inside[parent]
-        if within and not is_furniture(node) and (node.name or node.controls or node.hint & FURNITURE_HINT):
-            return None
-        if within and node.tag in ("header", "div", "section") and node.hint != FURNITURE_HINT:
+        unexplained = node.name or node.controls or node.tag in ("div", "section")
+        if within and (node.tag == "header" or unexplained and not is_furniture(node)):
             return None
         articles += node.tag == "article"
         inside.append((within or node.tag == "article") and not is_furniture(node))

@@ -37,6 +37,8 @@ class _Site:
         self.random = random.Random(seed)
         self.style = ("tidy", "named", "opaque")[seed % 3]
         self.names = {part: self.random.choice(names) for part, (_, names) in PARTS.items()}
+        if self.style == "opaque":
+            self.names = {part: self.maybe(0.75, f"x{number}") for number, part in enumerate(PARTS)}
         self.paragraph = self.random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", '<p class="x">{}</p>', "{}<br><br>"])
 
     def maybe(self, chance: float, html: str) -> str:
@@ -50,7 +52,7 @@ class _Site:
 
     def part(self, name: str, inner: str) -> str:
         tag = PARTS[name][0] if self.style == "tidy" or name == "signup" else "div"
-        label = f"x{list(PARTS).index(name)}" if self.style == "opaque" else self.names[name]
+        label = self.names[name]
         unnamed = self.style == "tidy" and tag != "div" and name != "comments" and len(label) % 2
         return f"<{tag}>{inner}</{tag}>" if unnamed else f'<{tag} class="{label}">{inner}</{tag}>'
 
@@ -75,18 +77,25 @@ class _Site:
     def related(self) -> str:
         return self.part("related", self.heading("Related") + self.links(9))
 
+    def remark(self) -> str:
+        """Furniture that is plain text, so that only its markup or its place gives it away."""
+        return self.part(self.random.choice(["sidebar", "notice", "footer", "related", "menu"]), self.blurb(""))
+
     def signup(self) -> str:
-        return self.part("signup", self.blurb("Subscribe") + "<input><button>Go</button>")
+        return self.part("signup", f'{self.maybe(0.4, self.words(1, 4)) or self.blurb("Subscribe")}<input>')
 
     def comments(self) -> str:
         author = self.random.choice(["<div>{}</div>", "<b>{}</b> says:", '<a href="/">{}</a>', "<h4>{}</h4>", ""])
         reply = self.maybe(0.4, '<a href="/">Reply</a>')
+        paragraph, listed = self.maybe(0.8, "<p>{}.</p>") or " {}.", self.maybe(0.2, "<ol>{}</ol>")
 
         def comment() -> str:
-            said = self.several(1, 2, lambda: f"<p>{self.words(5, 120)}.</p>")
-            return self.part("comment", author.format(self.words(1, 2)) + said + reply)
+            said = self.several(1, 2, lambda: paragraph.format(self.words(5, 200)))
+            entry = author.format(self.words(1, 2)) + said + reply
+            return f"<li>{entry}</li>" if listed else self.part("comment", entry)
 
-        return self.part("comments", self.heading("Comments") + self.several(1, 6, comment) + self.maybe(0.3, self.signup()))
+        thread = self.heading("Comments") + (listed or "{}").format(self.several(1, 6, comment))
+        return self.part("comments", thread + self.maybe(0.3, self.signup()))
 
     def prose(self) -> str:
         link = self.maybe(0.2, f' <a href="/">{self.words(1, 5, ARTICLE_WORD)}</a> {self.words(2, 30, ARTICLE_WORD)}')
@@ -108,7 +117,8 @@ class _Site:
             filled(self.random.choice(["<pre>{}</pre>", "<dl><dt>{}</dt><dd>{}</dd></dl>"]), 40),
             filled("<figure><img><figcaption>{}</figcaption></figure>", 20),
         ]
-        return self.maybe(0.7, self.random.choice(own)) or self.random.choice([self.advert, self.related, self.signup])()
+        foreign = self.random.choice([self.advert, self.advert, self.related, self.signup, self.remark])
+        return self.maybe(0.7, self.random.choice(own)) or foreign()
 
     def article(self, headline: str) -> str:
         def passage() -> str:
@@ -120,8 +130,12 @@ class _Site:
         level = self.random.choice([1, 1, 1, 2])
         title = f"<h{level}>{headline}</h{level}>" + self.maybe(0.2, self.part("byline", f"Posted by {self.link()}"))
         body = self.maybe(0.2, self.several(2, 3, section)) or self.several(1, 2, passage)
-        title, body = (self.maybe(0.25, self.part(name, html)) or html for name, html in (("title", title), ("body", body)))
-        closing = self.maybe(0.15, self.part("footer", self.links())) + self.maybe(0.15, self.comments())
+        if self.random.random() < 0.35:
+            title, body = self.maybe(0.7, self.part("title", title)) or title, self.part("body", body)
+        else:
+            title = self.maybe(0.15, self.part("title", title)) or title
+        closing = self.maybe(0.2, self.part("footer", self.maybe(0.5, self.links()) or self.words(2, 20)))
+        closing += self.maybe(0.15, self.comments())
         return self.part("article", self.maybe(0.9, title) + body + closing)
 
     def page(self) -> str:
@@ -129,7 +143,8 @@ class _Site:
         logo = self.random.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>"]).format(name)
         masthead = self.part("masthead", logo + self.maybe(0.4, self.blurb("")) + self.maybe(0.5, self.links()))
         notice = self.part("notice", self.blurb("We use cookies") + self.maybe(0.6, "<button>OK</button>"))
-        sidebar = self.part("sidebar", self.heading("") + self.several(0, 2, lambda: self.blurb("")) + self.maybe(0.7, self.links(9)))
+        teasers = self.heading("") + self.several(0, 2, lambda: self.blurb(""))
+        sidebar = self.part("sidebar", teasers + self.maybe(0.7, self.links(9)))
         after = self.maybe(0.3, self.related()) + self.maybe(0.5, self.comments()) + self.maybe(0.2, self.signup())
         columns = self.random.sample([self.article(headline) + after, self.maybe(0.6, sidebar)], 2)
         frames = ["{}{}", "{}{}", self.part("main", "{}{}"), self.part("main", "<div>{}</div><div>{}</div>")]
@@ -140,7 +155,9 @@ class _Site:
         body = top + self.maybe(0.4, self.advert()) + middle + bottom
         bare = self.maybe(0.5, f"<h1>{headline}</h1>") + self.several(1, 3, self.prose)
         plain = self.part("menu", self.links()) + bare + footer
-        body = self.maybe(0.1, bare) or self.maybe(0.06, plain) or self.maybe(0.04, f"<form><input>{body}</form>") or body
+        wrapped = self.random.choice([f"<form><input>{body}</form>", f"<form>{body}</form>", self.part("main", body)])
+        hollow = self.part("menu", self.links()) + self.maybe(0.5, self.advert() + footer)
+        (body,) = self.random.choices([body, bare, plain, hollow, wrapped], [70, 9, 5, 5, 11])
         return f"<title>{self.maybe(0.8, headline)} | {name}</title>{body}"
 
 

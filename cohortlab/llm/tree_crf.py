@@ -58,7 +58,7 @@ class TreeCrf:
         return marginals, pairs, log_sum + np.log(totals).sum()
 
     @classmethod
-    def fit(cls, forest: Forest, states: np.ndarray, n_features: int, n_states: int, ridge: float = 1.0) -> "TreeCrf":
+    def fit(cls, forest: Forest, states: np.ndarray, n_features: int, n_states: int, ridge: float = 0.4) -> "TreeCrf":
         """The potentials under which the given ``states`` are likeliest, with a Gaussian prior."""
         used, compact = np.unique(forest.features, return_inverse=True)
         forest = Forest(forest.parents, np.asfortranarray(compact.reshape(forest.features.shape)), forest.levels)
