@@ -132,7 +132,7 @@ class PiiModel:
         return add_columns(documents, search, f"spans {SPANS}", text_of(text_col))
 
     def redact(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
-        """Put tags like ``[EMAIL]`` in place of all that ``find`` finds. Other texts, null ones too, stay as they are."""
+        """Put tags like ``[EMAIL]`` in place of all that ``find`` finds. Other texts, null ones too, are unchanged."""
 
         def rewrite(texts: pa.Array):
             changed, rewritten = np.zeros(len(texts), bool), []

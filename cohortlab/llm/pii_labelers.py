@@ -35,7 +35,9 @@ COMMON_WORDS = frozenset(
 )
 # Words that announce a number or code that belongs to no person.
 IMPERSONAL_CUES = frozenset(
-    "build checksum commit digest hash invoice isbn item md5 order part ref serial sha sha1 sha256 sku tracking version".split()
+    """
+    build checksum commit digest hash invoice isbn item md5 order part ref serial sha sha1 sha256 sku tracking version
+    """.split()
 )
 
 UPPER, LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
@@ -140,7 +142,7 @@ KINDS = (
         "secret",
         trigger=rf"{SECRET_NAMES}[\"']? ?[:=]|(?:{KEY_PREFIXES})[A-Za-z0-9_-]{{16}}",
         proposal=rf"{SECRET_NAMES}[\"']? ?[:=] ?[\"']?([^\s\"',;]{{6,}})|\b((?:{KEY_PREFIXES})[A-Za-z0-9_-]{{16,}})",
-        cues="api bearer key passwd password secret token",
+        cues="access api auth passwd password",
         form=r"(?=.*\d)[\w+/=-]{20,}",
         entries=rf"^(?:{KEY_PREFIXES})",
         check=_looks_random,

@@ -50,6 +50,7 @@ def _emails(text: str) -> Iterator[re.Match]:
 def base_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that don't overlap, less those that fail its check. Takes linear time."""
     spans = [Span("email", *match.span()) for match in _emails(text)]
-    for kind, pattern, check in (("ip", IP, is_ip_address), ("card", CARD, passes_luhn), ("phone", PHONE, has_phone_length)):
+    checked = ("ip", IP, is_ip_address), ("card", CARD, passes_luhn), ("phone", PHONE, has_phone_length)
+    for kind, pattern, check in checked:
         spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if check(match[0])]
     return spans
