@@ -2,6 +2,8 @@
 
 import math
 import re
+import threading
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 from cohortlab.catalog import sql_definition
 from cohortlab.sources.schemas import SCHEMAS
 
+_recording = threading.local()
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -93,8 +97,32 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
-    plan = physical_plan(rows)
+@contextmanager
+def recorded_plans(spark) -> Iterator[list[str]]:
+    """The plans of all that this thread checkpoints or stores in the block, which a result's own plan doesn't show."""
+    _watch_writes(type(spark.range(0)))
+    _recording.plans = []
+    try:
+        yield _recording.plans
+    finally:
+        del _recording.plans
+
+
+@cache
+def _watch_writes(frame: type) -> None:
+    def watched(method):
+        def record(rows: DataFrame, *arguments):
+            if hasattr(_recording, "plans"):
+                _recording.plans.append(physical_plan(rows))
+            return method(rows, *arguments)
+
+        return record
+
+    frame.checkpoint, frame.write = watched(frame.checkpoint), property(watched(frame.write.fget))
+
+
+def assert_scalable_plan(rows: DataFrame, earlier_plans: Sequence[str] = ()) -> None:
+    plan = "\n".join([*earlier_plans, physical_plan(rows)])
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in plan, f"the plan has a {step}"
     assert not re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", plan), "a window has no partitions"
