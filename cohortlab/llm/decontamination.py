@@ -49,13 +49,14 @@ def _shingles(width: Column) -> Column:
 def _partitioned_items(items: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each item's shingles and sorted hashes, how many are ``needed``, and its size ``partition``."""
     sized = items.distinct().withColumn("width", F.least(F.size(_words()), F.lit(width))).where("width > 0")
+    needed = f"(size(shingles) * {threshold.numerator}L + {threshold.denominator - 1}) div {threshold.denominator}"
     return sized.withColumn("shingles", F.array_distinct(_shingles(F.col("width")))).selectExpr(
         "item_id",
         "xxhash64(item_id, text) AS item",
         "width",
         "shingles",
         "array_sort(transform(shingles, shingle -> xxhash64(split(shingle, ' ')))) AS hashes",
-        f"(size(shingles) * {threshold.numerator}L + {threshold.denominator - 1}) div {threshold.denominator} AS needed",
+        f"{needed} AS needed",
         "int(log2(size(shingles))) AS partition",
     )
 

@@ -4,6 +4,8 @@ The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxi
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each as ``<name>.parquet``.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ SITE_RULES = (
 )
 
 
+def sql_definition(name: str) -> str:
+    """A query's result stated by brute force in DuckDB's SQL, for those that the ``sql`` folder has."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
@@ -115,7 +122,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     documents = read_table(spark, data_dir, "documents")
-    found = fit_pii(documents).find(documents).selectExpr("doc_id", "spans", "filter(spans, x -> NOT x.learned) AS base")
+    found = fit_pii(documents).find(documents).withColumn("base", F.expr("filter(spans, x -> NOT x.learned)"))
     return found.select(
         "doc_id",
         *(F.expr(f"bigint(size(filter(base, x -> x.kind = '{kind}'))) AS n_{kind}") for kind in BASE_KINDS),

@@ -56,15 +56,16 @@ def _check_byte_level(spec: dict) -> None:
         token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
         for token in spec["added_tokens"]
     )
-    if spec.get("normalizer") or splitter.get("add_prefix_space") or not (plain_splitter and plain_model and plain_added):
+    alters_text = spec.get("normalizer") or splitter.get("add_prefix_space")
+    if alters_text or not (plain_splitter and plain_model and plain_added):
         raise ValueError("the tokenizer must be a byte-level BPE that neither normalizes text nor adds to it")
 
 
 def _token_bytes(spec: dict) -> list[bytes]:
     """What each id stands for."""
     hidden = sorted(set(range(256)) - set(VISIBLE_BYTES))
-    to_latin = {256 + index: byte for index, byte in enumerate(hidden)}
-    known = {id_: token.translate(to_latin).encode("latin-1", "replace") for token, id_ in spec["model"]["vocab"].items()}
+    to_latin, vocabulary = dict(enumerate(hidden, start=256)), spec["model"]["vocab"]
+    known = {id_: token.translate(to_latin).encode("latin-1", "replace") for token, id_ in vocabulary.items()}
     known |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
     return [known.get(id_, b"") for id_ in range(max(known) + 1)]
 
