@@ -44,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags in place of personal data and correct ``n_chars`` there. All other rows, null texts too, stay the same."""
+    """Put tags in place of personal data and correct ``n_chars`` there. Other rows, null texts too, are unchanged."""
     redacted = fit_pii(docs).redact(docs.select(F.struct("*").alias("document"), "text"))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, storing each as a Parquet table in ``output_dir`` or the shared scratch space."""
+    """Apply all stages to ``documents``, storing each as Parquet in ``output_dir`` or the shared scratch space."""
     docs, outputs = read_table(spark, sf_dir, "documents"), Outputs(spark, output_dir)
     for name, stage in STAGES:
         docs = spark.read.parquet(*outputs.table(name).replace(stage(spark, docs, sf_dir)).folders)
