@@ -87,7 +87,7 @@ def _traits(page: Page) -> list[tuple[int, ...]]:
         role = 0 if node.tag in FURNITURE_TAGS else 1 if node.tag in BOXES else 2 if node.tag == "form" else 3
         links = (node.link_chars > 0) + 4 * node.link_chars // max(node.chars, 1)
         alike = min(twins[parent, *_look(node)], 3)
-        is_usual = _look(node) == _look(usual if node.text else nodes[densest])
+        is_usual = by_common in (CHILD, BELOW) and _look(node) == _look(usual if node.text else nodes[densest])
         opening = node.children[0] if node.children else node
         stock = opening.chars <= PHRASE_CHARS and STOCK_PHRASES.search(opening.text.lower()) is not None
         threaded = len(node.children) > 1 and twins[index, *_look(node.children[-1])] > 1

@@ -38,8 +38,9 @@ class _Site:
         self.style = ("tidy", "named", "opaque")[seed % 3]
         self.names = {part: self.random.choice(names) for part, (_, names) in PARTS.items()}
         if self.style == "opaque":
-            self.names = {part: self.maybe(0.75, f"x{number}") for number, part in enumerate(PARTS)}
-        self.paragraph = self.random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", '<p class="x">{}</p>', "{}<br><br>"])
+            named_share = self.random.choice([1, 1, 0.75, 0])
+            self.names = {part: self.maybe(named_share, f"x{number}") for number, part in enumerate(PARTS)}
+        self.paragraph = self.random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br>"] * 2 + ['<p class=x>{}</p>'])
 
     def maybe(self, chance: float, html: str) -> str:
         return html if self.random.random() < chance else ""
