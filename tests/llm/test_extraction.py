@@ -79,7 +79,8 @@ def test_blocks_are_read_as_a_browser_shows_them(html, blocks):
 def test_odd_rows_have_their_defined_results(spark, extractor):
     cases = {None: "", "": "", "<html></html>": "", FIRST: FIRST, "<div>" * 5_000 + FIRST: FIRST}
     cases |= {f"<article>{f'<p>{FIRST}' * 5_000}": " ".join([FIRST] * 5_000), f"<nav>{MENU}</nav>": ""}
-    rows = with_clashes(spark.createDataFrame([(None, html, "old") for html in cases] * 2, "id long, html string, text string"))
+    rows = [(None, html, "old") for html in cases] * 2
+    rows = with_clashes(spark.createDataFrame(rows, "id long, html string, text string"))
     assert [row.text for row in extractor.extract(rows.coalesce(1)).collect()] == list(cases.values()) * 2
     assert extractor.extract(rows.limit(0)).collect() == []
 

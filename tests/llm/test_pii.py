@@ -22,7 +22,8 @@ PRIVATE = {
     "ssn 219-09-9999, born 1984-03-09": "ssn [NATIONAL_ID], born [BIRTH_DATE]",
     "to account DE89 3704 0044 0532 0130 00 soon": "to account [IBAN] soon",
     'token = "04dbebab91ab85687d33eeaaf9ac699e"': 'token = "[SECRET]"',
-    "ask Dr. Quillfeather or Maria Okonkwo, who lives at 12 Larch Street": "ask Dr. [NAME] or [NAME], who lives at [ADDRESS]",
+    "ask Dr. Quillfeather or Maria Okonkwo": "ask Dr. [NAME] or [NAME]",
+    "who lives at 12 Larch Street": "who lives at [ADDRESS]",
 }
 HARMLESS = [
     "Licensed under the Apache License, Version 2.0.",

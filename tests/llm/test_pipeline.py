@@ -12,8 +12,12 @@ from tests.support import assert_same_rows
 ITEM = prose(5_000, 25)
 
 
+def measured(spark, rows: list[tuple]):
+    return documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def write_corpus(spark, folder, rows: list[tuple]) -> str:
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    measured(spark, rows).write.parquet(f"{folder}/documents.parquet")
     spark.range(0, 300, 2).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -30,8 +34,7 @@ def test_each_stage_acts_on_its_own_cases_and_on_no_others(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
     kept = [clean + copies + leaks + private, clean + leaks + private, clean + private, clean + redacted]
     for (name, _), rows in zip(corpus_pipeline.STAGES, kept):
-        expected = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-        assert_same_rows(Outputs(spark, tmp_path / "out").table(name).read(), expected)
+        assert_same_rows(Outputs(spark, tmp_path / "out").table(name).read(), measured(spark, rows))
     assert_same_rows(tokens.where("n_tokens > 0").select("doc_id", "text"), clean + redacted)
 
 

@@ -27,7 +27,9 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "benchmark_contamination", "embedding_components", "document_components"])
+@pytest.mark.parametrize(
+    "name", ["url_verdicts", "benchmark_contamination", "embedding_components", "document_components"]
+)
 def test_query_equals_its_definition(spark, small_dir, name):
     with duckdb.connect() as connection, recorded_plans(spark) as plans:
         for table in ("documents", "benchmark", "pages", "embeddings"):

@@ -101,7 +101,8 @@ def test_odd_edits_are_defined_and_a_small_one_encodes_little(spark, library, to
         *[(long, [(300_000, 300_004, " x ")], f"{long[:300_000]} x {long[300_004:]}")] * 2,
     ]
     rows = with_clashes(spark.createDataFrame([(None, *case[:2]) for case in cases], EDITED).coalesce(1))
-    found = apply_edits(count_tokens(rows, tokenizer), tokenizer).select("text", "n_tokens", "reencoded_chars").collect()
+    edited = apply_edits(count_tokens(rows, tokenizer), tokenizer)
+    found = edited.select("text", "n_tokens", "reencoded_chars").collect()
     assert [row[:2] for row in found] == [(text, len(ids_of(library, text))) for *_, text in cases]
     assert 0 < found[-1].reencoded_chars < 200
 

@@ -36,7 +36,8 @@ def test_odd_rows_have_their_defined_results(spark):
     expected = [(index, 0, index, True) for index, *_ in rows]
     rows += [(31, [1e300, 0.0], 1), (30, [1e-300, 0.0], 1), (32, [1.0, 0.1], 1), (32, [1.0, 0.1], 1)]
     rows += [(40, [0.0, 0.0, 1.0, 0.0], 1), (41, [0.0, 0.0, 1.0, 0.2], 1)]
-    expected += [(30, 3, 30, True), (31, 3, 30, False), *[(32, 3, 30, False)] * 2, (40, 1, 40, True), (41, 1, 40, False)]
+    expected += [(30, 3, 30, True), (31, 3, 30, False), *[(32, 3, 30, False)] * 2]
+    expected += [(40, 1, 40, True), (41, 1, 40, False)]
     assert_same_rows(vector_duplicates(embeddings(spark, rows, "double"), label_col="label"), expected)
 
 
@@ -50,6 +51,6 @@ def test_no_vectors_give_no_rows(spark):
 
 
 def test_distant_intervals_are_never_paired(spark):
-    boxes = spark.range(300).selectExpr("0 space", "1 length", "id place", "array(id * 1D) low", "array(id + 0.9D) high")
+    boxes = spark.range(300).selectExpr("0 space", "1 length", "id place", "array(id) low", "array(id + 0.9D) high")
     neighbors = [(a, b) for a in range(300) for b in (a, a + 1) if b < 300]
     assert_same_rows(close_blocks(boxes, 1, 0.5).select("a", "b"), neighbors)
