@@ -13,6 +13,7 @@ from cohortlab.storage.scratch import materialize
 DIRECT_COMPARISONS = 200
 LONG_TEXT = 64
 CLOSE_SIMILARITY = 0.75
+BAND_RATIO = 1.1
 ROUNDING_SLACK = 1e-9
 
 
@@ -75,7 +76,7 @@ def within_edits(
     )
 
 
-def _trigram_sets(names: DataFrame) -> DataFrame:
+def trigram_sets(names: DataFrame) -> DataFrame:
     """Each ``name`` with its trigrams as ``grams``, rarest among the known names first, and their ``parity``.
 
     ``parity`` has one bit flipped per trigram. Two sets differ in at least as many trigrams as their
@@ -105,17 +106,44 @@ def _trigram_sets(names: DataFrame) -> DataFrame:
     )
 
 
+def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """For each band of sizes that a partner may have, every pair of the set's rarest trigrams.
+
+    Sets that share ``needed`` trigrams share two of their first ``n - needed + 2`` (Wang, Li and Feng, "Can we beat
+    the prefix filtering?", 2012). Where one shared trigram may be enough, it is also paired with itself.
+    """
+
+    def band(size: str) -> str:
+        return f"int(log({BAND_RATIO}D, greatest({size}, 1)))"
+
+    partner_bands = f"sequence({band(f'n * {threshold}D')}, {band(f'n / {threshold}D')})"
+    least_partner = f"greatest(pow({BAND_RATIO}D, partner_band), n * {threshold}D)"
+    return (
+        sets.selectExpr("name", "grams", "parity", "size(grams) AS n", f"{band('size(grams)')} AS band")
+        .withColumn("partner_band", F.explode(F.expr(partner_bands)))
+        .withColumn("needed", F.expr(f"int(ceil((n + {least_partner}) * {threshold / (1 + threshold)}D))"))
+        .selectExpr("*", "posexplode(slice(grams, 1, n - needed + 2)) AS (place, gram)")
+        .selectExpr("*", "explode(slice(grams, 1, place + int(needed <= 1))) AS rarer")
+        .selectExpr("name", "n", "parity", "band", "partner_band", "xxhash64(rarer, gram) AS pair")
+    )
+
+
+def signature_matches(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """The trigram sets that share a signature. Every ``name`` and ``match`` that reach the threshold are among them."""
+    offers = _signatures(known, threshold).toDF("match", "match_n", "match_parity", "partner_band", "band", "pair")
+    return _signatures(wanted, threshold).join(offers.hint("merge"), ["pair", "band", "partner_band"])
+
+
 def _best_at_least(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Sets this similar must share one of their rarest trigrams (Xiao et al., "Efficient similarity joins", 2008)."""
     relaxed = threshold - ROUNDING_SLACK
-    rarest = f"posexplode(slice(grams, 1, size(grams) - int(ceil(size(grams) * {relaxed}D)) + 1)) AS (skipped, gram)"
-    columns = ("name", "grams", "size(grams) AS n", "parity", rarest)
-    probes = wanted.selectExpr(*columns)
-    offers = known.selectExpr(*columns).toDF("match", "match_grams", "match_n", "match_parity", "match_skipped", "gram")
-    most_shared = "least(n - skipped, match_n - match_skipped, (n + match_n - bit_count(parity ^ match_parity)) div 2)"
+    most_shared = "(n + match_n - bit_count(parity ^ match_parity)) div 2"
     return (
-        probes.join(offers, "gram")
+        signature_matches(wanted, known, relaxed)
         .where(f"{most_shared} >= (n + match_n) * {relaxed / (1 + relaxed)}D")
+        .select("name", "match", "n", "match_n")
+        .distinct()
+        .join(wanted.select("name", "grams"), "name")
+        .join(known.selectExpr("name AS match", "grams AS match_grams"), "match")
         .withColumn("shared", F.expr("size(array_intersect(grams, match_grams))"))
         .withColumn("similarity", F.expr("shared / (n + match_n - shared)"))
         .where(F.col("similarity") >= threshold)
@@ -134,7 +162,7 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
     if not ROUNDING_SLACK < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     names = wanted.withColumn("is_known", F.lit(False)).union(known.withColumn("is_known", F.lit(True)))
-    sets = materialize(_trigram_sets(names.toDF("name", "is_known").distinct()))
+    sets = materialize(trigram_sets(names.toDF("name", "is_known").distinct()))
     pending, found = sets.where("NOT is_known"), []
     if threshold < CLOSE_SIMILARITY:
         found.append(materialize(_best_at_least(pending, sets.where("is_known"), CLOSE_SIMILARITY)))

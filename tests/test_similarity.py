@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from cohortlab.operators.similarity import most_similar, within_edits
+from cohortlab.operators.enrollment import with_canonical_school
+from cohortlab.operators.similarity import most_similar, signature_matches, trigram_sets, within_edits
+from cohortlab.plans.study import Study
 from tests.support import assert_same_rows, assert_scalable_plan
 
 ALPHABET = "abcÉ😀 "
@@ -62,3 +64,16 @@ def test_trigram_join_equals_all_pairs(spark, threshold):
     best = [(name, min(known, key=lambda match: (-jaccard(name, match), match))) for name in wanted]
     expected = [(name, match, jaccard(name, match)) for name, match in best if jaccard(name, match) >= threshold]
     assert_same_rows(most_similar(*tables, threshold), expected)
+
+
+def test_compared_names_grow_no_faster_than_the_matches(spark, data_root):
+    joined = []
+    for scale in ("sf0.01", "sf0.1"):
+        study = Study(spark, data_root / scale)
+        known = with_canonical_school(study.sources["enrollment"].select("school"), study.rules)
+        wanted = study.sources["roster"].select("school").subtract(known)
+        names = wanted.selectExpr("school AS name", "false AS is_known").union(known.selectExpr("school", "true"))
+        sets = trigram_sets(names.distinct()).checkpoint()
+        pairs = signature_matches(sets.where("NOT is_known"), sets.where("is_known"), 0.75 - 1e-9)
+        joined.append(pairs.count() / wanted.count())
+    assert joined[1] < 2 * joined[0]
