@@ -4,8 +4,9 @@ Charts tied by a shared number show how often one child's charts agree on each f
 a value shows how often strangers would, so a rare address counts for much and the online school for
 little. How many hidden duplicates there are is then estimated from the scores themselves.
 
-Two charts are considered only if they share the birth date and the home or school: without the birth
-date they are more likely siblings, and without a home or school there is too little to go on.
+Two charts are considered if they share the birth date and the home or school, since with less there is too
+little to go on. A second pass adds those of one home and school whose birth date is missing on one chart or
+differs only in its day, month or year; with any other birth date they are far more likely siblings.
 """
 
 import math
@@ -27,6 +28,9 @@ PATTERNS = tuple(
     if {"home", "school"} & set(others)
 )
 PRIOR_ITERATIONS = 200
+# A birth date less its day, its month and its year, and about how many other birth dates agree with one of these.
+DATE_PARTS = ("left({0}, 7)", "overlay({0} PLACING '' FROM 6 FOR 2)", "right({0}, 5)")
+NEAR_DATES = 58
 
 
 def chart_profiles(patients: DataFrame, demographics: DataFrame, roster: DataFrame) -> DataFrame:
@@ -70,7 +74,19 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     members = _blocks(materialize(natural_join(widest, shared, "left_semi")), PATTERNS)
     firsts = members.groupBy("block").agg(F.expr("min(struct(cluster_id, patient_id)) AS first"))
     pairs = natural_join(members, firsts, where="cluster_id <> first.cluster_id")
-    return pairs.selectExpr("patient_id", "first.patient_id AS partner_id").distinct()
+    return pairs.selectExpr("patient_id", "first.patient_id AS partner_id")
+
+
+def _slipped_date_pairs(profiles: DataFrame) -> DataFrame:
+    """Pair charts of one home and school with the first that has nearly their birth date, or where one has none."""
+    parts = ", ".join(part.format("birth_date") for part in DATE_PARTS)
+    placed = profiles.dropna(subset=["home", "school"])
+    members = placed.withColumn("part", F.expr(f"explode(array_compact(array('', {parts})))"))
+    first = F.expr("min(struct(cluster_id, patient_id, birth_date)) AS first")
+    firsts = members.groupBy("home", "school", "part").agg(first)
+    doubtful = "if(part = '', birth_date IS NULL OR first.birth_date IS NULL, birth_date <> first.birth_date)"
+    pairs = natural_join(members, firsts, where=f"{doubtful} AND cluster_id <> first.cluster_id")
+    return pairs.selectExpr("patient_id", "first.patient_id AS partner_id")
 
 
 def _known_pairs(profiles: DataFrame) -> DataFrame:
@@ -79,21 +95,27 @@ def _known_pairs(profiles: DataFrame) -> DataFrame:
 
 def _value_chances(profiles: DataFrame, charts: int) -> DataFrame:
     """For each value that several charts have: their ``share``, and the ``chance`` that another chart has it too."""
-    values = count_copies(profiles.unpivot([], list(FIELDS), "field", "value").dropna(), "n")
+    held = profiles.unpivot("patient_id", list(FIELDS), "field", "value").dropna().distinct()
+    values = count_copies(held.drop("patient_id"), "n")
     return values.where("n > 1").selectExpr(
         "field", "value", f"n / {charts} AS share", f"(n - 1) / {charts - 1} AS chance"
     )
 
 
 def _agreements(pairs: DataFrame, profiles: DataFrame, chances: DataFrame) -> DataFrame:
-    """Add to each pair, per field, the chance that a stranger has the value it shares; null if it shares none."""
+    """Add to each pair, per field, the chance that a stranger has the value it shares; null if it shares none.
+
+    ``dates_near`` says whether the birth dates agree in two of their three parts, and is null if one is missing.
+    """
     partners = profiles.selectExpr("patient_id AS partner_id", f"struct({', '.join(FIELDS)}) AS partner")
     shared_values = [F.expr(f"if({field} = partner.{field}, {field}, NULL) AS {field}") for field in FIELDS]
     side_by_side = natural_join(natural_join(pairs, profiles), partners)
-    shared = side_by_side.unpivot(pairs.columns, shared_values, "field", "value")
+    near = " OR ".join(f"{part.format('birth_date')} = {part.format('partner.birth_date')}" for part in DATE_PARTS)
+    pair = [*pairs.columns, "dates_near"]
+    shared = side_by_side.withColumn("dates_near", F.expr(near)).unpivot(pair, shared_values, "field", "value")
     return (
         natural_join(shared, chances, "left")
-        .groupBy(*pairs.columns)
+        .groupBy(*pair)
         .agg(*(F.expr(f"min(chance) FILTER (WHERE field = '{field}') AS {field}") for field in FIELDS))
     )
 
@@ -104,8 +126,12 @@ def _evidence(known_pairs: DataFrame, chances: DataFrame) -> str:
     strangers = chances.selectExpr(*(f"sum(if(field = '{field}', share * chance, 0))" for field in FIELDS)).fillna(0)
     terms = []
     for field, same_child, by_chance in zip(FIELDS, known.first(), strangers.first()):
-        differs = math.log((1 - same_child) / (1 - min(by_chance, same_child)))
-        terms.append(f"if({field} IS NULL, {differs:.6f}D, greatest(0, ln({same_child!r}D / {field})))")
+        differs = f"{math.log((1 - same_child) / (1 - min(by_chance, same_child))):.6f}D"
+        if field == "birth_date":
+            slips = known_pairs.selectExpr("(count_if(dates_near AND birth_date IS NULL) + 1) / (count(*) + 2)")
+            near = math.log(slips.first()[0] / min(NEAR_DATES * by_chance or 1, 1))
+            differs = f"CASE dates_near WHEN true THEN {near:.6f}D WHEN false THEN {differs} ELSE 0 END"
+        terms.append(f"if({field} IS NULL, {differs}, greatest(0, ln({same_child!r}D / {field})))")
     return " + ".join(terms)
 
 
@@ -136,10 +162,11 @@ def link_charts(profiles: DataFrame, clusters: DataFrame, min_probability: float
     ``match_weight`` and the ``probability``. Twins look alike here, so links are for review, not for merging.
     """
     profiles = materialize(profiles.join(clusters.select("patient_id", "cluster_id"), "patient_id"))
-    charts = max(profiles.count(), 2)
+    charts = max(profiles.select("patient_id").distinct().count(), 2)
     chances = materialize(_value_chances(profiles, charts))
     known = _known_pairs(profiles).withColumn("is_known", F.lit(True))
-    candidates = _candidate_pairs(profiles).withColumn("is_known", F.lit(False))
+    candidates = _candidate_pairs(profiles).union(_slipped_date_pairs(profiles)).distinct()
+    candidates = candidates.withColumn("is_known", F.lit(False))
     compared = materialize(_agreements(known.union(candidates), profiles, chances))
     links = _best_links(compared.where("NOT is_known"), _evidence(compared.where("is_known"), chances))
     probability = 1 / (1 + F.exp(-(F.col("match_weight") + _prior_log_odds(links, charts))))
