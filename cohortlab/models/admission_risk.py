@@ -5,20 +5,22 @@ terms such as ``site=MAIN EMERGENCY`` and their log-odds, which a clinician can
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.literals import constant, constant_rows
+from cohortlab.functions.literals import constant_rows
 from cohortlab.operators.encounters import attach_category
 from cohortlab.operators.expansion import count_copies
-from cohortlab.operators.joins import natural_join
+from cohortlab.operators.joins import broadcast_if_small
+from cohortlab.operators.skew import salted_join
 from cohortlab.storage.scratch import materialize
 
-MAX_TERMS = 2_000
-MAX_PASSES = 30
+TOLERANCE = 1e-10
+PASSES_BEFORE_GIVING_UP = 2_000
 PRIOR_PRECISION = 1.0
 DECIMALS = 3
 INTERCEPT = "intercept"
@@ -33,7 +35,9 @@ FEATURES = {
 }
 
 
-def with_terms(visits: DataFrame, patients: DataFrame, categories: DataFrame) -> DataFrame:
+def with_terms(
+    visits: DataFrame, patients: DataFrame, categories: DataFrame, hot_records: Sequence[str] = ()
+) -> DataFrame:
     """Add ``terms``, one per feature. An unknown patient or code is a level of its own."""
     holders = (
         patients.where("record_no IS NOT NULL")
@@ -41,7 +45,8 @@ def with_terms(visits: DataFrame, patients: DataFrame, categories: DataFrame) ->
         .agg(F.expr("min_by(struct(birth_date, gender), patient_id) AS chart"))
         .select("record_no", "chart.*")
     )
-    described = natural_join(visits, holders, "left").withColumn("code", F.expr("trim(substring_index(codes, ',', 1))"))
+    charted = salted_join(visits, holders, ["record_no"], hot_records, spread_by="encounter_id", how="left")
+    described = charted.withColumn("code", F.expr("trim(substring_index(codes, ',', 1))"))
     terms = ", ".join(f"concat('{name}=', coalesce(string({sql}), 'unknown'))" for name, sql in FEATURES.items())
     return attach_category(described, categories).withColumn("terms", F.expr(f"array({terms})"))
 
@@ -50,23 +55,25 @@ def train_scorecard(examples: DataFrame) -> DataFrame:
     """Fit ``term`` and ``log_odds`` to rows with ``terms`` and ``admitted``.
 
     Visits with the same terms and outcome become one weighted row, so the optimizer's passes don't grow
-    with the visits. Terms beyond the most frequent ``MAX_TERMS`` get no effect of their own.
+    with the visits. Every term gets an effect, and a fit that doesn't converge is an error.
     """
     cells = materialize(count_copies(examples.select("terms", "admitted")))
     visits, admitted = cells.selectExpr("sum(copies)", "sum(copies * admitted)").fillna(0).first()
     if admitted in (0, visits):
         log_odds = {INTERCEPT: math.log((admitted + 1) / (visits - admitted + 1))}
     else:
-        usage = cells.selectExpr("explode(terms) AS term", "copies").groupBy("term").agg(F.sum("copies").alias("n"))
-        vocabulary = [row.term for row in usage.orderBy(F.desc("n"), "term").take(MAX_TERMS)]
+        vocabulary = sorted(term for (term,) in cells.select(F.explode("terms")).distinct().collect())
         vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(cells)
         model = LogisticRegression(
             labelCol="admitted",
             weightCol="copies",
             regParam=PRIOR_PRECISION / visits,
             standardization=False,
-            maxIter=MAX_PASSES,
+            tol=TOLERANCE,
+            maxIter=PASSES_BEFORE_GIVING_UP,
         ).fit(vectors)
+        if model.summary.totalIterations >= PASSES_BEFORE_GIVING_UP:
+            raise ArithmeticError(f"the admission model did not converge in {PASSES_BEFORE_GIVING_UP} passes")
         log_odds = {INTERCEPT: model.intercept, **dict(zip(vocabulary, model.coefficients.toArray().tolist()))}
     # Rounding removes the noise that comes from the order in which tasks add up their gradients.
     entries = [{"term": term, "log_odds": round(value, DECIMALS)} for term, value in log_odds.items()]
@@ -74,8 +81,10 @@ def train_scorecard(examples: DataFrame) -> DataFrame:
 
 
 def score(examples: DataFrame, scorecard: DataFrame) -> DataFrame:
-    """Add ``risk``. A term that the scorecard lacks adds nothing."""
-    entries = dict(scorecard.select("term", "log_odds").take(MAX_TERMS + 1))
-    log_odds = constant(entries, "map<string, double>")
-    effects = (F.zeroifnull(F.try_element_at(log_odds, F.get("terms", place))) for place in range(len(FEATURES)))
-    return examples.withColumn("risk", 1 / (1 + F.exp(-sum(effects, F.lit(entries[INTERCEPT])))))
+    """Add ``risk``, joining each of a row's terms to the whole scorecard. A term that it lacks adds nothing."""
+    scored = examples.withColumn("risk", scorecard.where(F.col("term") == INTERCEPT).select("log_odds").scalar())
+    entries = broadcast_if_small(scorecard)
+    for place in range(len(FEATURES)):
+        looked_up = scored.withColumn("term", F.get("terms", place)).join(entries, "term", "left")
+        scored = looked_up.select(*examples.columns, F.expr("risk + coalesce(log_odds, 0) AS risk"))
+    return scored.withColumn("risk", F.expr("1 / (1 + exp(-risk))"))

@@ -10,12 +10,15 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from cohortlab.models import admission_risk
 from cohortlab.models.admission_risk import score, train_scorecard
 from cohortlab.models.clustering import cluster_points
+from cohortlab.models.linkage import FIELDS, chart_profiles, link_charts
 from cohortlab.models.regression import fit_stratum_rates
 from cohortlab.models.shrinkage import shrink_ratios
 from cohortlab.operators.enrollment import GENDERS, RACES, STRATUM
 from cohortlab.plans import comparisons, layers, maps, matching, reports, utilization
+from cohortlab.sources.tables import Sources
 from tests.support import assert_same_rows, defined_result, session_settings, sorted_rows, write_sources
 
 REPORT = "school string, race string, gender string, students long, patients long"
@@ -141,6 +144,18 @@ def test_a_scorecard_from_one_outcome_still_scores_unseen_terms(spark):
     assert score(unseen, train_scorecard(examples)).first().risk == pytest.approx(0.1, abs=1e-3)
 
 
+def test_a_scorecard_has_every_term_and_is_fitted_to_convergence(spark, monkeypatch):
+    examples = spark.range(10_000).selectExpr("array(concat('site=', id % 2500)) AS terms", "int(id % 2) AS admitted")
+    scorecard = train_scorecard(examples)
+    assert scorecard.count() == 2_501
+    # Under a standard normal prior, the log-odds w of four like outcomes solve w = 4 / (1 + exp(w)), so w = 1.043.
+    risks = score(examples, scorecard).selectExpr("admitted", "round(risk, 3)").distinct()
+    assert_same_rows(risks, [(0, 0.261), (1, 0.739)])
+    monkeypatch.setattr(admission_risk, "PASSES_BEFORE_GIVING_UP", 1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        train_scorecard(examples)
+
+
 def assert_settled(sites: pd.DataFrame, weights: pd.Series, clusters: int) -> float:
     """Check that points sit with a nearest centre and centres at their mean, and give the sum of squares."""
     points, own = sites[["lon", "lat"]].to_numpy(), sites[["site_lon", "site_lat"]].to_numpy()
@@ -199,6 +214,33 @@ def test_linkage_finds_held_out_duplicates_and_spares_siblings(spark, tmp_path):
     assert links.probability.between(0.5, 1).all()
 
 
+def test_linkage_recovers_duplicates_whose_numbers_are_hidden(spark, data_root):
+    sources = Sources(spark, data_root / "sf0.1")
+    clusters = matching.patient_identity_clusters(spark, sources.data_dir).select("patient_id", "cluster_id")
+    is_hidden = "pmod(hash(cluster_id), 3) = 0"
+    blinded = clusters.selectExpr("patient_id", f"if({is_hidden}, patient_id, cluster_id) AS cluster_id")
+    profiles = chart_profiles(sources["patients"], sources["demographics"], sources["roster"])
+    truth, links = dict(clusters.collect()), link_charts(profiles, blinded).collect()
+    right = [link for link in links if truth[link.patient_id] == truth[link.duplicate_of]]
+    assert len(right) / clusters.where(f"{is_hidden} AND patient_id <> cluster_id").count() > 0.65
+
+
+def test_linkage_counts_charts_not_their_rows_and_forgives_a_slipped_date(spark):
+    def chart(name: str, child: int, born: str | None = "", cluster: str | None = None) -> tuple:
+        born = str(datetime.fromordinal(732000 + child).date()) if born == "" else born
+        return name, born, f"{child} 00100", f"school {child % 1000}", "male", "other", cluster or name
+
+    charts = [chart(f"A{n}", n) for n in range(3000)] + [chart(f"B{n}", n, cluster=f"A{n}") for n in range(100)]
+    charts += [chart(f"C{n}", n) for n in range(100, 400)]
+    charts += [chart("missing", 400, None), chart("mistyped", 401, "1999" + charts[401][1][4:])]
+    charts += [chart("sibling", 402, "1999-01-01")]
+    rows = spark.createDataFrame(charts, ["patient_id", *FIELDS, "cluster_id"])
+    links = link_charts(rows.drop("cluster_id"), rows)
+    found = links.where("patient_id > 'D'").select("patient_id", "duplicate_of")
+    assert_same_rows(found, [("missing", "A400"), ("mistyped", "A401")])
+    assert_same_rows(link_charts(rows.union(rows).drop("cluster_id"), rows), links)
+
+
 @pytest.mark.parametrize(
     "job",
     [
