@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -9,8 +10,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.catalog import JOBS
-from cohortlab.config import StudyConfig
+from cohortlab.config import DEFAULTS, StudyConfig
+from cohortlab.plans.study import Study
+from cohortlab.plans.warehouse import extract_cohorts
 from cohortlab.session import build_session
+from cohortlab.sources.database import Database
 from cohortlab.storage.outputs import Outputs
 
 
@@ -34,8 +38,8 @@ def _option(default: object) -> dict:
         return {"type": _config_file, "metavar": "FILE", "help": "a JSON object of study parameters"}
     if isinstance(default, tuple):
         return _option(default[0]) | {"nargs": "*", "help": f"default: {' '.join(map(str, default))}"}
-    if default is None:
-        return {}
+    if default is None or default is inspect.Parameter.empty:
+        return {"required": default is not None}
     return {"type": date.fromisoformat if isinstance(default, date) else type(default), "help": f"default: {default}"}
 
 
@@ -52,23 +56,45 @@ def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
             command.add_argument(flag, default=argparse.SUPPRESS, **_option(parameter.default))
 
 
+def _extract_cohorts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url: str,
+    properties: str | None = None,
+    connections: int = 8,
+    config: StudyConfig = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Extract both cohorts from the database at a JDBC URL, with the ward rules of the folder's site_rules.
+
+    The properties file is a JSON object of credentials and Spark's JDBC options.
+    """
+    options = json.loads(Path(properties).read_text(encoding="utf-8")) if properties else {}
+    database = Database(url, options, connections)
+    return extract_cohorts(spark, database, Study(spark, data_dir).rules.units, config=config, output_dir=output_dir)
+
+
+COMMANDS = {**JOBS, "extract_cohorts": _extract_cohorts}
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, store its result under ``results/<job>`` and print the folder that holds it."""
     parser = argparse.ArgumentParser(prog="cohortlab", description="Hospital cohorts and rates per 1,000 students.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     name, output_dir, as_csv = options.pop("job"), options.pop("output_dir"), options.pop("csv")
     settings = dict(options.pop("conf") or ())
-    if "output_dir" in inspect.signature(JOBS[name]).parameters:
+    if "output_dir" in inspect.signature(COMMANDS[name]).parameters:
         options["output_dir"] = output_dir
 
     spark = spark or build_session(settings=settings)
     outputs = Outputs(spark, output_dir)
     result = outputs.csv(f"results/{name}") if as_csv else outputs.table(f"results/{name}")
     try:
-        result.replace(JOBS[name](spark, **options))
+        result.replace(COMMANDS[name](spark, **options))
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"cohortlab {name}: error: {error}\n")
     print(result.folders[0])

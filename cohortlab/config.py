@@ -41,6 +41,14 @@ class StudyConfig:
     core_city: str = "Kelvarra"
     municipal_affixes: tuple[str, ...] = (" city", " village", "The Village of ")
 
+    # Submitted files, with columns counted from 1: district, school and first grade in enrollment workbooks;
+    # patient id, school and student number in roster workbooks; school and type in school lists.
+    enrollment_sheet: str = "buildings"
+    enrollment_columns: tuple[int, int, int] = (2, 4, 6)
+    roster_columns: tuple[int, int, int] = (1, 2, 3)
+    school_list_columns: tuple[int, int] = (2, 3)
+    school_list_separator: str = "\t"
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), default=str, sort_keys=True)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import StudyConfig
 from cohortlab.functions.text import TextPairs, before_markers, replace_first, starts_with_any, title_case
-from cohortlab.operators.joins import natural_join, shuffled_lookup
+from cohortlab.operators.joins import natural_join
 
 RAW_ADDRESS = ("street", "city", "state_code", "zip")
 ADDRESS = ("street_norm", "city_norm", "state_code", "zip5")
@@ -67,13 +67,12 @@ def geocode(rows: DataFrame, points: DataFrame, street_fixes: TextPairs) -> Data
     # One text is much cheaper to hash and sort than four. Key parts are upper case, so a lower-case
     # separator can't occur in them, and an address with a null part has too few separators to match.
     whole_key = F.expr(f"concat_ws('x', {', '.join(ADDRESS_KEY)}) AS address_key")
-    answers = points.groupBy(whole_key).agg(
+    lookup = points.groupBy(whole_key).agg(
         F.expr(
             f"""array(min(struct(lon, lat)) FILTER (WHERE provider = '{PRIMARY}'),
                       min(struct(lon, lat)) FILTER (WHERE provider = '{SECONDARY}')) AS answers"""
         )
     )
-    lookup = shuffled_lookup(answers)
 
     def look_up(addresses: DataFrame, street: Column, name: str) -> DataFrame:
         keyed = addresses.withColumn("tried", street).withColumns(address_key(["tried", *ADDRESS[1:]]))

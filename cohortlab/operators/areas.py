@@ -1,11 +1,15 @@
 """Naming the area in which an address lies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.counts import per_thousand
 from cohortlab.functions.text import TextPairs, keyword_label
 from cohortlab.operators.addresses import RAW_ADDRESS
 from cohortlab.operators.joins import natural_join
+from cohortlab.operators.skew import salted
 from cohortlab.operators.spatial_join import covering_shapes
 
 OUT_OF_DISTRICT = "Out of district"
@@ -47,12 +51,35 @@ def label_areas(placed: DataFrame, keywords: TextPairs, core_city: str) -> DataF
     return placed.withColumn("neighborhood", F.explode(all_labels(keywords, core_city))).drop("areas")
 
 
-def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def attach_by_address(charts: DataFrame, facts: DataFrame, street: str, hot: Sequence[str] = ()) -> DataFrame:
+    """Add to each chart the ``facts`` about its address, spreading those whose column ``street`` has a hot value."""
+    return natural_join(*salted(charts, facts, street, hot, "patient_id"), "left").drop("_salt")
+
+
+def attach_labels(charts: DataFrame, labels: DataFrame, hot_streets: Sequence[str] = ()) -> DataFrame:
     """Add ``neighborhood`` from a finished table of labelled raw addresses; it is unknown for other rows."""
-    labelled = natural_join(rows, labels.select(*RAW_ADDRESS, "neighborhood"), "left")
+    labelled = attach_by_address(charts, labels.select(*RAW_ADDRESS, "neighborhood"), "street", hot_streets)
     return labelled.fillna({"neighborhood": UNKNOWN})
 
 
+def rates_by_area(labelled: DataFrame, area_features: DataFrame, population: DataFrame) -> DataFrame:
+    """Distinct patients, encounters and admissions per 1,000 students who live in each ``neighborhood``.
+
+    ``area_features`` has the features that make up each area. A repeated population row counts once, and a negative
+    count marks a block that wasn't counted. Labels that are no area, such as the unknown one, have no rates.
+    """
+    blocks = population.where("students >= 0").distinct().groupBy("feature_id").agg(F.sum("students").alias("students"))
+    residents = area_features.join(blocks, "feature_id", "left").groupBy("neighborhood")
+    counts = labelled.groupBy("neighborhood").agg(
+        F.expr("count(DISTINCT patient_id) AS patients"),
+        F.expr("count(DISTINCT encounter_id) AS encounters"),
+        F.expr("count(DISTINCT if(admission = 1, encounter_id, NULL)) AS admissions"),
+    )
+    rates = {f"{name}_rate": per_thousand(f"{name}s") for name in ("patient", "encounter", "admission")}
+    both = residents.agg(F.sum("students").alias("students")).join(counts, "neighborhood", "full")
+    return both.fillna(0, counts.columns[1:]).withColumns(rates)
+
+
 def municipality_changes(points: DataFrame, old_layer: DataFrame, new_layer: DataFrame) -> DataFrame:
     """Count the addresses and distinct points whose municipality differs between two layers."""
     places = points.groupBy("lon", "lat").agg(F.count("*").alias("addresses"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cohortlab.config import StudyConfig
 from cohortlab.functions.geometry import map_vertices
 from cohortlab.functions.projections import INVERSE_PROJECTIONS, to_lon_lat
-from cohortlab.functions.text import TextPairs, recode, remove_first, title_case
+from cohortlab.functions.text import remove_first, title_case
+from cohortlab.sources.rules import Aliases, with_alias
 
 
 def _defect() -> Column:
@@ -68,7 +69,11 @@ def dissolve(features: DataFrame, label: str) -> DataFrame:
     )
 
 
-def neighborhoods(features: DataFrame, recodes: TextPairs) -> DataFrame:
+def neighborhood_features(features: DataFrame, recodes: Aliases) -> DataFrame:
+    """The features of the core city's neighborhoods, each with its recoded name as ``neighborhood``."""
+    return with_alias(features.where("layer = 'neighborhood'"), "neighborhood", "area_name", recodes)
+
+
+def neighborhoods(features: DataFrame, recodes: Aliases) -> DataFrame:
     """The core city's neighborhoods under their recoded names, dissolved by name."""
-    named = features.where("layer = 'neighborhood'").withColumn("neighborhood", recode(F.col("area_name"), recodes))
-    return dissolve(named, "neighborhood")
+    return dissolve(neighborhood_features(features, recodes), "neighborhood")

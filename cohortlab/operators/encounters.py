@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.expansion import count_copies
-from cohortlab.operators.joins import broadcast_if_small, natural_join, shuffled_lookup
+from cohortlab.operators.joins import broadcast_if_small, natural_join
 from cohortlab.operators.skew import hot_values, salted_join, with_group_totals
 
 CHART_LINK = ("chart_key", "admission")
@@ -37,7 +37,7 @@ class HotKeys:
 
 def patient_charts(patients: DataFrame, demographics: DataFrame) -> DataFrame:
     """One row per patient and distinct demographics row; patients without one are left out."""
-    backgrounds = shuffled_lookup(count_copies(demographics, "demographic_rows"))
+    backgrounds = count_copies(demographics, "demographic_rows")
     return patients.join(backgrounds, "patient_id").withColumns(
         {"birth_date": F.expr("date(birth_date)"), "copies": F.expr("1L")}
     )
@@ -45,7 +45,7 @@ def patient_charts(patients: DataFrame, demographics: DataFrame) -> DataFrame:
 
 def link_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Keep the charts or encounters of rostered patients, once per roster row, and add ``school``."""
-    listings = shuffled_lookup(count_copies(roster.select("patient_id", "school"), "roster_rows"))
+    listings = count_copies(roster.select("patient_id", "school"), "roster_rows")
     return rows.join(listings, "patient_id").withColumn("copies", F.expr("copies * roster_rows")).drop("roster_rows")
 
 
@@ -93,7 +93,7 @@ def cohort_members(
     """The patients who would have a linked row, found without building those rows: only distinct ids are shuffled."""
 
     def ids(rows: DataFrame, *columns: str) -> DataFrame:
-        return shuffled_lookup(rows.selectExpr(*columns).dropna().distinct())
+        return rows.selectExpr(*columns).dropna().distinct()
 
     for required in (roster, demographics):
         patients = patients.join(ids(required, "patient_id"), "patient_id", "left_semi")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.counts import parse_count
 from cohortlab.functions.literals import constant_rows
-from cohortlab.functions.text import recode, replace_first
+from cohortlab.functions.text import replace_first
 from cohortlab.operators.expansion import expand_range
-from cohortlab.sources.rules import SiteRules
+from cohortlab.sources.rules import SiteRules, with_alias
 from cohortlab.sources.schemas import GRADE_COLUMNS
 
 STRATUM = ("school", "race", "gender")
@@ -36,7 +36,7 @@ def clean_counts(enrollment: DataFrame, marker: str) -> DataFrame:
 def canonicalize_names(rows: DataFrame, rules: SiteRules) -> DataFrame:
     """Add ``edited_name`` and ``canonical_name``, the name in daily use for the official ``school``."""
     edited = rows.withColumn("edited_name", replace_first(F.col("school"), rules.school_edits))
-    return edited.withColumn("canonical_name", recode(F.col("edited_name"), rules.school_aliases))
+    return with_alias(edited, "canonical_name", "edited_name", rules.school_aliases)
 
 
 def with_canonical_school(rows: DataFrame, rules: SiteRules) -> DataFrame:

@@ -1,11 +1,13 @@
 """Encounters by school grade, and their rates per 1,000 students."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.counts import per_thousand
 from cohortlab.functions.dates import GRADES, grade_for_age, grade_number, school_age, school_year
-from cohortlab.operators.joins import broadcast_if_few, natural_join
+from cohortlab.operators.skew import salted_join
 from cohortlab.storage.scratch import materialize
 
 ROW_COUNTS = ("sum(admission * copies) AS admissions", "sum(ed * copies) AS ed", "sum(copies) AS encounters")
@@ -30,19 +32,16 @@ def rates_by_grade(graded: DataFrame, denominators: DataFrame) -> DataFrame:
     return _grade_report(counts, denominators)
 
 
-def revised_rates_by_grade(report: DataFrame, counted: DataFrame, changes: DataFrame) -> DataFrame:
-    """Bring a grade ``report`` over the rows ``counted`` up to date, shuffling only the patients who change.
+def patient_changes(changes: DataFrame) -> DataFrame:
+    """Per patient and grade, the sums of graded rows to add or, with negative ``copies``, to take back."""
+    return changes.where("grade IS NOT NULL").groupBy("patient_id", "grade").agg(*map(F.expr, ROW_COUNTS))
 
-    ``changes`` are graded rows to add or, with negative ``copies``, to take back.
-    """
-    unit = ["grade", "patient_id"]
-    deltas = materialize(changes.groupBy(*unit).agg(*map(F.expr, ROW_COUNTS)))
-    earlier = natural_join(counted, broadcast_if_few(deltas.select(*unit)), "left_semi")
+
+def revised_rates_by_grade(report: DataFrame, changes: DataFrame) -> DataFrame:
+    """Bring a grade ``report`` up to date by ``patient_changes`` that also say how many rows each had ``before``."""
     measures = ("patients", "admissions", "ed", "encounters")
     counts = (
-        deltas.join(earlier.groupBy(*unit).agg(F.sum("copies").alias("before")), unit, "left")
-        .fillna({"before": 0})
-        .withColumn("patients", F.expr("int(before + encounters > 0) - int(before > 0)"))
+        changes.withColumn("patients", F.expr("int(before + encounters > 0) - int(before > 0)"))
         .unionByName(report, allowMissingColumns=True)
         .groupBy("grade")
         .agg(*(F.sum(name).alias(name) for name in measures))
@@ -114,11 +113,13 @@ def rates_by_year(graded: DataFrame, denominators: DataFrame) -> DataFrame:
     return _with_rates(counts.join(denominators, "grade").select(*counts.columns, "students"))
 
 
-def rates_by_district(graded: DataFrame, district_schools: DataFrame, denominators: DataFrame) -> DataFrame:
+def rates_by_district(
+    graded: DataFrame, district_schools: DataFrame, denominators: DataFrame, hot_schools: Sequence[str] = ()
+) -> DataFrame:
     """Distinct patients and encounters per district and grade. A school counts in every district that lists it."""
     schools = district_schools.select("district", "school").dropna().distinct()
     counts = (
-        natural_join(graded, schools, on=["school"])
+        salted_join(graded, schools, ["school"], hot_schools, spread_by="encounter_id")
         .groupBy("district", "grade")
         .agg(F.expr("count(DISTINCT patient_id) AS patients"), F.expr("count(DISTINCT encounter_id) AS encounters"))
     )

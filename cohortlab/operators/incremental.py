@@ -1,6 +1,6 @@
 """What changes in a stored table when new data arrives.
 
-Each function returns the new content of the keys that change, ready for ``StoredTable.upsert``.
+Each function returns the new content of the keys that change, ready for a ``KeyedTable``.
 """
 
 from collections.abc import Sequence
@@ -14,16 +14,16 @@ from cohortlab.operators.encounters import HotKeys, attach_charts, merge_cohorts
 from cohortlab.operators.joins import natural_join
 
 VISIT_VALUES = ("record_no", "arrived_at", "left_at", "disposition", "site", "room", "codes", "diagnosis")
-ROSTER_ORIGIN = ("received_at", "file_path", "row_no")
+ROW_ORIGIN = ("received_at", "file_path", "row_no")
 
 
-def greatest_row(rows: DataFrame, key: str, order: Sequence[str], *totals: Column) -> DataFrame:
+def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """Per key, the ``order`` columns of its greatest row, nulls lowest, and any further aggregates.
 
     Unlike a ranking window, this aggregate reduces a key's rows before the shuffle.
     """
-    best = rows.groupBy(key).agg(F.max(F.struct(*order)).alias("_best"), *totals)
-    return best.select(key, "_best.*", *best.columns[2:])
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"), *totals)
+    return best.select(*keys, "_best.*", *best.columns[len(keys) + 1 :])
 
 
 def current_visits(load: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -32,13 +32,25 @@ def current_visits(load: DataFrame, stored: DataFrame | None) -> DataFrame:
     if stored is not None:
         versions = versions.unionByName(stored)
     first_load = F.min("first_loaded_at").alias("first_loaded_at")
-    return greatest_row(versions, "encounter_id", ["loaded_at", *VISIT_VALUES], first_load).select(*versions.columns)
+    return greatest_row(versions, ["encounter_id"], ["loaded_at", *VISIT_VALUES], first_load).select(*versions.columns)
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that occur a different number of times, with ``copies_before`` and ``copies_after``."""
+    both = before.withColumn("_is_after", F.lit(False)).unionByName(after.withColumn("_is_after", F.lit(True)))
+    copies = F.expr("count_if(NOT _is_after) AS copies_before"), F.expr("count_if(_is_after) AS copies_after")
+    return both.groupBy(*before.columns).agg(*copies).where("copies_before <> copies_after")
+
+
+def starting_roster(roster: DataFrame, entries: DataFrame) -> DataFrame:
+    """The distinct listings of patients, in the columns of submitted ``entries`` but without an origin."""
+    return entries.limit(0).unionByName(roster.where("patient_id IS NOT NULL").distinct(), allowMissingColumns=True)
 
 
 def newer_roster_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """Each patient's latest submitted entry, unless the stored roster has that entry or a later one."""
-    latest = greatest_row(entries, "patient_id", [*ROSTER_ORIGIN, "school", "student_no"])
-    origin = f"struct({', '.join(ROSTER_ORIGIN)})"
+    latest = greatest_row(entries, ["patient_id"], [*ROW_ORIGIN, "school", "student_no"])
+    origin = f"struct({', '.join(ROW_ORIGIN)})"
     applied = stored.where("file_path IS NOT NULL").selectExpr("patient_id", f"{origin} AS applied")
     newer = latest.join(applied, "patient_id", "left").where(f"applied IS NULL OR {origin} > applied")
     return newer.select(*stored.columns)

@@ -5,11 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.session import SHUFFLE_PARTITIONS
-
 BROADCAST_BYTES = 8 << 20
 BROADCAST_ROWS = 250_000
-HASHED_BYTES_PER_TASK = 32 << 20
 
 
 def natural_join(
@@ -45,13 +42,3 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a materialized table and mark it for broadcast if it is short; a longer one is joined by shuffle."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
-
-
-def shuffled_lookup(rows: DataFrame) -> DataFrame:
-    """Mark the smaller side of a join of two growing tables, so that neither is broadcast.
-
-    Spark judges by compressed file size and would broadcast millions of patients or visits. This side is
-    hashed partition by partition while those stay small, and otherwise sorted, which can spill.
-    """
-    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return rows.hint("shuffle_hash" if source_bytes(rows) <= partitions * HASHED_BYTES_PER_TASK else "merge")

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from cohortlab.functions.text import remove_first, stable_id
 from cohortlab.operators.enrollment import STRATUM
 from cohortlab.operators.expansion import count_copies, expand_range
-from cohortlab.operators.joins import broadcast_if_few, natural_join
+from cohortlab.operators.joins import BROADCAST_ROWS, broadcast_if_few, natural_join
 from cohortlab.operators.ranking import number_within
+from cohortlab.operators.skew import heaviest, salted
 from cohortlab.storage.scratch import materialize
 
 CASE_COLUMNS = ("encounter_id", "contact_date", "category", "admission", "ed", "neighborhood")
+IS_SEATED = "patient_id <= last_seated"
 
 
 def assign_slots(encounters: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -44,10 +46,22 @@ class Seating:
     """The seats of the patients in ``encounters``, which is read repeatedly and so should be stored or materialized."""
 
     def __init__(self, encounters: DataFrame, sizes: DataFrame):
-        seats = assign_slots(encounters, sizes)
         self.encounters = encounters
-        self.occupancy = stratum_occupancy(seats, sizes)
-        self.unseated = seats.where("NOT seated").drop("seated")
+        self._sizes = sizes
+        self._seats = assign_slots(encounters, sizes)
+
+    def materialized(self) -> "Seating":
+        """Assign the seats just once, for a job that needs both the occupancy and the unseated patients."""
+        self._seats = materialize(self._seats)
+        return self
+
+    @property
+    def occupancy(self) -> DataFrame:
+        return stratum_occupancy(self._seats, self._sizes)
+
+    @property
+    def unseated(self) -> DataFrame:
+        return self._seats.where("NOT seated").drop("seated")
 
 
 def reported_strata(occupancy: DataFrame, school_types: DataFrame, affixes: Sequence[str]) -> DataFrame:
@@ -61,7 +75,11 @@ def reported_strata(occupancy: DataFrame, school_types: DataFrame, affixes: Sequ
 
 def seated_encounters(encounters: DataFrame, strata: DataFrame) -> DataFrame:
     """The encounters of seated patients, once per row of ``strata`` and with its columns."""
-    return natural_join(encounters, broadcast_if_few(strata), on=STRATUM, where="patient_id <= last_seated")
+    if strata.count() <= BROADCAST_ROWS:
+        return natural_join(encounters, F.broadcast(strata), on=STRATUM, where=IS_SEATED)
+    hot = heaviest(strata.groupBy("school").agg(F.sum("patients").alias("count")))["school"]
+    sides, keys = salted(encounters, strata, "school", hot, "encounter_id"), [*STRATUM, "_salt"] if hot else STRATUM
+    return natural_join(*sides, on=keys, where=IS_SEATED).drop("_salt")
 
 
 def overflow(encounters: DataFrame, occupancy: DataFrame) -> DataFrame:

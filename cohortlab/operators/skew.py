@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import shuffled_lookup, source_bytes
+from cohortlab.operators.joins import source_bytes
 from cohortlab.session import SHUFFLE_PARTITIONS
 
 HOT_ROWS = 50_000
@@ -25,35 +25,45 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def hot_values(rows: DataFrame) -> dict[str, list]:
-    """For each column, the non-null values with more rows than one task should get, judged from a sample.
+def heaviest(counts: DataFrame, fraction: float = 1.0) -> dict[str, list]:
+    """For each column, the non-null values with more rows than one task should get, by their ``count`` in a sample.
 
     The heaviest ``MAX_HOT_VALUES`` are named, so any other value holds a tiny share of the rows.
-    A table that fits one task is not read at all.
     """
-    size, heavy = source_bytes(rows), []
-    if size > ONE_TASK_BYTES:
-        fraction = min(MAX_SAMPLE_FRACTION, SAMPLE_BYTES / size)
-        counts = rows.sample(fraction, seed=0).groupingSets([[name] for name in rows.columns], *rows.columns).count()
-        frequent = counts.where(F.col("count") >= max(HOT_ROWS * fraction, MIN_SAMPLE_HITS))
-        heavy = frequent.orderBy(F.desc("count")).take(MAX_HOT_VALUES)
-    return {name: [row[name] for row in heavy if row[name] is not None] for name in rows.columns}
+    frequent = counts.where(F.col("count") >= max(HOT_ROWS * fraction, MIN_SAMPLE_HITS))
+    heavy = frequent.orderBy(F.desc("count")).take(MAX_HOT_VALUES)
+    return {name: [row[name] for row in heavy if row[name] is not None] for name in counts.drop("count").columns}
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left equi-join that spreads the ``hot`` values of the first key by column ``spread_by``.
+def hot_values(rows: DataFrame) -> dict[str, list]:
+    """The ``heaviest`` values of each column, judged from a sample. A table that fits one task is not read at all."""
+    size = source_bytes(rows)
+    if size <= ONE_TASK_BYTES:
+        return {name: [] for name in rows.columns}
+    fraction = min(MAX_SAMPLE_FRACTION, SAMPLE_BYTES / size)
+    sample = rows.sample(fraction, seed=0)
+    return heaviest(sample.groupingSets([[name] for name in rows.columns], *rows.columns).count(), fraction)
+
+
+def salted(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key ``_salt``, which spreads the ``hot`` values of ``key`` by ``spread_by``.
 
     Only the lookup rows of hot values are replicated. The salt comes from the row itself, so a retried
-    task sends every row where it went before.
+    task sends every row where it went before. Without hot values, nothing is added.
     """
     if not hot:
-        return rows.join(shuffled_lookup(lookup), list(keys), how)
-    salts = F.when(F.col(keys[0]).isin(*hot), max(MIN_SALTS, task_count(rows.sparkSession))).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        return rows, lookup
+    salts = F.when(F.col(key).isin(*hot), max(MIN_SALTS, task_count(rows.sparkSession))).otherwise(1)
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(shuffled_lookup(replicated), [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)), replicated
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join that spreads the ``hot`` values of the first key by column ``spread_by``."""
+    rows, lookup = salted(rows, lookup, keys[0], hot, spread_by)
+    return rows.join(lookup, [*keys, "_salt"] if hot else list(keys), how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, key: str, totals: Mapping[str, Column], hot: Sequence = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from cohortlab.models.shrinkage import shrink_ratios
 from cohortlab.operators.cube import rate_cube
 from cohortlab.operators.enrollment import students_by_district, with_canonical_school
 from cohortlab.operators.grade_rates import rates_by_district, rates_by_year, suppression_bounds, with_grades
+from cohortlab.operators.skew import hot_values
 from cohortlab.operators.stratum_rates import rate_ratios, standardized_ratios
 from cohortlab.plans.study import Study
 
@@ -24,7 +25,8 @@ def district_grade_rates(spark: SparkSession, data_dir: str, *, config: StudyCon
     study = Study(spark, data_dir, config)
     graded, enrollment = study.graded_encounters, study.sources["enrollment"]
     denominators = students_by_district(enrollment, config.suppression_marker)
-    return rates_by_district(graded, with_canonical_school(enrollment, study.rules), denominators)
+    hot_schools = hot_values(study.sources["roster"].select("school"))["school"]
+    return rates_by_district(graded, with_canonical_school(enrollment, study.rules), denominators, hot_schools)
 
 
 def grade_rate_bounds(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULTS) -> DataFrame:

@@ -14,6 +14,9 @@ from cohortlab.operators.seating import Seating, person_level_rows
 from cohortlab.operators.stratum_rates import rates_by_stratum
 from cohortlab.plans.encounters import LABELLED_COLUMNS
 from cohortlab.plans.study import ENCOUNTER_SOURCES, Study
+from cohortlab.sources.submissions import read_submissions
+from cohortlab.sources.submitted_tables import SUBMITTED_TABLES
+from cohortlab.sources.tables import fingerprint, list_files
 from cohortlab.storage.table import StoredTable
 
 SOURCES = (*ENCOUNTER_SOURCES, "enrollment", "school_types", "gazetteer", "boundaries")
@@ -35,10 +38,31 @@ class StudyRun:
     while that stamp is current.
     """
 
-    def __init__(self, study: Study):
-        study.sources.check(SOURCES)
+    def __init__(self, study: Study, input_files: DataFrame | None = None):
+        if input_files is None:
+            study.sources.check(SOURCES)
+            input_files = study.sources.files(SOURCES)
         self.study = study
-        self._stamp = {"inputs": study.sources.fingerprint(SOURCES), "parameters": study.config.to_json()}
+        self._stamp = {"inputs": fingerprint(input_files), "parameters": study.config.to_json()}
+
+    @classmethod
+    def from_submissions(cls, study: Study, drop_dir: str | None = None) -> "StudyRun":
+        """A run whose roster, enrollment and school types are stored from the submitted files, under the same stamp."""
+        names = [name for name in SOURCES if name not in SUBMITTED_TABLES] + ([] if drop_dir else ["source_files"])
+        study.sources.check(names)
+        input_files = study.sources.files(names)
+        if drop_dir:
+            input_files = input_files.union(list_files(study.spark, drop_dir, "source_files"))
+            study.sources["source_files"] = read_submissions(study.spark, drop_dir)
+        run = cls(study, input_files)
+        for name, parse in SUBMITTED_TABLES.items():
+            table = study.outputs.table(f"submitted/{name}")
+            if table.notes != run._stamp:
+                rows, rejected = parse(study.sources["source_files"], study.config)
+                study.outputs.quarantine(f"submitted_{name}").replace(rejected)
+                table.replace(rows, run._stamp)
+            study.sources[name] = table.read()
+        return run
 
     def output(self, name: str) -> StoredTable:
         return self.study.outputs.csv(name) if name in CSV_OUTPUTS else self.study.outputs.table(name)
@@ -65,7 +89,7 @@ class StudyRun:
     @cached_property
     def _seating(self) -> Seating:
         encounters = self.output("hospital_encounters").read().withColumn("copies", F.lit(1))
-        return Seating(encounters, self.study.stratum_sizes)
+        return Seating(encounters, self.study.stratum_sizes).materialized()
 
     @cached_property
     def _strata(self) -> DataFrame:
@@ -82,7 +106,8 @@ class StudyRun:
                 study.quarantine_boundaries()
                 return study.address_labels
             case "hospital_encounters":
-                charts = attach_labels(study.charts, self.output("address_neighborhoods").read())
+                labels = self.output("address_neighborhoods").read()
+                charts = attach_labels(study.charts, labels, study.hot_streets["street"])
                 return repeat_copies(study.merge(charts)).select(*LABELLED_COLUMNS)
             case "person_level_export":
                 study.outputs.table("unseated_patients").replace(self._seating.unseated)
@@ -107,3 +132,27 @@ def district_study_run(
     reports = StudyRun(Study(spark, data_dir, config, tables.study.outputs.path))
     reports.build()
     return reports.summary()
+
+
+def submitted_files_study_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: StudyConfig = DEFAULTS,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole study on the roster, enrollment and school types that schools sent in, and give both reports.
+
+    The last row sent for a patient or school wins; unusable files and rows are quarantined. Like
+    ``district_study_run``, it keeps finished outputs until a file, source or parameter changes.
+    """
+    run = StudyRun.from_submissions(Study(spark, data_dir, config, output_dir), drop_dir)
+    run.build()
+    grade, stratum = (
+        run.output(f"{name}_rate_report").read().withColumn("report", F.lit(name)) for name in ("grade", "stratum")
+    )
+    counts = ("students", "patients", "admissions", "ed", "encounters")
+    return grade.unionByName(stratum, allowMissingColumns=True).select(
+        "report", "grade", "school", "race", "gender", *counts, "patient_rate", "admission_rate", "encounter_rate"
+    )

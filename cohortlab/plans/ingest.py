@@ -1,72 +1,103 @@
-"""Jobs that load the files that schools send in."""
+"""Jobs that load the files that schools send in. ``config`` says how these files are laid out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators.incremental import newer_roster_entries
+from cohortlab.config import DEFAULTS, StudyConfig
+from cohortlab.operators.incremental import newer_roster_entries, starting_roster
 from cohortlab.operators.joins import natural_join
-from cohortlab.sources.delimited import read_delimited
-from cohortlab.sources.submissions import read_submissions
+from cohortlab.sources.delimited import read_school_lists
+from cohortlab.sources.submissions import ENROLLMENT, ROSTER, SCHOOL_LISTS, in_folder, read_submissions
 from cohortlab.sources.tables import Sources
 from cohortlab.sources.workbooks import read_cells, read_enrollment, read_roster
 from cohortlab.storage.outputs import Outputs
+from cohortlab.storage.scratch import materialize
+from cohortlab.storage.table import KeyedTable
 
 
-def _submitted(spark: SparkSession, data_dir: str, drop_dir: str | None, path_pattern: str) -> DataFrame:
-    """The matching files of the drop folder or, without one, of the ``source_files`` table."""
-    files = read_submissions(spark, drop_dir) if drop_dir else Sources(spark, data_dir)["source_files"]
-    return files.where(F.col("file_path").like(path_pattern))
+def _submitted(spark: SparkSession, data_dir: str, drop_dir: str | None) -> DataFrame:
+    """The files of the drop folder or, without one, of the ``source_files`` table."""
+    return read_submissions(spark, drop_dir) if drop_dir else Sources(spark, data_dir)["source_files"]
+
+
+def _unread(files: DataFrame, already_read: KeyedTable, layout: tuple) -> DataFrame:
+    """The paths of the files that are newer than the copy read before, or are that copy under another layout."""
+    versions = files.select("file_path", "received_at", F.lit(repr(layout)).alias("layout"))
+    if already_read.exists:
+        known = already_read.lookup(versions).toDF("file_path", "known_at", "known_layout")
+        superseded = "received_at < known_at OR received_at = known_at AND layout = known_layout"
+        versions = natural_join(versions, known, "left_anti", where=superseded)
+    return materialize(versions)
 
 
 def school_list_ingest(
-    spark: SparkSession, data_dir: str, *, drop_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: StudyConfig = DEFAULTS,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Read school and type from the tab-separated school lists, and quarantine the unreadable files."""
-    rows, rejected = read_delimited(_submitted(spark, data_dir, drop_dir, "schools/%"), {"school": 2, "school_type": 3})
+    """Read school and type from the delimited school lists, and quarantine the unreadable files."""
+    rows, rejected = read_school_lists(in_folder(_submitted(spark, data_dir, drop_dir), SCHOOL_LISTS), config)
     Outputs(spark, output_dir).quarantine("school_lists").replace(rejected)
-    return rows
+    return rows.drop("received_at")
 
 
 def workbook_cells(
     spark: SparkSession, data_dir: str, *, drop_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Read all workbooks into one table of cells, and quarantine damaged ones and legacy ``.xls`` files."""
-    files = _submitted(spark, data_dir, drop_dir, "%.xls%").where("file_path LIKE ANY ('%.xlsx', '%.xls')")
-    cells, rejected = read_cells(files)
+    cells, rejected = read_cells(_submitted(spark, data_dir, drop_dir).where("file_path LIKE ANY ('%.xlsx', '%.xls')"))
     Outputs(spark, output_dir).quarantine("workbooks").replace(rejected)
     return cells
 
 
 def enrollment_workbook_ingest(
-    spark: SparkSession, data_dir: str, *, drop_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: StudyConfig = DEFAULTS,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Load the head counts of new enrollment workbooks into a typed table, and quarantine unusable files.
 
-    Files that were loaded before are skipped; one that was sent again under the same path replaces its rows.
+    Of the files sent under one path, the latest decides both the rows and the quarantine entry, in whatever
+    order they are loaded. Files that were loaded before are skipped.
     """
-    outputs = Outputs(spark, output_dir)
-    table = outputs.table("submitted_enrollment", keys=["file_path"])
-    files = _submitted(spark, data_dir, drop_dir, "enrollment/%")
-    if table.exists:
-        files = natural_join(files, table.read().select("file_path", "received_at").distinct(), "left_anti")
-    rows, rejected = read_enrollment(files)
-    outputs.quarantine("enrollment_workbooks").replace(rejected)
-    return table.upsert(rows).read().drop("received_at")
+    files, outputs = in_folder(_submitted(spark, data_dir, drop_dir), ENROLLMENT), Outputs(spark, output_dir)
+    already_read = outputs.keyed_table("intake/enrollment_workbooks", ["file_path"])
+    unread = _unread(files, already_read, (config.enrollment_sheet, config.enrollment_columns))
+    rows, rejected = read_enrollment(files.join(unread, "file_path", "left_semi"), config)
+    outputs.quarantine("enrollment_workbooks", ["file_path"]).revise(unread, lambda _: rejected)
+    table = outputs.keyed_table("submitted_enrollment", ["file_path"]).revise(unread, lambda _: rows)
+    already_read.revise(unread, lambda _: unread)
+    return table.read().drop("received_at")
 
 
 def roster_workbook_upsert(
-    spark: SparkSession, data_dir: str, *, drop_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: StudyConfig = DEFAULTS,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Merge the roster workbooks into the stored roster, the latest entry for a patient replacing all their rows.
 
-    The table remembers where each entry came from, so files may be applied twice or in any order.
+    The table remembers where each entry came from, so files may be applied twice or in any order. The quarantine
+    keeps what was wrong with the latest file under each path.
     """
-    entries, rejected = read_roster(_submitted(spark, data_dir, drop_dir, "roster/%"))
-    outputs = Outputs(spark, output_dir)
-    outputs.quarantine("roster_workbooks").replace(rejected)
-    roster = outputs.table("roster", keys=["patient_id"])
+    files, outputs = in_folder(_submitted(spark, data_dir, drop_dir), ROSTER), Outputs(spark, output_dir)
+    entries, rejected = read_roster(files, config)
+    already_read = outputs.keyed_table("intake/roster_workbooks", ["file_path"])
+    unread = _unread(files, already_read, config.roster_columns)
+    quarantine = outputs.quarantine("roster_workbooks", ["file_path"])
+    quarantine.revise(unread, lambda _: rejected.join(unread, "file_path", "left_semi"))
+    already_read.revise(unread, lambda _: unread)
+    roster = outputs.keyed_table("roster", ["patient_id"])
     if not roster.exists:
-        starting = Sources(spark, data_dir)["roster"].where("patient_id IS NOT NULL").distinct()
-        roster.replace(entries.limit(0).unionByName(starting, allowMissingColumns=True))
-    roster.upsert(newer_roster_entries(entries, roster.read()))
+        roster.replace(starting_roster(Sources(spark, data_dir)["roster"], entries))
+    roster.upsert(newer_roster_entries(entries, roster.lookup(entries)))
     return roster.read().select("patient_id", "school", "student_no", "file_path")

@@ -4,63 +4,39 @@ Each load is committed together with a note that names it. Started again on the
 a job goes on after the last finished load.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULTS, StudyConfig
 from cohortlab.functions.dates import clock_time
 from cohortlab.operators.addresses import ADDRESS, PRIMARY, normalize_addresses
 from cohortlab.operators.cohorts import emergency_encounters, inpatient_encounters
-from cohortlab.operators.encounters import attach_category, combine_cohorts, recode_race
+from cohortlab.operators.encounters import HotKeys, attach_category, combine_cohorts, recode_race
 from cohortlab.operators.expansion import repeat_copies
 from cohortlab.operators.incremental import current_visits, geocode_pending, remerge_encounters
 from cohortlab.plans.encounters import MERGED_COLUMNS
-from cohortlab.plans.study import Study
+from cohortlab.plans.ingest import roster_workbook_upsert
+from cohortlab.plans.roster_refresh import RosterRefresh
+from cohortlab.plans.study import CHART_SOURCES, Study
+from cohortlab.storage.intake import Intake
 from cohortlab.storage.scratch import materialize
-from cohortlab.storage.table import Notes, StoredTable
-
-INSTANT = timedelta(microseconds=1)
-
-
-class ChangedLoadError(ValueError):
-    """The source gained or lost rows in a load that the stored table has already taken in."""
-
-
-def _pending_loads(table: StoredTable, rows: DataFrame, period: Column) -> Iterator[tuple[Column, Notes]]:
-    """For each ``period`` of ``loaded_at`` that the table lacks, oldest first: a filter and the notes to commit.
-
-    A load ends just after its last row, so rows that a later run finds in the same period form a new load.
-    """
-    loaded_at, notes = F.col("loaded_at"), table.notes
-    start = datetime.fromisoformat(notes.get("loaded_before", datetime.min.isoformat()))
-    taken_in = notes.get("loaded_rows", 0)
-    periods = rows.groupBy(loaded_at < clock_time(start), period).agg(F.max(loaded_at), F.count("*")).collect()
-    loads = sorted((last + INSTANT, size) for *_, last, size in periods if last >= start)
-    if taken_in != sum(size for *_, last, size in periods if last < start):
-        raise ChangedLoadError(f"rows loaded before {start} have changed; rebuild the table in a new output folder")
-    if not loads and not table.exists:
-        loads = [(start, 0)]
-    for end, size in loads:
-        taken_in += size
-        in_load = (loaded_at >= clock_time(start)) & (loaded_at < clock_time(end))
-        yield in_load, {"loaded_before": end.isoformat(), "loaded_rows": taken_in}
-        start = end
 
 
 def visit_version_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep the current version of each emergency visit as loads bring repeats, corrections and late rows.
 
-    Rows that the stored table lacks are applied one calendar year of ``loaded_at`` at a time.
+    The rows of unseen source files are applied one calendar year of ``loaded_at`` at a time. Files may
+    arrive in any order, or twice.
     """
     study = Study(spark, data_dir, output_dir=output_dir)
-    visits, table = study.sources["visits"], study.outputs.table("current_visits", keys=["encounter_id"])
-    for in_load, notes in _pending_loads(table, visits, F.year("loaded_at")):
-        load = visits.where(in_load)
-        stored = table.lookup(load)
-        table.upsert(current_visits(load, stored), notes, replacing=stored)
+    table = study.outputs.keyed_table("current_visits", ["encounter_id"])
+    intake = Intake(study.sources, ["visits"], study.outputs, "current_visits", repeatable=True)
+    for load, notes in intake.pending(table.notes, F.year("loaded_at")):
+        table.revise(load["visits"], partial(current_visits, load["visits"]), notes)
     return table.read()
 
 
@@ -74,20 +50,21 @@ def encounter_merge_incremental(
 ) -> DataFrame:
     """Keep the merged encounter table current as stays and visits arrive, rewriting only the encounters they name.
 
-    Rows that the stored table lacks are divided into loads at ``load_dates``. Charts, roster and rules
-    are taken to be unchanged since the first load. The stored rows keep the diagnosis code, race as recorded
-    and a count of ``copies``; category, race group and repeats are derived from them on reading.
+    The rows of unseen source files are divided into loads at ``load_dates``; files may arrive in any order.
+    The job refuses to go on if the parameters, charts, roster or rules have changed since the first load.
+    The stored rows keep the diagnosis code, race as recorded and a count of ``copies``; category, race group
+    and repeats are derived from them on reading.
     """
     study = Study(spark, data_dir, config, output_dir)
-    charts, hot = materialize(study.charts.drop("street_2")), study.hot_keys
-    stays, visits = study.sources["stays"], study.sources["visits"]
-    table = study.outputs.table("merged_encounters", keys=["encounter_id"])
-    period = F.array(*(F.col("loaded_at") >= clock_time(day) for day in load_dates))
-    for in_load, notes in _pending_loads(table, stays.select("loaded_at").union(visits.select("loaded_at")), period):
-        inpatient = inpatient_encounters(stays.where(in_load), config, study.rules.units)
-        load = combine_cohorts(inpatient, emergency_encounters(visits.where(in_load), config), hot)
-        stored = table.lookup(load)
-        table.upsert(remerge_encounters(load, charts, stored, hot), notes, replacing=stored)
+    study.bind_outputs("merged_encounters", CHART_SOURCES)
+    charts = materialize(study.charts.drop("street_2"))
+    table = study.outputs.keyed_table("merged_encounters", ["encounter_id"])
+    intake = Intake(study.sources, ["stays", "visits"], study.outputs, "merged_encounters")
+    period = sum(((F.col("loaded_at") >= clock_time(day)).cast("int") for day in load_dates), F.lit(0))
+    for load, notes in intake.pending(table.notes, period):
+        hot, inpatient = HotKeys.find(*load.values()), inpatient_encounters(load["stays"], config, study.rules.units)
+        both = materialize(combine_cohorts(inpatient, emergency_encounters(load["visits"], config), hot))
+        table.revise(both, partial(remerge_encounters, both, charts, hot=hot), notes)
     merged = attach_category(recode_race(table.read()), study.sources["categories"])
     return repeat_copies(merged).select(*MERGED_COLUMNS)
 
@@ -106,7 +83,7 @@ def geocode_cache_refresh(
     ``first_run`` and ``located_run`` say in which run an address was first seen and found.
     """
     study = Study(spark, data_dir, config, output_dir)
-    cache = study.outputs.table("geocode_cache", keys=ADDRESS)
+    cache = study.outputs.keyed_table("geocode_cache", ADDRESS)
 
     def refresh(addresses: DataFrame, points: DataFrame) -> None:
         run = cache.notes.get("run", 0) + 1
@@ -118,3 +95,24 @@ def geocode_cache_refresh(
         refresh(early_addresses, study.address_points.where(F.col("provider") == PRIMARY))
     refresh(study.addresses, study.address_points)
     return cache.read()
+
+
+def roster_change_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: StudyConfig = DEFAULTS,
+    drop_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Carry newly sent roster workbooks into the stored encounter table, and list the rows that changed.
+
+    The table ``rostered_encounters`` starts from the source roster. The list gives each changed row with its
+    ``copies_before`` and ``copies_after``, for a dashboard to apply. If the roster is the same as last time,
+    nothing changes and the last list is returned again.
+    """
+    study = Study(spark, data_dir, config, output_dir)
+    refresh = RosterRefresh(study)
+    roster = roster_workbook_upsert(spark, data_dir, config=config, drop_dir=drop_dir, output_dir=study.outputs.path)
+    refresh.apply(roster)
+    return refresh.changes

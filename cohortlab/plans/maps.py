@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULTS, StudyConfig
 from cohortlab.models.clustering import cluster_points
+from cohortlab.operators.areas import rates_by_area
+from cohortlab.operators.boundaries import neighborhood_features
 from cohortlab.operators.density import count_by_cell, hotspot_regions, smooth
 from cohortlab.operators.spatial_join import covering_shapes
 from cohortlab.operators.utilization import area_summary
@@ -38,3 +40,14 @@ def outreach_site_clusters(
     homes = _located_encounters(study).groupBy("lon", "lat").agg(F.count_distinct("patient_id").alias("weight"))
     in_county = covering_shapes(homes, study.municipalities, "towns").where("size(towns) > 0").drop("towns")
     return cluster_points(in_county, sites).withColumnRenamed("weight", "patients")
+
+
+def neighborhood_rates(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """Report patients, encounters and admissions per 1,000 resident students by neighborhood or municipality.
+
+    All years' encounters are set against one year's residents, and a home on a border counts on both sides.
+    """
+    study = Study(spark, data_dir, config)
+    quarters = neighborhood_features(study.features, study.rules.area_recodes).select("feature_id", "neighborhood")
+    towns = study.municipalities.where(F.col("municipality") != config.core_city).select("feature_id", "municipality")
+    return rates_by_area(study.labelled_encounters, quarters.union(towns), study.sources["area_population"])

@@ -131,8 +131,9 @@ def grade_rate_sensitivity(
 ) -> DataFrame:
     """Show how much of each grade's rates is due to known overcounts, by correcting them one after another.
 
-    The report counts repeated rows, students of other districts, each chart of a child, and the visits
-    filed under overused record numbers. Its own figures are the first step.
+    The report counts repeated rows, students of other districts, each chart of a child, and charts with an
+    overused record number, which the last step leaves out with all their visits and stays. The report's own
+    figures are the first step.
     """
     study = Study(spark, data_dir, config)
     charts, sources = study.charts, study.sources

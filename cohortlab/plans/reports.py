@@ -1,15 +1,21 @@
 """The study's main products: the grade report, the stratum report and the person-level data set."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.config import DEFAULTS, StudyConfig
 from cohortlab.operators.expansion import repeat_copies
 from cohortlab.operators.grade_rates import in_grade_order, rates_by_grade
+from cohortlab.operators.pseudonyms import PROFILE, mask_levels, patient_profiles, released_cases
 from cohortlab.operators.seating import CASE_COLUMNS, case_rows, person_level_rows
 from cohortlab.operators.suppression import mask_small_counts, suppress_with_complements
 from cohortlab.plans.study import Study
 from cohortlab.storage.scratch import materialize
 
+SECRET_SETTING = "spark.cohortlab.release.secret"
+_PROCESS_SECRET = secrets.token_hex(32)
+
 
 def grade_rate_report(
     spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULTS, output_dir: str | None = None
@@ -46,8 +52,8 @@ def person_level_export(
     It holds no birth date or address. Patients who found no slot go to the table ``unseated_patients``.
     """
     study = Study(spark, data_dir, config, output_dir)
-    seated = study.seat(study.labelled_encounters, [*CASE_COLUMNS, "copies"])
-    rows = repeat_copies(person_level_rows(seated.encounters, study.reported_strata(seated)))
+    seated = study.seat(study.labelled_encounters, [*CASE_COLUMNS, "copies"]).materialized()
+    rows = repeat_copies(materialize(person_level_rows(seated.encounters, study.reported_strata(seated))))
     study.outputs.table("unseated_patients").replace(seated.unseated)
     study.outputs.csv("person_level_export").replace(rows)
     return rows
@@ -81,3 +87,31 @@ def complementary_suppression(
     release = suppress_with_complements(study.stratum_report, config.suppression_limit)
     study.outputs.csv("complementary_suppression").replace(release)
     return release
+
+
+def pseudonymized_case_release(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: StudyConfig = DEFAULTS,
+    output_dir: str | None = None,
+    secret: str | None = None,
+    smallest_group: int = 10,
+) -> DataFrame:
+    """Write the encounters as a CSV for sharing, with tokens for patients, years for dates and no rare profile.
+
+    A profile is masked step by step until ``smallest_group`` patients share it; the table ``withheld_patients``
+    counts those for whom that fails. Releases can be linked by their tokens if they have one ``secret``, which
+    may also be given as the setting ``spark.cohortlab.release.secret``. Otherwise this process makes up its own.
+    """
+    study = Study(spark, data_dir, config, output_dir)
+    encounters = materialize(study.labelled_encounters.select(*dict.fromkeys(["patient_id", *PROFILE, *CASE_COLUMNS])))
+    profiles = materialize(patient_profiles(encounters))
+    levels = mask_levels(profiles, smallest_group)
+    secret = secret or spark.conf.get(SECRET_SETTING, None) or _PROCESS_SECRET
+    release = materialize(released_cases(encounters, profiles, levels, secret))
+    withheld = levels.where("mask_level IS NULL").selectExpr("coalesce(sum(patients), 0) AS patients")
+    study.outputs.table("withheld_patients").replace(withheld)
+    # Sorted by token, the files don't betray the order of the patient ids.
+    study.outputs.csv("pseudonymized_case_release").replace(release.orderBy(*release.columns))
+    return release

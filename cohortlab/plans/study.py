@@ -1,5 +1,6 @@
 """The study's shared intermediate tables, wired from the sources and built on first use."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
@@ -12,13 +13,15 @@ from cohortlab.operators.addresses import ADDRESS, RAW_ADDRESS
 from cohortlab.operators.encounters import HotKeys
 from cohortlab.operators.enrollment import STRATUM
 from cohortlab.operators.grade_rates import with_grades
+from cohortlab.operators.skew import hot_values
 from cohortlab.operators.stratum_rates import rates_by_stratum
 from cohortlab.sources.rules import SiteRules
-from cohortlab.sources.tables import Sources
+from cohortlab.sources.tables import Sources, fingerprint
 from cohortlab.storage.outputs import Outputs
 from cohortlab.storage.scratch import materialize
 
-ENCOUNTER_SOURCES = ("visits", "stays", "patients", "demographics", "categories", "roster", "site_rules")
+CHART_SOURCES = ("patients", "demographics", "roster", "site_rules")
+ENCOUNTER_SOURCES = ("visits", "stays", "categories", *CHART_SOURCES)
 
 
 class Study:
@@ -40,6 +43,17 @@ class Study:
     def rules(self) -> SiteRules:
         return SiteRules.from_table(self.sources["site_rules"])
 
+    def with_sources(self, **tables: DataFrame) -> "Study":
+        """The same study with other rows for some of its sources."""
+        study = Study(self.spark, self.sources.data_dir, self.config, self._output_dir)
+        study.sources = self.sources.replacing(tables)
+        return study
+
+    def bind_outputs(self, job: str, lookups: Sequence[str] = ()) -> None:
+        """Tie what a job accumulates to these parameters and to the present files of the ``lookups`` tables."""
+        tables = fingerprint(self.sources.files(lookups)) if lookups else None
+        self.outputs.bind(job, {**json.loads(self.config.to_json()), "lookup tables": tables})
+
     # Encounters
 
     @cached_property
@@ -93,7 +107,7 @@ class Study:
     @cached_property
     def labelled_encounters(self) -> DataFrame:
         """The merged encounters, once for each ``neighborhood`` of the patient's home."""
-        return self.merge(self.label(self.located_charts))
+        return self.merge(self._charts_with(self.label(self._geocoded_homes)))
 
     # Population
 
@@ -170,10 +184,28 @@ class Study:
     def geocoded_addresses(self) -> DataFrame:
         return self.geocode(self.addresses)
 
+    @cached_property
+    def hot_streets(self) -> dict[str, list[str]]:
+        """The values of ``street`` and of ``street_norm`` with very many residents."""
+        patients = addresses.normalize_addresses(self.sources["patients"], self.config)
+        return hot_values(patients.select("street", "street_norm"))
+
+    @cached_property
+    def _housed_charts(self) -> DataFrame:
+        return materialize(addresses.normalize_addresses(self.charts, self.config).drop("street_2"))
+
+    @cached_property
+    def _geocoded_homes(self) -> DataFrame:
+        """The charts' distinct addresses, so that a large building is looked up and placed only once."""
+        return self.geocode(self._housed_charts.select(*ADDRESS).distinct())
+
+    def _charts_with(self, homes: DataFrame) -> DataFrame:
+        return areas.attach_by_address(self._housed_charts, homes, "street_norm", self.hot_streets["street_norm"])
+
     @cached_property
     def located_charts(self) -> DataFrame:
         """The charts with the ``tier``, ``lon`` and ``lat`` of their home, null where it isn't found."""
-        return self.geocode(addresses.normalize_addresses(self.charts, self.config))
+        return self._charts_with(self._geocoded_homes)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -12,6 +12,8 @@ from cohortlab.operators import utilization
 from cohortlab.operators.cohorts import eligible_visits, has_study_code
 from cohortlab.operators.encounters import attach_category
 from cohortlab.operators.incremental import current_visits
+from cohortlab.operators.skew import hot_values
+from cohortlab.operators.surges import surge_alerts
 from cohortlab.plans.study import Study
 from cohortlab.sources.tables import Sources
 from cohortlab.storage.outputs import Outputs
@@ -85,11 +87,28 @@ def admission_risk_model(
     visits = current_visits(sources["visits"], None).where(arrived_at.isNotNull() & has_study_code("codes", config))
     admissions = sources["stays"].selectExpr("encounter_id", "1 AS admitted").distinct()
     labelled = visits.join(admissions, "encounter_id", "left").fillna({"admitted": 0})
+    hot_records = hot_values(sources["visits"].select("record_no"))["record_no"]
     examples = materialize(
-        with_terms(labelled, sources["patients"], sources["categories"]).select(
+        with_terms(labelled, sources["patients"], sources["categories"], hot_records).select(
             "encounter_id", "admitted", "terms", (arrived_at < clock_time(score_from)).alias("for_training")
         )
     )
     scorecard = Outputs(spark, output_dir).table("admission_scorecard")
     scorecard.replace(train_scorecard(examples.where("for_training")))
     return score(examples.where("NOT for_training"), scorecard.read()).select("encounter_id", "admitted", "risk")
+
+
+def school_surge_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: StudyConfig = DEFAULTS,
+    baseline_weeks: int = 52,
+    significance: float = 0.01,
+    least_patients: int = 3,
+) -> DataFrame:
+    """Flag the weeks in which a school had far more patients than its past year and that week's level explain.
+
+    ``p_value`` is the Poisson probability of at least so many. It isn't corrected for the many weeks tested.
+    """
+    return surge_alerts(Study(spark, data_dir, config).encounters, baseline_weeks, significance, least_patients)

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.config import StudyConfig
 from cohortlab.functions.text import literal_pattern
 from cohortlab.sources.submissions import Parsed, spread_files
 
@@ -20,6 +21,8 @@ class _Grammar:
     """The patterns for one separator. They never backtrack, so matching takes linear time."""
 
     def __init__(self, separator: str):
+        if len(separator) != 1 or separator in '"\r\n':
+            raise ValueError("the separator must be one character, and neither a quote nor a line break")
         self.separator = literal_pattern(separator)
         self.field = rf'(?:"{INSIDE_QUOTES}"|(?!"))(?:[^{self.separator}\r\n]++|\r(?!\n))*+'
         self.record = rf"({self.field}(?:{self.separator}{self.field})*+)(?:\r?\n|\z)"
@@ -37,7 +40,7 @@ class _Grammar:
 
 
 def read_delimited(files: DataFrame, columns: Mapping[str, int], separator: str = "\t", skip: int = 1) -> Parsed:
-    """The records after the first ``skip`` of every UTF-8 file, as ``file_path``, ``row_no`` and ``columns``.
+    """The records after the first ``skip`` of every UTF-8 file, with their origin, ``row_no`` and ``columns``.
 
     ``columns`` names the fields to keep by their position from 1. Values are trimmed; an absent, empty
     or ``NA`` field is null. Empty lines are ignored. A file is read whole or rejected whole.
@@ -52,10 +55,11 @@ def read_delimited(files: DataFrame, columns: Mapping[str, int], separator: str
     records = F.when(reason.isNull(), grammar.records(text))
     values = (
         spread_files(files)
-        .select("file_path", F.posexplode(records).alias("position", "record"))
+        .select("file_path", "received_at", F.posexplode(records).alias("position", "record"))
         .where(F.col("position") >= skip)
         .select(
             "file_path",
+            "received_at",
             (F.col("position") + (1 - skip)).alias("row_no"),
             *(grammar.value(F.col("record"), position).alias(name) for name, position in columns.items()),
         )
@@ -64,3 +68,8 @@ def read_delimited(files: DataFrame, columns: Mapping[str, int], separator: str
         rows=values.replace(list(MISSING_TEXTS), None, list(columns)),
         rejected=files.select("file_path", reason.alias("reason")).where("reason IS NOT NULL"),
     )
+
+
+def read_school_lists(files: DataFrame, config: StudyConfig) -> Parsed:
+    columns = dict(zip(("school", "school_type"), config.school_list_columns, strict=True))
+    return read_delimited(files, columns, config.school_list_separator)

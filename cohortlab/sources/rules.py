@@ -1,4 +1,4 @@
-"""The study's hand-kept lists, which are compiled into the plans that use them."""
+"""The study's hand-kept lists."""
 
 from __future__ import annotations
 
@@ -7,10 +7,15 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortlab.functions.text import TextPairs
+from cohortlab.functions.text import TextPairs, recode
+from cohortlab.operators.joins import broadcast_if_small, source_bytes
 
-MAX_RULES = 10_000
+INLINE_BYTES = 16 << 10
+ALIAS_LISTS = ("school_alias", "area_recode")
+
+Aliases = TextPairs | DataFrame
 
 
 class Period(NamedTuple):
@@ -28,21 +33,24 @@ class SiteRules:
 
     units: tuple[tuple[str, Period], ...] = ()
     school_edits: TextPairs = ()
-    school_aliases: TextPairs = ()
+    school_aliases: Aliases = ()
     street_fixes: TextPairs = ()
     area_keywords: TextPairs = ()
-    area_recodes: TextPairs = ()
+    area_recodes: Aliases = ()
 
     @classmethod
-    def from_table(cls, site_rules: DataFrame, max_rules: int = MAX_RULES) -> SiteRules:
-        """Load the ``site_rules`` table. Rules travel with every task, so a longer table is refused."""
-        rules = site_rules.orderBy("seq").take(max_rules + 1)
-        if len(rules) > max_rules:
-            raise ValueError(f"site_rules has more than {max_rules} rows, too many for a hand-kept list")
+    def from_table(cls, site_rules: DataFrame) -> SiteRules:
+        """Load the ``site_rules`` table. Lists are compiled into plans, but a large table's aliases stay tables."""
+        inline = source_bytes(site_rules) <= INLINE_BYTES
+        listed = site_rules if inline else site_rules.where(~F.col("rule_list").isin(*ALIAS_LISTS))
+        rules = sorted(listed.collect(), key=lambda rule: rule.seq)
 
         def pairs(rule_list: str) -> TextPairs:
             return tuple((rule.match_text, rule.result_text) for rule in rules if rule.rule_list == rule_list)
 
+        def aliases(rule_list: str) -> Aliases:
+            return pairs(rule_list) if inline else site_rules.where(F.col("rule_list") == rule_list)
+
         return cls(
             units=tuple(
                 (rule.match_text, Period(*(rule[name] for name in Period._fields)))
@@ -50,8 +58,16 @@ class SiteRules:
                 if rule.rule_list == "unit"
             ),
             school_edits=pairs("school_edit"),
-            school_aliases=pairs("school_alias"),
+            school_aliases=aliases("school_alias"),
             street_fixes=pairs("street_fix"),
             area_keywords=pairs("area_keyword"),
-            area_recodes=pairs("area_recode"),
+            area_recodes=aliases("area_recode"),
         )
+
+
+def with_alias(rows: DataFrame, name: str, text: str, aliases: Aliases) -> DataFrame:
+    """Add column ``name``: the first listed alias of the whole of column ``text``, or that text if it has none."""
+    if not isinstance(aliases, DataFrame):
+        return rows.withColumn(name, recode(F.col(text), aliases))
+    firsts = aliases.groupBy(F.col("match_text").alias(text)).agg(F.min_by("result_text", "seq").alias(name))
+    return rows.join(broadcast_if_small(firsts), text, "left").select(*rows.columns, F.coalesce(name, text).alias(name))

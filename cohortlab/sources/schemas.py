@@ -33,4 +33,5 @@ SCHEMAS = {
         " from_inclusive boolean, valid_to timestamp_ntz, to_inclusive boolean"
     ),
     "source_files": "file_path string, received_at timestamp_ntz, file_bytes binary",
+    "area_population": "block_id bigint, feature_id bigint, students bigint",
 }

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.skew import task_count
+from cohortlab.storage.files import Folder
+
+ENROLLMENT, ROSTER, SCHOOL_LISTS = "enrollment", "roster", "schools"
 
 
 class Parsed(NamedTuple):
@@ -16,15 +19,19 @@ class Parsed(NamedTuple):
 
 
 def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in the subfolders of a drop folder, named like ``roster/upload.xlsx``."""
+    """All files under a drop folder, each named by its whole path in it, like ``roster/2024/upload.xlsx``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     return files.select(
-        F.substring_index("path", "/", -2).alias("file_path"),
+        F.substr("path", F.lit(len(Folder(spark, folder).qualified_path) + 2)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").alias("file_bytes"),
     )
 
 
+def in_folder(files: DataFrame, name: str) -> DataFrame:
+    return files.where(F.col("file_path").startswith(f"{name}/"))
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal files out evenly. Parsing a file costs far more than moving it."""
     return files.repartition(max(task_count(files.sparkSession), files.rdd.getNumPartitions()), "file_path")

@@ -1,10 +1,12 @@
 """The source tables of one input folder, each checked against its declared schema."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.sources.schemas import SCHEMAS
@@ -51,6 +53,12 @@ class Sources:
         """Take a table from elsewhere, such as a database or the submitted files, instead of from the folder."""
         self._tables[name] = conform(rows, name)
 
+    def replacing(self, tables: Mapping[str, DataFrame]) -> "Sources":
+        """A copy in which these tables are taken from elsewhere."""
+        sources = Sources(self.spark, self.data_dir)
+        sources._tables = self._tables | {name: conform(rows, name) for name, rows in tables.items()}
+        return sources
+
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
@@ -65,10 +73,22 @@ class Sources:
         for table in opening:
             table.result()
 
-    def fingerprint(self, names: Iterable[str]) -> str:
-        """A value that changes when a file of these tables is added, removed or rewritten. Reads no content."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        summary = files.load([self.path(name) for name in names]).selectExpr(
-            "count(*)", "sum(length)", "bit_xor(xxhash64(path, length, modificationTime))"
-        )
-        return ":".join(map(str, summary.first()))
+    def files(self, names: Iterable[str]) -> DataFrame:
+        """The ``source``, ``path``, ``length`` and ``modified`` time of the files that these tables have just now."""
+        return reduce(DataFrame.union, (list_files(self.spark, self.path(name), name) for name in names))
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        partitions = {"basePath": self.path(name)} if paths and Folder(self.spark, self.path(name)).exists() else {}
+        return conform(self.spark.read.schema(SCHEMAS[name]).options(**partitions).parquet(*paths), name)
+
+
+def list_files(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """The files at or under a path, without reading their content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    return files.select(F.lit(source).alias("source"), "path", "length", F.col("modificationTime").alias("modified"))
+
+
+def fingerprint(files: DataFrame) -> str:
+    """A value that changes when one of these files is added, removed or rewritten."""
+    return "_".join(map(str, files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modified))").first()))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortlab.config import StudyConfig
 from cohortlab.functions.counts import parse_count
 from cohortlab.operators.joins import natural_join
 from cohortlab.sources import xlsx
@@ -30,9 +31,7 @@ SHEET_ROW = pa.schema(
     }
 )
 
-# The layout of an enrollment workbook. The other counts follow the grades in varying order.
-ENROLLMENT_SHEET = "buildings"
-DISTRICT_COLUMN, SCHOOL_COLUMN, FIRST_GRADE_COLUMN = 2, 4, 6
+# In an enrollment workbook, these counts follow the grades in varying order.
 HEADED_COUNTS = ("female", "male", "black", "hispanic")
 
 # Tasks receive the functions of these modules themselves, so executors need no copy of the package.
@@ -86,35 +85,37 @@ def read_cells(files: DataFrame) -> Parsed:
     return Parsed(cells, rejected)
 
 
-def _leftmost_headed(header: str) -> str:
-    after_grades = FIRST_GRADE_COLUMN + len(GRADE_COLUMNS)
+def _leftmost_headed(header: str, after_grades: int) -> str:
     return f"array_min(map_keys(map_filter(cells, (at, text) -> at >= {after_grades} AND text = '{header}')))"
 
 
-def read_enrollment(files: DataFrame) -> Parsed:
+def read_enrollment(files: DataFrame, config: StudyConfig) -> Parsed:
     """Typed head counts: names and grades by their position, the other counts by their leftmost header."""
-    rows, rejected = read_sheet_rows(files, ENROLLMENT_SHEET)
+    rows, rejected = read_sheet_rows(files, config.enrollment_sheet)
+    district, school, first_grade = config.enrollment_columns
+    after_grades = first_grade + len(GRADE_COLUMNS)
     layouts = rows.where("row_no = 1").selectExpr(
-        "file_path", *(f"{_leftmost_headed(name)} AS {name}_at" for name in HEADED_COUNTS)
+        "file_path", *(f"{_leftmost_headed(name, after_grades)} AS {name}_at" for name in HEADED_COUNTS)
     )
-    positions = {name: at for at, name in enumerate(GRADE_COLUMNS.values(), FIRST_GRADE_COLUMN)}
+    positions = {name: at for at, name in enumerate(GRADE_COLUMNS.values(), first_grade)}
     positions |= {name: f"{name}_at" for name in HEADED_COUNTS}
     typed = natural_join(rows.where("row_no > 1"), layouts, "left").select(
         "file_path",
         "received_at",
         "row_no",
-        F.expr(f"cells[{DISTRICT_COLUMN}] AS district"),
-        F.expr(f"cells[{SCHOOL_COLUMN}] AS school"),
+        F.expr(f"cells[{district:d}] AS district"),
+        F.expr(f"cells[{school:d}] AS school"),
         *(parse_count(F.expr(f"cells[{at}]")).alias(name) for name, at in positions.items()),
     )
     return Parsed(typed, rejected)
 
 
-def read_roster(files: DataFrame) -> Parsed:
+def read_roster(files: DataFrame, config: StudyConfig) -> Parsed:
     """The entries on each workbook's first sheet. An entry without a patient id is rejected with its ``row_no``."""
     rows, rejected = read_sheet_rows(files, sheet=1)
+    columns = zip(("patient_id", "school", "student_no"), config.roster_columns, strict=True)
     entries = rows.where("row_no > 1").selectExpr(
-        "cells[1] AS patient_id", "cells[2] AS school", "cells[3] AS student_no", "received_at", "file_path", "row_no"
+        *(f"cells[{at:d}] AS {name}" for name, at in columns), "received_at", "file_path", "row_no"
     )
     nameless = entries.where("patient_id IS NULL").selectExpr("file_path", "row_no", "'no_patient_id' AS reason")
     return Parsed(entries.where("patient_id IS NOT NULL"), nameless.unionByName(rejected, allowMissingColumns=True))

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -16,6 +16,11 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with scheme and authority, as Spark reports it for the files inside."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/")
+
     def exists(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path(self.path))
 
@@ -31,11 +36,20 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._file_system.rename(draft, self._entry(name)):
+        self._rename(draft, name)
+
+    def publish_rows(self, name: str, rows: DataFrame, **writer_options) -> None:
+        """Create a Parquet subfolder that Spark's readers see whole or not at all."""
+        draft = f"_{uuid.uuid4().hex}.draft"
+        rows.write.options(**writer_options).parquet(f"{self.path}/{draft}")
+        self._rename(draft, name)
+
+    def _rename(self, draft: str, name: str) -> None:
+        if self.has(name) or not self._file_system.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")

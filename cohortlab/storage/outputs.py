@@ -1,11 +1,17 @@
 """The layout of a job's output folder."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+from cohortlab.storage.files import Folder
 from cohortlab.storage.scratch import scratch_folder
-from cohortlab.storage.table import CsvExport, StoredTable
+from cohortlab.storage.table import CsvExport, KeyedTable, StoredTable
+
+
+class ChangedConditionsError(ValueError):
+    """A job was resumed with other parameters or lookup tables than those behind its stored result."""
 
 
 class Outputs:
@@ -18,15 +24,27 @@ class Outputs:
     def folder(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, self.folder(name), keys)
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, self.folder(name))
+
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.folder(name), keys)
 
     def csv(self, name: str) -> CsvExport:
         return CsvExport(self.spark, self.folder(name))
 
-    def quarantine(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
+    def quarantine(self, name: str, keys: Sequence[str] = ()) -> StoredTable | KeyedTable:
         """Where a job keeps the input that it could not use, each row with a ``reason``."""
-        return self.table(f"quarantine/{name}", keys)
+        return self.keyed_table(f"quarantine/{name}", keys) if keys else self.table(f"quarantine/{name}")
+
+    def bind(self, job: str, conditions: Mapping[str, object]) -> None:
+        """Record the conditions under which a job accumulates its result, and refuse to go on under others."""
+        folder, name = Folder(self.spark, self.folder("conditions")), f"{job}.json"
+        if not folder.has(name):
+            folder.publish_text(name, json.dumps(conditions))
+        recorded = json.loads(folder.read_text(name))
+        if changed := [key for key, value in conditions.items() if recorded.get(key) != value]:
+            raise ChangedConditionsError(f"{job} began with other {', '.join(changed)}; rebuild in a new output folder")
 
     def progress(self, name: str) -> str:
         """Where a streaming job keeps its offsets and state."""

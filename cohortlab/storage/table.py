@@ -1,7 +1,7 @@
 """Output folders that change wholly or not at all.
 
-Spark writes each change to a new subfolder, and a small JSON commit file then names the subfolders
-that make up the table. A job that stops halfway leaves the previous commit in force. Nothing is
+Spark writes each change to a new subfolder, and a small JSON commit file then names the parts that
+make up the table. A job that stops halfway leaves the previous commit in force. Nothing is
 overwritten or deleted, so readers are never disturbed. A table has one writer at a time.
 """
 
@@ -10,38 +10,35 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.operators.joins import broadcast_if_few, broadcast_if_small, natural_join
+from cohortlab.functions.literals import constant
+from cohortlab.operators.joins import natural_join
 from cohortlab.storage.files import Folder
 from cohortlab.storage.scratch import materialize
 
-MAX_PARTS = 16
-BROADCAST_KEYS = 1_000_000
-VERSION_COLUMN = "table_version"
-
 Notes = Mapping[str, str | int | bool]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """``parts`` are the subfolders with rows; ``removals`` hold keys whose rows in older parts no longer count."""
+    """``parts`` are the subfolders or files with rows. In a keyed table, ``starts`` has the lowest key of each."""
 
     version: int = 0
     parts: list[str] = field(default_factory=list)
-    removals: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    starts: list = field(default_factory=list)
     schema: dict = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
 class StoredTable:
-    """A Parquet table that is replaced as a whole or, given ``keys``, key by key.
+    """A Parquet table that is replaced as a whole.
 
     ``notes`` are committed together with the rows. Jobs record their progress there, so that a restart
     can tell which work has taken effect.
@@ -50,9 +47,8 @@ class StoredTable:
     file_format = "parquet"
     options: Mapping[str, str | bool] = {}
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.keys = list(keys)
         self._folder = Folder(spark, path)
 
     @property
@@ -66,54 +62,18 @@ class StoredTable:
     @property
     def folders(self) -> list[str]:
         """The data folders in use, oldest first. All others are superseded."""
-        commit = self._latest()
-        return [f"{self._folder.path}/{name}" for name in sorted({*commit.parts, *commit.removals})]
+        return sorted({f"{self._folder.path}/{part.split('/')[0]}" for part in self._latest().parts})
 
     def read(self) -> DataFrame:
         commit = self._latest()
-        if not commit.parts:
+        if not commit.version:
             raise FileNotFoundError(f"no finished table in {self._folder.path}")
-        rows = self._scan(commit.parts, commit)
-        if commit.removals:
-            version = f"int(substring_index({VERSION_COLUMN}, '-', 1))"
-            removed = self._scan(commit.removals, commit).groupBy(*commit.keys).agg(F.expr(f"max({version}) AS _gone"))
-            rows = natural_join(rows, broadcast_if_small(removed), "left_anti", where=f"{version} < _gone")
-        return rows.drop(VERSION_COLUMN)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame | None:
-        """The current rows of the keys that occur in ``wanted``, materialized; None if nothing was ever stored.
-
-        For up to ``BROADCAST_KEYS`` keys the table is only scanned, not shuffled.
-        """
-        if not self.exists:
-            return None
-        keys = broadcast_if_few(materialize(wanted.select(*self.keys).distinct()), BROADCAST_KEYS)
-        return materialize(natural_join(self.read(), keys, "left_semi"))
+        return self._scan(commit, commit.parts)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None, **writer_options) -> StoredTable:
+    def replace(self, rows: DataFrame, notes: Notes | None = None, **writer_options) -> Self:
         """Make ``rows`` the whole content of the table."""
         previous = self._latest()
-        parts = [self._write(previous, rows, **writer_options)]
-        return self._commit(previous, notes, parts=parts, removals=[], schema=rows.schema.jsonValue())
-
-    def upsert(self, rows: DataFrame, notes: Notes | None = None, replacing: DataFrame | None = None) -> StoredTable:
-        """Replace all stored rows of the keys that occur in ``rows`` and add those of new keys.
-
-        Only ``rows`` are written, until there are so many parts that they are folded into one. A caller
-        that has looked up the stored rows should pass them as ``replacing``: readers then have just
-        those keys to leave out, not every key of the load.
-        """
-        if not self.keys:
-            raise ValueError("an upsert needs the table's keys")
-        if not self.exists:
-            return self.replace(rows, notes)
-        previous = self._latest()
-        if StructType.fromJson(previous.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"the rows don't have the columns of {self._folder.path}")
-        part = self._write(previous, rows)
-        removal = part if replacing is None else self._write(previous, replacing.select(*self.keys).distinct())
-        self._commit(previous, notes, parts=[*previous.parts, part], removals=[*previous.removals, removal])
-        return self.replace(self.read()) if len(previous.parts) >= MAX_PARTS else self
+        return self._commit(previous, rows, notes, [(self._write(previous, rows, **writer_options), None)])
 
     def _latest(self) -> Commit:
         """Find the last of the consecutively numbered commits without listing them all."""
@@ -127,24 +87,104 @@ class StoredTable:
         version = bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
         return Commit(**json.loads(self._folder.read_text(_commit_name(version)))) if version else Commit()
 
-    def _scan(self, subfolders: list[str], commit: Commit) -> DataFrame:
-        """Several subfolders in one scan, with each row's version as a partition column."""
-        reader = self.spark.read.format(self.file_format).options(basePath=self._folder.path, **self.options)
-        reader = reader.schema(StructType.fromJson(commit.schema).add(VERSION_COLUMN, "string"))
-        return reader.load([f"{self._folder.path}/{name}" for name in subfolders])
+    def _scan(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).options(**self.options)
+        return reader.schema(StructType.fromJson(commit.schema)).load([f"{self._folder.path}/{part}" for part in parts])
 
     def _write(self, previous: Commit, rows: DataFrame, **writer_options) -> str:
-        name = f"{VERSION_COLUMN}={previous.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        name = f"table_version={previous.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.save(f"{self._folder.path}/{name}", self.file_format, **self.options, **writer_options)
         return name
 
-    def _commit(self, previous: Commit, notes: Notes | None, **changes) -> StoredTable:
+    def _commit(self, previous: Commit, rows: DataFrame, notes: Notes | None, layout: Sequence[tuple]) -> Self:
+        parts, starts = [part for part, _ in layout], [start for _, start in layout]
         notes = {**previous.notes, **(notes or {})}
-        commit = replace(previous, version=previous.version + 1, keys=self.keys, notes=notes, **changes)
-        self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+        commit = Commit(previous.version + 1, parts, starts, rows.schema.jsonValue(), notes)
+        self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit), default=str))
         return self
 
 
+class KeyedTable(StoredTable):
+    """A table whose files each hold one range of the first of its ``keys``, nulls lowest.
+
+    A change reads and rewrites only the files in whose ranges it falls, and reading the table is a plain scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        if not keys:
+            raise ValueError("a keyed table needs keys")
+        super().__init__(spark, path)
+        self.keys = list(keys)
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Self:
+        previous = self._latest()
+        return self._rewrite(Commit(previous.version, notes=previous.notes), [], rows, notes)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame | None:
+        """The rows of the keys that occur in ``wanted``; None if nothing was ever stored."""
+        commit = self._latest()
+        return self._matching(commit, self._ranges(commit, wanted), wanted, "left_semi")
+
+    def read_onward(self, wanted: DataFrame) -> DataFrame:
+        """All rows from the first range in which ``wanted`` has a value of the first key."""
+        commit = self._latest()
+        return self._scan(commit, commit.parts[min(self._ranges(commit, wanted), default=len(commit.parts)) :])
+
+    def revise(
+        self, named: DataFrame, revision: Callable[[DataFrame | None], DataFrame], notes: Notes | None = None
+    ) -> Self:
+        """Replace the rows of the keys in ``named`` by their ``revision``, which gets them as from ``lookup``.
+
+        ``named`` is read several times, and the revision must return rows of these keys only.
+        """
+        previous = self._latest()
+        ranges = self._ranges(previous, named)
+        rows = revision(self._matching(previous, ranges, named, "left_semi"))
+        if (others := self._matching(previous, ranges, named, "left_anti")) is not None:
+            if others.schema.simpleString() != rows.schema.simpleString():
+                raise ValueError(f"the rows don't have the columns of {self._folder.path}")
+            rows = rows.union(others)
+        return self._rewrite(previous, ranges, rows, notes)
+
+    def upsert(self, rows: DataFrame, notes: Notes | None = None, removing: DataFrame | None = None) -> Self:
+        """Replace all stored rows of the keys in ``rows``, add those of new keys, and drop the keys in ``removing``."""
+        rows = materialize(rows)
+        named = rows if removing is None else rows.select(*self.keys).union(removing.select(*self.keys))
+        return self.revise(named, lambda _: rows, notes)
+
+    def _range_number(self, commit: Commit, rows: DataFrame) -> Column:
+        """The file in whose range each row falls, by binary search."""
+        key, key_type = F.col(self.keys[0]), rows.schema[self.keys[0]].dataType.simpleString()
+        starts = constant(commit.starts, f"array<{key_type}>")
+        steps = constant([1 << bit for bit in reversed(range(len(commit.starts).bit_length()))], "array<int>")
+        return F.reduce(steps, F.lit(0), lambda at, by: F.when(F.get(starts, at + by) <= key, at + by).otherwise(at))
+
+    def _ranges(self, commit: Commit, wanted: DataFrame) -> list[int]:
+        if len(commit.parts) <= 1:
+            return list(range(len(commit.parts)))
+        return sorted(number for (number,) in wanted.select(self._range_number(commit, wanted)).distinct().collect())
+
+    def _matching(self, commit: Commit, ranges: list[int], wanted: DataFrame, how: str) -> DataFrame | None:
+        if not commit.version:
+            return None
+        stored = self._scan(commit, [commit.parts[number] for number in ranges])
+        return natural_join(stored, wanted.select(*self.keys).distinct(), how)
+
+    def _rewrite(self, previous: Commit, ranges: list[int], rows: DataFrame, notes: Notes | None) -> Self:
+        """Put ``rows`` in place of these ranges. A range shuffle splits those that have outgrown one task."""
+        key = self.keys[0]
+        placed = rows.repartitionByRange(key).withColumn("key_range", self._range_number(previous, rows))
+        ordered = placed.sortWithinPartitions("key_range", key)
+        folder = self._write(previous, ordered, partitionBy="key_range", maxRecordsPerFile=0)
+        written = self.spark.read.schema(placed.schema).parquet(f"{self._folder.path}/{folder}")
+        path_in_table = F.substring_index("_metadata.file_path", "/", -3)
+        files = written.groupBy("key_range", path_in_table).agg(F.min(key)).collect()
+        untouched = set(range(len(previous.parts))) - set(ranges)
+        files += [(number, previous.parts[number], previous.starts[number]) for number in untouched]
+        files.sort(key=lambda file: (file[0], file[2] is not None, file[2]))
+        return self._commit(previous, rows, notes, [file[1:] for file in files])
+
+
 class CsvExport(StoredTable):
     """A table stored as CSV with a header, nulls as ``NA``, and quotes, commas and spaces preserved."""
 
@@ -158,9 +198,6 @@ class CsvExport(StoredTable):
         "ignoreTrailingWhiteSpace": False,
     }
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-
 
 def _commit_name(version: int) -> str:
     return f"_commits/{version:06d}.json"

@@ -5,13 +5,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortlab.operators.joins import source_bytes
 from cohortlab.session import local_defaults
 from cohortlab.sources.schemas import SCHEMAS
-from cohortlab.sources.tables import Sources
+from cohortlab.sources.tables import Sources, fingerprint
 from cohortlab.storage.files import Folder
+from cohortlab.storage.intake import added_rows
 from cohortlab.storage.outputs import Outputs
+from cohortlab.storage.scratch import materialize
 
 REPLAY_FILES_PER_BATCH = 4
+ANY_FILE_AGE = "36500d"
 STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Without a watermark the state grows with the feed, so it is kept on disk, not on the executors' heaps.
@@ -22,22 +26,35 @@ STATE_SETTINGS = {
 }
 
 
-def read_feed(sources: Sources, name: str, outputs: Outputs, batches: int) -> DataFrame:
-    """Source ``name`` as a stream with its declared schema, its present files divided into about ``batches``.
+def _replay(sources: Sources, name: str, folder: Folder, files: int) -> DataFrame:
+    """Bring a copy of a single-file source up to date, adding in several files the rows that it has gained."""
+    copy = sources.spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    version = fingerprint(sources.files([name]))
+    if not folder.has(version):
+        rows = materialize(added_rows(sources[name], copy.parquet(folder.path))) if folder.exists() else sources[name]
+        folder.publish_rows(version, rows, maxRecordsPerFile=rows.count() // files + 1)
+    return copy.parquet(folder.path)
 
-    A folder is watched in place, so files that land later are picked up by the next run. A single file
-    can't be watched; it is replayed from a copy in several files, made once per output folder.
+
+def read_feed(sources: Sources, name: str, outputs: Outputs, batches: int, batch_bytes: int) -> DataFrame:
+    """Source ``name`` as a stream with its declared schema, in batches of at most ``batch_bytes`` or one file.
+
+    A small source is still divided into about ``batches``. A folder is watched in place, so files that land later
+    are picked up by the next run. A single file can't be watched and is replayed from a copy.
     """
-    if batches < 1:
-        raise ValueError("a feed needs at least one batch")
-    table, folder = sources[name], sources.path(name)
-    if not Folder(sources.spark, folder).exists():
-        replay = outputs.table(f"replay/{name}")
-        if not replay.exists:
-            replay.replace(table, maxRecordsPerFile=table.count() // (batches * REPLAY_FILES_PER_BATCH) + 1)
-        table, folder = replay.read(), replay.folders[0]
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
-    return sources.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    if batches < 1 or batch_bytes < 1:
+        raise ValueError("a feed needs at least one batch, of at least one byte")
+    table, folder = sources[name], Folder(sources.spark, sources.path(name))
+    reader = sources.spark.readStream.schema(SCHEMAS[name])
+    if not folder.exists():
+        folder = Folder(sources.spark, outputs.folder(f"replay/{name}"))
+        reader = reader.option("recursiveFileLookup", True)
+        table = _replay(sources, name, folder, batches * REPLAY_FILES_PER_BATCH)
+    # Half a file of room keeps uneven files from spilling into one more batch.
+    share = source_bytes(table) / batches * (1 + 0.5 / REPLAY_FILES_PER_BATCH)
+    limit = min(batch_bytes, math.ceil(share) or 1)
+    # Spark would otherwise pass over a file that lands with a modification time more than a week old.
+    return reader.options(maxBytesPerTrigger=limit, maxFileAge=ANY_FILE_AGE).parquet(folder.path)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.encounters import combine_cohorts
-from cohortlab.operators.grade_rates import rates_by_grade, revised_rates_by_grade, with_grades
+from cohortlab.operators.grade_rates import patient_changes, revised_rates_by_grade, with_grades
 from cohortlab.operators.incremental import remerge_encounters
 from cohortlab.plans.study import Study
 from cohortlab.storage.scratch import materialize
@@ -17,12 +17,16 @@ CHART_COLUMNS = ("patient_id", "record_no", "birth_date", "ethnicity", "race", "
 
 
 class LiveGradeReport:
-    """Two tables that each note their last batch. The report commits first, since it needs the old encounters."""
+    """The report, each patient's number of rows by grade, and the encounters. Each notes its last batch.
+
+    They commit in that order, since each is revised from the old state of those after it.
+    """
 
     def __init__(self, study: Study):
         self.study = study
         self.report = study.outputs.table("live_grade_rates")
-        self._encounters = study.outputs.table("live_encounters", keys=["encounter_id"])
+        self._patients = study.outputs.keyed_table("live_patients", ["patient_id", "grade"])
+        self._encounters = study.outputs.keyed_table("live_encounters", ["encounter_id"])
         self._charts = materialize(study.charts.select(*CHART_COLUMNS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -30,17 +34,25 @@ class LiveGradeReport:
         if batch_id <= self._encounters.notes.get("batch", -1):
             return
         hot = self.study.hot_keys
-        load = combine_cohorts(batch.where("admission = 1"), batch.where("admission = 0"), hot)
-        stored = self._encounters.lookup(batch)
-        merged = materialize(remerge_encounters(load, self._charts, stored, hot))
+        load = materialize(combine_cohorts(batch.where("admission = 1"), batch.where("admission = 0"), hot))
+
+        def merge(stored: DataFrame | None) -> DataFrame:
+            stored = stored and materialize(stored)
+            merged = materialize(remerge_encounters(load, self._charts, stored, hot))
+            if batch_id > self._patients.notes.get("batch", -1):
+                taken_back = (stored or merged.limit(0)).withColumn("copies", -F.col("copies"))
+                self._count(merged.unionByName(taken_back), batch_id)
+            return merged
+
+        self._encounters.revise(load, merge, {"batch": batch_id})
+
+    def _count(self, changed_rows: DataFrame, batch_id: int) -> None:
+        changes = materialize(patient_changes(with_grades(changed_rows, self.study.config.school_years)))
+        counted = self._patients.lookup(changes) or changes.limit(0).selectExpr("patient_id", "grade", "0L AS counted")
+        changes = changes.join(counted.withColumnRenamed("counted", "before"), ["patient_id", "grade"], "left")
+        changes = materialize(changes.fillna({"before": 0}))
         if batch_id > self.report.notes.get("batch", -1):
-            self.report.replace(self._revised_report(stored, merged), {"batch": batch_id})
-        self._encounters.upsert(merged, {"batch": batch_id}, replacing=stored)
-
-    def _revised_report(self, stored: DataFrame | None, merged: DataFrame) -> DataFrame:
-        years = self.study.config.school_years
-        if stored is None:
-            return rates_by_grade(with_grades(merged, years), self.study.grade_denominators)
-        changes = merged.unionByName(stored.withColumn("copies", -F.col("copies")))
-        counted = with_grades(self._encounters.read(), years)
-        return revised_rates_by_grade(self.report.read(), counted, with_grades(changes, years))
+            report = self.report.read() if self.report.exists else self.study.grade_denominators
+            self.report.replace(revised_rates_by_grade(report, changes), {"batch": batch_id})
+        counts = changes.selectExpr("patient_id", "grade", "before + encounters AS counted")
+        self._patients.revise(changes, lambda _: counts, {"batch": batch_id})

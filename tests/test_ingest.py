@@ -8,14 +8,17 @@ import random
 import re
 import zipfile
 from collections import defaultdict
+from dataclasses import replace
 from datetime import datetime
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow.parquet as pq
 
-from cohortlab.plans import ingest
+from cohortlab.config import DEFAULTS
+from cohortlab.plans import full_run, ingest
+from cohortlab.plans.study import Study
 from cohortlab.storage.outputs import Outputs
-from tests.support import assert_same_rows, sorted_rows, write_sources
+from tests.support import assert_same_rows, defined_result, sorted_rows, write_sources
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -192,6 +195,67 @@ def test_the_latest_roster_entry_wins_even_if_it_is_applied_first(spark, tmp_pat
     assert_same_rows(quarantined, [("roster/a.xlsx", 5, "no_patient_id")])
 
 
+def test_a_nested_drop_folder_keeps_every_file_under_its_own_path(spark, tmp_path):
+    paths, drop = ["schools/a.txt", "schools/2024/a.txt", "schools/old é/schools/a.txt"], tmp_path / "drop 1"
+    for path in paths:
+        (drop / path).parent.mkdir(parents=True, exist_ok=True)
+        (drop / path).write_text("type;school\nMagnet;Oak\n")
+    layout = replace(DEFAULTS, school_list_separator=";", school_list_columns=(2, 1))
+    rows = ingest.school_list_ingest(spark, tmp_path, config=layout, drop_dir=f"{drop}/")
+    assert_same_rows(rows, [(path, 1, "Oak", "Magnet") for path in paths])
+
+
+def test_the_latest_copy_of_a_workbook_decides_its_rows_and_its_quarantine_entry(spark, tmp_path):
+    def book(school: str, sheet: str = "fy24") -> bytes:
+        return workbook({sheet: [["header"], [school, "Metro"]]})
+
+    drops = [
+        (2, {"a": book("A"), "b": book("B"), "c": b"damaged", "d": b"damaged"}),
+        (3, {"a": book("A", "renamed"), "d": book("D"), "e": b"damaged"}),
+        (1, {"a": book("Stale"), "b": b"damaged", "c": book("Stale")}),
+    ]
+    layout = replace(DEFAULTS, enrollment_sheet="fy24", enrollment_columns=(2, 1, 3))
+    for month, books in drops:
+        files = {f"{kind}/{name}.xlsx": data for name, data in books.items() for kind in ("enrollment", "roster")}
+        folder = submit(tmp_path / str(month), files, datetime(2024, month, 1))
+        rows = ingest.enrollment_workbook_ingest(spark, folder, config=layout, output_dir=tmp_path)
+        ingest.roster_workbook_upsert(spark, folder, output_dir=tmp_path)
+    assert_same_rows(rows.select("district", "school"), [("Metro", "B"), ("Metro", "D")])
+    for kind, names in (("enrollment", "ace"), ("roster", "ce")):
+        quarantined = Outputs(spark, tmp_path).quarantine(f"{kind}_workbooks").read().select("file_path")
+        assert_same_rows(quarantined, [(f"{kind}/{name}.xlsx",) for name in names])
+
+
+def test_the_study_runs_from_the_submitted_files(spark, small_dir, tmp_path):
+    sent = dict(sorted_rows(pq.read_table(f"{small_dir}/source_files.parquet").select([0, 1])))
+
+    def latest(rows, *keys: str) -> list[dict]:
+        ordered = sorted(rows.dropna(subset=keys).collect(), key=lambda row: (sent[row[0]], *row[:2]))
+        return list({tuple(row[key] for key in keys): row.asDict() for row in ordered}.values())
+
+    enrollment = latest(ingest.enrollment_workbook_ingest(spark, small_dir), "district", "school")
+    roster = ingest.roster_workbook_upsert(spark, small_dir).where("file_path IS NOT NULL")
+    as_tables = write_sources(
+        tmp_path / "in",
+        small_dir,
+        roster=roster.drop("file_path").toArrow(),
+        enrollment=[{name: "< 10" if x is None else str(x) for name, x in row.items()} for row in enrollment],
+        school_types=latest(ingest.school_list_ingest(spark, small_dir), "school"),
+    )
+    both = full_run.submitted_files_study_run(spark, small_dir, output_dir=tmp_path)
+    for report in ("grade", "stratum"):
+        expected = defined_result(as_tables, f"{report}_rate_report")
+        columns = [name for name in expected.column_names if name in both.columns]
+        assert_same_rows(both.where(both.report == report).select(columns), expected.select(columns))
+        assert expected.num_rows
+    assert not Outputs(spark, tmp_path).quarantine("submitted_roster").read().isEmpty()
+    assert full_run.StudyRun.from_submissions(Study(spark, small_dir, output_dir=tmp_path)).build() == []
+
+    study = Study(spark, small_dir, replace(DEFAULTS, enrollment_sheet="none"), tmp_path)
+    assert full_run.StudyRun.from_submissions(study).build(through="student_slots") == ["student_slots"]
+    assert study.sources["enrollment"].isEmpty()
+
+
 def cells_by_pattern(content: bytes) -> list[tuple]:
     """A second, naive reading of a workbook with regular expressions, good enough for the sample's plain XML."""
 

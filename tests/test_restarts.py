@@ -1,29 +1,36 @@
 """Jobs that are stopped, started again or given more data end with the rows of an unbroken run."""
 
 import random
+import re
+from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from cohortlab.catalog import JOBS
 from cohortlab.config import DEFAULTS
-from cohortlab.operators.incremental import current_visits
 from cohortlab.plans import maintenance
 from cohortlab.plans.full_run import OUTPUTS, StudyRun
+from cohortlab.plans.roster_refresh import RosterRefresh
 from cohortlab.plans.study import Study
 from cohortlab.sources.schemas import SCHEMAS
-from cohortlab.sources.tables import SchemaError
+from cohortlab.sources.tables import SchemaError, Sources
 from cohortlab.storage.files import Folder
-from cohortlab.storage.outputs import Outputs
-from tests.support import assert_same_rows, defined_result, write_sources
+from cohortlab.storage.intake import ChangedSourceError
+from cohortlab.storage.outputs import ChangedConditionsError, Outputs
+from cohortlab.streaming.feeds import catch_up, read_feed
+from cohortlab.streaming.live_episodes import LiveEpisodes
+from tests.support import assert_same_rows, defined_result, recorded_plans, session_settings, sorted_rows, write_sources
 
 FEEDS = ("visits", "stays")
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
 @contextmanager
@@ -56,7 +63,7 @@ def landing(tiny_dir, tmp_path) -> Path:
     return folder
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAMS)
 def test_streams_resume_with_rows_in_any_order(spark, tiny_dir, landing, tmp_path, name):
     def land(part: int) -> None:
         for feed in FEEDS:
@@ -70,14 +77,69 @@ def test_streams_resume_with_rows_in_any_order(spark, tiny_dir, landing, tmp_pat
     land(0)
     run()
     land(1)
-    # The match stream commits through Spark's own file sink. The grade report has two commits in a batch.
-    for _ in range({"stream_visit_stay_match": 0, "stream_grade_rates": 2}.get(name, 1)):
+    # The match stream commits through Spark's own file sink. The grade report has three commits in a batch.
+    for _ in range({"stream_visit_stay_match": 0, "stream_grade_rates": 3}.get(name, 1)):
         with power_cut(commit=1, after=True):
             run()
     for _ in range(2):
         assert_same_rows(run(), defined_result(tiny_dir, name))
 
 
+@pytest.mark.parametrize("name", [*STREAMS, "encounter_merge_incremental"])
+def test_a_single_file_may_grow_but_not_shrink(spark, tiny_dir, tmp_path, name):
+    folder = write_sources(tmp_path / "in", tiny_dir)
+
+    def run(share: int):
+        for feed in FEEDS:
+            pq.write_table(pq.read_table(f"{tiny_dir}/{feed}.parquet")[::share], f"{folder}/{feed}.parquet")
+        options = {"batches": 1} if name in STREAMS else {"load_dates": ()}
+        return JOBS[name](spark, folder, output_dir=tmp_path, **options)
+
+    run(share=2)
+    assert_same_rows(run(share=1), defined_result(tiny_dir, name))
+    with pytest.raises(ChangedSourceError):
+        run(share=2)
+    with pytest.raises(ChangedConditionsError, match="code_prefixes"):
+        JOBS[name](spark, folder, output_dir=tmp_path, config=replace(DEFAULTS, code_prefixes=("F32",)))
+
+
+def test_a_batch_is_bounded_in_bytes(spark, tiny_dir, tmp_path):
+    for name, batch_bytes, batches in (("roomy", 1 << 30, 2), ("tight", 1, 8)):
+        outputs = Outputs(spark, tmp_path / name)
+        feed = read_feed(Sources(spark, tiny_dir), "stays", outputs, 2, batch_bytes)
+        catch_up(spark, feed.writeStream.format("noop"), outputs.progress("feed"))
+        assert len(list(Path(outputs.progress("feed"), "commits").glob("[0-9]*"))) == batches
+
+
+def test_a_late_visit_unites_two_episodes_and_older_ones_are_not_read(spark, tmp_path):
+    live = LiveEpisodes(Outputs(spark, tmp_path), gap_hours=168)
+
+    def day(number: int) -> datetime:
+        return datetime(2020, 1, 1) + timedelta(days=number)
+
+    def arrive(batch_id: int, visits: list[tuple[int, int]]) -> None:
+        rows = [("9999999999", encounter_id, day(number)) for encounter_id, number in visits]
+        batch = spark.createDataFrame(rows, "record_no string, encounter_id long, arrived_at timestamp_ntz")
+        live.apply(batch, batch_id)
+
+    def recent() -> DataFrame:
+        return live.read().where("encounters > 1").drop("record_no")
+
+    # Encounter 1 is reported again two weeks later, so it lies in both episodes but counts once in their union.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        arrive(0, [(1, 0), (2, 7), (2, 7), (1, 21), (3, 22), *((-month, -30 * month) for month in range(1, 80))])
+    assert_same_rows(recent(), [(day(0), day(7), 2), (day(21), day(22), 2)])
+
+    oldest = min((tmp_path / "care_episodes").rglob("part-*.parquet"))
+    content = oldest.read_bytes()
+    oldest.write_bytes(b"")
+    for _ in range(2):
+        arrive(1, [(4, 14), (2, 25), (3, 23)])
+    oldest.write_bytes(content)
+    assert_same_rows(recent(), [(day(0), day(25), 4)])
+    assert live.read().count() == 80
+
+
 @pytest.mark.parametrize(
     ("name", "options"),
     [
@@ -85,35 +147,51 @@ def test_streams_resume_with_rows_in_any_order(spark, tiny_dir, landing, tmp_pat
         ("encounter_merge_incremental", {"load_dates": [date(2020, 6, 3), date(2023, 2, 7)]}),
     ],
 )
-def test_loads_resume_and_pick_up_later_rows(spark, tiny_dir, landing, tmp_path, name, options):
-    def land(part: str, condition) -> None:
+def test_loads_resume_and_may_land_newest_first_or_by_halves(spark, tiny_dir, landing, tmp_path, name, options):
+    def land(part: str, condition, share: slice = slice(None)) -> None:
         for feed in FEEDS:
             rows = pq.read_table(f"{tiny_dir}/{feed}.parquet").filter(condition)
-            pq.write_table(rows, landing / f"{feed}.parquet" / f"{part}.parquet")
+            pq.write_table(rows[share], landing / f"{feed}.parquet" / f"{part}.parquet")
 
     def run():
         return JOBS[name](spark, landing, output_dir=tmp_path, **options)
 
     early = pc.field("loaded_at") < datetime(2022, 3, 15)
+    land("late", ~early, slice(0, None, 2))
+    for commit, after in ((2, False), (3, False), (1, True)):
+        with power_cut(commit, after):
+            run()
     land("early", early)
-    with power_cut(commit=2):
-        run()
-    with power_cut(commit=1, after=True):
-        run()
-    land("late", ~early)
+    land("rest of late", ~early, slice(1, None, 2))
     for _ in range(2):
         assert_same_rows(run(), defined_result(tiny_dir, name))
-    land("backdated", early)
-    with pytest.raises(maintenance.ChangedLoadError):
-        run()
+    if name == "visit_version_upsert":
+        land("early again", early)
+        assert_same_rows(run(), defined_result(tiny_dir, name))
+
+
+def test_the_source_is_scanned_once_however_many_loads_it_holds(spark, tiny_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}), recorded_plans(spark) as plans:
+        maintenance.visit_version_upsert(spark, tiny_dir)
+    assert len(re.findall("FileScan parquet.*visits.parquet", "".join(plans))) == 1
 
 
-def test_visit_batches_may_be_repeated_and_applied_in_any_order(spark, tiny_dir, tmp_path):
-    visits, table = Study(spark, tiny_dir).sources["visits"], Outputs(spark, tmp_path).table("t", ["encounter_id"])
-    for batch in (2, 0, 2, 1):
-        load = visits.where(f"pmod(hash(loaded_at, codes), 3) = {batch}")
-        table.upsert(current_visits(load, table.lookup(load)))
-    assert_same_rows(table.read(), defined_result(tiny_dir, "visit_version_upsert"))
+def test_a_new_roster_changes_the_stored_encounters_wholly_or_not_at_all(spark, small_dir, tmp_path):
+    roster = JOBS["roster_workbook_upsert"](spark, small_dir).drop("file_path").toArrow()
+    folders = small_dir, write_sources(tmp_path / "in", small_dir, roster=roster)
+    before, after = (Counter(sorted_rows(defined_result(folder, "hospital_encounters"))) for folder in folders)
+    changes = [(*row, before[row], after[row]) for row in before | after if before[row] != after[row]]
+    assert changes
+
+    refresh = RosterRefresh(Study(spark, small_dir, output_dir=tmp_path))
+    with power_cut(commit=3):
+        refresh.apply(spark.createDataFrame(roster))
+    assert_same_rows(refresh.encounters.read(), before.elements())
+    assert refresh.changes.isEmpty()
+    for _ in range(2):
+        assert_same_rows(maintenance.roster_change_refresh(spark, small_dir, output_dir=tmp_path), changes)
+        assert_same_rows(refresh.encounters.read(), after.elements())
+        assert refresh.encounters.notes == {"roster": 1}
 
 
 def test_the_geocode_cache_survives_a_stop_and_keeps_its_hits(spark, tiny_dir, tmp_path):

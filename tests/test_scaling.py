@@ -8,11 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlab.catalog import JOBS
-from cohortlab.operators import skew
+from cohortlab.operators import seating, skew
 from cohortlab.operators.components import connected_components
 from cohortlab.operators.encounters import HotKeys
 from cohortlab.operators.expansion import count_copies, expand_range, repeat_copies
-from cohortlab.operators.joins import broadcast_if_few, broadcast_if_small, natural_join, shuffled_lookup
+from cohortlab.operators.joins import broadcast_if_few, broadcast_if_small, natural_join
 from cohortlab.operators.ranking import number_within
 from cohortlab.plans.study import Study
 from tests.support import assert_same_rows, defined_result, physical_plan, session_settings
@@ -76,8 +76,6 @@ def test_join_strategies_depend_on_checked_sizes(spark):
         assert "Broadcast" not in strategy(broadcast_if_small(spark.range(100), max_bytes=10))
         assert "BroadcastHashJoin" in strategy(broadcast_if_few(spark.range(100)))
         assert "Broadcast" not in strategy(broadcast_if_few(spark.range(100), max_rows=99))
-    assert "ShuffledHashJoin" in strategy(shuffled_lookup(spark.range(100)))
-    assert "SortMergeJoin" in strategy(shuffled_lookup(spark.range(10**12)))
 
 
 def test_hot_values_are_found_from_a_sample(spark):
@@ -150,6 +148,18 @@ def test_naming_hot_keys_changes_no_result(spark, tiny_dir, monkeypatch, name):
     assert_same_rows(JOBS[name](spark, tiny_dir), defined_result(tiny_dir, name))
 
 
+@pytest.mark.parametrize("name", ["patient_rows", "district_grade_rates"])
+def test_hot_keys_found_in_the_data_are_salted_and_change_no_result(spark, small_dir, monkeypatch, name):
+    for limit, value in {"ONE_TASK_BYTES": 0, "HOT_ROWS": 60, "MAX_SAMPLE_FRACTION": 0.5}.items():
+        monkeypatch.setattr(skew, limit, value)
+    monkeypatch.setattr(seating, "BROADCAST_ROWS", 0)
+    study = Study(spark, small_dir)
+    assert "9999999999" in study.hot_keys.chart_key and study.hot_streets["street_norm"]
+    result = JOBS[name](spark, small_dir)
+    assert "_salt" in physical_plan(result)
+    assert_same_rows(result, defined_result(small_dir, name))
+
+
 def test_the_encounter_plan_scans_each_source_once_and_only_what_it_needs(spark, tiny_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         plan = physical_plan(Study(spark, tiny_dir).graded_encounters.select("grade", "patient_id", "copies"))

@@ -4,34 +4,52 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.operators.enrollment import with_canonical_school
 from cohortlab.sources.rules import SiteRules
 from cohortlab.sources.tables import SchemaError, Sources
-from cohortlab.storage import table as table_module
 from cohortlab.storage.files import Folder
 from cohortlab.storage.scratch import scratch_folder
-from cohortlab.storage.table import CsvExport, StoredTable
-from tests.support import assert_same_rows, write_sources
+from cohortlab.storage.table import CsvExport, KeyedTable, StoredTable
+from tests.support import assert_same_rows, physical_plan, session_settings, write_sources
+from tests.test_small_district import rule
 
 SCHEMA = "key string, value int"
-
-
-@pytest.mark.parametrize("look_up_first", [False, True])
-def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, monkeypatch, look_up_first):
-    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
-    table, expected = StoredTable(spark, tmp_path, ["key"]), []
-    loads = [[("a", 1), ("a", 2), (None, 1)], [("b", 1)], [("a", 3), (None, 2), (None, 2)], [], [("b", 2)], [("b", 3)]]
-    for number, load in enumerate(loads):
-        rows = spark.createDataFrame(load, SCHEMA)
-        table.upsert(rows, {"load": number}, replacing=table.lookup(rows) if look_up_first else None)
-        expected = [row for row in expected if row[0] not in dict(load)] + load
-        assert_same_rows(StoredTable(spark, tmp_path).read(), expected)
-        assert table.notes == {"load": number}
-        assert (len(table.folders) == 1) == (number in (0, 3))
-    assert_same_rows(table.lookup(spark.createDataFrame([(None, 0), ("z", 0)], SCHEMA)), [(None, 2), (None, 2)])
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@pytest.mark.parametrize("settings", [{}, MANY_FILES])
+def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, settings):
+    table, expected = KeyedTable(spark, tmp_path, ["key"]), []
+    loads = [[], [("é", 1), ("é", 2), ("b", 1)], [("a", 1), (None, 1)], [("é", 3), (None, 2), (None, 2)]]
+    loads += [[], [("c", 2)]]
+    with session_settings(spark, settings):
+        for number, load in enumerate(loads):
+            table.upsert(spark.createDataFrame(load, SCHEMA), {"load": number})
+            expected = [row for row in expected if row[0] not in dict(load)] + load
+            assert_same_rows(StoredTable(spark, tmp_path).read(), expected)
+            assert table.notes == {"load": number}
+    named = spark.createDataFrame([(None, 0), ("b", 0), ("z", 0)], SCHEMA)
+    assert_same_rows(table.lookup(named), [(None, 2), (None, 2), ("b", 1)])
+    assert_same_rows(table.upsert(named.limit(0), removing=named).read(), [("a", 1), ("c", 2), ("é", 3)])
+
+
+def test_a_small_load_reads_and_rewrites_only_its_key_ranges(spark, tmp_path):
+    with session_settings(spark, MANY_FILES):
+        table = KeyedTable(spark, tmp_path, ["id"]).replace(spark.range(80_000).withColumn("value", F.lit(0)))
+    before = set(table.read().inputFiles())
+    load = spark.createDataFrame([(5, 1), (79_999, 1), (90_000, 1)], "id long, value int")
+    touched = set(table.lookup(load).inputFiles())
+    assert (len(before), len(touched)) == (8, 2)
+
+    after = table.upsert(load).read()
+    assert before - set(after.inputFiles()) == touched and len(after.inputFiles()) == 8
+    assert "Exchange" not in physical_plan(after) and after.count() == 80_001
+    assert_same_rows(after.where("value = 1"), load)
+    assert table.lookup(spark.range(0, 100_000, 1_000)).count() == 81
 
 
 def test_a_failed_write_leaves_the_table_and_its_notes_as_they_were(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, ["key"]).replace(spark.createDataFrame([("a", 1)], SCHEMA), {"load": 1})
+    table = KeyedTable(spark, tmp_path, ["key"]).replace(spark.createDataFrame([("a", 1)], SCHEMA), {"load": 1})
     failing = spark.range(100).selectExpr("'a' AS key", "if(id = 99, raise_error('power cut'), 2) AS value")
     with pytest.raises(Exception, match="power cut"):
         table.upsert(failing, {"load": 2})
@@ -51,9 +69,9 @@ def test_misuse_of_a_table_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()
     with pytest.raises(ValueError, match="keys"):
-        StoredTable(spark, tmp_path).upsert(spark.range(1))
+        KeyedTable(spark, tmp_path, [])
     with pytest.raises(ValueError, match="columns"):
-        StoredTable(spark, tmp_path, ["id"]).upsert(spark.range(1)).upsert(spark.range(1).withColumn("more", F.lit(1)))
+        KeyedTable(spark, tmp_path, ["id"]).upsert(spark.range(1)).upsert(spark.range(1).withColumn("more", F.lit(1)))
 
 
 def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
@@ -98,6 +116,8 @@ def test_a_table_from_elsewhere_is_checked_too(spark, tiny_dir):
         sources["roster"] = sources["school_types"]
 
 
-def test_an_oversized_rule_table_is_refused(spark, tiny_dir):
-    with pytest.raises(ValueError, match="more than 10 rows"):
-        SiteRules.from_table(Sources(spark, tiny_dir)["site_rules"], max_rules=10)
+def test_long_alias_lists_are_applied_whole(spark, tmp_path):
+    aliases = [rule(-number, "school_alias", f"Name {number % 20_000}", f"Alias {number}") for number in range(20_001)]
+    rules = SiteRules.from_table(Sources(spark, write_sources(tmp_path, site_rules=aliases))["site_rules"])
+    schools = spark.createDataFrame([("Name 0",), ("Name 19999",), ("Oak",), (None,)], "school string")
+    assert_same_rows(with_canonical_school(schools, rules), [("Alias 20000",), ("Alias 19999",), ("Oak",), (None,)])
