@@ -15,20 +15,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.batches import add_columns, offsets_of, raw_bytes, text_of
-from cohortlab.llm.learning import bounded_sample, minimize, sigmoid
+from cohortlab.llm.learning import minimize, sigmoid
 from cohortlab.llm.words import Words
-from cohortlab.storage.scratch import materialize
 
-SAMPLE_SIZE = 20_000
 WINDOW_WORDS = 128
-RIDGE = 2e-4
+LEVELS = 6
+RANKING_RIDGE = 2e-4
+RIDGE = 4e-6
+PRIOR_ERROR_RATE = 0.1
 # The width of the rounded corner of max(0, risk), which keeps the objective smooth.
 CORNER = 0.005
-SCORE_STEPS = 20
 
 PROSE_MARKS = ".,;:'\"()-?"
 IS_SYMBOL = np.array([chr(byte) in string.punctuation and chr(byte) not in PROSE_MARKS for byte in range(256)])
@@ -86,10 +86,6 @@ class QualityModel:
     weights: np.ndarray
     prior: float = 1.0
 
-    def _logit(self, features: str) -> Column:
-        terms = (F.col(features)[index] * float(weight) for index, weight in enumerate(self.weights[:-1]))
-        return sum(terms, F.lit(float(self.weights[-1])))
-
     def score(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """Add or replace ``score``, from 0 for junk to 1 for text like the trusted documents, judging whole texts.
 
@@ -104,75 +100,77 @@ class QualityModel:
         return add_columns(documents, scores, "score double", text_of(text_col))
 
 
-def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    features = pc.list_flatten(bounded_sample(rows.drop("trusted"), size).toArrow()["features"]).to_numpy()
-    return np.insert(features.astype(float).reshape(-1, N_FEATURES), N_FEATURES, 1, axis=1)
+@dataclass(frozen=True)
+class Cells:
+    """The whole corpus on a grid. Per cell: its mean ``features`` and a 1, its ``trusted`` and all its documents."""
 
+    features: np.ndarray
+    trusted: np.ndarray
+    corpus: np.ndarray
 
-def _ridge(weights: np.ndarray, strength: float) -> tuple[float, np.ndarray]:
-    return strength * weights @ weights / 2, strength * weights
+    def mean(self, counts: np.ndarray, values: np.ndarray, slopes: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean over these documents of a function of the score, and its gradient in the weights."""
+        shares = counts / counts.sum()
+        return shares @ values, (shares * slopes) @ self.features
 
 
-def _tell_apart(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+def _tell_apart(cells: Cells) -> np.ndarray:
     """Logistic regression of trusted text against the corpus, both with equal weight."""
 
     def loss(weights: np.ndarray):
-        ours, theirs, (penalty, pull) = trusted @ weights, corpus @ weights, _ridge(weights, RIDGE)
-        gradient = sigmoid(theirs) @ corpus / len(corpus) - sigmoid(-ours) @ trusted / len(trusted)
-        return np.logaddexp(0, -ours).mean() + np.logaddexp(0, theirs).mean() + penalty, gradient + pull
+        logits = cells.features @ weights
+        ours, our_slope = cells.mean(cells.trusted, np.logaddexp(0, -logits), -sigmoid(-logits))
+        theirs, their_slope = cells.mean(cells.corpus, np.logaddexp(0, logits), sigmoid(logits))
+        return ours + theirs + RANKING_RIDGE * weights @ weights / 2, our_slope + their_slope + RANKING_RIDGE * weights
 
-    return minimize(loss, np.zeros(corpus.shape[1]))
+    return minimize(loss, np.zeros(N_FEATURES + 1))
 
 
-def estimate_prior(rows: DataFrame, ranking: QualityModel) -> float:
-    """The share of good text among all ``rows``, from a histogram of how much they resemble the trusted ones."""
-    step = F.floor(F.least(F.greatest(ranking._logit("features"), F.lit(-20)), F.lit(20)) * SCORE_STEPS)
-    cells = rows.groupBy(step).agg(F.count_if("trusted"), F.count("*")).collect()
-    _, trusted, corpus = np.cumsum(sorted(cells, reverse=True), axis=0).T
-    doubt = sum(math.sqrt(math.log(40) / (2 * counts[-1])) for counts in (trusted, corpus))
-    trusted, corpus = (counts[trusted > 0] / counts[-1] for counts in (trusted, corpus))
+def estimate_prior(cells: Cells, ranking: np.ndarray) -> float:
+    """The share of good text, from the top of the ranking on which its upper confidence bound is least."""
+    order = np.argsort(-cells.features @ ranking, kind="stable")
+    trusted, corpus = np.cumsum(cells.trusted[order]), np.cumsum(cells.corpus[order])
+    doubt = sum(math.sqrt(math.log(4 / PRIOR_ERROR_RATE) / (2 * counts[-1])) for counts in (trusted, corpus))
+    trusted, corpus = [counts[trusted > 0] / counts[-1] for counts in (trusted, corpus)]
     best = np.argmin((corpus + doubt) / trusted)
     return min(float(corpus[best] / trusted[best]), 1.0)
 
 
-def non_negative_risk(weights: np.ndarray, trusted: np.ndarray, corpus: np.ndarray, prior: float):
+def non_negative_risk(weights: np.ndarray, cells: Cells, prior: float) -> tuple[float, np.ndarray]:
     """The risk under the sigmoid loss, and its gradient."""
+    scores = sigmoid(cells.features @ weights)
+    good, good_slope = cells.mean(cells.trusted, scores, scores * (1 - scores))
+    every, every_slope = cells.mean(cells.corpus, scores, scores * (1 - scores))
+    junk, junk_slope = every - prior * good, every_slope - prior * good_slope
+    value = prior * (1 - good) + CORNER * np.logaddexp(0, junk / CORNER) + RIDGE * weights @ weights / 2
+    return value, sigmoid(junk / CORNER) * junk_slope - prior * good_slope + RIDGE * weights
 
-    def accepted(features: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(features @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ features / len(features)
 
-    (good, good_slope), (every, every_slope) = accepted(trusted), accepted(corpus)
-    junk, junk_slope = every - prior * good, every_slope - prior * good_slope
-    penalty, pull = _ridge(weights, RIDGE / 50)
-    value = prior * (1 - good) + CORNER * np.logaddexp(0, junk / CORNER) + penalty
-    return value, sigmoid(junk / CORNER) * junk_slope - prior * good_slope + pull
+def _cells(rows: DataFrame) -> Cells:
+    """Add up rows of ``features`` and ``trusted`` by the level of each sign, with finer levels near zero."""
+    levels = (f"floor({LEVELS} * sqrt((features[{i}] + features[{i + 1}]) / 2))" for i in range(0, N_FEATURES, 2))
+    # Whole numbers add up to the same sum in any order, so the model doesn't depend on the partitioning.
+    means = (f"sum(floor(1e6 * features[{i}])) / 1e6 / count(*)" for i in range(N_FEATURES))
+    grid = rows.groupBy(*map(F.expr, levels)).agg(*map(F.expr, (*means, "1", "count_if(trusted)", "count(*)")))
+    table = np.array(sorted(grid.collect()), float).reshape(-1, len(grid.columns))
+    return Cells(table[:, len(SIGNS) : -2], table[:, -2], table[:, -1])
 
 
 def fit_quality(
-    documents: DataFrame,
-    trusted: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    *,
-    sample_size: int = SAMPLE_SIZE,
+    documents: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> QualityModel:
     """Learn from the documents whose ids are in ``trusted``, taking all ``documents`` as unlabelled.
 
-    The weights are fitted on at most ``sample_size`` trusted and as many unlabelled texts, and the prior on all.
+    Nothing is sampled: every document enters the risk through its cell, of which there are at most 6 ** 7.
     Copies count once, and wordless texts not at all. With nothing trusted, every text with words scores 0.5.
     """
     texts = documents.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).where(r"text RLIKE '\\S'")
     rows = add_columns(texts, lambda column: [list(text_features(column))], "features array<double>", "text")
-    rows = rows.select("id", F.xxhash64("text").alias("digest"), F.col("features").cast("array<float>"))
     marks = trusted.select(F.col(id_col).alias("id"), F.lit(True).alias("trusted")).distinct()
-    rows = rows.join(marks, "id", "left").groupBy("digest", "features").agg((F.count("trusted") > 0).alias("trusted"))
-    rows = materialize(rows)
-
-    positives, corpus = _sample(rows.where("trusted"), sample_size), _sample(rows, sample_size)
-    if not len(positives) or not len(corpus):
+    marked = rows.select("id", F.xxhash64("text").alias("digest"), "features").join(marks, "id", "left")
+    cells = _cells(marked.groupBy("digest", "features").agg((F.count("trusted") > 0).alias("trusted")))
+    if not cells.trusted.any():
         return QualityModel(np.zeros(N_FEATURES + 1))
-    ranking = QualityModel(_tell_apart(positives, corpus))
-    prior = estimate_prior(rows, ranking)
-    weights = minimize(lambda point: non_negative_risk(point, positives, corpus, prior), ranking.weights)
-    return QualityModel(weights, prior)
+    ranking = _tell_apart(cells)
+    prior = estimate_prior(cells, ranking)
+    return QualityModel(minimize(lambda weights: non_negative_risk(weights, cells, prior), ranking), prior)

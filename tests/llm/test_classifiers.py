@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from cohortlab.llm.quality import fit_quality, non_negative_risk
+from cohortlab.llm.quality import Cells, fit_quality, non_negative_risk
 from cohortlab.llm.toxicity import fit_toxicity, maximal_segments
 from tests.llm.corpus import documents, prose
 
@@ -54,7 +54,7 @@ def test_quality_and_its_prior_are_learned_without_a_bad_example(spark, good_sha
     good = round(900 * good_share)
     texts = [*map(prose, range(good)), *map(junk, range(good, 900)), *[junk(1)] * 450, None, ""]
     trusted = spark.createDataFrame([(id_,) for id_ in [*range(0, good, 3), 0, None, 10**6]], "doc_id long")
-    model = fit_quality(documents(spark, texts), trusted, sample_size=700)
+    model = fit_quality(documents(spark, texts), trusted)
     assert model.prior == pytest.approx(good_share, abs=0.06)
 
     fine = [*map(prose, range(1000, 1050)), "Short.", prose(1, 3_000), (None, prose(2)), (None, prose(2))]
@@ -64,10 +64,10 @@ def test_quality_and_its_prior_are_learned_without_a_bad_example(spark, good_sha
 
 
 def test_the_risk_never_goes_negative_and_has_the_right_gradient():
-    trusted, corpus = np.array([[1.0, 1], [2, 1]]), np.array([[-1.0, 1], [-2, 1], [1, 1]])
-    assert non_negative_risk(np.array([9.0, 0]), trusted, corpus, 0.9)[0] >= 0
+    cells = Cells(np.array([[2.0, 1], [1, 1], [-1, 1], [-2, 1]]), np.array([1, 1, 0, 0]), np.array([1, 1, 2, 2]))
+    assert non_negative_risk(np.array([9.0, 0]), cells, 0.9)[0] >= 0
     point, step = np.array([0.7, -0.2]), np.array([1e-6, 2e-6])
-    (low, gradient), (high, _) = (non_negative_risk(at, trusted, corpus, 0.4) for at in (point, point + step))
+    (low, gradient), (high, _) = (non_negative_risk(at, cells, 0.4) for at in (point, point + step))
     assert high - low == pytest.approx(gradient @ step, rel=1e-3)
 
 
