@@ -10,13 +10,14 @@ on the boxes alone, and tasks go on inside the surviving pairs of blocks. The re
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.batches import add_columns, strings
+from cohortlab.llm.batches import add_columns, map_batches, strings
 from cohortlab.llm.groups import Groups
 from cohortlab.operators.components import connected_components
 from cohortlab.operators.skew import task_count
@@ -26,6 +27,7 @@ BLOCK_VALUES = 1 << 18
 LEAF_VECTORS = 256
 FAN_OUT_BITS = 4
 ROUNDING = 1e-7
+MEMBER = ["id", "copies", "point", "vector"]
 
 
 def _unit_rows(vectors: pa.Array, length: int) -> np.ndarray:
@@ -71,23 +73,34 @@ def _sorted_blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float, block_v
         points = _unit_rows(column, len(axes)) @ axes
         return list(points), list(np.floor(points / epsilon).astype(np.int64))
 
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lengths, points = batch["length"].to_numpy(), np.stack(strings(batch["point"]))
+        groups = np.stack([batch["space"].dictionary_encode().indices.to_numpy(), lengths])
+        starts = []
+        for start, end in pairwise([*np.flatnonzero(np.diff(groups, prepend=-1).any(axis=0)), len(batch)]):
+            count = min(end - start, math.ceil((end - start) * lengths[start] / block_values))
+            starts.extend(start + np.arange(count) * (end - start) // count)
+        members = pa.ListArray.from_arrays([*starts, len(batch)], batch.select(MEMBER).to_struct_array())
+        box = (list(extreme.reduceat(points, starts)) for extreme in (np.minimum, np.maximum))
+        return pa.record_batch([batch["space"].take(starts), lengths[starts], members, *box], names=schema.names)
+
     order = ("space", "length", "cell", "point", "id")
     placed = add_columns(vectors, project, "point array<double>, cell array<long>", "vector")
-    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("cell")
+    block = ("space", "length", f"array(struct({', '.join(MEMBER)})) AS members", "point AS low", "point AS high")
+    schema = placed.selectExpr(*block).schema.toNullable()
+    packed = ordered.mapInArrow(lambda batches: map_batches(pack, batches), schema)
     # The checkpoint fixes the numbers, whose upper 31 bits name the range and whose lower 33 count within it.
-    numbered = materialize(ordered.withColumn("number", F.monotonically_increasing_id()))
-    rank, per_block = F.col("number") % (1 << 33), F.greatest(F.floor(block_values / F.col("length")), F.lit(1))
-    stride = 1 + (numbered.agg(F.max(F.floor(rank / per_block))).first()[0] or 0)
-    place = F.shiftright("number", 33) * stride + F.floor(rank / per_block)
-    members = F.sort_array(F.collect_list(F.struct("number", "id", "copies", "point", "vector")))
-    blocks = numbered.groupBy("space", "length", place.alias("place"))
-    return blocks.agg(members.alias("members"), *_box("point", "point", axes.shape[1]))
+    blocks = materialize(packed.withColumn("place", F.monotonically_increasing_id()))
+    rank = F.col("place") % (1 << 33)
+    stride = 1 + (blocks.agg(F.max(rank)).first()[0] or 0)
+    return blocks.withColumn("place", F.shiftright("place", 33) * stride + rank)
 
 
-def _box(low: str, high: str, axes: int) -> list[Column]:
+def _common_box(axes: int) -> list[Column]:
     return [
-        F.array(*(F.min(F.col(low)[axis]) for axis in range(axes))).alias("low"),
-        F.array(*(F.max(F.col(high)[axis]) for axis in range(axes))).alias("high"),
+        F.array(*(F.min(F.col("low")[axis]) for axis in range(axes))).alias("low"),
+        F.array(*(F.max(F.col("high")[axis]) for axis in range(axes))).alias("high"),
     ]
 
 
@@ -99,7 +112,7 @@ def close_blocks(boxes: DataFrame, axes: int, epsilon: float) -> DataFrame:
     pairs = boxes.selectExpr("space", "length", "0L AS a", "0L AS b").distinct()
     for shift in reversed(range(0, max(last.bit_length(), 1), FAN_OUT_BITS)):
         parts = boxes.groupBy("space", "length", F.shiftright("place", shift).alias("part"))
-        parts = parts.agg(*_box("low", "high", axes))
+        parts = parts.agg(*_common_box(axes))
         for side in "ab":
             named = parts.withColumnsRenamed({"low": f"{side}_low", "high": f"{side}_high"})
             split = pairs.join(named.withColumn(side, F.shiftright("part", FAN_OUT_BITS)), ["space", "length", side])
@@ -204,13 +217,13 @@ def vector_duplicates(
         "id IS NOT NULL AND space IS NOT NULL AND exists(vector, x -> x <> 0)"
         " AND forall(vector, x -> abs(x) < double('inf'))"
     )
-    rows = rows.withColumn("digest", F.when(usable, F.unhex(F.md5(F.col("vector").cast("string")))))
+    rows = rows.withColumn("digest", F.when(usable, F.expr("struct(xxhash64(1, vector), xxhash64(2, vector))")))
     copies = Groups(rows, ["space", "digest"], "id")
     classes = copies.summary(id=F.min("id"), copies=F.count("*"), vector=F.first("vector"))
     classes = materialize(classes.where("digest IS NOT NULL").withColumn("length", F.size("vector")))
 
     axes = principal_axes(classes, grid_axes)
-    blocks = materialize(_sorted_blocks(classes.drop("digest", "salt"), axes, epsilon, block_values))
+    blocks = _sorted_blocks(classes.drop("digest", "salt"), axes, epsilon, block_values)
     pairs = close_blocks(materialize(blocks.drop("members")), axes.shape[1], epsilon)
     found = materialize(_tile_links(pairs, blocks, threshold, epsilon))
 
