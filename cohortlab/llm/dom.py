@@ -39,6 +39,8 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
 FURNITURE_HINT, CONTENT_HINT = 1, 2
+# Python refuses to read a number of thousands of digits; eight are enough to lie beyond Unicode.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -171,7 +173,7 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> Page:
     """Leaves have their character references decoded and their white space collapsed. Empty elements are left out."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     while len(builder.stack) > 1:
         builder.close_element()

@@ -19,7 +19,7 @@ STOCK_PHRASES = re.compile(
 PHRASE_CHARS = 200
 NEARNESS_CHARS = 600
 VALUES_PER_TRAIT = 128
-N_TRAITS = 17
+N_TRAITS = 19
 N_FEATURES = N_TRAITS * VALUES_PER_TRAIT
 BEFORE, ABOVE, SAME, CHILD, BELOW, AFTER = range(6)
 
@@ -78,7 +78,10 @@ def _traits(page: Page) -> list[tuple[int, ...]]:
     page_prose = nodes[0].chars - nodes[0].link_chars + 1
     twins = Counter((parent, *_look(node)) for node, parent in zip(nodes, page.parents))
     usual = max((node for node in nodes[densest].children if node.text), key=lambda node: node.chars, default=nodes[0])
+    last_paragraph = max((i for i, parent in enumerate(page.parents) if parent == densest and nodes[i].text), default=0)
     lead = page.parents[headline] if headline != densest else densest
+    while lead > 0 and lead != densest and nodes[lead].chars - nodes[headline].chars < PHRASE_CHARS // 2:
+        lead = page.parents[lead]
     places = (_places(page, anchor) for anchor in (headline, lead, densest, common))
     rows = []
     for index, (by_headline, by_lead, by_densest, by_common) in enumerate(zip(*places)):
@@ -101,7 +104,7 @@ def _traits(page: Page) -> list[tuple[int, ...]]:
                 8 * shape + links,
                 8 * shape + (32 * (node.chars - node.link_chars) // page_prose).bit_length(),
                 8 * min(node.controls, 1) + min(node.leaves.bit_length(), 4),
-                2 * shape + stock,
+                4 * shape + stock * (1 + is_label + (opening.tag in HEADINGS)),
                 16 * role + 8 * bool(node.text) + 4 * (alike > 1) + 2 * is_usual + bool(node.name),
                 0 if node.text else 8 * alike + 4 * (opening.tag in HEADINGS) + 2 * is_label + (opening.tag == "p"),
                 8 * shape + by_headline,
@@ -110,6 +113,8 @@ def _traits(page: Page) -> list[tuple[int, ...]]:
                 8 * role + by_common,
                 8 * (node is nodes[0]) + by_common,
                 8 * links + by_headline,
+                32 * role + 16 * is_usual + 8 * (index > last_paragraph) + by_common if node.children else 7,
+                8 * (node is nodes[densest] or is_usual and bool(node.children)) + by_lead,
                 32 * threaded + 16 * (opening.tag in HEADINGS) + 8 * is_usual + by_densest if node.children else 64,
             )
         )

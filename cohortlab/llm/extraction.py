@@ -24,7 +24,7 @@ from cohortlab.storage.scratch import materialize
 FURNITURE, CONTENT, WRAPPER = STATES = range(3)
 SAMPLE_PAGES = 150
 SAMPLE_PAGE_BYTES = 200_000
-LAYOUT_PAGES = 600
+LAYOUT_PAGES = 900
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,21 @@ class Extractor:
 
 
 def _landmark_labels(page: Page) -> list[bool] | None:
-    """Which blocks lie in the page's one ``article`` and in no furniture; None if the markup leaves a doubt."""
-    inside, articles = [], 0
-    for node, parent in zip(page.nodes, page.parents):
-        within = parent >= 0 and inside[parent]
-        unexplained = node.name or node.controls or node.tag in ("div", "section")
-        if within and (node.tag == "header" or unexplained and not is_furniture(node)):
+    """Which blocks lie in the page's one ``article`` and in no furniture; None if the markup leaves a doubt.
+
+    It does so if the article has parts of unclear purpose, or less prose than the unmarked rest of the page.
+    """
+    inside, furnished, articles, lead = [False], [False], 0, 0
+    for node, parent in zip(page.nodes[1:], page.parents[1:]):
+        furnished.append(furnished[parent] or is_furniture(node))
+        inside.append((inside[parent] or node.tag == "article") and not furnished[-1])
+        unclear = inside[-1] and (node.name or node.controls or node.tag in ("div", "section"))
+        if inside[parent] and (node.tag == "header" or unclear):
             return None
-        articles += node.tag == "article"
-        inside.append((within or node.tag == "article") and not is_furniture(node))
-    return [flag for node, flag in zip(page.nodes, inside) if node.text] if articles == 1 else None
+        articles += inside[-1] and node.tag == "article"
+        if node.text and not furnished[-1]:
+            lead += (node.chars - node.link_chars) * (1 if inside[-1] else -1)
+    return [flag for node, flag in zip(page.nodes, inside) if node.text] if articles == 1 and lead > 0 else None
 
 
 def label_by_landmarks(pages: DataFrame, html_col: str = "html", *, sample_pages: int = SAMPLE_PAGES) -> DataFrame:

@@ -4,7 +4,8 @@ WITH rules (verdict, rule_host, rule_path) AS (
            ('block', 'net', '/es/'), ('block', 'net', '/fr/')
 ), parts AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part,
-           translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, part.path AS path
+           translate(part['host'], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           part['path'] AS path
     FROM pages
 )
 SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,

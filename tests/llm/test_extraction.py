@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cohortlab.llm.dom import parse_page
-from cohortlab.llm.extraction import LAYOUT_PAGES, fit_extractor
+from cohortlab.llm.extraction import LAYOUT_PAGES, fit_extractor, label_by_landmarks
 from cohortlab.llm.page_layouts import ARTICLE_WORD, layout_page
 from cohortlab.llm.tree_crf import Forest, TreeCrf
 from tests.llm.corpus import prose, with_clashes
@@ -68,9 +68,11 @@ def test_held_out_layouts_are_extracted_almost_word_for_word(extractor):
     [
         ("<p> a\n\t<b>b</b>c&nbsp;&amp;amp; &#233;&#x1F600; &lt;i&gt;<br>d &am</p>", ["a bc &amp; é😀 <i> d &am"]),
         ("<script>'</p>'</script><style>p{}</style><!-- x --><![odd[ x ]]>a<svg><text>x</text></svg>b", ["ab"]),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\N{REPLACEMENT CHARACTER}"]),
         ("<ul><li>a<li>b<p>c<li>d</ul></div>e</body>f", ["a", "b", "c", "d", "ef"]),
         ('<p hidden>x<p>a<span style="display: none">x<span>x</span>x</span>b', ["ab"]),
     ],
+    ids=["references", "unseen", "overlong", "unclosed", "hidden"],
 )
 def test_blocks_are_read_as_a_browser_shows_them(html, blocks):
     assert [node.text for node in parse_page(html).nodes if node.text] == blocks
@@ -85,6 +87,17 @@ def test_odd_rows_have_their_defined_results(spark, extractor):
     assert extractor.extract(rows.limit(0)).collect() == []
 
 
+def test_only_unmistakable_markup_labels_a_page(spark):
+    cases = {
+        f"<nav>{MENU}</nav><article><p>{FIRST}<aside>{REMARK}</aside></article>": [False, True, False],
+        f"<div>{STORY}</div><aside><article>{REMARK}</article></aside>": None,
+        f"<div>{STORY}</div><article>Teaser</article>": None,
+        f"<article>{STORY}<div>{REMARK}</div></article>": None,
+    }
+    pages = spark.createDataFrame([(html,) for html in [*cases, None, STORY]], "html string")
+    assert dict(label_by_landmarks(pages).collect()) == cases
+
+
 def test_labelled_pages_teach_the_model(spark):
     def page(seed: int) -> str:
         return f"<article><p>{prose(seed)}</p></article><aside>{prose(-seed - 500)}</aside>"

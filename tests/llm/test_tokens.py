@@ -77,7 +77,7 @@ def test_any_ids_decode_like_the_library(spark, library, tokenizer):
     assert [row.decoded for row in bpe.decode(with_clashes(rows), tokenizer).collect()] == [*expected, "", ""]
 
 
-def test_counts_follow_rounds_of_edits(spark, library, tokenizer):
+def test_counts_follow_edit_after_edit(spark, library, tokenizer):
     chance, rows, expected = random.Random(4), [], []
     for id_ in range(80):
         text = jumble(chance, id_ * 4) if id_ % 2 else prose(id_, id_ * 4)
