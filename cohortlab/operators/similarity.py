@@ -30,6 +30,18 @@ def _deletion_signatures(text: Column, max_edits: int) -> Column:
     return F.array_distinct(F.transform(variants, lambda variant: F.xxhash64(variant)))
 
 
+def _segment_signatures(text: str, max_edits: int) -> Column:
+    """Hashes of a known text's ``max_edits + 1`` segments, or of all that they could be in a text that ``is_wanted``.
+
+    So many edits leave one segment whole, and move it only that far (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+    """
+    shifts = f"sequence(-int(is_wanted) * {max_edits:d}, int(is_wanted) * {max_edits:d})"
+    size = f"int((length({text}) + longer) div {max_edits + 1:d})"
+    segment = f"xxhash64(length({text}) + longer, part, substring({text}, 1 + part * {size} + moved, {size}))"
+    segments = f"flatten(transform(sequence(0, {max_edits:d}), part -> transform({shifts}, moved -> {segment})))"
+    return F.expr(f"array_distinct(flatten(transform({shifts}, longer -> {segments})))")
+
+
 def within_edits(
     wanted: DataFrame,
     known: DataFrame,
@@ -42,7 +54,7 @@ def within_edits(
 
     A block with few texts on either side is compared directly, which costs ``direct_comparisons`` per
     text at most. In a crowded block, texts meet only if deleting characters from both makes them equal;
-    the rare long ones, for which that is too costly, meet if their lengths are close.
+    the rare long ones, for which that is too costly, meet if they have a segment in common.
     """
     texts = materialize(
         wanted.selectExpr(*block, text, "true AS is_wanted")
@@ -55,12 +67,11 @@ def within_edits(
         .agg(F.expr("least(count_if(is_wanted), count_if(NOT is_wanted)) AS smaller_side"))
         .where("smaller_side > 0")
     )
-    length, nothing = F.length(text).cast("long"), F.array()
-    leeway = F.expr(f"if(is_wanted, {max_edits:d}, 0)")
+    length, nothing = F.length(text), F.array()
     signatures = F.when(F.col("smaller_side") <= direct_comparisons, F.expr("array(0L)")).otherwise(
         F.concat(
             F.when(length <= LONG_TEXT + max_edits, _deletion_signatures(F.col(text), max_edits)).otherwise(nothing),
-            F.when(length > LONG_TEXT, F.sequence(length - leeway, length + leeway)).otherwise(nothing),
+            F.when(length > LONG_TEXT, _segment_signatures(text, max_edits)).otherwise(nothing),
         )
     )
     # Spread by text first, so that a crowded block's signatures are computed by all tasks.
