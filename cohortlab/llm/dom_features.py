@@ -1,10 +1,14 @@
 """What the extraction model sees of each node: markup, amounts of text, and its place in the page."""
 
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
+from cohortlab.llm.batches import offsets_of
 from cohortlab.llm.dom import BLOCKS, FURNITURE_HINT, HEADINGS, Node, Page
 from cohortlab.llm.tree_crf import Forest
 
@@ -17,11 +21,66 @@ STOCK_PHRASES = re.compile(
     r"|read more|related|share this|\bcomments?\b|\breply\b|(?:says|said|wrote):$|\bago$|posted by"
 )
 PHRASE_CHARS = 200
+LABEL_CHARS = 40
+LEAD_CHARS = 100
 NEARNESS_CHARS = 600
-VALUES_PER_TRAIT = 128
-N_TRAITS = 19
-N_FEATURES = N_TRAITS * VALUES_PER_TRAIT
 BEFORE, ABOVE, SAME, CHILD, BELOW, AFTER = range(6)
+CONTAINER, HEADING, BOXED_TEXT, TEXT = range(4)
+FURNISHING, BOX, FORM, PROSE = range(4)
+
+
+class Traits(NamedTuple):
+    """A node's description in small numbers; ``by_*`` are its places relative to the page's anchors."""
+
+    tag: int
+    role: int
+    shape: int
+    hint: int
+    is_root: bool
+    is_leaf: bool
+    has_class: bool
+    has_controls: bool
+    length: int
+    blocks: int
+    link_share: int
+    prose_share: int
+    stock_wording: int
+    opens_with: int
+    has_twin: bool
+    ends_with_twins: bool
+    like_main_prose: bool
+    after_main_prose: bool
+    by_headline: int
+    by_lead: int
+    by_densest: int
+    by_common: int
+
+
+# Each combination of the values of these traits is one feature, with a weight of its own for each state.
+CROSSES = (
+    "tag",
+    "shape hint",
+    "shape length",
+    "shape link_share",
+    "shape prose_share",
+    "shape stock_wording",
+    "shape by_headline",
+    "shape has_twin by_densest",
+    "has_controls blocks",
+    "has_twin opens_with",
+    "link_share by_headline",
+    "is_root by_common",
+    "by_lead by_densest",
+    "role by_common",
+    "role hint by_densest",
+    "role is_leaf has_twin has_class like_main_prose",
+    "role is_leaf like_main_prose after_main_prose by_common",
+    "is_leaf like_main_prose by_lead",
+    "ends_with_twins opens_with like_main_prose by_densest",
+)
+TRAIT_VALUES = {name: 2 if kind is bool else 8 for name, kind in Traits.__annotations__.items()} | {"tag": 64}
+FEATURE_OFFSETS = offsets_of([math.prod(map(TRAIT_VALUES.get, cross.split())) for cross in CROSSES])
+N_FEATURES = FEATURE_OFFSETS[-1]
 
 
 def is_furniture(node: Node) -> bool:
@@ -73,58 +132,71 @@ def _look(node: Node) -> tuple[str, str, bool]:
     return node.tag, node.name, bool(node.text)
 
 
-def _traits(page: Page) -> list[tuple[int, ...]]:
+def _lead(page: Page, headline: int) -> int:
+    """The smallest element that holds the headline and some more text."""
+    lead = headline
+    while lead > 0 and page.nodes[lead].chars - len(page.nodes[headline].text) < LEAD_CHARS:
+        lead = page.parents[lead]
+    return lead
+
+
+def _shape(node: Node) -> int:
+    if not node.text:
+        return CONTAINER
+    return HEADING if node.tag in HEADINGS else BOXED_TEXT if node.tag == "div" else TEXT
+
+
+def _role(tag: str) -> int:
+    return FURNISHING if tag in FURNITURE_TAGS else BOX if tag in BOXES else FORM if tag == "form" else PROSE
+
+
+def _traits(page: Page) -> Iterator[Traits]:
     nodes, (headline, densest, common) = page.nodes, _anchors(page)
     page_prose = nodes[0].chars - nodes[0].link_chars + 1
     twins = Counter((parent, *_look(node)) for node, parent in zip(nodes, page.parents))
-    usual = max((node for node in nodes[densest].children if node.text), key=lambda node: node.chars, default=nodes[0])
-    last_paragraph = max((i for i, parent in enumerate(page.parents) if parent == densest and nodes[i].text), default=0)
-    lead = page.parents[headline] if headline != densest else densest
-    while lead > 0 and lead != densest and nodes[lead].chars - nodes[headline].chars < PHRASE_CHARS // 2:
-        lead = page.parents[lead]
-    places = (_places(page, anchor) for anchor in (headline, lead, densest, common))
-    rows = []
+    paragraphs = [index for index, parent in enumerate(page.parents) if parent == densest and nodes[index].text] or [0]
+    longest = nodes[max(paragraphs, key=lambda index: nodes[index].chars)]
+    places = (_places(page, anchor) for anchor in (headline, _lead(page, headline), densest, common))
     for index, (by_headline, by_lead, by_densest, by_common) in enumerate(zip(*places)):
-        node, parent = nodes[index], page.parents[index]
-        shape = 0 if not node.text else 1 if node.tag in HEADINGS else 2 if node.tag == "div" else 3
-        role = 0 if node.tag in FURNITURE_TAGS else 1 if node.tag in BOXES else 2 if node.tag == "form" else 3
-        links = (node.link_chars > 0) + 4 * node.link_chars // max(node.chars, 1)
-        alike = min(twins[parent, *_look(node)], 3)
-        is_usual = by_common in (CHILD, BELOW) and _look(node) == _look(usual if node.text else nodes[densest])
+        node = nodes[index]
         opening = node.children[0] if node.children else node
-        stock = opening.chars <= PHRASE_CHARS and STOCK_PHRASES.search(opening.text.lower()) is not None
-        threaded = len(node.children) > 1 and twins[index, *_look(node.children[-1])] > 1
-        is_label = opening.chars < 40 and opening.text[-1:] not in ".!?"
-        rows.append(
-            (
-                TAG_NUMBERS.get(node.tag, 0),
-                4 * shape + node.hint,
-                16 * by_densest + 4 * node.hint + role,
-                8 * shape + min(node.chars.bit_length() // 2, 6),
-                8 * shape + links,
-                8 * shape + (32 * (node.chars - node.link_chars) // page_prose).bit_length(),
-                8 * min(node.controls, 1) + min(node.leaves.bit_length(), 4),
-                4 * shape + stock * (1 + is_label + (opening.tag in HEADINGS)),
-                16 * role + 8 * bool(node.text) + 4 * (alike > 1) + 2 * is_usual + bool(node.name),
-                0 if node.text else 8 * alike + 4 * (opening.tag in HEADINGS) + 2 * is_label + (opening.tag == "p"),
-                8 * shape + by_headline,
-                8 * by_lead + by_densest,
-                32 * (alike > 1) + 8 * shape + by_densest,
-                8 * role + by_common,
-                8 * (node is nodes[0]) + by_common,
-                8 * links + by_headline,
-                32 * role + 16 * is_usual + 8 * (index > last_paragraph) + by_common if node.children else 7,
-                8 * (node is nodes[densest] or is_usual and bool(node.children)) + by_lead,
-                32 * threaded + 16 * (opening.tag in HEADINGS) + 8 * is_usual + by_densest if node.children else 64,
-            )
+        is_stock = opening.chars <= PHRASE_CHARS and STOCK_PHRASES.search(opening.text.lower()) is not None
+        is_label = opening.chars < LABEL_CHARS and opening.text[-1:] not in ".!?"
+        yield Traits(
+            tag=TAG_NUMBERS.get(node.tag, 0),
+            role=_role(node.tag),
+            shape=_shape(node),
+            hint=node.hint,
+            is_root=index == 0,
+            is_leaf=bool(node.text),
+            has_class=bool(node.name),
+            has_controls=node.controls > 0,
+            length=min(node.chars.bit_length() // 2, 6),
+            blocks=min(node.leaves.bit_length(), 4),
+            link_share=(node.link_chars > 0) + 4 * node.link_chars // max(node.chars, 1),
+            prose_share=(32 * (node.chars - node.link_chars) // page_prose).bit_length(),
+            stock_wording=is_stock * (1 + is_label + (opening.tag in HEADINGS)),
+            opens_with=2 * _shape(opening) + is_label if node.children else 1,
+            has_twin=twins[page.parents[index], *_look(node)] > 1,
+            ends_with_twins=bool(node.children) and twins[index, *_look(node.children[-1])] > 1,
+            like_main_prose=SAME <= by_common <= BELOW and _look(node) in (_look(longest), _look(nodes[densest])),
+            after_main_prose=index > paragraphs[-1],
+            by_headline=by_headline,
+            by_lead=by_lead,
+            by_densest=by_densest,
+            by_common=by_common,
         )
-    return rows
 
 
 def page_forest(pages: list[Page]) -> Forest:
-    """The nodes of all these pages, in order, each with one feature per trait."""
-    parents, traits = [], []
+    """The nodes of all these pages, in order, each with one feature per cross."""
+    parents, described = [], []
     for page in pages:
-        parents += [parent + len(traits) if parent >= 0 else -1 for parent in page.parents]
-        traits += _traits(page)
-    return Forest.of(parents, np.array(traits, np.int32) + np.arange(0, N_FEATURES, VALUES_PER_TRAIT, dtype=np.int32))
+        parents += [parent + len(described) if parent >= 0 else -1 for parent in page.parents]
+        described += _traits(page)
+    values = dict(zip(Traits._fields, np.array(described, np.int32).T))
+    crossed = [
+        np.ravel_multi_index([values[name] for name in names], [TRAIT_VALUES[name] for name in names])
+        for names in map(str.split, CROSSES)
+    ]
+    return Forest.of(parents, np.column_stack(crossed) + FEATURE_OFFSETS[:-1])
