@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.batches import add_columns, strings, text_of
 from cohortlab.llm.tokenizer import ByteTokenizer
+from cohortlab.operators.expansion import repeat_copies
 from cohortlab.operators.skew import task_count
 
 LEAF_CHARS = 1 << 15
@@ -54,23 +55,32 @@ def concatenate_tree(tokenizer: ByteTokenizer, leaves: list[np.ndarray]) -> np.n
     return concatenate(tokenizer, *(concatenate_tree(tokenizer, half) for half in halves))
 
 
-def _with_ids(rows: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
-    return add_columns(rows, lambda texts: [tokenizer.encode(texts)], "ids array<int>", "text").drop("text")
+def _encode_short(rows: DataFrame, tokenizer: ByteTokenizer, round_trip: bool) -> DataFrame:
+    def encode_texts(texts: pa.Array):
+        ids = tokenizer.encode(texts)
+        return [ids, tokenizer.decode(ids)] if round_trip else [ids]
 
+    schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return add_columns(rows, encode_texts, schema, "text").drop("text")
 
-def _encode_long(texts: DataFrame, tokenizer: ByteTokenizer, leaf_chars: int) -> DataFrame:
+
+def _encode_long(texts: DataFrame, tokenizer: ByteTokenizer, leaf_chars: int, round_trip: bool) -> DataFrame:
     def join_leaves(leaves: pa.Table) -> pa.Table:
-        ids = concatenate_tree(tokenizer, strings(leaves.sort_by("place")["ids"].combine_chunks()))
-        return leaves.select(["id", "count"])[:1].append_column("ids", pa.array([ids], pa.list_(pa.int32())))
+        whole = concatenate_tree(tokenizer, strings(leaves.sort_by("place")["ids"].combine_chunks()))
+        ids = pa.array([whole], pa.list_(pa.int32()))
+        row = leaves.select(["id", "count"])[:1].append_column("ids", ids)
+        return row.append_column("decoded", pa.array(tokenizer.decode(ids))) if round_trip else row
 
     share = f"ceil(length(text) / pow(2, ceil(log2(length(text) / {leaf_chars}))))"
     cut = f"regexp_extract_all(text, concat('(?s).{{1,', {share}, '}}+'), 0)"
     leaves = texts.withColumn("digest", F.md5("text")).selectExpr("id", "digest", f"posexplode({cut}) AS (place, text)")
     spread = leaves.repartition(task_count(texts.sparkSession), "id", "digest", "place")
-    encoded = _with_ids(spread.groupBy(*leaves.columns).count(), tokenizer)
+    encoded = _encode_short(spread.groupBy(*leaves.columns).count(), tokenizer, round_trip=False)
     schema = encoded.select("id", "count", "ids").schema.toNullable()
+    if round_trip:
+        schema = schema.add("decoded", "string")
     joined = encoded.groupBy("id", "digest").applyInArrow(join_leaves, schema)
-    return joined.select("id", "ids", F.explode(F.sequence(F.lit(1), "count"))).select("id", "ids")
+    return repeat_copies(joined.withColumnRenamed("count", "copies"))
 
 
 def encode(
@@ -80,16 +90,20 @@ def encode(
     text_col: str = "text",
     *,
     leaf_chars: int = LEAF_CHARS,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Per row: its id and the token ``ids`` of its whole text, as the ``tokenizers`` library gives them.
 
     No special token is added, but one spelled out in a text gets its id. Texts of up to ``leaf_chars`` characters
     are encoded where they are read; only longer ones are shuffled. A null or empty text has no ids. Repeated
     rows and null ids are returned as they come, other columns are ignored, and no rows give no rows.
+
+    ``round_trip`` adds the column of ``decode`` in the same step, so that the ids need not travel to Python again.
     """
     texts = documents.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    short, long = _with_ids(texts.where(~is_long), tokenizer), _encode_long(texts.where(is_long), tokenizer, leaf_chars)
+    short = _encode_short(texts.where(~is_long), tokenizer, round_trip)
+    long = _encode_long(texts.where(is_long), tokenizer, leaf_chars, round_trip)
     return short.unionByName(long).withColumnRenamed("id", id_col)
 
 

@@ -84,7 +84,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, *, blocklist: DataFrame | N
 def token_digests(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of the text that they decode to."""
     tokenizer = ByteTokenizer(spark, tokenizer_file)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).selectExpr(
+    return bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",

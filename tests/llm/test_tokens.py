@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -65,8 +66,10 @@ def test_joins_are_exact_wherever_the_cuts_fall(library, tokenizer):
 def test_documents_encode_like_the_library_and_decode_to_themselves(spark, library, tokenizer, leaf_chars):
     long = jumble(random.Random(2), 12_000)
     rows = [*enumerate([None, "", "x", prose(1, 20_000), "ab" * 20_001, "a😀" * 20_000, long]), (6, long), (None, long)]
-    found = bpe.decode(bpe.encode(documents(spark, rows), tokenizer, leaf_chars=leaf_chars), tokenizer)
-    assert_same_rows(found, [(id_, ids_of(library, text), text or "") for id_, text in rows])
+    expected = [(id_, ids_of(library, text), text or "") for id_, text in rows]
+    encode = partial(bpe.encode, documents(spark, rows), tokenizer, leaf_chars=leaf_chars)
+    assert_same_rows(bpe.decode(encode(), tokenizer), expected)
+    assert_same_rows(encode(round_trip=True), expected)
 
 
 def test_any_ids_decode_like_the_library(spark, library, tokenizer):
