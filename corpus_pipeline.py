@@ -54,9 +54,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, the token ``ids``, ``n_tokens`` and the ``text`` they decode to, empty for a null text."""
-    tokenizer = ByteTokenizer(spark)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded AS text")
+    encoded = bpe.encode(docs, ByteTokenizer(spark), round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded AS text")
 
 
 STAGES = [
