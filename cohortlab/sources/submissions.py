@@ -1,10 +1,12 @@
 """Files that schools send in, as a table of ``file_path``, ``received_at`` and ``file_bytes``."""
 
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.literals import constant_rows
 from cohortlab.operators.skew import task_count
 from cohortlab.storage.files import Folder
 
@@ -20,11 +22,18 @@ class Parsed(NamedTuple):
 
 def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """All files under a drop folder, each named by its whole path in it, like ``roster/2024/upload.xlsx``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.select(
-        F.substr("path", F.lit(len(Folder(spark, folder).qualified_path) + 2)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
+    root = Folder(spark, folder)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
+    name = F.substr("path", F.lit(len(root.qualified_path) + 2))
+    files = listed.select(name.alias("name"), "modificationTime", "content")
+    # Spark lists files without content but gives no row for them, and they belong in the quarantine.
+    if len(uris := listed.inputFiles()) > files.count():
+        names = {unquote(urlparse(uri).path)[len(root.absolute_path) + 1 :] for uri in uris}
+        empty = [{"name": x, "at": root.modified(x)} for x in names - {x for (x,) in files.select("name").collect()}]
+        rows = constant_rows(spark, empty, "name: string, at: long")
+        files = files.union(rows.selectExpr("name", "timestamp_millis(at)", "X''"))
+    return files.selectExpr(
+        "name AS file_path", "CAST(modificationTime AS timestamp_ntz) AS received_at", "content AS file_bytes"
     )
 
 

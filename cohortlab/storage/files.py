@@ -21,6 +21,14 @@ class Folder:
         """The path with scheme and authority, as Spark reports it for the files inside."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/")
 
+    @property
+    def absolute_path(self) -> str:
+        return self._hadoop_path(self.qualified_path).toUri().getPath()
+
+    def modified(self, name: str) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._entry(name)).getModificationTime()
+
     def exists(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path(self.path))
 

@@ -200,9 +200,12 @@ def test_a_nested_drop_folder_keeps_every_file_under_its_own_path(spark, tmp_pat
     for path in paths:
         (drop / path).parent.mkdir(parents=True, exist_ok=True)
         (drop / path).write_text("type;school\nMagnet;Oak\n")
+    (drop / "schools/old é/empty.txt").touch()
     layout = replace(DEFAULTS, school_list_separator=";", school_list_columns=(2, 1))
-    rows = ingest.school_list_ingest(spark, tmp_path, config=layout, drop_dir=f"{drop}/")
+    rows = ingest.school_list_ingest(spark, tmp_path, config=layout, drop_dir=f"{drop}/", output_dir=tmp_path)
     assert_same_rows(rows, [(path, 1, "Oak", "Magnet") for path in paths])
+    quarantined = Outputs(spark, tmp_path).quarantine("school_lists").read()
+    assert_same_rows(quarantined, [("schools/old é/empty.txt", "empty_file")])
 
 
 def test_the_latest_copy_of_a_workbook_decides_its_rows_and_its_quarantine_entry(spark, tmp_path):
