@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     # Split an oversized join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark judges by compressed file size and would broadcast millions of patients. Lookups are size-checked instead.
+    "spark.sql.autoBroadcastJoinThreshold": "128k",
     # Hash rather than sort where the partitions of a join turn out to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Text and geometry take long per byte, so even small shuffles are worth several tasks.
