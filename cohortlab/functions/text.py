@@ -37,7 +37,10 @@ def contains_any(text: Column, parts: Iterable[str]) -> Column:
 
 def title_case(text: Column | str) -> Column:
     """Capitalize at Unicode word boundaries; plain ``initcap`` would break at spaces only."""
-    return F.collate(F.initcap(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    # Spark looks past a word's leading underscore for a letter to capitalize, but not past a digit.
+    underscore, guarded = F.lit("_"), F.lit("_0")
+    titled = F.initcap(F.collate(F.replace(text, underscore, guarded), "UNICODE"))
+    return F.replace(F.collate(titled, "UTF8_BINARY"), guarded, underscore)
 
 
 def before_markers(text: Column, markers: Iterable[str]) -> Column:

@@ -23,6 +23,11 @@ def test_title_case_breaks_at_unicode_word_boundaries(spark):
     assert evaluate(spark, text.title_case, values) == expected
 
 
+def test_title_case_counts_an_underscore_as_part_of_its_word(spark):
+    values = ["_ab", "A_B __CD", "ELM_0 _0x", "_'a"]
+    assert evaluate(spark, text.title_case, values) == ["_ab", "A_b __cd", "Elm_0 _0x", "_'A"]
+
+
 def test_streets_are_cut_at_each_marker_in_turn_and_not_trimmed(spark):
     values = ["12 Elm St Apt 3", "12 Elm #4 Unit B", "Aptos Way", "Apt 3", None]
     cut = evaluate(spark, lambda value: text.before_markers(value, ["Apt ", "", "#", "Unit "]), values)
