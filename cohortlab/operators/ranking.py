@@ -9,19 +9,28 @@ from cohortlab.operators.joins import natural_join
 from cohortlab.storage.scratch import materialize
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in ascending ``order``, which must be unique within a group.
+def sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Sort each group by a range shuffle, which cuts large groups into slices.
 
-    A ``row_number`` window would sort each group in one task. Here a range shuffle cuts large groups
-    into slices, and a row's number is its position in its slice plus the group's rows in earlier slices.
+    Gives the rows with their ``_slice`` and a ``_position`` that is consecutive within it, and a summary with
+    each group's number of ``_rows`` and ``_last`` position in each of its slices.
     """
-    # The checkpoint fixes the sampled range bounds, so that both readers see the same slices.
+    # The checkpoint fixes the sampled range bounds, so that all readers see the same slices.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
-    slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
+    return sliced, sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1 in ascending ``order``, which must be unique within a group.
+
+    A ``row_number`` window would sort each group in one task. Here a row's number is its position
+    in its slice plus the group's rows in earlier slices.
+    """
+    sliced, slices = sorted_slices(rows, keys, order)
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
     shifts = slices.select(*keys, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
     return natural_join(sliced, shifts).select(*rows.columns, F.expr("_position + _shift").alias(name))

@@ -7,14 +7,14 @@ in for a join with one row per student. Empty slots are spelled out only for the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.text import remove_first, stable_id
 from cohortlab.operators.enrollment import STRATUM
 from cohortlab.operators.expansion import count_copies, expand_range
 from cohortlab.operators.joins import BROADCAST_ROWS, broadcast_if_few, natural_join
-from cohortlab.operators.ranking import number_within
+from cohortlab.operators.ranking import number_within, sorted_slices
 from cohortlab.operators.skew import heaviest, salted
 from cohortlab.storage.scratch import materialize
 
@@ -29,39 +29,53 @@ def assign_slots(encounters: DataFrame, sizes: DataFrame) -> DataFrame:
     return natural_join(numbered, sizes, "left").fillna({"slots": 0}).withColumn("seated", F.expr("slot_no <= slots"))
 
 
-def stratum_occupancy(seats: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per stratum with slots or patients: ``slots``, ``patients``, ``taken`` and ``last_seated``."""
-    return (
-        seats.unionByName(sizes, allowMissingColumns=True)
-        .groupBy(*STRATUM, "slots")
-        .agg(
-            F.expr("count(patient_id) AS patients"),
-            F.expr("count_if(seated) AS taken"),
-            F.expr("max(patient_id) FILTER (WHERE seated) AS last_seated"),
-        )
-    )
-
-
 class Seating:
-    """The seats of the patients in ``encounters``, which is read repeatedly and so should be stored or materialized."""
+    """The seats of the patients in ``encounters``, which is read repeatedly and so should be stored or materialized.
+
+    The patients queue in sorted slices. The sizes of these slices tell where each stratum's slots run out,
+    so the seated patients are never numbered one by one.
+    """
 
     def __init__(self, encounters: DataFrame, sizes: DataFrame):
         self.encounters = encounters
-        self._sizes = sizes
-        self._seats = assign_slots(encounters, sizes)
+        patients = encounters.select(*STRATUM, "patient_id").distinct()
+        self._queue, slices = sorted_slices(patients, STRATUM, ["patient_id"])
+        so_far = Window.partitionBy(*STRATUM).orderBy("_slice")
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {
+            "slots": F.sum("slots").over(whole),
+            "patients": F.sum("_rows").over(whole),
+            "_through": F.sum("_rows").over(so_far),
+            "_is_first": F.row_number().over(so_far) == 1,
+        }
+        # A stratum's size enters as one more slice, without patients.
+        with_sizes = slices.unionByName(sizes, allowMissingColumns=True).fillna(0, ["_rows", "slots"])
+        self._slices = with_sizes.withColumns(totals)
 
     def materialized(self) -> "Seating":
-        """Assign the seats just once, for a job that needs both the occupancy and the unseated patients."""
-        self._seats = materialize(self._seats)
+        """Add up the slices just once, for a job that needs both the occupancy and the unseated patients."""
+        self._slices = materialize(self._slices)
         return self
 
     @property
     def occupancy(self) -> DataFrame:
-        return stratum_occupancy(self._seats, self._sizes)
+        """Per stratum with slots or patients: ``slots``, ``patients``, ``taken`` and ``last_seated``."""
+        last_position = F.expr("if(taken > 0, _last - _through + taken, NULL) AS _position")
+        cuts = (
+            self._slices.withColumn("taken", F.least("slots", "patients"))
+            .where("if(taken > 0, taken BETWEEN _through - _rows + 1 AND _through, _is_first)")
+            .select(*STRATUM, "slots", "patients", "taken", last_position)
+        )
+        patients = self._queue.selectExpr(*STRATUM, "_position", "patient_id AS last_seated")
+        return natural_join(cuts, patients, "left").drop("_position")
 
     @property
     def unseated(self) -> DataFrame:
-        return self._seats.where("NOT seated").drop("seated")
+        """The patients whose ``slot_no`` lies beyond their stratum's ``slots``."""
+        shift, slot_no = "_through - _last AS _shift", "_position + _shift"
+        crowded = self._slices.where("_through > slots").selectExpr(*STRATUM, "_slice", "slots", shift)
+        beyond = natural_join(self._queue, crowded, where=f"{slot_no} > slots")
+        return beyond.selectExpr(*STRATUM, "patient_id", f"{slot_no} AS slot_no", "slots")
 
 
 def reported_strata(occupancy: DataFrame, school_types: DataFrame, affixes: Sequence[str]) -> DataFrame:

@@ -106,6 +106,23 @@ def test_numbering_slices_a_hot_group_and_equals_a_window(lopsided):
     assert largest_task_share(numbered) < 0.4
 
 
+def test_slots_run_out_at_the_right_patient_when_strata_span_several_slices(spark):
+    demand = {"a": (0, 50), "b": (7, 0), "c": (1, 300), "d": (211, 400), "e": (300, 300), None: (500, 350)}
+    queue = [(school, "r", "g", f"P{n:03}") for school, (_, count) in demand.items() for n in range(1, count + 1)]
+    sizes = [(school, "r", "g", slots) for school, (slots, _) in demand.items() if slots]
+    stratum = "school string, race string, gender string"
+    with session_settings(spark, MANY_TASKS):
+        encounters = spark.createDataFrame(queue * 2, f"{stratum}, patient_id string")
+        seated = seating.Seating(encounters, spark.createDataFrame(sizes, f"{stratum}, slots long")).materialized()
+    occupancy = [
+        (school, "r", "g", *counts, min(counts), f"P{min(counts):03}" if min(counts) else None)
+        for school, counts in demand.items()
+    ]
+    assert_same_rows(seated.occupancy, occupancy)
+    numbered = [(*row, int(row[3][1:]), demand[row[0]][0]) for row in queue]
+    assert_same_rows(seated.unseated, [row for row in numbered if row[-2] > row[-1]])
+
+
 def test_a_huge_range_is_expanded_by_many_tasks(spark):
     ranges = spark.createDataFrame([("a", 1, 50_000), (None, 3, 4), ("c", 1, 0)], "key string, low long, high long")
     numbers = expand_range(ranges, F.col("low"), F.col("high"), "n", chunk_rows=333).select("key", "n")
