@@ -10,25 +10,30 @@ from cohortlab.functions.text import TextPairs, keyword_label
 from cohortlab.operators.addresses import RAW_ADDRESS
 from cohortlab.operators.joins import natural_join
 from cohortlab.operators.skew import salted
-from cohortlab.operators.spatial_join import covering_shapes
+from cohortlab.operators.spatial_join import ShapeIndex, covering_shapes
 
 OUT_OF_DISTRICT = "Out of district"
 UNKNOWN = "Unknown"
 
 
-def with_areas(points: DataFrame, municipalities: DataFrame, neighborhoods: DataFrame, core_city: str) -> DataFrame:
+def index_areas(municipalities: DataFrame, neighborhoods: DataFrame) -> ShapeIndex:
+    """Both layers on one grid, so that a point is looked up only once."""
+    towns, quarters = ("feature_id", "municipality", "geom"), ("neighborhood", "geom")
+    return ShapeIndex(
+        municipalities.select(*towns).unionByName(neighborhoods.select(*quarters), allowMissingColumns=True)
+    )
+
+
+def with_areas(points: DataFrame, index: ShapeIndex, core_city: str) -> DataFrame:
     """Add ``areas``: the municipalities that cover each point, with the core city's neighborhoods in its place.
 
     A point on a border has an area from each side. One outside all municipalities is out of district,
     and one in a gap between the core city's neighborhoods has no area.
     """
-    shapes = municipalities.select("feature_id", "municipality", "geom").unionByName(
-        neighborhoods.select("neighborhood", "geom"), allowMissingColumns=True
-    )
     towns, quarters = F.array_compact("_covering.municipality"), F.array_compact("_covering.neighborhood")
     refined = F.transform(towns, lambda town: F.when(town == core_city, quarters).otherwise(F.array(town)))
     areas = F.when(F.size(towns) > 0, F.flatten(refined)).otherwise(F.lit([OUT_OF_DISTRICT]))
-    return covering_shapes(points, shapes, "_covering").withColumn("areas", areas).drop("_covering")
+    return index.covering(points, "_covering").withColumn("areas", areas).drop("_covering")
 
 
 def guessed_area(keywords: TextPairs, core_city: str) -> Column:

@@ -82,31 +82,41 @@ def _cell_index(edges: DataFrame, labels: list[str], grid: Grid) -> DataFrame:
     )
 
 
-def covering_shapes(
-    points: DataFrame, shapes: DataFrame, name: str, broadcast_edges: int = BROADCAST_EDGES
-) -> DataFrame:
-    """Add column ``name``: an array of the shapes that cover the row's ``lon`` and ``lat``, borders included.
+class ShapeIndex:
+    """A layer on its grid. ``shapes`` has ``geom`` and label columns that tell its rows apart.
 
-    ``shapes`` has ``geom`` and label columns that tell its rows apart; each array element is a struct of
-    those labels. The index of a layer with up to ``broadcast_edges`` edges is broadcast, so the points
-    are not shuffled. A larger layer is joined by shuffle.
+    The index of a layer with up to ``broadcast_edges`` edges is broadcast, so points are not shuffled
+    to meet it. A larger layer is joined by shuffle.
     """
-    labels = [column for column in shapes.columns if column != "geom"]
-    edges = shape_edges(shapes)
-    grid = Grid.fit(edges, labels)
-    index = _cell_index(edges, labels, grid).hint("broadcast" if grid.edges <= broadcast_edges else "merge")
-    lon, lat = F.col("lon"), F.col("lat")
 
-    def covers_point(shape: Column) -> Column:
-        in_reach = lon.between(shape["west"], shape["east"])
-        return in_reach & F.exists(shape["polygons"], lambda polygon: covers(polygon, lon, lat))
+    def __init__(self, shapes: DataFrame, broadcast_edges: int = BROADCAST_EDGES):
+        labels = [column for column in shapes.columns if column != "geom"]
+        edges = shape_edges(shapes)
+        self._grid = Grid.fit(edges, labels)
+        strategy = "broadcast" if self._grid.edges <= broadcast_edges else "merge"
+        self._cells = _cell_index(edges, labels, self._grid).hint(strategy)
+
+    def covering(self, points: DataFrame, name: str) -> DataFrame:
+        """Add column ``name``: the labels, as structs, of the shapes that cover ``lon`` and ``lat`` or border on it."""
+        lon, lat = F.col("lon"), F.col("lat")
+
+        def covers_point(shape: Column) -> Column:
+            in_reach = lon.between(shape["west"], shape["east"])
+            return in_reach & F.exists(shape["polygons"], lambda polygon: covers(polygon, lon, lat))
+
+        in_cells = points.withColumns({"_row": self._grid.row("lat"), "_column": self._grid.column("lon")})
+        return (
+            natural_join(in_cells, self._cells, "left")
+            .withColumn(name, F.coalesce(F.filter("_shapes", covers_point)["label"], F.array()))
+            .drop("_row", "_column", "_shapes")
+        )
 
-    in_cells = points.withColumns({"_row": grid.row("lat"), "_column": grid.column("lon")})
-    return (
-        natural_join(in_cells, index, "left")
-        .withColumn(name, F.coalesce(F.filter("_shapes", covers_point)["label"], F.array()))
-        .drop("_row", "_column", "_shapes")
-    )
+
+def covering_shapes(
+    points: DataFrame, shapes: DataFrame, name: str, broadcast_edges: int = BROADCAST_EDGES
+) -> DataFrame:
+    """``ShapeIndex.covering`` for a layer that is looked up only once."""
+    return ShapeIndex(shapes, broadcast_edges).covering(points, name)
 
 
 def spatial_join(points: DataFrame, shapes: DataFrame, broadcast_edges: int = BROADCAST_EDGES) -> DataFrame:

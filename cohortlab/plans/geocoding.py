@@ -62,7 +62,7 @@ def area_assign(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEF
     A point on a border has a row for each side, and one in a gap between neighborhoods has none.
     """
     study = Study(spark, data_dir, config)
-    placed = study.place(study.geocoded_addresses.where("tier IS NOT NULL"))
+    placed = study.placed_addresses
     return placed.select(*ADDRESS, F.explode_outer("areas").alias("neighborhood")).where("neighborhood IS NOT NULL")
 
 
@@ -79,7 +79,7 @@ def address_neighborhoods(
 def nearest_neighborhood(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Find the closest neighborhood for core-city addresses that fall in a gap of the neighborhood layer."""
     study = Study(spark, data_dir, config)
-    placed = study.place(study.geocoded_addresses.where("tier IS NOT NULL"))
+    placed = study.placed_addresses
     unplaced = placed.withColumn("area", F.explode_outer("areas")).where("area IS NULL")
     in_gaps = materialize(unplaced.select(*ADDRESS, "lon", "lat"))
     return natural_join(in_gaps, nearest_shape(in_gaps, study.neighborhoods, "neighborhood"), "left").drop("lon", "lat")

@@ -4,6 +4,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.concurrency import side_by_side
 from cohortlab.config import DEFAULTS, StudyConfig
 from cohortlab.operators.expansion import repeat_copies
 from cohortlab.operators.grade_rates import in_grade_order, rates_by_grade
@@ -26,7 +27,7 @@ def grade_rate_report(
     a border can't inflate a count.
     """
     study = Study(spark, data_dir, config, output_dir)
-    report = rates_by_grade(study.graded_encounters, study.grade_denominators)
+    report = rates_by_grade(*side_by_side(spark, lambda: study.graded_encounters, lambda: study.grade_denominators))
     return study.outputs.csv("grade_rate_report").replace(in_grade_order(report)).read()
 
 
@@ -39,8 +40,7 @@ def stratum_rate_report(
     shortened names coincide are added up.
     """
     study = Study(spark, data_dir, config, output_dir)
-    report = study.stratum_report
-    study.quarantine_strata()
+    report, _ = side_by_side(spark, lambda: study.stratum_report, study.quarantine_strata)
     return report
 
 
@@ -53,8 +53,11 @@ def person_level_export(
     """
     study = Study(spark, data_dir, config, output_dir)
     seated = study.seat(study.labelled_encounters, [*CASE_COLUMNS, "copies"]).materialized()
-    rows = repeat_copies(materialize(person_level_rows(seated.encounters, study.reported_strata(seated))))
-    study.outputs.table("unseated_patients").replace(seated.unseated)
+    rows, _ = side_by_side(
+        spark,
+        lambda: repeat_copies(materialize(person_level_rows(seated.encounters, study.reported_strata(seated)))),
+        lambda: study.outputs.table("unseated_patients").replace(seated.unseated),
+    )
     study.outputs.csv("person_level_export").replace(rows)
     return rows
 

@@ -3,10 +3,10 @@
 import json
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.concurrency import shared_property, side_by_side
 from cohortlab.config import DEFAULTS, StudyConfig
 from cohortlab.operators import addresses, areas, boundaries, cohorts, encounters, enrollment, seating
 from cohortlab.operators.addresses import ADDRESS, RAW_ADDRESS
@@ -14,6 +14,7 @@ from cohortlab.operators.encounters import HotKeys
 from cohortlab.operators.enrollment import STRATUM
 from cohortlab.operators.grade_rates import with_grades
 from cohortlab.operators.skew import hot_values
+from cohortlab.operators.spatial_join import ShapeIndex
 from cohortlab.operators.stratum_rates import rates_by_stratum
 from cohortlab.sources.rules import SiteRules
 from cohortlab.sources.tables import Sources, fingerprint
@@ -35,11 +36,11 @@ class Study:
         self.sources = Sources(spark, data_dir)
         self._output_dir = output_dir
 
-    @cached_property
+    @shared_property
     def outputs(self) -> Outputs:
         return Outputs(self.spark, self._output_dir)
 
-    @cached_property
+    @shared_property
     def rules(self) -> SiteRules:
         return SiteRules.from_table(self.sources["site_rules"])
 
@@ -56,33 +57,36 @@ class Study:
 
     # Encounters
 
-    @cached_property
+    @shared_property
     def _hospital(self) -> Sources:
         self.sources.check(ENCOUNTER_SOURCES)
         return self.sources
 
-    @cached_property
+    @shared_property
     def hot_keys(self) -> HotKeys:
         return HotKeys.find(self._hospital["stays"], self._hospital["visits"])
 
-    @cached_property
+    @shared_property
     def inpatient(self) -> DataFrame:
         return cohorts.inpatient_encounters(self._hospital["stays"], self.config, self.rules.units)
 
-    @cached_property
+    @shared_property
     def emergency(self) -> DataFrame:
         return cohorts.emergency_encounters(self._hospital["visits"], self.config)
 
-    @cached_property
+    @shared_property
     def charts(self) -> DataFrame:
         """Rostered patients with their demographics, address and school."""
         charts = encounters.patient_charts(self._hospital["patients"], self._hospital["demographics"])
         return encounters.link_roster(charts, self._hospital["roster"])
 
+    @shared_property
+    def _both_cohorts(self) -> DataFrame:
+        return encounters.combine_cohorts(self.inpatient, self.emergency, self.hot_keys)
+
     def link(self, charts: DataFrame) -> DataFrame:
         """Both cohorts' rows with the columns of their ``charts``."""
-        both = encounters.combine_cohorts(self.inpatient, self.emergency, self.hot_keys)
-        return encounters.attach_charts(both, charts, self.hot_keys)
+        return encounters.attach_charts(self._both_cohorts, charts, self.hot_keys)
 
     def merge(self, charts: DataFrame) -> DataFrame:
         """The merged encounters with their category and the columns of their ``charts``.
@@ -96,31 +100,34 @@ class Study:
         merged = encounters.merge_cohorts(self.link(encounters.recode_race(charts)), self.hot_keys)
         return encounters.attach_category(merged, self._hospital["categories"])
 
-    @cached_property
+    @shared_property
     def encounters(self) -> DataFrame:
         return self.merge(self.charts)
 
-    @cached_property
+    @shared_property
     def graded_encounters(self) -> DataFrame:
         return with_grades(self.encounters, self.config.school_years)
 
-    @cached_property
+    @shared_property
     def labelled_encounters(self) -> DataFrame:
         """The merged encounters, once for each ``neighborhood`` of the patient's home."""
-        return self.merge(self._charts_with(self.label(self._geocoded_homes)))
+        homes, *_ = side_by_side(
+            self.spark, lambda: self._geocoded_homes, lambda: self.area_index, lambda: self._both_cohorts
+        )
+        return self.merge(self._charts_with(self.label(homes)))
 
     # Population
 
-    @cached_property
+    @shared_property
     def district_enrollment(self) -> DataFrame:
         rows = self.sources["enrollment"]
         return rows.where(rows["district"] == self.config.district)
 
-    @cached_property
+    @shared_property
     def head_counts(self) -> DataFrame:
         return enrollment.clean_counts(self.district_enrollment, self.config.suppression_marker)
 
-    @cached_property
+    @shared_property
     def _allocated(self) -> DataFrame:
         return enrollment.allocate_strata(enrollment.with_canonical_school(self.head_counts, self.rules))
 
@@ -128,28 +135,29 @@ class Study:
         """Store the strata that are left out because their count is missing or negative."""
         self.outputs.quarantine("strata").replace(self._allocated.where("reason IS NOT NULL"))
 
-    @cached_property
+    @shared_property
     def strata(self) -> DataFrame:
         return enrollment.usable_strata(self._allocated, self.config.strict_strata)
 
-    @cached_property
+    @shared_property
     def stratum_sizes(self) -> DataFrame:
         return enrollment.stratum_sizes(self.strata)
 
-    @cached_property
+    @shared_property
     def grade_denominators(self) -> DataFrame:
         config = self.config
         return enrollment.students_by_grade(self.sources["enrollment"], config.district, config.suppression_marker)
 
     def seat(self, encounter_rows: DataFrame, columns: Sequence[str] = ("encounter_id",)) -> seating.Seating:
         """Seat the patients of these encounters, keeping only ``columns`` besides stratum and patient."""
-        return seating.Seating(materialize(encounter_rows.select(*STRATUM, "patient_id", *columns)), self.stratum_sizes)
+        rows = encounter_rows.select(*STRATUM, "patient_id", *columns)
+        return seating.Seating(*side_by_side(self.spark, lambda: materialize(rows), lambda: self.stratum_sizes))
 
     def reported_strata(self, seated: seating.Seating) -> DataFrame:
         strata = seating.reported_strata(seated.occupancy, self.sources["school_types"], self.config.school_affixes)
         return materialize(strata)
 
-    @cached_property
+    @shared_property
     def stratum_report(self) -> DataFrame:
         seated = self.seat(self.encounters)
         return rates_by_stratum(seated.encounters, self.reported_strata(seated))
@@ -164,37 +172,38 @@ class Study:
             both = [cohort.where(cohort["contact_date"] < before) for cohort in both]
         return encounters.cohort_members(housed, self._hospital["demographics"], self._hospital["roster"], *both)
 
-    @cached_property
+    @shared_property
     def raw_addresses(self) -> DataFrame:
         """The cohorts' distinct home addresses as typed, with their normalized parts."""
         return addresses.normalize_addresses(self.residents().select(*RAW_ADDRESS).distinct(), self.config)
 
-    @cached_property
+    @shared_property
     def addresses(self) -> DataFrame:
         return self.raw_addresses.select(*ADDRESS).distinct()
 
-    @cached_property
+    @shared_property
     def address_points(self) -> DataFrame:
         return addresses.usable_points(self.sources["gazetteer"])
 
     def geocode(self, rows: DataFrame) -> DataFrame:
         return addresses.geocode(rows, self.address_points, self.rules.street_fixes)
 
-    @cached_property
+    @shared_property
     def geocoded_addresses(self) -> DataFrame:
-        return self.geocode(self.addresses)
+        normalized, _ = side_by_side(self.spark, lambda: self.addresses, lambda: self.address_points)
+        return self.geocode(normalized)
 
-    @cached_property
+    @shared_property
     def hot_streets(self) -> dict[str, list[str]]:
         """The values of ``street`` and of ``street_norm`` with very many residents."""
         patients = addresses.normalize_addresses(self.sources["patients"], self.config)
         return hot_values(patients.select("street", "street_norm"))
 
-    @cached_property
+    @shared_property
     def _housed_charts(self) -> DataFrame:
         return materialize(addresses.normalize_addresses(self.charts, self.config).drop("street_2"))
 
-    @cached_property
+    @shared_property
     def _geocoded_homes(self) -> DataFrame:
         """The charts' distinct addresses, so that a large building is looked up and placed only once."""
         return self.geocode(self._housed_charts.select(*ADDRESS).distinct())
@@ -202,12 +211,12 @@ class Study:
     def _charts_with(self, homes: DataFrame) -> DataFrame:
         return areas.attach_by_address(self._housed_charts, homes, "street_norm", self.hot_streets["street_norm"])
 
-    @cached_property
+    @shared_property
     def located_charts(self) -> DataFrame:
         """The charts with the ``tier``, ``lon`` and ``lat`` of their home, null where it isn't found."""
         return self._charts_with(self._geocoded_homes)
 
-    @cached_property
+    @shared_property
     def features(self) -> DataFrame:
         """All usable boundaries, in degrees."""
         return boundaries.reproject(self.sources["boundaries"])
@@ -215,22 +224,32 @@ class Study:
     def quarantine_boundaries(self) -> None:
         self.outputs.quarantine("boundaries").replace(boundaries.unusable_features(self.sources["boundaries"]))
 
-    @cached_property
+    @shared_property
     def municipalities(self) -> DataFrame:
         return boundaries.municipalities(self.features, self.config)
 
-    @cached_property
+    @shared_property
     def neighborhoods(self) -> DataFrame:
         return boundaries.neighborhoods(self.features, self.rules.area_recodes)
 
+    @shared_property
+    def area_index(self) -> ShapeIndex:
+        return areas.index_areas(self.municipalities, self.neighborhoods)
+
     def place(self, geocoded: DataFrame) -> DataFrame:
         """Add the ``areas`` that cover each row's point."""
-        return areas.with_areas(geocoded, self.municipalities, self.neighborhoods, self.config.core_city)
+        return areas.with_areas(geocoded, self.area_index, self.config.core_city)
+
+    @shared_property
+    def placed_addresses(self) -> DataFrame:
+        """The located addresses with their ``areas``."""
+        geocoded, _ = side_by_side(self.spark, lambda: self.geocoded_addresses, lambda: self.area_index)
+        return self.place(geocoded.where("tier IS NOT NULL"))
 
     def label(self, geocoded: DataFrame) -> DataFrame:
         """One row per row and ``neighborhood``, guessed from the text where the address wasn't located."""
         return areas.label_areas(self.place(geocoded), self.rules.area_keywords, self.config.core_city)
 
-    @cached_property
+    @shared_property
     def address_labels(self) -> DataFrame:
         return self.label(self.geocode(self.raw_addresses)).select(*RAW_ADDRESS, "tier", "neighborhood")

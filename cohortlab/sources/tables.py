@@ -1,14 +1,14 @@
 """The source tables of one input folder, each checked against its declared schema."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
+from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlab.concurrency import side_by_side
 from cohortlab.sources.schemas import SCHEMAS
 from cohortlab.storage.files import Folder
 
@@ -41,12 +41,14 @@ class Sources:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self._tables: dict[str, DataFrame] = {}
+        self._opening: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            if not Folder(self.spark, self.data_dir).has(f"{name}.parquet"):
-                raise FileNotFoundError(f"source {name}: there is no {self.path(name)}")
-            self._tables[name] = conform(self.spark.read.parquet(self.path(name)), name)
+        with self._opening.setdefault(name, Lock()):
+            if name not in self._tables:
+                if not Folder(self.spark, self.data_dir).has(f"{name}.parquet"):
+                    raise FileNotFoundError(f"source {name}: there is no {self.path(name)}")
+                self._tables[name] = conform(self.spark.read.parquet(self.path(name)), name)
         return self._tables[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
@@ -64,14 +66,7 @@ class Sources:
 
     def check(self, names: Iterable[str]) -> None:
         """Open and check several tables at once, since each waits on a file listing and a footer."""
-        with ThreadPoolExecutor() as pool:
-            opening = [
-                pool.submit(inheritable_thread_target(self.spark)(self.__getitem__), name)
-                for name in names
-                if name not in self._tables
-            ]
-        for table in opening:
-            table.result()
+        side_by_side(self.spark, *(partial(self.__getitem__, name) for name in names if name not in self._tables))
 
     def files(self, names: Iterable[str]) -> DataFrame:
         """The ``source``, ``path``, ``length`` and ``modified`` time of the files that these tables have just now."""

@@ -2,9 +2,9 @@
 
 import math
 import re
-import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from cohortlab.catalog import sql_definition
 from cohortlab.sources.schemas import SCHEMAS
 
-_recording = threading.local()
+_recording: ContextVar[list[str] | None] = ContextVar("recording", default=None)
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -99,21 +99,21 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def recorded_plans(spark) -> Iterator[list[str]]:
-    """The plans of all that this thread checkpoints or stores in the block, which a result's own plan doesn't show."""
+    """The plans of all that the block and its steps checkpoint or store, which a result's own plan doesn't show."""
     _watch_writes(type(spark.range(0)))
-    _recording.plans = []
+    token = _recording.set([])
     try:
-        yield _recording.plans
+        yield _recording.get()
     finally:
-        del _recording.plans
+        _recording.reset(token)
 
 
 @cache
 def _watch_writes(frame: type) -> None:
     def watched(method):
         def record(rows: DataFrame, *arguments):
-            if hasattr(_recording, "plans"):
-                _recording.plans.append(physical_plan(rows))
+            if (plans := _recording.get()) is not None:
+                plans.append(physical_plan(rows))
             return method(rows, *arguments)
 
         return record

@@ -7,7 +7,7 @@ from itertools import product
 
 import pytest
 
-from cohortlab.operators.areas import with_areas
+from cohortlab.operators.areas import index_areas, with_areas
 from cohortlab.operators.boundaries import reproject, unusable_features
 from cohortlab.operators.nearest import nearest_shape
 from cohortlab.operators.outlines import measure_outlines, outline_segments
@@ -85,12 +85,11 @@ def test_areas_on_borders_in_gaps_and_outside(spark):
         (3.25, 1.5, ["Out of district"]),
         (-50.0, 1.0, ["Out of district"]),
     ]
-    placed = with_areas(
-        spark.createDataFrame([case[:2] for case in cases], "lon double, lat double"),
+    index = index_areas(
         spark.createDataFrame(towns, f"feature_id long, municipality string, {GEOM}"),
         spark.createDataFrame(quarters, f"neighborhood string, {GEOM}"),
-        "Core",
     )
+    placed = with_areas(spark.createDataFrame([case[:2] for case in cases], "lon double, lat double"), index, "Core")
     assert_same_rows(placed.selectExpr("lon", "lat", "sort_array(areas)"), cases)
 
 
