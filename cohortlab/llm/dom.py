@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import filterfalse
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that the HTML standard lays out as blocks, that have no end tag, and whose text is no page text.
@@ -37,7 +39,17 @@ FURNITURE_WORDS = frozenset(
     sponsored subscribe tags teaser toolbar topbar trending widget
     """.split()
 )
-CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
+# Furniture words that stay unmistakable when written together with others, in English, German, French and Spanish.
+FURNITURE_STEMS = re.compile(
+    r"advert|^ads?(?:box|slot|unit|wrap)|breadcrumb|comment(?!ary)|cookie|footer|navbar|nav$|newsletter|sidebar"
+    r"|anzeige|fusszeile|kommentare|kopfzeile|seitenleiste|werbung|entete|publicit(?:e|$)"
+    r"|anuncio|cabecera|comentarios|publicidad"
+)
+# Classes that tell an element's state or topic rather than its purpose.
+STATE_NAME = re.compile(r"^(?:category|has|is|no|tag|with)[-_]|[-_](?:has|no|with)[-_]|[-_](?:closed|enabled|open)$")
+# A longer accessible name is a title, whose words say nothing about the element's purpose.
+LABEL_WORDS = 2
+CONTENT_WORDS = tuple("article body content entry main post prose story text".split())
 FURNITURE_HINT, CONTENT_HINT = 1, 2
 # Python refuses to read a number of thousands of digits; eight are enough to lie beyond Unicode.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -67,9 +79,24 @@ class Page:
     parents: list[int]
 
 
-def _hint(name: str) -> int:
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
-    return FURNITURE_HINT * bool(words & FURNITURE_WORDS) + CONTENT_HINT * bool(words & CONTENT_WORDS)
+@lru_cache(maxsize=4096)
+def _hint(names: str) -> int:
+    """What these names announce. ``post-comments`` is furniture, but ``post-header`` may hold the headline."""
+    hint = 0
+    for name in filterfalse(STATE_NAME.search, names.split()):
+        words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+        furniture = {word for word in words if word in FURNITURE_WORDS or FURNITURE_STEMS.search(word)}
+        is_content = furniture <= {"header"} and any(word.endswith(CONTENT_WORDS) for word in words)
+        hint |= FURNITURE_HINT * bool(furniture) | CONTENT_HINT * is_content
+    return hint
+
+
+def _purpose(tag: str, attributes: dict) -> str:
+    """All that an element's attributes say about what it is for."""
+    names = [attributes.get(name) for name in ("class", "id", "role", "itemprop")]
+    if tag in BLOCKS and len((label := attributes.get("aria-label") or "").split()) <= LABEL_WORDS:
+        names.append(label)
+    return " ".join(filter(None, names))
 
 
 def _is_hidden(attributes: dict) -> bool:
@@ -110,8 +137,7 @@ class _TreeBuilder(HTMLParser):
         elif not parent or tag in UNSEEN or attrs and _is_hidden(attributes):
             self.open_element(tag, None)
         else:
-            name = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))) if attrs else ""
-            hint = _hint(name) if name else 0
+            hint = _hint(_purpose(tag, attributes)) if attrs else 0
             # An inline advert is judged apart from the text around it; in code, such names only color the syntax.
             if tag in BLOCKS or "-" in tag or hint == FURNITURE_HINT and not self.open["pre"]:
                 self.end_run()

@@ -20,10 +20,17 @@ STOCK_PHRASES = re.compile(
     r"©|all rights reserved|cookies|privacy policy|advertisement|sponsored|subscribe|newsletter|sign up|log in"
     r"|read more|related|share this|\bcomments?\b|\breply\b|(?:says|said|wrote):$|\bago$|posted by"
 )
+# The heading of readers' comments and the link that closes each, in English, German, French and Spanish.
+THREAD_TITLE = re.compile(r"(?i)[\d ]*(?:readers?'? )?(?:comments|kommentare|commentaires|comentarios)[\d ():]*")
+REPLY_LINKS = frozenset("reply antworten répondre responder".split())
 PHRASE_CHARS = 200
 LABEL_CHARS = 40
 LEAD_CHARS = 100
 NEARNESS_CHARS = 600
+STORY_CHARS = 400
+PREVIEW_CHARS = 500
+# What text in announced furniture counts for when the densest prose is sought.
+FURNITURE_TRUST = 0.003
 BEFORE, ABOVE, SAME, CHILD, BELOW, AFTER = range(6)
 CONTAINER, HEADING, BOXED_TEXT, TEXT = range(4)
 FURNISHING, BOX, FORM, PROSE = range(4)
@@ -40,6 +47,8 @@ class Traits(NamedTuple):
     is_leaf: bool
     has_class: bool
     has_controls: bool
+    has_headline: bool
+    set_apart: bool
     length: int
     blocks: int
     link_share: int
@@ -48,6 +57,8 @@ class Traits(NamedTuple):
     opens_with: int
     has_twin: bool
     ends_with_twins: bool
+    invites_reply: bool
+    signed_entries: int
     like_main_prose: bool
     after_main_prose: bool
     by_headline: int
@@ -59,6 +70,9 @@ class Traits(NamedTuple):
 # Each combination of the values of these traits is one feature, with a weight of its own for each state.
 CROSSES = (
     "tag",
+    "set_apart",
+    "set_apart shape",
+    "has_headline by_headline by_common",
     "shape hint",
     "shape length",
     "shape link_share",
@@ -68,6 +82,9 @@ CROSSES = (
     "shape has_twin by_densest",
     "has_controls blocks",
     "has_twin opens_with",
+    "invites_reply by_densest",
+    "signed_entries ends_with_twins by_densest",
+    "has_headline by_lead by_common",
     "link_share by_headline",
     "is_root by_common",
     "by_lead by_densest",
@@ -88,6 +105,29 @@ def is_furniture(node: Node) -> bool:
     return node.tag in FURNITURE_TAGS or node.hint == FURNITURE_HINT
 
 
+def _is_preview(node: Node) -> bool:
+    """Whether the node is a linked subheading with a few lines of the article that it leads to."""
+    title = node.children[0] if len(node.children) == 2 and node.chars <= PREVIEW_CHARS else None
+    return title is not None and title.tag in HEADINGS and title.tag != "h1" and title.link_chars == title.chars
+
+
+def _invites_reply(node: Node) -> bool:
+    return bool(node.children) and node.children[-1].text[:LABEL_CHARS].lower() in REPLY_LINKS
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether the node's wording shows it to be a reader's comment, or a list of nothing else."""
+    if not node.children:
+        return False
+    entries = [child for child in node.children if child.chars > LABEL_CHARS and child.tag != "form"]
+    titled = node.children[0].tag in HEADINGS - {"h1"} and THREAD_TITLE.fullmatch(node.children[0].text) is not None
+    return titled or _invites_reply(node) or len(entries) > 1 and all(map(_invites_reply, entries))
+
+
+def _looks_like_furniture(node: Node) -> bool:
+    return is_furniture(node) or node.tag != "body" and (_is_preview(node) or _is_thread(node))
+
+
 def _places(page: Page, anchor: int) -> list[int]:
     """Where each node lies relative to the anchor."""
     places = [BEFORE] * anchor + [SAME]
@@ -98,11 +138,22 @@ def _places(page: Page, anchor: int) -> list[int]:
     return places
 
 
+def _homes(page: Page, headline: int) -> list[int]:
+    """Each node itself, or its parent if it merely wraps one of the paragraphs that stand beside the headline."""
+    beside = page.parents[headline]
+    return [
+        parent if headline and parent == beside and node.leaves == 1 and not is_furniture(node) else index
+        for index, (node, parent) in enumerate(zip(page.nodes, page.parents))
+    ]
+
+
 def _anchors(page: Page) -> tuple[int, int, int]:
     """The likely headline, the element with the most prose soon after it, and the smallest that holds both."""
     trust = []
     for node, parent in zip(page.nodes, page.parents):
-        trust.append((trust[parent] if parent >= 0 else 1.0) * (0.02 if is_furniture(node) else 1.0))
+        is_small_form = node.tag == "form" and node.controls > 0 and node.leaves <= 2 * node.controls
+        own_trust = FURNITURE_TRUST if _looks_like_furniture(node) or is_small_form else 1.0
+        trust.append((trust[parent] if parent >= 0 else 1.0) * own_trust)
 
     def promise(index: int) -> tuple:
         node = page.nodes[index]
@@ -115,11 +166,12 @@ def _anchors(page: Page) -> tuple[int, int, int]:
 
     headings = (index for index, node in enumerate(page.nodes) if node.text and node.tag in HEADINGS)
     headline = max(filter(may_be_headline, headings), key=promise, default=0)
+    homes = _homes(page, headline)
     prose, passed = [0.0] * len(page.nodes), 0.0
     for index, (node, parent) in enumerate(zip(page.nodes, page.parents)):
         if node.text:
             amount = trust[index] * (node.chars - node.link_chars) * (1.0 if index >= headline else 0.1)
-            prose[parent] += 1 / (NEARNESS_CHARS + passed) - 1 / (NEARNESS_CHARS + passed + amount)
+            prose[homes[parent]] += 1 / (NEARNESS_CHARS + passed) - 1 / (NEARNESS_CHARS + passed + amount)
             passed += amount
     densest = max(range(len(prose)), key=prose.__getitem__)
     common, other = headline or densest, densest
@@ -132,6 +184,16 @@ def _look(node: Node) -> tuple[str, str, bool]:
     return node.tag, node.name, bool(node.text)
 
 
+def _is_label(node: Node) -> bool:
+    return node.chars < LABEL_CHARS and node.text[-1:] not in ".!?"
+
+
+def _signed_entries(node: Node) -> int:
+    """How many children open with what may be an author's name: a short line that is no major heading."""
+    openings = (child.children[0] for child in node.children if len(child.children) > 1 and child.tag != "tr")
+    return sum(_is_label(opening) and opening.tag not in ("h1", "h2", "h3", "li") for opening in openings)
+
+
 def _lead(page: Page, headline: int) -> int:
     """The smallest element that holds the headline and some more text."""
     lead = headline
@@ -140,6 +202,15 @@ def _lead(page: Page, headline: int) -> int:
     return lead
 
 
+def _set_apart(page: Page, *anchor_places: list[int]) -> list[bool]:
+    """Which nodes lie in announced furniture or in a form, unless that holds one of the anchors."""
+    apart = []
+    for node, parent, *places in zip(page.nodes, page.parents, *anchor_places):
+        announced = _looks_like_furniture(node) or node.tag == "form"
+        apart.append(parent >= 0 and apart[parent] or announced and ABOVE not in places and SAME not in places)
+    return apart
+
+
 def _shape(node: Node) -> int:
     if not node.text:
         return CONTAINER
@@ -156,12 +227,16 @@ def _traits(page: Page) -> Iterator[Traits]:
     twins = Counter((parent, *_look(node)) for node, parent in zip(nodes, page.parents))
     paragraphs = [index for index, parent in enumerate(page.parents) if parent == densest and nodes[index].text] or [0]
     longest = nodes[max(paragraphs, key=lambda index: nodes[index].chars)]
-    places = (_places(page, anchor) for anchor in (headline, _lead(page, headline), densest, common))
+    places = [_places(page, anchor) for anchor in (headline, _lead(page, headline), densest, common)]
+    set_apart = _set_apart(page, *places)
+    # A site's name is often an h1 that the title repeats too, but it heads no prose.
+    heads_prose = nodes[common].chars - nodes[common].link_chars > STORY_CHARS
+    has_headline = heads_prose and nodes[headline].tag == "h1" and nodes[headline].text in page.title
     for index, (by_headline, by_lead, by_densest, by_common) in enumerate(zip(*places)):
         node = nodes[index]
         opening = node.children[0] if node.children else node
         is_stock = opening.chars <= PHRASE_CHARS and STOCK_PHRASES.search(opening.text.lower()) is not None
-        is_label = opening.chars < LABEL_CHARS and opening.text[-1:] not in ".!?"
+        is_label = _is_label(opening)
         yield Traits(
             tag=TAG_NUMBERS.get(node.tag, 0),
             role=_role(node.tag),
@@ -171,6 +246,8 @@ def _traits(page: Page) -> Iterator[Traits]:
             is_leaf=bool(node.text),
             has_class=bool(node.name),
             has_controls=node.controls > 0,
+            has_headline=has_headline,
+            set_apart=set_apart[index],
             length=min(node.chars.bit_length() // 2, 6),
             blocks=min(node.leaves.bit_length(), 4),
             link_share=(node.link_chars > 0) + 4 * node.link_chars // max(node.chars, 1),
@@ -179,6 +256,8 @@ def _traits(page: Page) -> Iterator[Traits]:
             opens_with=2 * _shape(opening) + is_label if node.children else 1,
             has_twin=twins[page.parents[index], *_look(node)] > 1,
             ends_with_twins=bool(node.children) and twins[index, *_look(node.children[-1])] > 1,
+            invites_reply=_invites_reply(node),
+            signed_entries=min(_signed_entries(node), 2) if node.children else 0,
             like_main_prose=SAME <= by_common <= BELOW and _look(node) in (_look(longest), _look(nodes[densest])),
             after_main_prose=index > paragraphs[-1],
             by_headline=by_headline,

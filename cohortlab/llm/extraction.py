@@ -17,7 +17,7 @@ from cohortlab.llm.batches import add_columns, strings, text_of
 from cohortlab.llm.dom import Page, parse_page
 from cohortlab.llm.dom_features import N_FEATURES, is_furniture, page_forest
 from cohortlab.llm.learning import bounded_sample
-from cohortlab.llm.page_layouts import ARTICLE_WORD, layout_page
+from cohortlab.llm.page_layouts import ARTICLE_WORD, layout_page, training_seeds
 from cohortlab.llm.tree_crf import TreeCrf
 from cohortlab.storage.scratch import materialize
 
@@ -96,12 +96,12 @@ def _states(page: Page, is_content: Sequence[bool]) -> list[int]:
 def fit_extractor(
     labelled: DataFrame | None = None, *, sample_pages: int = SAMPLE_PAGES, layout_pages: int = LAYOUT_PAGES
 ) -> Extractor:
-    """Train on ``layout_pages`` built-in layouts and at most ``sample_pages`` labelled pages of up to 200 kB.
+    """Train on 4/3 of ``layout_pages`` built-in layouts and at most ``sample_pages`` labelled pages of up to 200 kB.
 
     ``labelled`` has ``html`` and ``is_content``, one boolean per text leaf of ``parse_page``. Rows with
     a null are ignored, and repeated ones count once.
     """
-    pages = [parse_page(layout_page(seed)) for seed in range(layout_pages)]
+    pages = [parse_page(layout_page(seed)) for seed in training_seeds(layout_pages)]
     labels = [[ARTICLE_WORD in node.text for node in page.nodes if node.text] for page in pages]
     if labelled is not None:
         usable = labelled.select("html", "is_content").dropna().where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)

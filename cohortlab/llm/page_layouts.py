@@ -17,6 +17,7 @@ PARTS = {
     "advert": ("div", ["ad", "advert", "sponsored", "promo"]),
     "sidebar": ("aside", ["sidebar", "rail", "widget"]),
     "related": ("aside", ["related", "share", "post-tags"]),
+    "preview": ("article", ["card", "teaser", "preview"]),
     "signup": ("form", ["newsletter", "signup", "search"]),
     "comments": ("section", ["comments", "discussion", "post-comments"]),
     "comment": ("article", ["comment", "reply", "item", "comment-body"]),
@@ -28,6 +29,8 @@ PARTS = {
     "section": ("section", ["section", "part"]),
     "main": ("main", ["main", "container", "page", "layout has-sidebar", "content with-sidebar"]),
 }
+# Ways to mark up a paragraph, and how common each is.
+PARAGRAPHS = {"<p>{}</p>": 5, "<div>{}</div>": 2, "{}<br>": 2, "<p class=x>{}</p>": 1, "<div class=x><p>{}</div>": 1}
 
 
 class _Site:
@@ -40,7 +43,7 @@ class _Site:
         if self.style == "opaque":
             named_share = self.random.choice([1, 1, 0.75, 0])
             self.names = {part: self.maybe(named_share, f"x{number}") for number, part in enumerate(PARTS)}
-        self.paragraph = self.random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br>"] * 2 + ['<p class=x>{}</p>'])
+        self.paragraph = self.random.choices(list(PARAGRAPHS), list(PARAGRAPHS.values()))[0]
 
     def maybe(self, chance: float, html: str) -> str:
         return html if self.random.random() < chance else ""
@@ -73,17 +76,26 @@ class _Site:
         return self.maybe(0.7, f"<h{level}>{self.maybe(0.5, phrase) or self.words(1, 3)}</h{level}>")
 
     def advert(self) -> str:
+        if self.style != "opaque" and self.random.random() < 0.25:
+            return f'<p class="{self.names["advert"]}">{self.words(5, 60)}.</p>'
         return self.part("advert", self.maybe(0.3, self.link(12)) or self.blurb("Advertisement"))
 
     def related(self) -> str:
         return self.part("related", self.heading("Related") + self.links(9))
 
+    def previews(self) -> str:
+        """The linked titles and first lines of other articles."""
+        cards = self.several(2, 4, lambda: self.part("preview", f"<h2>{self.link(9)}</h2><p>{self.words(10, 40)}.</p>"))
+        return self.part("section", cards)
+
     def remark(self) -> str:
         """Furniture that is plain text, so that only its markup or its place gives it away."""
         return self.part(self.random.choice(["sidebar", "notice", "footer", "related", "menu"]), self.blurb(""))
 
     def signup(self) -> str:
-        return self.part("signup", f'{self.maybe(0.4, self.words(1, 4)) or self.blurb("Subscribe")}<input>')
+        pitch = self.maybe(0.4, self.words(1, 4)) or self.blurb("Subscribe")
+        fields = pitch + self.maybe(0.5, f"<label>{self.words(1, 2)}</label>") + "<input>"
+        return self.maybe(0.4, f"<form>{fields}</form>") or self.part("signup", fields)
 
     def comments(self) -> str:
         author = self.random.choice(["<div>{}</div>", "<b>{}</b> says:", '<a href="/">{}</a>', "<h4>{}</h4>", ""])
@@ -131,12 +143,13 @@ class _Site:
         level = self.random.choice([1, 1, 1, 2])
         title = f"<h{level}>{headline}</h{level}>" + self.maybe(0.2, self.part("byline", f"Posted by {self.link()}"))
         body = self.maybe(0.2, self.several(2, 3, section)) or self.several(1, 2, passage)
+        body = self.maybe(0.15, self.paragraph.format(self.words(5, 40, ARTICLE_WORD) + ".")) or body
         if self.random.random() < 0.35:
             title, body = self.maybe(0.7, self.part("title", title)) or title, self.part("body", body)
         else:
             title = self.maybe(0.15, self.part("title", title)) or title
         closing = self.maybe(0.2, self.part("footer", self.maybe(0.5, self.links()) or self.words(2, 20)))
-        closing += self.maybe(0.15, self.comments())
+        closing += self.maybe(0.15, self.comments()) + self.maybe(0.1, self.signup())
         return self.part("article", self.maybe(0.9, title) + body + closing)
 
     def page(self) -> str:
@@ -147,6 +160,7 @@ class _Site:
         teasers = self.heading("") + self.several(0, 2, lambda: self.blurb(""))
         sidebar = self.part("sidebar", teasers + self.maybe(0.7, self.links(9)))
         after = self.maybe(0.3, self.related()) + self.maybe(0.5, self.comments()) + self.maybe(0.2, self.signup())
+        after += self.maybe(0.15, self.previews())
         columns = self.random.sample([self.article(headline) + after, self.maybe(0.6, sidebar)], 2)
         frames = ["{}{}", "{}{}", self.part("main", "{}{}"), self.part("main", "<div>{}</div><div>{}</div>")]
         middle = self.random.choice([*frames, "<table><tr><td>{}</td><td>{}</td></tr></table>"]).format(*columns)
@@ -162,6 +176,11 @@ class _Site:
         return f"<title>{self.maybe(0.8, headline)} | {name}</title>{body}"
 
 
+def training_seeds(count: int) -> list[int]:
+    """The first ``count`` seeds, and a third as many again for meaningless markup, which is the hardest to learn."""
+    return [*range(count), *range(-1, -count, -3)]
+
+
 def layout_page(seed: int) -> str:
     """A page whose main text is exactly the blocks that contain ``ARTICLE_WORD``."""
     return _Site(seed).page()

@@ -28,6 +28,16 @@ PAGES = [
     f"""<form><div>{MENU}</div><div><div><h1>{TITLE}</h1></div><div><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div>
     </div></div><div>{prose(7, 12)}</div></form>""",
 ]
+# Frames whose furniture outweighs a short article, or is announced only by a paragraph's class or a compound name.
+CROWDED_FRAMES = {
+    "paragraph_advert": f'<nav>{MENU}</nav><article>{{}}<p class="ad">{REMARK}</p></article>',
+    "long_sidebar": f'<div class="sidebar"><p>{REMARK}</p><p>{REMARK}</p></div><div class="main">{{}}</div>',
+    "long_footer": f"<section>{{}}</section><footer><p>{REMARK}</p></footer>",
+    "form": f"<article>{{}}<form><p>{prose(8, 25)}</p><label>Name</label><input></form></article>",
+    "compound_names": f'<div id="maincontent">{{}}<div id="commentlist"><p>{REMARK}</p></div></div>',
+    "german_names": f'<div id="inhalt">{{}}<div class="werbung"><p>{REMARK}</p></div></div>',
+    "accessible_name": f'<main>{{}}<section aria-label="Reader comments"><p>{REMARK}</p></section></main>',
+}
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +65,13 @@ def test_the_article_is_found_in_hand_written_layouts(extractor, page):
     assert texts == [f"{TITLE} {FIRST} Yes. {SECOND}"]
 
 
+@pytest.mark.parametrize("frame", CROWDED_FRAMES)
+@pytest.mark.parametrize("words", [12, 60])
+def test_a_short_article_is_told_from_longer_furniture(extractor, frame, words):
+    page = CROWDED_FRAMES[frame].format(f"<h1>{TITLE}</h1><p>{prose(9, words)}</p>")
+    assert extractor.main_texts([f"<title>{TITLE}</title>{page}"])[0] == [f"{TITLE} {prose(9, words)}"]
+
+
 def test_held_out_layouts_are_extracted_almost_word_for_word(extractor):
     htmls = [layout_page(seed) for seed in range(LAYOUT_PAGES, LAYOUT_PAGES + 300)]
     words = " ".join(extractor.main_texts(htmls)[0]).split()
