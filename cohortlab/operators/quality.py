@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +19,20 @@ from cohortlab.sources.schemas import COUNT_COLUMNS
 
 
 def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, blanks, padding, distinct values and the dominant value of every string column, in one scan."""
-
-    def value_counts(name: str, table: DataFrame) -> DataFrame:
-        texts = [column for column, kind in table.dtypes if kind == "string"]
-        # A row of weight 0 gives the columns of an empty table their lines too.
-        weightless = constant_rows(table.sparkSession, [{"_weight": 0}], "_weight: int")
-        return (
-            table.withColumn("_weight", F.lit(1))
-            .unionByName(weightless, allowMissingColumns=True)
-            .unpivot("_weight", texts, "column_name", "value")
-            .groupBy(F.lit(name).alias("table_name"), "column_name", "value")
-            .agg(F.sum("_weight").alias("n"))
-        )
+    """Nulls, blanks, padding, distinct values and the dominant value of every string column, in one scan.
+
+    The values of all tables are counted in one shuffle, under the number of their column, and are never sorted.
+    """
+    texts = [(name, column) for name, table in tables.items() for column, kind in table.dtypes if kind == "string"]
+    names = constant_rows(
+        next(iter(tables.values())).sparkSession,
+        [{"column_no": no, "table_name": name, "column_name": column} for no, (name, column) in enumerate(texts)],
+        "column_no: int, table_name: string, column_name: string",
+    )
+
+    def cells(name: str, table: DataFrame) -> DataFrame:
+        numbered = [F.col(column).alias(str(no)) for no, (owner, column) in enumerate(texts) if owner == name]
+        return table.unpivot([], numbered, "column_no", "value").selectExpr("int(column_no)", "value", "1")
 
     def rows_where(condition: str) -> str:
         return f"coalesce(sum(n) FILTER (WHERE {condition}), 0)"
@@ -42,12 +44,21 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "padded_rows": rows_where("trim(value) NOT IN ('', value)"),
         "distinct_values": "count(value)",
         "distinct_with_null": "count_if(n > 0)",
-        "top_value": "min_by(value, struct(-n, value)) FILTER (WHERE value IS NOT NULL)",
-        "top_rows": "max(if(value IS NULL, 0, n))",
     }
-    counts = reduce(DataFrame.union, (value_counts(name, table) for name, table in tables.items()))
-    columns = counts.groupBy("table_name", "column_name")
-    return columns.agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
+    # A cell of weight 0 gives the columns of an empty table their lines too.
+    weightless = names.selectExpr("column_no", "string(NULL) AS value", "0 AS weight")
+    all_cells = reduce(DataFrame.union, starmap(cells, tables.items()), weightless)
+    counts = all_cells.groupBy("column_no", "value").agg(F.sum("weight").alias("n"))
+    totals = counts.groupBy("column_no").agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
+    # For the least text of each group Spark would sort all values; without groups it streams through them.
+    top = "min(struct(-n AS rank, value)) FILTER (WHERE column_no = {} AND value IS NOT NULL)"
+    tops = counts.agg(F.array(*(F.expr(top.format(no)) for no in range(len(texts)))).alias("tops"))
+    tops = tops.selectExpr("posexplode(tops) AS (column_no, top)")
+    # An inner join would push a filter into the totals' scan, and the tops could no longer share its shuffle.
+    profile = totals.join(names, "column_no", "left").join(tops, "column_no", "left")
+    return profile.selectExpr(
+        "table_name", "column_name", *measures, "top.value AS top_value", "zeroifnull(-top.rank) AS top_rows"
+    )
 
 
 def enrollment_problems(enrollment: DataFrame, marker: str) -> DataFrame:

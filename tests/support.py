@@ -2,6 +2,8 @@
 
 import math
 import re
+import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -126,3 +128,19 @@ def assert_scalable_plan(rows: DataFrame, earlier_plans: Sequence[str] = ()) ->
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in plan, f"the plan has a {step}"
     assert not re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", plan), "a window has no partitions"
+
+
+@contextmanager
+def measured_work(spark) -> Iterator[Counter]:
+    """After the block: the rows that its Spark jobs ``read`` and ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
