@@ -12,6 +12,7 @@ from cohortlab.functions.text import TextPairs
 from cohortlab.operators.addresses import ADDRESS, geocode
 from cohortlab.operators.encounters import HotKeys, attach_charts, merge_cohorts
 from cohortlab.operators.joins import natural_join
+from cohortlab.operators.skew import hot_values
 
 VISIT_VALUES = ("record_no", "arrived_at", "left_at", "disposition", "site", "room", "codes", "diagnosis")
 ROW_ORIGIN = ("received_at", "file_path", "row_no")
@@ -26,9 +27,22 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *to
     return best.select(*keys, "_best.*", *best.columns[len(keys) + 1 :])
 
 
-def current_visits(load: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The latest version of each visit in a load or among the ``stored`` rows of the same visits."""
-    versions = load.withColumn("first_loaded_at", F.col("loaded_at"))
+def _with_first_load(rows: DataFrame) -> DataFrame:
+    return rows if "first_loaded_at" in rows.columns else rows.withColumn("first_loaded_at", F.col("loaded_at"))
+
+
+def visit_versions(load: DataFrame) -> DataFrame:
+    """A load in the columns of the stored visits. Of a visit with very many versions, only the latest is passed on."""
+    versions = _with_first_load(load)
+    if not (hot := hot_values(load.select("encounter_id"))["encounter_id"]):
+        return versions
+    is_hot = F.col("encounter_id").isin(hot).eqNullSafe(True)
+    return versions.where(~is_hot).union(current_visits(versions.where(is_hot)))
+
+
+def current_visits(load: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The latest version of each visit in a load or among the ``stored`` rows, which the load may already include."""
+    versions = _with_first_load(load)
     if stored is not None:
         versions = versions.unionByName(stored)
     first_load = F.min("first_loaded_at").alias("first_loaded_at")

@@ -17,7 +17,7 @@ from cohortlab.operators.addresses import ADDRESS, PRIMARY, normalize_addresses
 from cohortlab.operators.cohorts import emergency_encounters, inpatient_encounters
 from cohortlab.operators.encounters import HotKeys, attach_category, combine_cohorts, recode_race
 from cohortlab.operators.expansion import repeat_copies
-from cohortlab.operators.incremental import current_visits, geocode_pending, remerge_encounters
+from cohortlab.operators.incremental import current_visits, geocode_pending, remerge_encounters, visit_versions
 from cohortlab.plans.encounters import MERGED_COLUMNS
 from cohortlab.plans.ingest import roster_workbook_upsert
 from cohortlab.plans.roster_refresh import RosterRefresh
@@ -36,7 +36,7 @@ def visit_version_upsert(spark: SparkSession, data_dir: str, *, output_dir: str
     table = study.outputs.keyed_table("current_visits", ["encounter_id"])
     intake = Intake(study.sources, ["visits"], study.outputs, "current_visits", repeatable=True)
     for load, notes in intake.pending(table.notes, F.year("loaded_at")):
-        table.revise(load["visits"], partial(current_visits, load["visits"]), notes)
+        table.merge(visit_versions(load["visits"]), current_visits, notes)
     return table.read()
 
 
