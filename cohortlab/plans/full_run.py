@@ -9,8 +9,8 @@ from cohortlab.config import DEFAULTS, StudyConfig
 from cohortlab.operators.areas import attach_labels
 from cohortlab.operators.enrollment import number_slots
 from cohortlab.operators.expansion import repeat_copies
-from cohortlab.operators.grade_rates import in_grade_order, rates_by_grade
-from cohortlab.operators.seating import Seating, person_level_rows
+from cohortlab.operators.grade_rates import in_grade_order, rates_by_grade, with_grades
+from cohortlab.operators.seating import Seating, least_person_rows, person_level_rows
 from cohortlab.operators.stratum_rates import rates_by_stratum
 from cohortlab.plans.encounters import LABELLED_COLUMNS
 from cohortlab.plans.study import ENCOUNTER_SOURCES, Study
@@ -72,7 +72,8 @@ class StudyRun:
         built = []
         for name in OUTPUTS[: OUTPUTS.index(through) + 1]:
             if self.output(name).notes != self._stamp:
-                self.output(name).replace(self._rows(name), self._stamp)
+                size = {"least_rows": least_person_rows(self._strata)} if name == "person_level_export" else {}
+                self.output(name).replace(self._rows(name), self._stamp, **size)
                 built.append(name)
         return built
 
@@ -86,6 +87,16 @@ class StudyRun:
             summary = line if summary is None else summary.union(line)
         return summary
 
+    @cached_property
+    def _counted_encounters(self) -> DataFrame:
+        """The labelled encounters with ``copies`` and ``label_no``, stored so that the cohorts are merged only once."""
+        study, table = self.study, self.study.outputs.table("counted_encounters")
+        if table.notes != self._stamp:
+            labels = self.output("address_neighborhoods").read()
+            charts = attach_labels(study.cohort_charts, labels, study.hot_streets["street"])
+            table.replace(study.merge(charts).select(*LABELLED_COLUMNS, "label_no", "copies"), self._stamp)
+        return table.read()
+
     @cached_property
     def _seating(self) -> Seating:
         encounters = self.output("hospital_encounters").read().withColumn("copies", F.lit(1))
@@ -104,16 +115,15 @@ class StudyRun:
                 return number_slots(study.stratum_sizes)
             case "address_neighborhoods":
                 study.quarantine_boundaries()
-                return study.address_labels
+                return study.labels_of(study.homes_of(study.cohort_charts))
             case "hospital_encounters":
-                labels = self.output("address_neighborhoods").read()
-                charts = attach_labels(study.charts, labels, study.hot_streets["street"])
-                return repeat_copies(study.merge(charts)).select(*LABELLED_COLUMNS)
+                return repeat_copies(self._counted_encounters).select(*LABELLED_COLUMNS)
             case "person_level_export":
                 study.outputs.table("unseated_patients").replace(self._seating.unseated)
                 return repeat_copies(person_level_rows(self._seating.encounters, self._strata))
             case "grade_rate_report":
-                return in_grade_order(rates_by_grade(study.graded_encounters, study.grade_denominators))
+                graded = with_grades(self._counted_encounters.where("label_no = 1"), study.config.school_years)
+                return in_grade_order(rates_by_grade(graded, study.grade_denominators))
             case "stratum_rate_report":
                 return rates_by_stratum(self._seating.encounters, self._strata)
         raise ValueError(f"unknown output {name!r}")
