@@ -1,43 +1,11 @@
-"""A blocked Bloom filter made of DataFrame operations, and a join that it screens."""
+"""A join that a Bloom filter screens."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.operators.bloom import BloomFilter
 from cohortlab.operators.joins import BROADCAST_ROWS
 
-WORDS_PER_BLOCK = 8
-BITS_PER_KEY = 12
-MAX_BLOCKS = 1 << 20
-
-
-class BloomFilter:
-    """All bits of a key lie in one block of 512, one in each 64-bit word, so a probe is a single lookup.
-
-    The filter has at most ``max_blocks`` blocks (64 MB by default), which bounds its broadcast. More keys
-    than it was sized for only let more false positives through; a listed key always passes.
-    """
-
-    def __init__(self, rows: DataFrame, key: str, expected_keys: int, max_blocks: int = MAX_BLOCKS):
-        self.key = key
-        self.n_blocks = min(max_blocks, 1 + expected_keys * BITS_PER_KEY // (64 * WORDS_PER_BLOCK))
-        words = F.array(*(F.bit_or(bit) for bit in self._bits()))
-        self.blocks = rows.groupBy(self._block().alias("block")).agg(words.alias("words"))
-
-    def _block(self) -> Column:
-        return F.pmod(F.xxhash64(F.lit("block"), F.col(self.key).cast("string")), self.n_blocks)
-
-    def _bits(self) -> list[Column]:
-        hashed, one = F.xxhash64(F.col(self.key).cast("string")), F.lit(1).cast("long")
-        places = (F.shiftright(hashed, 6 * word).bitwiseAND(63).cast("int") for word in range(WORDS_PER_BLOCK))
-        return [F.call_function("shiftleft", one, place) for place in places]
-
-    def possible_hits(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key may be in the filter, without a shuffle."""
-        passes = self._block() == self.blocks["block"]
-        for word, bit in enumerate(self._bits()):
-            passes &= self.blocks["words"][word].bitwiseAND(bit) != 0
-        return rows.join(F.broadcast(self.blocks), passes, "left_semi")
-
 
 def screened_join(
     rows: DataFrame, wanted: DataFrame, key: str, how: str = "inner", broadcast_rows: int = BROADCAST_ROWS

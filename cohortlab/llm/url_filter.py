@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.batches import text_of
-from cohortlab.llm.bloom import MAX_BLOCKS, BloomFilter
 from cohortlab.llm.groups import Groups
+from cohortlab.operators.bloom import MAX_BLOCKS, BloomFilter
 from cohortlab.operators.joins import BROADCAST_BYTES, natural_join
 from cohortlab.storage.scratch import materialize
 

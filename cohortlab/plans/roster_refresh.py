@@ -2,16 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from cohortlab.operators.encounters import cohort_members
+from cohortlab.operators.bloom import BloomFilter
 from cohortlab.operators.expansion import repeat_copies
 from cohortlab.operators.incremental import changed_rows
 from cohortlab.operators.joins import broadcast_if_few, natural_join
 from cohortlab.plans.encounters import LABELLED_COLUMNS
 from cohortlab.plans.study import ENCOUNTER_SOURCES, Study
-from cohortlab.storage.scratch import materialize
+from cohortlab.storage.scratch import materialize, materialize_columns
 from cohortlab.storage.table import StoredTable
 
 FIXED_SOURCES = tuple(name for name in (*ENCOUNTER_SOURCES, "gazetteer", "boundaries") if name != "roster")
+CHART_COUNTS = ("demographic_rows", "copies")
+
+
+def _screen(wanted: DataFrame, key: str) -> BloomFilter:
+    return BloomFilter(wanted, key, wanted.count())
+
+
+def _screened(study: Study, screen: BloomFilter, *names: str) -> Study:
+    """The study without most rows of other keys in these sources. Its joins remove the few that slip through."""
+    return study.with_sources(**{name: screen.possible_hits(study.sources[name]) for name in names})
 
 
 class RosterRefresh:
@@ -40,28 +50,38 @@ class RosterRefresh:
         """Build anew just the encounters of the patients whose roster rows differ, for all who share them."""
         number, listings = self.encounters.notes["roster"], roster.select("patient_id", "school")
         moved = changed_rows(self._numbered("roster", number).read(), listings).select("patient_id").distinct()
-        moved = materialize(roster.limit(0).unionByName(moved, allowMissingColumns=True))
+        moved = materialize_columns(roster.limit(0).unionByName(moved, allowMissingColumns=True))
         if moved.isEmpty():
             return
-        theirs = self._study.with_sources(roster=moved)
-        affected = materialize(theirs.link(theirs.charts).select("encounter_id").distinct())
-        rows = self._rows(self._narrowed(roster, broadcast_if_few(affected)))
+        affected = self._encounters_of(moved)
+        rows = self._rows(self._narrowed(roster, affected))
         self._numbered("roster", number + 1).replace(listings)
         self._numbered("changes", number + 1).replace(changed_rows(self.encounters.lookup(affected), rows))
         self.encounters.revise(affected, lambda _: rows, {"roster": number + 1})
 
+    def _encounters_of(self, moved: DataFrame) -> DataFrame:
+        """The ids of the encounters in which these patients have a row if they are on the roster."""
+        study = self._study.with_sources(roster=moved)
+        study = _screened(study, _screen(moved, "patient_id"), "patients", "demographics", "stays")
+        charts = materialize_columns(study.charts.select("patient_id", "record_no", "birth_date", *CHART_COUNTS))
+        study = _screened(study, _screen(charts, "record_no"), "visits")
+        return materialize(study.link(charts).select("encounter_id").distinct())
+
     def _narrowed(self, roster: DataFrame, affected: DataFrame) -> Study:
-        """The study under the new roster, with only the affected encounters and their patients."""
-        sources = self._study.sources
-        feeds = {name: natural_join(sources[name], affected, "left_semi") for name in ("stays", "visits")}
-        study = self._study.with_sources(roster=roster, **{name: materialize(rows) for name, rows in feeds.items()})
-        cohorts = study.inpatient, study.emergency
-        patients = cohort_members(sources["patients"], sources["demographics"], roster, *cohorts)
-        return study.with_sources(patients=materialize(patients))
+        """The study under the new roster, with only the affected encounters, and screened for their patients."""
+        sources, screen, ids = self._study.sources, _screen(affected, "encounter_id"), broadcast_if_few(affected)
+        stays, visits = (
+            materialize_columns(natural_join(screen.possible_hits(sources[name]), ids, "left_semi"))
+            for name in ("stays", "visits")
+        )
+        visitors = _screen(visits, "record_no").possible_hits(sources["patients"])
+        patients = materialize_columns(visitors.select("patient_id").union(stays.select("patient_id")).distinct())
+        study = self._study.with_sources(roster=roster, stays=stays, visits=visits)
+        return _screened(study, _screen(patients, "patient_id"), "patients", "demographics", "roster")
 
     def _numbered(self, name: str, number: int) -> StoredTable:
         return self._study.outputs.table(f"roster_refresh/{name}-{number}")
 
     @staticmethod
     def _rows(study: Study) -> DataFrame:
-        return repeat_copies(materialize(study.labelled_encounters.select(*LABELLED_COLUMNS, "copies")))
+        return repeat_copies(materialize_columns(study.labelled_encounters.select(*LABELLED_COLUMNS, "copies")))
