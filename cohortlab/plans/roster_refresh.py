Reuse the first build's cohorts and lookups in a roster refresh

Symptom: roster_change_refresh passed over all stays and visits six times, and worked out the rules, hot keys and area index anew for each narrowed study.
Evidence: On 0.1 GB those passes were 15.9 of 34.4 million rows read. On 0.01 GB the job read 2,723,445 rows in 101 scans and 177 stages, and shuffled 54.9 MB.
Fix: The first build stores the two cohorts in the columns it needs and the refresh narrows those. Narrowed studies take over the rules, hot keys and area index.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2568 -> 2086 s, shuffle 6.13 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.64 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 6761 -> 6761 s, shuffle 36.97 -> 36.20 GB, spill 0.00 -> 0.00 GB, read 31.44 -> 21.79 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2211 -> 2122 s, shuffle 5.86 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.42 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -19,9 +19,14 @@ def _screen(wanted: DataFrame, key: str) -> BloomFilter:
     return BloomFilter(wanted, key, wanted.count())
 
 
-def _screened(study: Study, screen: BloomFilter, *names: str) -> Study:
-    """The study without most rows of other keys in these sources. Its joins remove the few that slip through."""
-    return study.with_sources(**{name: screen.possible_hits(study.sources[name]) for name in names})
+def _screened(study: Study, screen: BloomFilter) -> dict[str, DataFrame]:
+    """Patients and demographics without most rows of other patients. Joins remove the few that slip through."""
+    return {name: screen.possible_hits(study.sources[name]) for name in ("patients", "demographics")}
+
+
+def _cohorts(study: Study) -> tuple[DataFrame, DataFrame]:
+    """Both cohorts in the columns that decide their rows. The diagnosis of a stay tells it from a repeat."""
+    return study.inpatient, study.emergency.drop("discharge_date", "disposition", "diagnosis")
 
 
 class RosterRefresh:
@@ -36,7 +41,9 @@ class RosterRefresh:
         study.bind_outputs("roster_refresh", FIXED_SOURCES)
         self.encounters = study.outputs.keyed_table("rostered_encounters", ["encounter_id"])
         if not self.encounters.exists:
-            rows = self._rows(study)
+            # The first build and its refresh each read the cohorts twice, so they are selected once for both.
+            self._study = study.with_cohorts(*map(materialize_columns, _cohorts(study)))
+            rows = self._rows(self._study)
             self._numbered("roster", 0).replace(study.sources["roster"].select("patient_id", "school"))
             self._numbered("changes", 0).replace(changed_rows(rows.limit(0), rows.limit(0)))
             self.encounters.replace(rows, {"roster": 0})
@@ -61,23 +68,23 @@ class RosterRefresh:
 
     def _encounters_of(self, moved: DataFrame) -> DataFrame:
         """The ids of the encounters in which these patients have a row if they are on the roster."""
-        study = self._study.with_sources(roster=moved)
-        study = _screened(study, _screen(moved, "patient_id"), "patients", "demographics", "stays")
-        charts = materialize_columns(study.charts.select("patient_id", "record_no", "birth_date", *CHART_COUNTS))
-        study = _screened(study, _screen(charts, "record_no"), "visits")
-        return materialize(study.link(charts).select("encounter_id").distinct())
+        study = self._study
+        charts = study.with_sources(roster=moved, **_screened(study, _screen(moved, "patient_id"))).charts
+        charts = materialize_columns(charts.select("patient_id", "record_no", "birth_date", *CHART_COUNTS))
+        screen = _screen(charts.selectExpr("stack(2, patient_id, record_no) AS chart_key"), "chart_key")
+        theirs = study.with_cohorts(*map(screen.possible_hits, _cohorts(study)))
+        return materialize(theirs.link(charts).select("encounter_id").distinct())
 
     def _narrowed(self, roster: DataFrame, affected: DataFrame) -> Study:
         """The study under the new roster, with only the affected encounters, and screened for their patients."""
-        sources, screen, ids = self._study.sources, _screen(affected, "encounter_id"), broadcast_if_few(affected)
+        study, screen, ids = self._study, _screen(affected, "encounter_id"), broadcast_if_few(affected)
         stays, visits = (
-            materialize_columns(natural_join(screen.possible_hits(sources[name]), ids, "left_semi"))
-            for name in ("stays", "visits")
+            materialize_columns(natural_join(screen.possible_hits(rows), ids, "left_semi")) for rows in _cohorts(study)
         )
-        visitors = _screen(visits, "record_no").possible_hits(sources["patients"])
-        patients = materialize_columns(visitors.select("patient_id").union(stays.select("patient_id")).distinct())
-        study = self._study.with_sources(roster=roster, stays=stays, visits=visits)
-        return _screened(study, _screen(patients, "patient_id"), "patients", "demographics", "roster")
+        records = _screen(visits.selectExpr("chart_key AS record_no"), "record_no")
+        visitors = records.possible_hits(study.sources["patients"]).select("patient_id")
+        patients = _screen(materialize_columns(visitors.union(stays.select("chart_key")).distinct()), "patient_id")
+        return study.with_cohorts(stays, visits, roster=patients.possible_hits(roster), **_screened(study, patients))
 
     def _numbered(self, name: str, number: int) -> StoredTable:
         return self._study.outputs.table(f"roster_refresh/{name}-{number}")

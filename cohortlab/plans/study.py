@@ -50,6 +50,18 @@ class Study:
         study.sources = self.sources.replacing(tables)
         return study
 
+    def with_cohorts(self, inpatient: DataFrame, emergency: DataFrame, **charted: DataFrame) -> "Study":
+        """The same study for these of its cohorts' rows, and for other patients, demographics or roster rows.
+
+        The rules, hot keys and area index hold for any part of a study, so they are worked out only once.
+        """
+        study = self.with_sources(**charted)
+        study.inpatient, study.emergency, study.rules = inpatient, emergency, self.rules
+        study.hot_keys, study.hot_streets, study.area_index = side_by_side(
+            self.spark, lambda: self.hot_keys, lambda: self.hot_streets, lambda: self.area_index
+        )
+        return study
+
     def bind_outputs(self, job: str, lookups: Sequence[str] = ()) -> None:
         """Tie what a job accumulates to these parameters and to the present files of the ``lookups`` tables."""
         tables = fingerprint(self.sources.files(lookups)) if lookups else None

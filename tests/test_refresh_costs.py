@@ -1,8 +1,22 @@
+import re
+from collections import Counter
+
+import pytest
+
+from cohortlab.operators.encounters import HotKeys
 from cohortlab.plans.roster_refresh import RosterRefresh
 from cohortlab.plans.study import Study
 from cohortlab.storage import table
-from tests.support import assert_same_rows, measured_work, session_settings, write_sources
-from tests.test_export_costs import VISIT, one_school
+from tests.support import (
+    assert_same_rows,
+    defined_result,
+    measured_work,
+    recorded_plans,
+    session_settings,
+    sorted_rows,
+    write_sources,
+)
+from tests.test_export_costs import STAY, VISIT, one_school
 from tests.test_scaling import MANY_TASKS
 
 
@@ -19,3 +33,31 @@ def test_a_move_shuffles_the_two_rosters_but_no_other_patients_charts_or_encount
     assert_same_rows(changes, [(7, "Oak", 1, 0), (7, "Ash", 0, 1)])
     assert_same_rows(refresh.encounters.read().groupBy("school").count(), [("Ash", 1), ("Oak", 4_999)])
     assert 10_000 <= work["shuffled"] < 11_000
+
+
+@pytest.mark.parametrize("hot", [HotKeys(), HotKeys(["R1"], [1])], ids=["even", "hot"])
+def test_a_first_refresh_selects_and_samples_the_cohorts_once_whatever_their_rows(spark, tmp_path, monkeypatch, hot):
+    samples = []
+    monkeypatch.setattr(HotKeys, "find", lambda *tables: samples.append(tables) or hot)
+    # Made up for the test: repeated rows, null keys, and encounters that two patients share.
+    sources = one_school(5)
+    sources["patients"] += [sources["patients"][1], {"patient_id": "P3"}]
+    visits = [(1, "R1"), (2, "R2"), (2, "R2"), (3, "R1"), (4, None), (5, "R4")]
+    sources["visits"] = [{"encounter_id": number, "record_no": record, **VISIT} for number, record in visits]
+    sources["visits"] += [sources["visits"][1] | odd for odd in ({"diagnosis": "other"}, {"site": None})]
+    stays = [(1, "P0", None), (1, "P0", None), (1, "P0", ""), (3, "P3", None), (2, None, None)]
+    sources["stays"] = [dict(zip(("encounter_id", "patient_id", "diagnosis"), stay), **STAY) for stay in stays]
+    old = [{"patient_id": patient, "school": "Oak"} for patient in ("P1", "P2", "P2", "P3", "P4", None)]
+    new = [{"patient_id": patient, "school": "Oak"} for patient in ("P0", "P1", "P4")] + [{"patient_id": "P2"}]
+    folders = [write_sources(tmp_path / str(n), **sources | {"roster": rows}) for n, rows in enumerate((old, new))]
+
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}), recorded_plans(spark) as plans:
+        refresh = RosterRefresh(Study(spark, folders[0], output_dir=tmp_path))
+        refresh.apply(Study(spark, folders[1]).sources["roster"])
+
+    before, after = (Counter(sorted_rows(defined_result(folder, "hospital_encounters"))) for folder in folders)
+    changes = [(*row, before[row], after[row]) for row in before | after if before[row] != after[row]]
+    assert_same_rows(refresh.changes, changes)
+    assert_same_rows(refresh.encounters.read(), after.elements())
+    assert sorted(re.findall(r"FileScan parquet.*/(stays|visits)\.parquet", "".join(plans))) == ["stays", "visits"]
+    assert len(samples) == 1
