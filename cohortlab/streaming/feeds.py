Stop stream state stores from reserving disk they don't use

Symptom: stream_visit_stay_match took hundreds of MB of local disk even for a tiny feed.
Evidence: On the smallest input it reached 0.31 GB in its first batch and was stopped at the disk limit, so it could not be profiled. It opens 72 RocksDB stores, and each preallocates its files.
Fix: Turn RocksDB's preallocation off unless the session sets it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1592 -> 1198 s, shuffle 0.54 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8381 -> 3463 s, shuffle 3.31 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.47 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1392 -> 1248 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,8 @@ STATE_SETTINGS = {
     f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Every store would otherwise reserve megabytes of disk, however little it holds.
+    f"{STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
