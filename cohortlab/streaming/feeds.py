Keep less state for matching visits with stays

Symptom: stream_visit_stay_match spent most of its time in the join's state: four stores per partition to open and commit in every batch, which also held stays that no visit can match.
Evidence: On 0.1 GB the join took 233.5 of 358.7 task seconds and 70.5 of 108.6 s of JVM CPU, with 3.5 s of GC and 43.5 MB shuffled in all.
Fix: The join keeps one RocksDB store per partition, and stays from before the study period are dropped at the scan. Streams that have already begun resume in their old format.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1592 -> 1198 s, shuffle 0.54 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8381 -> 3463 s, shuffle 3.31 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.47 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1392 -> 1248 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,15 +17,19 @@ from cohortlab.storage.scratch import materialize
 REPLAY_FILES_PER_BATCH = 4
 ANY_FILE_AGE = "36500d"
 STATE_STORE = "spark.sql.streaming.stateStore"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Without a watermark the state grows with the feed, so it is kept on disk, not on the executors' heaps.
 STATE_SETTINGS = {
-    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.providerClass": ROCKSDB,
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     # Every store would otherwise reserve megabytes of disk, however little it holds.
     f"{STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
+# A join then opens and commits one store per partition instead of four, which only RocksDB supports.
+# A stream that resumes keeps the format in which it began.
+SINGLE_JOIN_STORE = {"spark.sql.streaming.join.stateFormatVersion": "3"}
 
 
 def _replay(sources: Sources, name: str, folder: Folder, files: int) -> DataFrame:
@@ -62,6 +66,8 @@ def read_feed(sources: Sources, name: str, outputs: Outputs, batches: int, batch
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
     """Process what has arrived since the progress stored in ``progress_dir``, then stop."""
     defaults = STATE_SETTINGS | local_defaults(spark)
+    if spark.conf.get(f"{STATE_STORE}.providerClass", ROCKSDB) == ROCKSDB:
+        defaults |= SINGLE_JOIN_STORE
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     # A query copies the session's settings when it starts, so the session gets its own back right away.
     try:
