@@ -56,6 +56,31 @@ def test_ranges_that_are_corrected_again_and_again_keep_their_rows_and_are_compa
     assert file_counts != sorted(file_counts)
 
 
+def test_a_few_corrections_read_the_rows_around_them_once(spark, tmp_path):
+    def totals(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    stored = spark.range(20_000).selectExpr("nullif(id, 1) AS id", "1L AS n")
+    table = KeyedTable(spark, tmp_path / "a table", ["id"]).replace(stored)
+    ids = [None, None, -5, 0, 1, 30_000, *range(0, 20_000, 500)]
+    load = spark.createDataFrame([(key, 10) for key in ids], "id long, n long")
+    with measured_work(spark) as work:
+        table.merge(load, totals)
+    assert_same_rows(table.read(), totals(stored.union(load)))
+    assert 20_000 <= work["read"] < 21_000
+
+
+def test_rows_that_were_set_aside_keep_their_repeats_and_survive_a_failed_change(spark, tmp_path):
+    stored = spark.range(2_000).selectExpr("nullif(id div 2, 0) AS id", "1 AS n")
+    table = KeyedTable(spark, tmp_path, ["id"]).replace(stored)
+    named = spark.createDataFrame([(None,), (None,), (700,), (700,)], "id long")
+    with pytest.raises(ValueError, match="columns"):
+        table.revise(named, lambda rows: rows.drop("n"))
+    assert_same_rows(table.read(), stored)
+    table.revise(named, lambda rows: rows.withColumn("n", F.lit(2)))
+    assert_same_rows(table.read(), stored.selectExpr("id", "if(id <> 700, 1, 2) AS n"))
+
+
 def test_a_merge_that_leaves_the_key_ranges_is_refused(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     with pytest.raises(ValueError, match="key by key"):
